@@ -4,3 +4,34 @@ A data folder holds the tables of `dinecast.schemas.INPUT_TABLES`: three typed o
 and three of raw lines that are a later delivery. Queries about a cohort also take a `study`. Queries that
 write outputs also take an `output_dir`, and without one use a new folder in the shared workspace.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from dinecast.queries import (
+    cohorts,
+    estimates,
+    insights,
+    places,
+    predictions,
+    quality,
+    reading,
+    series,
+    stages,
+    streams,
+    updates,
+)
+
+_TOPICS = (stages, reading, cohorts, series, places, quality, insights, estimates, predictions, updates, streams)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by name: the public functions of the topic modules."""
+    return {
+        name: function
+        for topic in _TOPICS
+        for name, function in vars(topic).items()
+        if inspect.isfunction(function) and function.__module__ == topic.__name__ and not name.startswith("_")
+    }
