@@ -47,5 +47,6 @@ def cuisine_names(categories: ColumnOrName) -> Column:
 
 
 def _matches(categories: ColumnOrName) -> dict[str, Column]:
-    text = ascii_lower(F.coalesce(categories, F.lit("")))
-    return {cuisine: text.contains(pattern.lower()) for cuisine, pattern in CUISINE_PATTERNS.items()}
+    text = F.coalesce(categories, F.lit(""))
+    # Unlike lower() and ILIKE, (?i) folds the case of ASCII letters only.
+    return {cuisine: F.rlike(text, F.lit(f"(?i){pattern}")) for cuisine, pattern in CUISINE_PATTERNS.items()}

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dinecast.functions.values import ColumnOrName, as_column, flag
+from dinecast.functions.values import ColumnOrName, flag
 
 DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
@@ -19,8 +19,10 @@ HOLIDAYS = ((1, 1), (2, 14), (11, 23), (11, 24), (11, 25), (11, 26), (12, 25), (
 
 def parse_date(text: ColumnOrName) -> Column:
     """The day in the text's first ten characters if they are a valid yyyy-MM-dd, else null."""
-    is_shaped = as_column(text).rlike(r"^(?!0000)\d{4}-\d\d-\d\d")
-    return F.when(is_shaped, F.substring(text, 1, 10).try_cast("date"))
+    head = F.substring(text, 1, 10)
+    day = head.try_cast("date")
+    # The cast alone would also accept '2019-1-5', '2019' and the year 0.
+    return F.when((day.cast("string") == head) & (head >= "0001"), day)
 
 
 def date_parts(day: ColumnOrName) -> dict[str, Column]:

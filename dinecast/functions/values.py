@@ -72,6 +72,15 @@ def rounded_mean(total: Column, count: Column, places: int = 3) -> Column:
     return F.when(count > 0, F.call_function("div", total * (2 * scale) + count, count * 2) / scale)
 
 
+def most_frequent(values: ColumnOrName) -> Column:
+    """The most frequent value of a short array, not counting nulls; the smallest wins a tie."""
+
+    def ranked(value: Column) -> Column:
+        return F.struct(F.size(F.array_remove(values, value)).alias("others"), value.alias("value"))
+
+    return F.array_min(F.transform(F.array_compact(values), ranked))["value"]
+
+
 def map_labels(value: ColumnOrName, labels: Mapping[object, str]) -> Column:
     """The value's label, or null if it has none."""
     return F.coalesce(*[F.when(as_column(value) == key, label) for key, label in labels.items()])

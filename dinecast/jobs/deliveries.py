@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinecast import schemas
-from dinecast.operators.changes import changed_rows, label_changes
+from dinecast.operators.changes import changed_rows, label_changes, unseen_rows
 from dinecast.operators.series import add_to_demand, daily_demand, demand_history, of_businesses
 from dinecast.plans.features import join_weather
 from dinecast.plans.records import distinct_businesses, distinct_reviews
@@ -61,7 +61,7 @@ class ReviewStore:
 
     def insert_unseen(self, delivered: DataFrame) -> None:
         """Append the first usable record of each id that isn't stored. A stored review never changes."""
-        self.reviews.append(distinct_reviews(delivered).join(self.reviews.read(), "review_id", "left_anti"))
+        self.reviews.append(unseen_rows(distinct_reviews(delivered), self.reviews.read(), ["review_id"]))
 
     def update_demand(self) -> None:
         """Add the reviews that the daily counts don't include yet."""

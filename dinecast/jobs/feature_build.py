@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinecast.operators import constraints
+from dinecast.jobs.loading import Loader
 from dinecast.operators.profiling import key_counts
 from dinecast.operators.rows import null_non_finite, union_all
 from dinecast.operators.series import daily_demand
@@ -14,16 +14,15 @@ from dinecast.plans.features import build_calendar, join_features
 from dinecast.schemas import BUSINESS_DAY, FEATURES, STUDY_TABLES
 from dinecast.session import run_together
 from dinecast.sources.csv_files import load_csv_in_order, load_csv_typed, write_csv
-from dinecast.sources.outputs import write_report, write_table
-from dinecast.sources.warehouse import Warehouse
+from dinecast.sources.outputs import write_report
 from dinecast.spatial.competition import competition_stats
-from dinecast.workspace import materialize
+from dinecast.workspace import scratch_scope
 
 EXPORT_NAME = "features"
 
 
 class FeatureBuild:
-    """Builds `tables/`, `rejected/`, the CSV export `features/` and a report inside `output_dir`.
+    """Builds `tables/`, `quarantine/`, the CSV export `features/` and a report inside `output_dir`.
 
     It needs nothing but the cleaned files, and starts by emptying its tables. So after a stop at any
     point, run it again.
@@ -33,7 +32,8 @@ class FeatureBuild:
         self.spark = spark
         self.cleaned_dir = cleaned_dir
         self.output_dir = output_dir
-        self.warehouse = Warehouse(spark, f"{output_dir}/tables")
+        self.loader = Loader(spark, output_dir)
+        self.warehouse = self.loader.warehouse
 
     def run(self) -> None:
         """All steps, in order."""
@@ -48,13 +48,20 @@ class FeatureBuild:
         run_together(self.spark, *[partial(reset, name, table.schema) for name, table in STUDY_TABLES.items()])
 
     def load_inputs(self) -> None:
-        """Load restaurants, reviews and weather. Rows that break a constraint go to `rejected/`."""
-        names = ("restaurants", "reviews", "weather")
-        restaurants, reviews, weather = run_together(self.spark, *[partial(self._read, name) for name in names])
-        self._load("restaurants", restaurants)
-        reviews = constraints.enforce_not_null(reviews, BUSINESS_DAY, "missing_value")
-        reviews = constraints.enforce_foreign_key(reviews, self.warehouse.table("restaurants"), "business_id")
-        run_together(self.spark, partial(self._load, "reviews", reviews), partial(self._load, "weather", weather))
+        """Load restaurants, reviews and weather, each from the file or folder with that word in its name."""
+
+        def read(name: str) -> DataFrame:
+            rows = load_csv_in_order(self.spark, f"{self.cleaned_dir}/*{name}*", STUDY_TABLES[name].schema)
+            return null_non_finite(rows)
+
+        def load(name: str) -> None:
+            self.loader.load(name, read(name), STUDY_TABLES[name].keys)
+
+        with scratch_scope(self.spark):
+            reviews, *_ = run_together(
+                self.spark, partial(read, "reviews"), partial(load, "restaurants"), partial(load, "weather")
+            )
+            self.loader.load("reviews", reviews, ["review_id"], required=BUSINESS_DAY, parent="restaurants")
 
     def derive_tables(self) -> None:
         """Fill daily demand, calendar, competition and features from the loaded tables."""
@@ -67,8 +74,9 @@ class FeatureBuild:
         def fill_competition() -> None:
             insert("competition", competition_stats(table("restaurants")))
 
-        run_together(self.spark, fill_demand, fill_competition)
-        parts = map(table, ("daily_demand", "calendar", "weather", "restaurants", "competition"))
+        with scratch_scope(self.spark):
+            run_together(self.spark, fill_demand, fill_competition)
+        parts = map(table, ("daily_demand", "weather", "restaurants", "competition", "calendar"))
         insert("features", join_features(*parts))
 
     def publish(self) -> None:
@@ -93,16 +101,3 @@ class FeatureBuild:
             )
             for name, table in STUDY_TABLES.items()
         )
-
-    def _read(self, name: str) -> DataFrame:
-        schema, keys = STUDY_TABLES[name]
-        rows = null_non_finite(load_csv_in_order(self.spark, f"{self.cleaned_dir}/{name}*", schema))
-        return constraints.enforce_not_null(materialize(rows), keys)
-
-    def _load(self, name: str, rows: DataFrame) -> None:
-        checked = constraints.enforce_primary_key(rows, STUDY_TABLES[name].keys)
-        run_together(
-            self.spark,
-            partial(self.warehouse.insert_select, name, constraints.accepted(checked)),
-            partial(write_table, constraints.rejected(checked), f"{self.output_dir}/rejected", name),
-        )

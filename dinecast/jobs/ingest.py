@@ -1,28 +1,32 @@
 """The first stage: from raw files to one city's cleaned CSV files.
 
-An input folder holds three files or folders, whose names start with `businesses` (JSON Lines),
-`reviews` (JSON Lines) and `weather` (one city's download, or a folder of cities).
+An input folder holds three files or folders, told apart by a word in their names: `business` (JSON
+Lines), `review` (JSON Lines) and `weather` (one city's download, or a folder of cities).
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dinecast import schemas
 from dinecast.config import DEFAULT_STUDY, Study
 from dinecast.operators import profiling
 from dinecast.operators.ordering import preview, sort_rows
 from dinecast.operators.series import daily_demand
-from dinecast.plans.audits import cleaning_funnel
-from dinecast.plans.cohort import city_listings, filter_min_activity, reviews_of, studied_reviews
+from dinecast.plans.audits import cleaning_funnel, reviews_per_year
+from dinecast.plans.cohort import city_listings, filter_min_activity, studied_reviews
 from dinecast.plans.weather import prepare_weather
 from dinecast.session import run_together
+from dinecast.sources import json_lines
 from dinecast.sources.csv_files import load_csv_typed, write_csv
-from dinecast.sources.json_lines import read_jsonl_head, read_jsonl_tolerant
 from dinecast.sources.lines import write_lines
 from dinecast.sources.outputs import write_report
 from dinecast.sources.weather_files import read_city_weather, write_weather_folder
-from dinecast.workspace import materialize
+from dinecast.workspace import materialize, scratch_scope
+
+INPUT_PATTERNS = ("*business*", "*review*", "*weather*")
 
 
 def unpack_delivery(
@@ -43,33 +47,39 @@ def ingest_and_clean(spark: SparkSession, input_dir: str, output_dir: str, study
     Malformed business lines are skipped and counted. A malformed review line stops the job before it
     touches any output.
     """
-    businesses, reviews, readings = run_together(
-        spark,
-        partial(read_jsonl_tolerant, spark, f"{input_dir}/businesses*", schemas.BUSINESS_RECORD),
-        partial(read_jsonl_head, spark, f"{input_dir}/reviews*", schemas.REVIEW_RECORD, study.review_limit),
-        partial(read_city_weather, spark, f"{input_dir}/weather*", study.city, study.state),
-    )
-    listings = city_listings(businesses, study)
-    studied = materialize(studied_reviews(reviews, listings, study))
-    cohort = filter_min_activity(studied, listings, study)
-    weather = prepare_weather(readings)
-    outputs = {**cohort._asdict(), "daily_demand": daily_demand(cohort.reviews), "weather": weather}
-    write_cleaned(spark, outputs, output_dir)
+    business_path, review_path, weather_path = (f"{input_dir}/{pattern}" for pattern in INPUT_PATTERNS)
+    with scratch_scope(spark):
+        business_lines, reviews, readings = run_together(
+            spark,
+            lambda: json_lines.read_jsonl(spark, business_path, schemas.BUSINESS_RECORD),
+            lambda: json_lines.read_jsonl_head(spark, review_path, schemas.REVIEW_RECORD, study.review_limit),
+            lambda: materialize(read_city_weather(spark, weather_path, study.city, study.state)),
+        )
+        businesses = json_lines.records(business_lines)
+        listings = materialize(city_listings(businesses, study))
+        studied, yearly, weather = run_together(
+            spark,
+            lambda: materialize(studied_reviews(reviews, listings, study)),
+            lambda: materialize(reviews_per_year(reviews, listings)),
+            lambda: materialize(prepare_weather(readings)),
+        )
+        cohort = filter_min_activity(studied, listings, study)
+        outputs = {**cohort._asdict(), "daily_demand": daily_demand(cohort.reviews), "weather": weather}
+        write_cleaned(spark, outputs, output_dir)
 
-    city_reviews = reviews_of(reviews, listings)
-    report = {
-        "cleaning_funnel": cleaning_funnel(businesses, reviews, readings, studied, study),
-        "review_dates": city_reviews.agg(*profiling.date_range("date")),
-        "reviews_per_year": sort_rows(profiling.count_by_year(city_reviews, "date"), ["year"]),
-        "weather_dates": weather.agg(*profiling.date_range("weather_date")),
-        "missing_weather_values": profiling.missing_values(weather),
-    }
-    for name in outputs:
-        report[f"{name}_preview"] = preview(read_cleaned(spark, output_dir, name), schemas.STUDY_TABLES[name].keys)
-    write_report(spark, output_dir, report)
+        report = {
+            "business_lines": json_lines.audit_lines(business_lines),
+            "cleaning_funnel": cleaning_funnel(businesses, reviews, readings, yearly, studied, study),
+            "review_dates": yearly.agg(F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date")),
+            "reviews_per_year": sort_rows(yearly, ["year"]),
+            "weather_dates": weather.agg(*profiling.date_range("weather_date")),
+            "missing_weather_values": profiling.missing_values(weather),
+            **{f"{name}_preview": preview(read_cleaned(spark, output_dir, name)) for name in outputs},
+        }
+        write_report(spark, output_dir, report)
 
 
-def write_cleaned(spark: SparkSession, tables: dict[str, DataFrame], output_dir: str) -> None:
+def write_cleaned(spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str) -> None:
     """Write cleaned tables as CSV under their names."""
     run_together(spark, *[partial(write_csv, rows, output_dir, name) for name, rows in tables.items()])
 

@@ -1,8 +1,9 @@
-"""Loading the raw archive, unfiltered, into keyed tables, with a quarantine for what breaks a constraint."""
+"""Loading rows into keyed tables, with a quarantine for those that break a constraint."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinecast.functions.dates import parse_date
@@ -12,35 +13,54 @@ from dinecast.operators.rows import union_all
 from dinecast.session import run_together
 from dinecast.sources.outputs import write_table
 from dinecast.sources.warehouse import Warehouse
+from dinecast.workspace import scratch_scope
 
 
-def load_archive(businesses: DataFrame, reviews: DataFrame, weather_days: DataFrame, output_dir: str) -> DataFrame:
-    """Recreate and fill the three tables in `tables/`, and list the rows that went to `quarantine/`.
+class Loader:
+    """Fills the tables in `output_dir/tables`, and keeps what they refuse in `output_dir/quarantine`."""
+
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        self.warehouse = Warehouse(spark, f"{output_dir}/tables")
+        self.quarantine_dir = f"{output_dir}/quarantine"
+
+    def load(
+        self, name: str, rows: DataFrame, keys: Sequence[str], required: Sequence[str] = (), parent: str | None = None
+    ) -> DataFrame:
+        """Append rows to an empty table, and return those that went to the quarantine instead.
+
+        A row is rejected for the first of 'missing_key', 'missing_value', 'unknown_business' and
+        'duplicate_key' that applies. `parent` is the table that must know each row's business.
+        """
+        checked = constraints.enforce_not_null(rows, keys)
+        checked = constraints.enforce_not_null(checked, required, "missing_value")
+        if parent is not None:
+            checked = constraints.enforce_foreign_key(checked, self.warehouse.table(parent), "business_id")
+        accepted, rejected = constraints.split_checked(rows, constraints.enforce_primary_key(checked, keys))
+        _, quarantined = run_together(
+            rows.sparkSession,
+            partial(self.warehouse.insert_select, name, accepted),
+            partial(write_table, rejected, self.quarantine_dir, name),
+        )
+        return quarantined
+
 
-    A row is rejected for the first of 'missing_key', 'unknown_business' and 'duplicate_key' that
-    applies. Stored and quarantined rows add up to the input.
-    """
+def load_archive(businesses: DataFrame, reviews: DataFrame, weather_days: DataFrame, output_dir: str) -> DataFrame:
+    """Recreate and fill a table for each part of the raw archive, unfiltered, and list the rejected rows."""
     spark = businesses.sparkSession
-    warehouse = Warehouse(spark, f"{output_dir}/tables")
-
-    def load(name: str, rows: DataFrame, key: str, parents: DataFrame | None = None) -> DataFrame:
-        warehouse.reset_table(name, rows.schema)
-        checked = constraints.enforce_not_null(rows, [key])
-        if parents is not None:
-            checked = constraints.enforce_foreign_key(checked, parents, "business_id")
-        checked = constraints.enforce_primary_key(checked, [key])
-        quarantine, _ = run_together(
+    loader = Loader(spark, output_dir)
+
+    def reload(name: str, rows: DataFrame, key: str, parent: str | None = None) -> DataFrame:
+        loader.warehouse.reset_table(name, rows.schema)
+        rejected = loader.load(name, rows, [key], parent=parent)
+        key_value = F.col(key).cast("string").alias("key_value")
+        return rejected.select(F.lit(name).alias("source_table"), "src_pos", key_value, "reason")
+
+    businesses = businesses.withColumn("business_id", non_empty("business_id"))
+    reviews = reviews.withColumn("review_id", non_empty("review_id"))
+    with scratch_scope(spark):
+        rejections = run_together(
             spark,
-            partial(write_table, constraints.rejected(checked), f"{output_dir}/quarantine", name),
-            partial(warehouse.insert_select, name, constraints.accepted(checked)),
+            partial(reload, "businesses", businesses, "business_id"),
+            partial(reload, "weather_days", weather_days.withColumn("day", parse_date("time")), "day"),
         )
-        key_value = F.col(key).cast("string").alias("key_value")
-        return quarantine.select(F.lit(name).alias("source_table"), "src_pos", key_value, "reason")
-
-    rejected = run_together(
-        spark,
-        partial(load, "businesses", businesses.withColumn("business_id", non_empty("business_id")), "business_id"),
-        partial(load, "weather_days", weather_days.withColumn("day", parse_date("time")), "day"),
-    )
-    identified = reviews.withColumn("review_id", non_empty("review_id"))
-    return union_all([*rejected, load("reviews", identified, "review_id", warehouse.table("businesses"))])
+        return union_all([*rejections, reload("reviews", reviews, "review_id", parent="businesses")])

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from dinecast.config import DEFAULT_STUDY, Study
 from dinecast.jobs.feature_build import EXPORT_NAME, FeatureBuild
-from dinecast.jobs.ingest import ingest_and_clean
+from dinecast.jobs.ingest import INPUT_PATTERNS, ingest_and_clean
 from dinecast.jobs.training import train_and_compare
 from dinecast.sources import files
+from dinecast.sources.lines import list_files
 from dinecast.sources.outputs import read_report
 
 log = logging.getLogger(__name__)
@@ -102,9 +103,8 @@ class StudyRun:
 
     def _input_fingerprint(self) -> int | None:
         """A hash of the input files' names, sizes and times, from their listing alone."""
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        inputs = listing.load(f"{self.input_dir}/{{businesses,reviews,weather}}*")
-        return inputs.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+        inputs = list_files(self.spark, f"{self.input_dir}/{{{','.join(INPUT_PATTERNS)}}}", recursive=True)
+        return inputs.agg(F.bit_xor(F.xxhash64(*inputs.columns))).first()[0]
 
     def _status(self, stage: str) -> dict[str, object] | None:
         """None if the stage never started, and empty if it didn't finish."""

@@ -5,12 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinecast.operators.joins import narrowed_to
+
+
+def unseen_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key isn't stored."""
+    return rows.join(narrowed_to(stored.select(*keys), rows, keys), list(keys), "left_anti")
+
 
 def label_changes(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `change`: 'inserted', 'updated' or 'unchanged' against the stored row. Null equals null."""
     values = F.struct(*[name for name in rows.columns if name not in keys])
     before = F.col("_before")
     change = F.when(before.isNull(), "inserted").when(before == values, "unchanged").otherwise("updated")
+    stored = narrowed_to(stored, rows, keys)
     paired = rows.join(stored.select(*keys, values.alias("_before")), list(keys), "left")
     return paired.select(*rows.columns, change.alias("change"))
 

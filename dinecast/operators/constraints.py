@@ -1,13 +1,14 @@
 """Required values, unique keys and foreign keys, judged as if rows were loaded one by one.
 
 Each check fills in `reason` on the rows that it rejects and that no earlier check rejected. So checks
-chain in order of precedence, and a rejected row never blocks a later one. `accepted` and `rejected`
-then split the checked rows.
+chain in order of precedence, and a rejected row never blocks a later one. `split_checked` then applies
+their verdicts. Rows need a unique `src_pos`.
 """
 
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +17,22 @@ from dinecast.operators.joins import join_lookup
 from dinecast.workspace import materialize
 
 
+class Checked(NamedTuple):
+    """The rows that passed every check, and the others, each with its first `reason`."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+
+
 def enforce_not_null(rows: DataFrame, required: Sequence[str], reason: str = "missing_key") -> DataFrame:
     """Reject rows with a null in any required column."""
-    return _reject(rows, reduce(operator.or_, map(F.isnull, required)), reason)
+    return _reject(rows, reduce(operator.or_, map(F.isnull, required), F.lit(False)), reason)
 
 
-def enforce_foreign_key(
-    rows: DataFrame, parents: DataFrame, key: str, reason: str = "unknown_business"
-) -> DataFrame:
+def enforce_foreign_key(rows: DataFrame, parents: DataFrame, key: str, reason: str = "unknown_business") -> DataFrame:
     """Reject rows whose key belongs to no parent; a null key passes. Parents have unique keys."""
     known = parents.select(key, F.lit(True).alias("_known"))
-    matched = join_lookup(rows, known, [key], "left").select(*rows.columns, "_known")
+    matched = join_lookup(rows, known, [key], "left")
     return _reject(matched, F.isnotnull(key) & F.isnull("_known"), reason).drop("_known")
 
 
@@ -35,20 +41,21 @@ def enforce_primary_key(rows: DataFrame, keys: Sequence[str], reason: str = "dup
 
     Only keys and positions are aggregated, and only repeated keys are joined back.
     """
-    positions = accepted(rows).groupBy(*keys).agg(F.min("src_pos").alias("_first"), F.count("*").alias("rows"))
+    copies = rows.where(F.isnull(_reason(rows))).groupBy(*keys)
+    positions = copies.agg(F.min("src_pos").alias("_first"), F.count("*").alias("rows"))
     repeated = materialize(positions.where(F.col("rows") > 1).drop("rows"))
-    matched = join_lookup(rows, repeated, keys, "left").select(*rows.columns, "_first")
+    matched = join_lookup(rows, repeated, keys, "left")
     return _reject(matched, F.col("src_pos") > F.col("_first"), reason).drop("_first")
 
 
-def accepted(checked: DataFrame) -> DataFrame:
-    """The rows that passed every check."""
-    return checked.where(_reason(checked).isNull()).drop("reason")
+def split_checked(rows: DataFrame, checked: DataFrame) -> Checked:
+    """Split the original rows by the verdicts in `checked`.
 
-
-def rejected(checked: DataFrame) -> DataFrame:
-    """The rows that failed a check, with the first `reason`."""
-    return checked.where(F.isnotnull("reason"))
+    Only positions and reasons are taken from there. So the checks run once, on the key columns alone,
+    and long texts take no part in their joins.
+    """
+    verdicts = materialize(checked.where(F.isnotnull("reason")).select("src_pos", "reason"))
+    return Checked(rows.join(verdicts, "src_pos", "left_anti"), rows.join(verdicts, "src_pos"))
 
 
 def _reject(rows: DataFrame, fails: Column, reason: str) -> DataFrame:

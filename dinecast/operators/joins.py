@@ -53,6 +53,23 @@ def join_lookup(
     return dealt.join(copied, [*on, "_lane"], how).drop("_lane")
 
 
+def semi_join(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `others`, however often. If `rows` has hot keys, use `join_lookup`."""
+    return rows.join(others.select(*on).distinct(), list(on), "left_semi").select(*rows.columns)
+
+
+def narrowed_to(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A table that holds every stored row that matches the batch, to join in place of all stored rows.
+
+    A left or anti join can't broadcast its left side, so even a tiny batch would shuffle the whole
+    stored table. This filters that table in its scan instead, if the batch's keys pass the size check.
+    """
+    keys = batch.select(*on)
+    if fits_broadcast(stored) or not fits_broadcast(keys):
+        return stored
+    return stored.join(F.broadcast(keys), list(on), "left_semi")
+
+
 def join_in_lanes(probes: DataFrame, members: DataFrame, on: Sequence[str], spread: Sequence[str]) -> DataFrame:
     """Inner join in which a key may have many rows on both sides, so that its output is what is large.
 

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dinecast.functions.values import ColumnOrName
+from dinecast.operators.joins import fits_broadcast
 from dinecast.workspace import materialize
 
 
@@ -14,14 +15,20 @@ def running_totals(
 ) -> DataFrame:
     """Replace each of `values` with its sum up to and including the row, within its `by` group.
 
-    The rows are cut into slices of consecutive ranges. A row's total is its running sum within its
-    slice, plus the sums of the group's earlier slices. Rows that tie in `order` share a slice, so
-    `order` should be close to unique. Neither `by` nor `values` may hold nulls.
+    Rows too many to broadcast are cut into slices of consecutive ranges. A row's total is its running
+    sum within its slice, plus the sums of the group's earlier slices. Rows that tie in `order` share
+    a slice, so `order` should be close to unique. Neither `by` nor `values` may hold nulls.
     """
+
+    def so_far(*group: str) -> WindowSpec:
+        return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+    if fits_broadcast(rows):
+        return rows.withColumns({name: F.sum(name).over(so_far(*by)) for name in values})
     # Range bounds come from a sample, so the slices are stored before they are read twice.
     sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy(*by, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = so_far(*by, "_slice")
     sums = sliced.groupBy(*by, "_slice").agg(*[F.sum(name).alias(name) for name in values])
     carry = F.struct(*[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in values])
     return (
@@ -47,9 +54,9 @@ def sort_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.orderBy(*map(F.asc_nulls_last, keys))
 
 
-def preview(rows: DataFrame, keys: Sequence[str], count: int = 5) -> DataFrame:
-    """The first few rows by key."""
-    return sort_rows(rows, keys).limit(count)
+def preview(rows: DataFrame, keys: Sequence[str] = (), count: int = 5) -> DataFrame:
+    """The first few rows by key. Without keys they are the first that a scan meets, and the rest isn't read."""
+    return (sort_rows(rows, keys) if keys else rows).limit(count)
 
 
 def mark_lowest(candidates: DataFrame, name: str, rank: Column) -> DataFrame:

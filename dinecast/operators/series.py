@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dinecast.functions.dates import iso_year_week, week_start, weeks_between
 from dinecast.functions.values import finite, rounded_mean
+from dinecast.operators.joins import narrowed_to, semi_join
 from dinecast.schemas import BUSINESS_DAY
 
 TRAILING_DAYS = (7, 14, 30)
@@ -26,13 +27,13 @@ def daily_demand(reviews: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def of_businesses(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows whose business occurs in `others`, however often."""
-    return rows.join(others.select("business_id").distinct(), "business_id", "left_semi")
+    """The series of those businesses that occur in `others`."""
+    return semi_join(rows, others, ["business_id"])
 
 
 def add_to_demand(added: DataFrame, stored: DataFrame) -> DataFrame:
     """The days of `added`, each with the stored count added to its own; the stored row is `before`."""
-    before = stored.select(*BUSINESS_DAY, F.struct("*").alias("before"))
+    before = narrowed_to(stored, added, BUSINESS_DAY).select(*BUSINESS_DAY, F.struct("*").alias("before"))
     total = F.col("daily_review_count") + F.zeroifnull("before.daily_review_count")
     return added.join(before, list(BUSINESS_DAY), "left").withColumn("daily_review_count", total)
 
@@ -66,7 +67,8 @@ def demand_history(demand: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def calendar_day_means(demand: DataFrame, sizes: Sequence[int] = TRAILING_DAYS) -> DataFrame:
     """Add yesterday's count and the means over the last few calendar days, in which quiet days are 0."""
     days = Window.partitionBy("business_id").orderBy("_day")
-    totals = {size: F.zeroifnull(F.sum("daily_review_count").over(days.rangeBetween(-size, -1))) for size in (1, *sizes)}
+    reviews = F.sum("daily_review_count")
+    totals = {size: F.zeroifnull(reviews.over(days.rangeBetween(-size, -1))) for size in (1, *sizes)}
     means = {f"mean_{size}_days": totals[size] / size for size in sizes}
     numbered = demand.withColumn("_day", F.unix_date("date"))
     return numbered.withColumns({"yesterday_review_count": totals[1], **means}).drop("_day")

@@ -33,25 +33,32 @@ FUNNEL_STAGES = (
 )
 
 
+def reviews_per_year(reviews: DataFrame, listings: DataFrame) -> DataFrame:
+    """The number and dates of the listed businesses' usable review records per year, copies included."""
+    return profiling.count_by_year(reviews_of(reviews, listings), "date", "review_rows")
+
+
 def cleaning_funnel(
-    businesses: DataFrame, reviews: DataFrame, readings: DataFrame, studied: DataFrame, study: Study = DEFAULT_STUDY
+    businesses: DataFrame,
+    reviews: DataFrame,
+    readings: DataFrame,
+    yearly: DataFrame,
+    studied: DataFrame,
+    study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
-    """The rows left after each cleaning step, from the three raw inputs and their `studied_reviews`."""
-    listings = city_listings(businesses, study)
+    """The rows left after each cleaning step, from the raw inputs, `reviews_per_year` and `studied_reviews`."""
     sizes = profiling.table_counts(
         {
             "businesses": businesses,
             "restaurants": filter_category(businesses, study.category),
-            "city_restaurants": listings,
+            "city_restaurants": city_listings(businesses, study),
             "reviews": reviews,
             "weather_rows": readings,
             "weather_clean": prepare_weather(readings),
         }
     )
-    in_years = F.year("date").between(study.first_year, study.last_year)
-    before = profiling.conditional_counts(
-        reviews_of(reviews, listings), {"city_reviews": F.lit(True), "in_years": in_years}
-    )
+    in_years = F.when(F.col("year").between(study.first_year, study.last_year), F.col("review_rows"))
+    before = yearly.agg(F.sum("review_rows").alias("city_reviews"), F.sum(in_years).alias("in_years"))
     is_active = F.col("kept") >= study.min_reviews
     after = (
         daily_demand(studied)

@@ -5,7 +5,7 @@ Every lookup is a left join to a table with unique keys, so none adds or loses a
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinecast import schemas
@@ -19,34 +19,42 @@ from dinecast.workspace import materialize
 
 _PROFILE_COLUMNS = {"name": "restaurant_name", "stars": "restaurant_stars", "review_count": "total_review_count"}
 
+# What tells the rows of one date apart.
+_SPREAD = ("business_id",)
+
 
 def distinct_dates(demand: DataFrame) -> DataFrame:
     """Each `calendar_date` that has demand."""
     return demand.select(F.col("date").alias("calendar_date")).distinct()
 
 
-def build_calendar(demand: DataFrame) -> DataFrame:
-    """The weekday, month, season and holiday flag of each date that has demand."""
-    day = F.col("calendar_date")
-    described = {
+def describe_day(day: str) -> dict[str, Column]:
+    """The eight calendar columns of a day."""
+    return {
         **dates.date_parts(day),
         "day_name": dates.day_name(day),
         "is_weekend": dates.is_weekend(day),
         "season": dates.season(day),
         "is_holiday": dates.is_holiday(day),
     }
-    return distinct_dates(demand).withColumns(described).select(*schemas.CALENDAR.names)
 
 
-def join_calendar(demand: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add the calendar columns. With at most 366 short rows per year, the calendar is always broadcast."""
-    return demand.join(F.broadcast(calendar.withColumnRenamed("calendar_date", "date")), "date", "left")
+def build_calendar(demand: DataFrame) -> DataFrame:
+    """The weekday, month, season and holiday flag of each date that has demand."""
+    return distinct_dates(demand).withColumns(describe_day("calendar_date")).select(*schemas.CALENDAR.names)
+
+
+def join_calendar(demand: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    """Add the calendar columns, from a stored calendar or else straight from the date."""
+    if calendar is None:
+        return demand.withColumns(describe_day("date"))
+    return join_lookup(demand, calendar.withColumnRenamed("calendar_date", "date"), ["date"], "left", spread=_SPREAD)
 
 
 def join_weather(demand: DataFrame, weather: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the day's weather and its flags; a day without weather gets nulls and zeros."""
     days = weather.withColumnRenamed("weather_date", "date")
-    return join_lookup(demand, days, [*by, "date"], "left", spread=["business_id"]).withColumns(weather_flags())
+    return join_lookup(demand, days, [*by, "date"], "left", spread=_SPREAD).withColumns(weather_flags())
 
 
 def join_restaurants(demand: DataFrame, restaurants: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -62,10 +70,10 @@ def join_competition(demand: DataFrame, competition: DataFrame, by: Sequence[str
 
 def join_features(
     demand: DataFrame,
-    calendar: DataFrame,
     weather: DataFrame,
     restaurants: DataFrame,
     competition: DataFrame,
+    calendar: DataFrame | None = None,
     by: Sequence[str] = (),
 ) -> DataFrame:
     """The 51 feature columns. The history and both business lookups share one shuffle of the demand."""
@@ -79,9 +87,7 @@ def join_features(
     )
 
 
-def daily_features(
-    restaurants: DataFrame, demand: DataFrame, weather: DataFrame, by: Sequence[str] = ()
-) -> DataFrame:
+def daily_features(restaurants: DataFrame, demand: DataFrame, weather: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The feature table of a cohort. Only the cohort's own restaurants count as competition."""
     restaurants = materialize(restaurants)
-    return join_features(demand, build_calendar(demand), weather, restaurants, competition_stats(restaurants, by), by)
+    return join_features(demand, weather, restaurants, competition_stats(restaurants, by), by=by)

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from dinecast import schemas
 from dinecast.functions.cuisines import CUISINE_COLUMNS
 from dinecast.functions.dates import SEASONS, iso_year_week
-from dinecast.functions.values import flag
+from dinecast.functions.values import flag, most_frequent
 from dinecast.operators.joins import join_lookup
 from dinecast.schemas import BUSINESS_WEEK
 from dinecast.workspace import materialize
 
 TARGET = "weekly_review_count"
 
-_ENCODED_SEASONS = sorted(SEASONS)[1:]
+_SEASON_NAMES = sorted(SEASONS)
+_ENCODED_SEASONS = _SEASON_NAMES[1:]
 _WEEK = ("week", "month", "year")
 _HISTORY = ("prev_week_review_count", "moving_avg_14_day", "moving_avg_30_day")
 _WEATHER = (*schemas.WEATHER_VALUES.names, *schemas.WEATHER_FLAGS.names)
@@ -40,9 +41,13 @@ FEATURE_GROUPS = {
 }
 
 
-def group_mode(column: str) -> Column:
-    """The most frequent value that isn't null; the smallest wins a tie."""
-    return F.mode(column, deterministic=True)
+def group_mode(number: str) -> Column:
+    """The value on most of a week's days, not counting nulls; the smallest wins a tie.
+
+    One slot per weekday keeps the aggregate in generated code; Spark's `mode` holds a map per group.
+    """
+    slots = ", ".join(f"max(if(weekday(date) = {weekday}, `{number}`, NULL))" for weekday in range(7))
+    return most_frequent(F.expr(f"array({slots})"))
 
 
 def group_first(column: str, order: str = "date") -> Column:
@@ -52,10 +57,11 @@ def group_first(column: str, order: str = "date") -> Column:
 
 def weekly_rollup(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Summarise daily features per business and ISO week. Every aggregate skips nulls."""
+    seasons = F.lit(_SEASON_NAMES)
     summaries = {
         TARGET: F.sum("daily_review_count"),
         "month": group_first("month"),
-        "season": group_mode("season"),
+        "season": F.get(seasons, group_mode("season_number")),
         "temp_max": F.max("temp_max"),
         "temp_avg": F.avg("temp_avg"),
         "temp_min": F.min("temp_min"),
@@ -68,8 +74,9 @@ def weekly_rollup(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         # These are the same on all of a business's days.
         **{name: F.max(name) for name in (*_PROFILE, *_COMPETITION, *CUISINE_COLUMNS)},
     }
-    weeks = features.withColumns(iso_year_week("date")).groupBy(*by, *BUSINESS_WEEK)
-    return weeks.agg(*[summary.alias(name) for name, summary in summaries.items()])
+    season_number = F.array_position(seasons, F.col("season")).cast("int") - 1
+    days = features.withColumns({**iso_year_week("date"), "season_number": season_number})
+    return days.groupBy(*by, *BUSINESS_WEEK).agg(*summaries.values()).toDF(*by, *BUSINESS_WEEK, *summaries)
 
 
 def lag_weekly(weeks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -107,7 +114,7 @@ def one_hot(rows: DataFrame, column: str, levels: Sequence[str], by: Sequence[st
     if by:
         based = join_lookup(rows, materialize(rows.groupBy(*by).agg(lowest)), by, spread=rows.columns)
     else:
-        based = rows.withColumn("_base", rows.agg(lowest).scalar())
+        based = rows.withColumn("_base", F.lit(rows.agg(lowest).first()[0]))
     is_encoded = F.col(column) != F.col("_base")
     dummies = {f"{column}_{level}": flag(is_encoded & (F.col(column) == level)) for level in levels}
     return based.withColumns(dummies).drop("_base")

@@ -6,10 +6,9 @@ from dinecast.config import DEFAULT_STUDY, Study
 from dinecast.functions import cuisines
 from dinecast.functions.weather import weather_flags
 from dinecast.jobs.cities import store_city_cohorts
-from dinecast.operators.profiling import count_by_year
 from dinecast.operators.rows import filter_category
-from dinecast.plans import markets
-from dinecast.plans.cohort import city_listings, reviews_of
+from dinecast.plans import audits, markets
+from dinecast.plans.cohort import city_listings
 from dinecast.plans.records import distinct_businesses, distinct_restaurants
 from dinecast.queries import inputs
 from dinecast.sources.tables import read_table, read_tables
@@ -25,7 +24,7 @@ def top_restaurant_cities(spark: SparkSession, data_dir: str, study: Study = DEF
 def reviews_per_year(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The city's restaurant review records per calendar year, copies included, to choose the years."""
     businesses, reviews = read_tables(spark, data_dir, "businesses", "reviews")
-    return count_by_year(reviews_of(reviews, city_listings(businesses, study)), "date", "review_rows")
+    return audits.reviews_per_year(reviews, city_listings(businesses, study))
 
 
 def category_frequencies(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:

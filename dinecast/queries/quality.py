@@ -35,8 +35,9 @@ def business_activity(spark: SparkSession, data_dir: str, study: Study = DEFAULT
 def cleaning_funnel(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """How many rows survive each cleaning step, and how many duplicates are removed."""
     businesses, reviews, weather_days = read_tables(spark, data_dir, *_ARCHIVE)
-    studied = studied_reviews(reviews, city_listings(businesses, study), study)
-    return audits.cleaning_funnel(businesses, reviews, archived_weather(weather_days), studied, study)
+    listings = city_listings(businesses, study)
+    yearly, studied = audits.reviews_per_year(reviews, listings), studied_reviews(reviews, listings, study)
+    return audits.cleaning_funnel(businesses, reviews, archived_weather(weather_days), yearly, studied, study)
 
 
 def weather_gaps(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -5,11 +5,10 @@ quoted line break. Only the empty field is null; 'NA' and 'null' are text.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dinecast import schemas
-from dinecast.sources.lines import natural_order
+from dinecast.sources.lines import note_order, note_splits, number_lines
 
 _DIALECT = {
     "header": True,
@@ -35,10 +34,8 @@ def load_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def load_csv_in_order(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """`load_csv_typed`, with a unique `src_pos` that sorts the rows in file order."""
-    file = F.col("_metadata.file_name")
-    position = F.struct(natural_order(file).alias("file"), F.monotonically_increasing_id().alias("row"))
-    return load_csv_typed(spark, path, schema).select(position.alias("src_pos"), "*")
+    """`load_csv_typed`, parsed once and stored, with each record's number in file order as `src_pos`."""
+    return number_lines(note_order(note_splits(load_csv_typed(spark, path, schema))))
 
 
 def read_csv_inferred(spark: SparkSession, path: str, expected: StructType | None = None) -> DataFrame:
@@ -52,4 +49,5 @@ def read_csv_inferred(spark: SparkSession, path: str, expected: StructType | Non
         return inferred
     text = {field.name: field for field in expected if field.dataType == schemas.TEXT}
     rows = load_csv_typed(spark, path, StructType([text.get(field.name, field) for field in inferred.schema]))
-    return rows.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in expected})
+    mistyped = [field for field in expected if rows.schema[field.name].dataType != field.dataType]
+    return rows.withColumns({field.name: rows[field.name].cast(field.dataType) for field in mistyped})

@@ -6,6 +6,21 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class TemporaryFolder:
+    """A folder of a new name inside `parent`. It is removed on request, or else when the application exits."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder that this object made, with all that it holds."""
+        self._file_system.cancelDeleteOnExit(self._location)
+        self._file_system.delete(self._location, True)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match the pattern, sorted."""
     file_system, location = _resolve(spark, pattern)
@@ -42,15 +57,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Cannot move {source} to {target}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder of a new name inside `parent`. It is removed when the application exits."""
-    path = f"{parent}/scratch-{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
-
-
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

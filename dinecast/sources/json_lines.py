@@ -19,13 +19,17 @@ from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 from dinecast import schemas
 from dinecast.functions.values import strip, whole_number
 from dinecast.operators.rows import labels
-from dinecast.sources.lines import leading_splits, number_lines, read_lines
+from dinecast.schemas import DOUBLE, INT, LONG, TEXT
+from dinecast.sources.lines import number_lines, read_lines
 
 log = logging.getLogger(__name__)
 
 STATUSES = ("blank", "malformed", "repaired", "clean")
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
+# What a field of each type is parsed as. A variant remembers its JSON type, and every digit of a long.
+_PARSED_AS = {TEXT: VariantType(), LONG: VariantType(), INT: DOUBLE, DOUBLE: DOUBLE}
 
 
 class MalformedLineError(ValueError):
@@ -37,25 +41,23 @@ def parse_json_lines(lines: DataFrame, schema: StructType, keep_lines: bool = Fa
 
     Only malformed lines keep their `line`, unless `keep_lines` is set.
     """
-    raw = F.col("line").cast("string")
-    text, items = F.col("_text"), F.col("_items")
-    # from_json stops after the first value. Inside an array it has to get through the whole line to
-    # reach an end mark, which holds the line's hash so that the line can't forge it.
-    mark = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end":'), mark.cast("string"), F.lit("}]"))
-    item_type = schemas.columns(**dict.fromkeys([*schema.names, "_end"], VariantType()))
-    record, end = F.get(items, 0), F.get(items, 1)["_end"]
-    is_object = record.isNotNull() & (end.try_cast("long") == mark)
+    raw, text, items = F.col("line").cast("string"), F.col("_text"), F.col("_items")
+    record = F.get(items, 0)
+    values = [record[name] for name in schema.names]
+    # An error inside a field only makes that field null. A parse that asks for no field hides no error.
+    is_sound = ~F.array_contains(F.array(F.lit(False), *map(F.isnull, values)), True) | _is_whole(_parse(text), text)
+    is_object = F.isnotnull(record) & _is_whole(items, text) & is_sound
     status = (
         F.when(text == "", "blank")
         .when(is_object, F.when(F.is_valid_utf8(raw), "clean").otherwise("repaired"))
         .otherwise("malformed")
     )
-    fields = [_typed(record[field.name], field.dataType).alias(field.name) for field in schema]
+    wanted = {field.name: _PARSED_AS[field.dataType] for field in schema}
+    fields = [_typed(value, field.dataType).alias(field.name) for value, field in zip(values, schema)]
     parsed = (
         lines.withColumn("_text", strip(F.make_valid_utf8(raw)))
         # As a generator's output, the parse isn't repeated for every filter that is pushed down.
-        .withColumn("_items", F.explode(F.array(F.from_json(wrapped, ArrayType(item_type), _STANDARD_JSON))))
+        .withColumn("_items", F.explode(F.array(_parse(text, **wanted))))
         .select(*lines.columns, status.alias("status"), *fields)
     )
     return parsed if keep_lines else parsed.withColumn("line", F.when(F.col("status") == "malformed", F.col("line")))
@@ -78,52 +80,61 @@ def count_malformed_lines(parsed: DataFrame) -> int:
 
 def skip_malformed(parsed: DataFrame, source: str) -> DataFrame:
     """The records among the parsed lines, after logging how many malformed lines are left out."""
-    log.info("Skipped %d malformed lines of %s", count_malformed_lines(parsed), source)
+    count = count_malformed_lines(parsed)
+    log.log(logging.WARNING if count else logging.INFO, "Skipped %d malformed lines of %s", count, source)
     return records(parsed)
 
 
 def audit_lines(parsed: DataFrame) -> DataFrame:
     """The number of lines of each status, even an unused one, and the position of the first."""
-    counts = parsed.groupBy("status").agg(
-        F.count("*").alias("line_count"), F.min("src_pos").alias("first_src_pos")
-    )
+    counts = parsed.groupBy("status").agg(F.count("*").alias("line_count"), F.min("src_pos").alias("first_src_pos"))
     return labels(parsed.sparkSession, "status", STATUSES).join(counts, "status", "left").fillna(0, "line_count")
 
 
+def read_jsonl(spark: SparkSession, path: str, schema: StructType, limit: int | None = None) -> DataFrame:
+    """The first `limit` lines of a file or folder, or all, parsed and with their line numbers as `src_pos`."""
+    parsed = number_lines(parse_json_lines(read_lines(spark, path, limit), schema))
+    return parsed if limit is None else parsed.where(F.col("src_pos") <= limit)
+
+
 def read_jsonl_tolerant(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The records of a file or folder, with their line numbers as `src_pos`; malformed lines are skipped."""
-    return skip_malformed(_parse_in_order(read_lines(spark, path), schema), path)
+    """The records of a file or folder. Malformed lines are counted and skipped."""
+    return skip_malformed(read_jsonl(spark, path, schema), path)
 
 
 def read_jsonl_head(spark: SparkSession, path: str, schema: StructType, limit: int | None = None) -> DataFrame:
-    """The records in the first `limit` lines, or in all lines, with their line numbers as `src_pos`.
+    """The records in the first `limit` lines, or in all lines. Blank lines count towards the limit.
 
-    Blank lines count towards the limit. A malformed line within it raises `MalformedLineError` at
-    once, before the caller can have written anything.
+    A malformed line within it raises `MalformedLineError` at once, before the caller can have written
+    anything.
     """
-    lines = read_lines(spark, path)
-    if limit is None:
-        parsed = _parse_in_order(lines, schema)
-    else:
-        parsed = _parse_in_order(leading_splits(lines, limit), schema).where(F.col("src_pos") <= limit)
+    parsed = read_jsonl(spark, path, schema, limit)
     count, first = malformed_lines(parsed).agg(F.count("*"), F.min("src_pos")).first()
     if count:
         raise MalformedLineError(f"{path} has {count} malformed lines; the first is line {first}")
     return records(parsed)
 
 
-def _parse_in_order(lines: DataFrame, schema: StructType) -> DataFrame:
-    return number_lines(parse_json_lines(lines, schema))
+def _parse(text: Column, **fields: DataType) -> Column:
+    """The line's object, followed by an end mark.
+
+    from_json stops after the first value. Inside an array it has to get through the whole line to
+    reach the mark, which holds the line's hash so that the line can't forge it.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    return F.from_json(wrapped, ArrayType(schemas.columns(**fields, _end=LONG)), _STANDARD_JSON)
+
+
+def _is_whole(items: Column, text: Column) -> Column:
+    return F.get(items, 1)["_end"] == F.xxhash64(text)
 
 
 def _typed(value: Column, data_type: DataType) -> Column:
-    json_type = F.schema_of_variant(value)
-    if data_type == schemas.TEXT:
-        return F.when(json_type == "STRING", value.cast("string"))
-    is_integer, is_decimal, is_double = json_type == "BIGINT", json_type.like("DECIMAL%"), json_type == "DOUBLE"
-    if data_type == schemas.DOUBLE:
-        return F.when(is_decimal | is_integer | is_double, value.try_cast("double"))
-    is_whole = is_integer | json_type.like("DECIMAL%,0)")
-    return F.when(is_whole, value.try_cast(data_type)).when(
-        is_double, whole_number(value.try_cast("double"), data_type)
-    )
+    if data_type == TEXT:
+        # Of all JSON values, only a string can be cast to bytes.
+        return value.try_cast("binary").cast("string")
+    if data_type == LONG:
+        json_type = F.schema_of_variant(value)
+        exact = F.when((json_type == "BIGINT") | json_type.like("DECIMAL%,0)"), value.try_cast(LONG))
+        return exact.when(json_type == "DOUBLE", whole_number(value.try_cast(DOUBLE), LONG))
+    return whole_number(value, INT) if data_type == INT else value

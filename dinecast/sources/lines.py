@@ -6,18 +6,18 @@ The lines themselves are never sorted. A folder counts as one long file, its par
 order of their names.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dinecast.operators.ordering import running_totals
 from dinecast.workspace import materialize
 
 # Left to itself, Spark would also end a line at a lone carriage return.
 LINE_OPTIONS = {"lineSep": "\n"}
 
-_SPLIT = ["_file", "_split"]
+# With these, lines sort in the order that they have within their file.
+FILE_ORDER = ("_offset", "_counter")
+
+_LIKELY_LINE_BYTES = 512
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -25,15 +25,25 @@ def write_lines(lines: DataFrame, path: str) -> None:
     lines.orderBy("src_pos").select(F.col("line").cast("string")).write.options(**LINE_OPTIONS).text(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each `line` of a file or folder, with its bytes unchanged, ready for `number_lines`."""
-    return note_order(note_splits(spark.read.options(**LINE_OPTIONS).text(path)))
+def read_lines(spark: SparkSession, path: str, at_least: int | None = None) -> DataFrame:
+    """Each `line` of a file or folder, with its bytes unchanged, ready for `number_lines`.
+
+    With `at_least`, the lines may end anywhere after that many, and later files aren't opened.
+    """
+    lines = note_splits(spark.read.options(**LINE_OPTIONS).text(path))
+    return note_order(lines if at_least is None else _leading_splits(lines, list_files(spark, path), at_least))
+
+
+def list_files(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+    """The `file`, `length` and `modified` time of everything that a scan of the path reads, from the listing."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(path)
+    return listing.selectExpr("_metadata.file_path AS file", "length", "modificationTime AS modified")
 
 
 def note_splits(scan: DataFrame) -> DataFrame:
-    """Add each line's file and split to a text scan, which may be a stream."""
-    split = {"_file": F.col("_metadata.file_path"), "_split": F.col("_metadata.file_block_start")}
-    return scan.withColumns(split).withColumnRenamed("value", "line")
+    """Add each row's `_file` and the `_offset` of its split to a file scan, which may be a stream."""
+    noted = scan.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _offset")
+    return noted.withColumnRenamed("value", "line")
 
 
 def note_order(lines: DataFrame) -> DataFrame:
@@ -41,31 +51,41 @@ def note_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_counter", F.monotonically_increasing_id())
 
 
-def leading_splits(lines: DataFrame, limit: int) -> DataFrame:
-    """The lines of just those splits that hold the first `limit` lines."""
-    splits = _with_lines_before(lines.groupBy(*_SPLIT).agg(F.count("*").alias("_lines")))
-    return lines.join(materialize(splits.where(F.col("_before") < limit).select(*_SPLIT)), _SPLIT, "left_semi")
-
-
-def number_lines(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Store the lines and add `src_pos`, the line number from 1 within each `by` group.
+def number_lines(lines: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Store the lines, as `materialize` does, and add `src_pos`, the line number from 1.
 
     Parse before numbering, so that the parsing is done once and only its result is stored.
     """
-    stored = materialize(lines)
-    sizes = stored.groupBy(*by, *_SPLIT).agg(F.count("*").alias("_lines"), F.min("_counter").alias("_start"))
-    shift = F.col("_before") - F.col("_start") + 1
-    shifts = materialize(_with_lines_before(sizes, by).select(*_SPLIT, shift.alias("_shift")))
-    line_number = (F.col("_counter") + F.col("_shift")).alias("src_pos")
-    return stored.join(shifts, _SPLIT).select(line_number, "*").drop(*_SPLIT, "_counter", "_shift")
-
+    stored = materialize(lines, spark)
+    splits = stored.groupBy("_file", "_offset").agg(F.count("*").alias("lines"), F.min("_counter").alias("start"))
+    shift = _sum_before("lines", "_file", "_offset") - F.col("start") + 1
+    shifts = materialize(splits.select("_file", "_offset", shift.alias("_shift")))
+    numbered = stored.join(shifts, ["_file", "_offset"]).selectExpr("_counter + _shift AS src_pos", "*")
+    return numbered.drop("_file", *FILE_ORDER, "_shift")
 
-def _with_lines_before(splits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    named = splits.withColumns({"_name": natural_order(F.col("_file")), "_through": F.col("_lines")})
-    totals = running_totals(named, ["_through"], ["_name", *_SPLIT], by)
-    return totals.withColumn("_before", F.col("_through") - F.col("_lines"))
 
-
-def natural_order(path: Column) -> Column:
+def natural_order(path: str) -> Column:
     """The path with its numbers padded to one width, so that part 100000 sorts after part 99999."""
     return F.regexp_replace(F.regexp_replace(path, r"\d+", "0" * 20 + "$0"), r"0*(\d{20,})", "$1")
+
+
+def _leading_splits(lines: DataFrame, files: DataFrame, at_least: int) -> DataFrame:
+    """Take ever more bytes from the start, until the splits that begin in them hold enough lines."""
+    files = files.withColumn("start", _sum_before("length", "file"))
+    size = max(at_least, 1) * _LIKELY_LINE_BYTES
+    while True:
+        last = F.max(F.struct("start", "length", "file"))
+        names, last = files.where(F.col("start") <= size).agg(F.collect_list("file"), last).first()
+        if last is None or last.start + last.length <= size:
+            return lines
+        begins_in_time = (F.col("_file") != last.file) | (F.col("_offset") <= size - last.start)
+        leading = lines.where(F.col("_file").isin(names) & begins_in_time)
+        if leading.count() >= at_least:
+            return leading
+        size *= 4
+
+
+def _sum_before(size: str, file: str, *within: str) -> Column:
+    """A total in file order. It takes a row per file or split, no more than Spark lists to plan the scan."""
+    earlier = Window.orderBy(natural_order(file), file, *within).rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum(size).over(earlier))

@@ -1,7 +1,8 @@
 """Daily weather downloads: unquoted CSV with a three-line preamble and a column order of its own.
 
 The preamble's second line holds the station's latitude and longitude. A folder of many cities keeps
-each one's file in `state=PA/city=Philadelphia/`; the names may be URL-encoded.
+each one's file in `state=PA/city=Philadelphia/`; the names may be URL-encoded. A download has a line
+per day, so more cities mean more files rather than longer ones, and the file is the unit of work.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,12 +13,10 @@ from pyspark.sql import functions as F
 from dinecast import schemas
 from dinecast.functions.dates import parse_date
 from dinecast.functions.values import is_filled, parse_number, strip, whole_number
-from dinecast.operators.joins import join_lookup
-from dinecast.operators.rows import dedupe_keep_first, filter_location
+from dinecast.operators.rows import filter_location
 from dinecast.schemas import PLACE
 from dinecast.sources import files
-from dinecast.sources.lines import LINE_OPTIONS, note_order, note_splits, number_lines, read_lines
-from dinecast.workspace import materialize
+from dinecast.sources.lines import FILE_ORDER, LINE_OPTIONS, note_order, note_splits, read_lines
 
 PREAMBLE_LINES = 3
 
@@ -59,15 +58,18 @@ def read_csv_skip_preamble(
     A file's header is its first line that isn't blank after `skip` lines. A column is null where
     the header or the line lacks it.
     """
-    numbered = number_lines(lines.withColumn("file", F.col("_file")), ["file"])
-    fields = F.split(F.rtrim("line", F.lit("\r")), ",")
-    body = numbered.where((F.col("src_pos") > skip) & is_filled(strip("line"))).withColumn("fields", fields)
-    places = F.struct(*[F.array_position("fields", header).alias(name) for name, header in headers.items()])
-    first = dedupe_keep_first(body, ["file"])
-    layouts = materialize(first.select("file", F.col("src_pos").alias("header_pos"), places.alias("places")))
-    values = [F.get("fields", F.col("places")[name].cast("int") - 1).alias(name) for name in headers]
-    data = join_lookup(body, layouts, ["file"]).where(F.col("src_pos") > F.col("header_pos"))
-    return data.select(F.struct("file", F.col("src_pos").alias("line")).alias("src_pos"), *keep, *values)
+    so_far = Window.partitionBy(*keep, "_file").orderBy(*FILE_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    body = (
+        lines.withColumn("line_number", F.row_number().over(so_far))
+        .where((F.col("line_number") > skip) & is_filled(strip("line")))
+        .withColumn("fields", F.split(F.rtrim("line", F.lit("\r")), ","))
+        .withColumns({"header": F.first("fields").over(so_far), "is_data": F.row_number().over(so_far) > 1})
+    )
+    values = [
+        F.get("fields", F.array_position("header", header).cast("int") - 1).alias(name)
+        for name, header in headers.items()
+    ]
+    return body.where("is_data").select(F.struct("_file", "line_number").alias("src_pos"), *keep, *values)
 
 
 def weather_stations(weather_lines: DataFrame) -> DataFrame:

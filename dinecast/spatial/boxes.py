@@ -1,8 +1,9 @@
 """Exact sums over the places inside each of many boxes, without listing pairs where places crowd.
 
-Places at one address are first merged into a spot. A box is compared directly with the spots of the
-ordinary cells that it touches, which are few by definition. The spots of crowded cells are summed by
-sorting instead, as in a Fenwick tree (Fenwick, 1994), which takes n log n rows however they lie.
+A box is compared directly with the places of the ordinary cells that it touches, which are few by
+definition. If any cell is crowded, places at one address are first merged into a spot. The spots of
+cells that are still crowded are summed by sorting instead, as in a Fenwick tree (Fenwick, 1994), which
+takes n log n rows however they lie.
 """
 
 from collections.abc import Sequence
@@ -31,26 +32,31 @@ def box_sums(
     """Add to each probe the sum of each measure over the places in its box that share its `by` values.
 
     Probes must be distinct rows. One that is itself among the places is part of its own sums, and one
-    without a position gets zeros. Neither measures nor `by` may hold nulls.
+    whose box is empty may be left out. Neither measures nor `by` may hold nulls.
     """
-    sums = [F.sum(name).alias(name) for name in measures]
-    spots = materialize(grid.with_cell(grid.located(places).groupBy(*by, *POSITION).agg(*sums), reach))
-    cell = [*by, *CELL]
-    crowded = spots.groupBy(*cell).count().where(F.col("count") > CROWDED_CELL_SPOTS)
-    crowded_spots = crowded.agg(F.sum("count")).first()[0]
-
+    cell, sums = [*by, *CELL], [F.sum(name).alias(name) for name in measures]
     visits = grid.per_touched_cell(grid.with_box(grid.located(probes), reach), reach)
-    terms = [probes.withColumns(dict.fromkeys(measures, F.lit(0)))]
-    if crowded_spots:
-        crowded = materialize(crowded.select(*cell))
-        near = join_lookup(visits, crowded, cell, "left_semi", spread=probes.columns)
-        within = join_lookup(spots, crowded, cell, "left_semi", spread=POSITION)
-        near = near.select(*probes.columns).distinct()
-        terms.append(_sorted_terms(near, within, measures, by, reach, crowded_spots))
-        spots = join_lookup(spots, crowded, cell, "left_anti", spread=POSITION)
-    others = spots.withColumnsRenamed({"latitude": "_latitude", "longitude": "_longitude"})
-    compared = join_lookup(visits, others, cell, spread=probes.columns)
-    terms.append(compared.where(grid.in_box("_latitude", "_longitude")).groupBy(*probes.columns).agg(*sums))
+
+    def compare_with(spots: DataFrame) -> DataFrame:
+        others = spots.withColumnsRenamed({"latitude": "_latitude", "longitude": "_longitude"})
+        candidates = join_lookup(visits, others, cell, spread=probes.columns)
+        return candidates.where(grid.in_box("_latitude", "_longitude")).groupBy(*probes.columns).agg(*sums)
+
+    def crowded_cells(spots: DataFrame) -> DataFrame:
+        return spots.groupBy(*cell).count().where(F.col("count") > CROWDED_CELL_SPOTS)
+
+    places = grid.with_cell(grid.located(places), reach).select(*cell, *POSITION, *measures)
+    if crowded_cells(places).isEmpty():
+        return compare_with(places)
+    spots = materialize(places.groupBy(*cell, *POSITION).agg(*sums))
+    crowded = materialize(crowded_cells(spots))
+    crowd_size = crowded.agg(F.sum("count")).first()[0]
+    if not crowd_size:
+        return compare_with(spots)
+
+    near_crowd = join_lookup(visits, crowded, cell, "left_semi", spread=probes.columns).select(*probes.columns)
+    crowd, rest = (join_lookup(spots, crowded, cell, how, spread=POSITION) for how in ("left_semi", "left_anti"))
+    terms = [compare_with(rest), _sorted_terms(near_crowd.distinct(), crowd, measures, by, reach, crowd_size)]
     return union_all(terms).groupBy(*probes.columns).agg(*sums)
 
 

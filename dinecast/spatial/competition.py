@@ -76,7 +76,7 @@ def nearby_weekly_demand(restaurants: DataFrame, weekly: DataFrame, reach: float
         weeks.select(*POSITION, next_week, own.alias("last_week")),
     ]
     measures = ["this_week", "last_week"]
-    sums = box_sums(weeks, union_all(counted).fillna(0, measures), measures, ["week_start"], reach)
+    sums = _own_box_sums(weeks, union_all(counted).fillna(0, measures), measures, ["week_start"], reach)
     nearby = _without_own("this_week", own)
     return sums.select(
         "business_id",
@@ -127,7 +127,7 @@ def _neighbor_ratings(restaurants: DataFrame, by: Sequence[str], reach: float) -
     probes = restaurants.select(*by, "business_id", *POSITION, "stars")
     measures = rating_measures()
     neighbors, mean_stars = others_and_their_rating()
-    return box_sums(probes, probes.withColumns(measures), list(measures), by, reach).select(
+    return _own_box_sums(probes, probes.withColumns(measures), list(measures), by, reach).select(
         *by, "business_id", neighbors.alias("neighbors"), mean_stars.alias("mean_stars")
     )
 
@@ -149,6 +149,12 @@ def _better_neighbors(restaurants: DataFrame, by: Sequence[str], reach: float) -
     return union_all(terms).groupBy(*by, "business_id").agg(F.sum("better").alias("better"))
 
 
+def _own_box_sums(
+    probes: DataFrame, places: DataFrame, measures: Sequence[str], by: Sequence[str], reach: float
+) -> DataFrame:
+    """`box_sums` for probes that are among the places, so that none is lost. Unlocated ones get nulls."""
+    return union_all([box_sums(probes, places, measures, by, reach), grid.unlocated(probes)])
+
+
 def _without_own(total: str, own: Column) -> Column:
-    is_located = F.isnotnull("latitude") & F.isnotnull("longitude")
-    return F.zeroifnull(F.when(is_located, F.col(total) - own))
+    return F.zeroifnull(F.col(total) - own)

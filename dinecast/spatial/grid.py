@@ -19,6 +19,11 @@ def located(places: DataFrame) -> DataFrame:
     return places.where(F.isnotnull("latitude") & F.isnotnull("longitude"))
 
 
+def unlocated(places: DataFrame) -> DataFrame:
+    """The places that lack a coordinate."""
+    return places.where(F.isnull("latitude") | F.isnull("longitude"))
+
+
 def with_cell(places: DataFrame, width: float) -> DataFrame:
     """Add the cell that each place lies in."""
     return places.withColumns({cell: F.floor(F.col(axis) / width) for cell, axis in zip(CELL, POSITION)})

@@ -11,7 +11,7 @@ from dinecast.operators.joins import join_lookup
 from dinecast.operators.rows import filter_year_range, union_all
 from dinecast.operators.series import add_to_demand, daily_demand, of_businesses
 from dinecast.plans.cohort import city_listings, cleaned_restaurants
-from dinecast.plans.features import build_calendar, join_features
+from dinecast.plans.features import join_features
 from dinecast.plans.records import usable_reviews
 from dinecast.schemas import BUSINESS_DAY, DATE, INT, LONG, TEXT, TIMESTAMP
 from dinecast.sources.versioned import AppendTable, KeyedTable
@@ -101,9 +101,8 @@ class DailyFeatureStream(_CohortStream):
         reviewed = materialize(totals.where(F.col("total") >= self.study.min_reviews).select("business_id"))
 
         affected = union_all([reviewed, self._admit(reviewed, version)])
-        demand = materialize(of_businesses(all_demand, affected))
         competition = self.competition.read(up_to=version)
-        current = join_features(demand, build_calendar(demand), self.weather, self.restaurants, competition)
+        current = join_features(of_businesses(all_demand, affected), self.weather, self.restaurants, competition)
         stored = of_businesses(self.features.read(up_to=version - 1), affected)
         self.features.upsert(changed_rows(current, stored, BUSINESS_DAY), version)
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 from dinecast import schemas
 from dinecast.functions.dates import parse_date
 from dinecast.functions.values import non_empty
+from dinecast.operators.changes import unseen_rows
 from dinecast.operators.profiling import conditional_counts
 from dinecast.operators.rows import dedupe_keep_first
 from dinecast.schemas import LONG, TEXT
@@ -45,12 +46,12 @@ class ReviewIngestStream(InboxJob):
             .when(F.isnull("date"), "invalid_date")
         )
         judged = parsed.withColumn("reason", reason).withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
-        return number_lines(judged)
+        return number_lines(judged, self.spark)
 
     def process(self, rows: DataFrame, version: int) -> None:
         is_blank, is_invalid = F.col("status") == "blank", F.isnotnull("reason")
         firsts = dedupe_keep_first(rows.where(~is_blank & ~is_invalid), ["review_id"])
-        self.reviews.append(firsts.join(self.reviews.read(up_to=version - 1), "review_id", "left_anti"), version)
+        self.reviews.append(unseen_rows(firsts, self.reviews.read(up_to=version - 1), ["review_id"]), version)
         self.quarantine.append(rows.where(is_invalid), version)
 
         stored = self.reviews.read(after=version - 1, up_to=version).agg(F.count("*")).scalar()

@@ -3,15 +3,19 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from dinecast.sources import files
+from dinecast.sources.files import TemporaryFolder
 
 _lock = threading.Lock()
-_scratch_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_application_scratch: WeakKeyDictionary[SparkContext, TemporaryFolder] = WeakKeyDictionary()
+_scoped_scratch: ContextVar[TemporaryFolder | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,16 +43,31 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute `rows` once into a scratch Parquet table, and return that table, in `spark` if given.
 
     Unlike a cache, it survives the loss of executors. Unlike a checkpoint, each reader scans only
-    its own columns, and the optimizer knows its true size. It is removed when the application exits.
+    its own columns, and the optimizer knows its true size. It lasts until the end of the enclosing
+    `scratch_scope`, or else of the application.
     """
     spark = spark or rows.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    path = f"{_scratch(spark).path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _scratch_folder(spark: SparkSession) -> str:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialized inside the block when it ends, so that none pile up."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _scoped_scratch.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(outer)
+        folder.remove()
+
+
+def _scratch(spark: SparkSession) -> TemporaryFolder:
+    if scoped := _scoped_scratch.get():
+        return scoped
     with _lock:
-        if spark.sparkContext not in _scratch_folders:
-            _scratch_folders[spark.sparkContext] = files.make_temporary_folder(spark, shared_folder(spark))
-        return _scratch_folders[spark.sparkContext]
+        if spark.sparkContext not in _application_scratch:
+            _application_scratch[spark.sparkContext] = TemporaryFolder(spark, shared_folder(spark))
+        return _application_scratch[spark.sparkContext]
