@@ -96,11 +96,11 @@ def _triangle(group: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
 
 def _solve(triangle: np.ndarray) -> dict[str, object]:
     """With the intercept first, the top row gives the count and means, and the rest is the centred data."""
-    count = round(triangle[0, 0] ** 2)
-    means = triangle[0] / triangle[0, 0]
-    spreads = np.linalg.norm(triangle[1:], axis=0)
-    varies = spreads > _NOISE * np.linalg.norm(triangle, axis=0)
-    centred = triangle[1:] * varies
+    root_of_count, values = triangle[0, 0], triangle[:, 1:]
+    count, means = round(root_of_count**2), values[0] / root_of_count
+    spreads = np.linalg.norm(values[1:], axis=0)
+    varies = spreads > _NOISE * np.linalg.norm(values, axis=0)
+    centred = values[1:] * varies
     inputs, target, used = centred[:, :-1], centred[:, -1], np.flatnonzero(varies[:-1])
 
     coefficients = np.zeros(inputs.shape[1])

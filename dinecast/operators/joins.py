@@ -44,10 +44,12 @@ def join_lookup(
     on = list(on)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), on, how)
-    hot_keys = _hot_key_hashes(facts if typical is None else typical, on)
+    # Equal numbers of different types hash differently, so both sides hash the facts' type.
+    key_hash = F.xxhash64(*[F.col(name).try_cast(facts.schema[name].dataType) for name in on])
+    hot_keys = _hot_values(facts if typical is None else typical, key_hash)
     if not hot_keys:
         return facts.join(lookup, on, how)
-    lanes = F.when(F.xxhash64(*on).isin(hot_keys), _max_lanes(facts)).otherwise(1)
+    lanes = F.when(key_hash.isin(hot_keys), _max_lanes(facts)).otherwise(1)
     dealt = facts.withColumn("_lane", _one_lane(spread, lanes))
     copied = lookup.withColumn("_lane", _every_lane(lanes))
     return dealt.join(copied, [*on, "_lane"], how).drop("_lane")
@@ -90,10 +92,10 @@ def join_in_lanes(probes: DataFrame, members: DataFrame, on: Sequence[str], spre
     return in_lanes(probes, _every_lane(lanes)).join(dealt.hint("merge"), [*on, "_lane"]).drop("_lane")
 
 
-def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the keys that hold over half of one task's fair share, from a sketch of fixed size."""
+def _hot_values(rows: DataFrame, key: Column) -> list[int]:
+    """The keys that hold over half of one task's fair share, from a sketch of fixed size."""
     frequent = F.expr(f"approx_top_k(key, {_MAX_HOT_KEYS})")
-    total, candidates = rows.select(F.xxhash64(*on).alias("key")).agg(F.count("*"), frequent).first()
+    total, candidates = rows.select(key.alias("key")).agg(F.count("*"), frequent).first()
     fair_share = total / shuffle_partitions(rows.sparkSession)
     return [key for key, count in candidates if count > fair_share / 2]
 

@@ -16,7 +16,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST"}
+# Without the last option, the parser would drop NUL characters from quoted text.
+_READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
 
 # A file with quoted line breaks can't be split among readers, so no file may grow large.
 _ROWS_PER_FILE = 1_000_000

@@ -45,7 +45,7 @@ def read_weather_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_city_weather(spark: SparkSession, path: str, city: str, state: str) -> DataFrame:
     """One typed row per data line of one city's download. `path` is that download, or a folder of cities."""
-    if files.glob(spark, f"{path}/state=*"):
+    if _has_cities(spark, path):
         return _parse_weather(note_order(filter_location(_scan_cities(spark, path), city, state)))
     return _parse_weather(read_lines(spark, path))
 
@@ -81,9 +81,16 @@ def weather_stations(weather_lines: DataFrame) -> DataFrame:
     return second.select(*PLACE, latitude.alias("latitude"), longitude.alias("longitude"))
 
 
+def _has_cities(spark: SparkSession, path: str) -> bool:
+    return bool(files.glob(spark, f"{path}/state=*"))
+
+
 def _scan_cities(spark: SparkSession, folder: str) -> DataFrame:
-    scan = spark.read.schema("value string, state string, city string").options(**LINE_OPTIONS).text(folder)
-    return note_splits(scan).withColumns({name: F.url_decode(F.coalesce(name, F.lit(""))) for name in PLACE})
+    reader = spark.read.options(**LINE_OPTIONS)
+    if not _has_cities(spark, folder):
+        return note_splits(reader.text(folder)).withColumns(dict.fromkeys(PLACE, F.lit("")))
+    scan = note_splits(reader.schema("value string, state string, city string").text(folder))
+    return scan.withColumns({name: F.url_decode(F.coalesce(name, F.lit(""))) for name in PLACE})
 
 
 def _parse_weather(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
