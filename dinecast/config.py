@@ -52,6 +52,8 @@ class Study:
             raise ValueError(f"{self.first_year} to {self.last_year} is not a range of years")
         if self.min_reviews < 1:
             raise ValueError("min_reviews must be at least 1")
+        if self.review_limit is not None and self.review_limit < 0:
+            raise ValueError("review_limit can't be negative")
 
 
 DEFAULT_STUDY = Study()

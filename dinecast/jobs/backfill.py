@@ -8,7 +8,7 @@ from dinecast.operators.rows import filter_year_range, union_all
 from dinecast.operators.series import daily_demand
 from dinecast.plans.records import distinct_reviews
 from dinecast.sources.outputs import write_table
-from dinecast.workspace import materialize
+from dinecast.workspace import materialize, scratch_scope
 
 _TABLE = "daily_demand"
 
@@ -37,8 +37,9 @@ class YearlyDemand:
             source.withColumn("src_pos", F.struct(F.lit(rank).alias("source"), "src_pos"))
             for rank, source in enumerate((archive, delivered))
         )
-        demand = materialize(daily_demand(filter_year_range(distinct_reviews(in_order), "date", year, year)))
-        write_table(demand, self.path, f"year={year}")
+        demand = daily_demand(filter_year_range(distinct_reviews(in_order), "date", year, year))
+        with scratch_scope(self.spark):
+            write_table(materialize(demand), self.path, f"year={year}")
 
     def read(self) -> DataFrame:
         """The daily counts, with their `year`."""

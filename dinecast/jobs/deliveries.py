@@ -13,7 +13,7 @@ from dinecast.operators.series import add_to_demand, daily_demand, demand_histor
 from dinecast.plans.features import join_weather
 from dinecast.plans.records import distinct_businesses, distinct_reviews
 from dinecast.schemas import BUSINESS_DAY
-from dinecast.sources.json_lines import malformed_lines, parse_json_lines, records
+from dinecast.sources.json_lines import malformed_lines, records
 from dinecast.sources.versioned import AppendTable, KeyedTable
 from dinecast.workspace import materialize
 
@@ -48,9 +48,8 @@ class ReviewStore:
         self.history = KeyedTable(spark, f"{folder}/history", history, BUSINESS_DAY)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", schemas.INPUT_TABLES["review_lines"])
 
-    def receive(self, review_lines: DataFrame) -> DataFrame:
-        """The records of a delivery of JSON lines. Malformed lines go to the quarantine, once."""
-        parsed = materialize(parse_json_lines(review_lines, schemas.REVIEW_RECORD))
+    def receive(self, parsed: DataFrame) -> DataFrame:
+        """The records among a delivery's parsed lines. Malformed lines go to the quarantine, once."""
         self.quarantine.append(malformed_lines(parsed).subtract(self.quarantine.read()))
         return records(parsed)
 
@@ -90,7 +89,7 @@ class WeatherStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         demand = schemas.columns(schemas.DAILY_DEMAND, schemas.WEATHER_VALUES, schemas.WEATHER_FLAGS)
         self.weather = KeyedTable(spark, f"{folder}/weather", schemas.WEATHER, ["weather_date"])
-        self.demand = KeyedTable(spark, f"{folder}/demand", demand, BUSINESS_DAY)
+        self.demand = KeyedTable(spark, f"{folder}/demand_with_weather", demand, BUSINESS_DAY)
 
     def store_demand(self, demand: DataFrame) -> None:
         """Store daily counts with the weather that is stored now."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dinecast.functions import dates
 from dinecast.functions.weather import weather_flags
+from dinecast.models.evaluation import compare_models
 from dinecast.models.regressors import fit_linear, predict
 from dinecast.operators.joins import join_lookup
 from dinecast.plans.panel import TARGET
@@ -60,3 +61,10 @@ def forecast(model: PipelineModel, weeks: DataFrame) -> DataFrame:
     """The forecasts for rows of `forecast_features`, which are never negative."""
     predicted = F.greatest("predicted", F.lit(0.0)).alias("predicted")
     return predict(model, weeks).select("business_id", "week_start", "actual", "last_week_review_count", predicted)
+
+
+def score_forecasts(forecasts: DataFrame) -> DataFrame:
+    """The scores of the 'forecaster', beside those of repeating 'last_week', which wins a tie."""
+    rules = {"last_week": F.col("last_week_review_count").cast("double"), "forecaster": F.col("predicted")}
+    scored = forecasts.withColumns(rules).unpivot("actual", list(rules), "model", "predicted")
+    return compare_models(scored, list(rules))

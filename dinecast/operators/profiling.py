@@ -102,3 +102,26 @@ def correlations(rows: DataFrame, features: Sequence[str], target: str) -> DataF
         F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio).alias("correlation"),
     )
     return labels(rows.sparkSession, "feature", features).join(figures, "feature", "left")
+
+
+def drift(train: DataFrame, test: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each feature's mean in both sets, and their difference in training deviations; no rows if one is empty.
+
+    `leaves_range` marks a feature with test values beyond all of its training values, where trees stop
+    responding to it.
+    """
+
+    def profile(rows: DataFrame, name: str) -> DataFrame:
+        figures = {"mean": F.avg, "std": F.stddev_samp, "low": F.min, "high": F.max}
+        summary = F.struct(*[figure("value").alias(label) for label, figure in figures.items()])
+        return rows.unpivot([], list(features), "feature", "value").groupBy("feature").agg(summary.alias(name))
+
+    both = profile(train, "train").join(profile(test, "test"), "feature")
+    overshoot = F.greatest(F.col("train.low") - F.col("test.low"), F.col("test.high") - F.col("train.high"))
+    return both.select(
+        "feature",
+        F.col("train.mean").alias("train_mean"),
+        F.col("test.mean").alias("test_mean"),
+        F.try_divide(F.col("test.mean") - F.col("train.mean"), "train.std").alias("shift"),
+        (F.round(overshoot, 9) > 0).alias("leaves_range"),
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dinecast import schemas
 from dinecast.config import DEFAULT_STUDY, Study
-from dinecast.functions.dates import parse_date
+from dinecast.functions.dates import parse_date, week_start
 from dinecast.functions.values import is_filled
 from dinecast.operators import profiling
 from dinecast.operators.joins import join_lookup
@@ -32,6 +32,9 @@ FUNNEL_STAGES = (
     "weather_clean",
 )
 
+# The waits after the end of a week, in days, that `arrival_delays` compares.
+WAITING_DAYS = (0, 1, 3, 7, 14, 30, 90, 365)
+
 
 def reviews_per_year(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     """The number and dates of the listed businesses' usable review records per year, copies included."""
@@ -142,6 +145,18 @@ def duplicate_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(reviews: DataFrame) -> DataFrame:
+    """For each wait after the end of their week, how many distinct reviews had arrived by then."""
+    days_over = F.datediff(F.col("received_at").cast("date"), week_start("date")) - 7
+    waits = [
+        F.struct(F.lit(days).alias("waiting_days"), F.count_if(days_over < days).alias("arrived_reviews"))
+        for days in WAITING_DAYS
+    ]
+    counts = distinct_reviews(reviews).agg(F.array(*waits).alias("waits"), F.count("*").alias("total_reviews"))
+    listed = counts.select(F.inline("waits"), "total_reviews")
+    return listed.withColumn("arrived_share", F.try_divide("arrived_reviews", "total_reviews"))
+
+
 def weather_gaps(demand: DataFrame, weather: DataFrame) -> DataFrame:
     """Each run of days without weather between the first and last day of demand, and the demand in it."""
     span = demand.agg(*profiling.date_range("date"))

@@ -1,4 +1,4 @@
-"""How each cuisine's demand moves with weather, holidays and seasons.
+"""How each cuisine's demand moves with weather, holidays, seasons and weekdays.
 
 A review counts once for each cuisine of its restaurant, and once for the cuisine 'all'. Demand is
 summed per cuisine before it meets anything else, which leaves at most 21 rows per day.
@@ -87,6 +87,15 @@ def seasonal_demand(restaurants: DataFrame, demand: DataFrame) -> DataFrame:
     )
 
 
+def weekday_demand(restaurants: DataFrame, demand: DataFrame) -> DataFrame:
+    """Each cuisine's reviews on each day of the week that has any, and their share of its whole week."""
+    weekday = [dates.date_parts("date")["day_of_week"].alias("day_of_week"), dates.day_name("date").alias("day_name")]
+    totals = demand.groupBy("business_id", *weekday).agg(F.sum("daily_review_count").alias("reviews"))
+    days = _with_cuisine(totals, restaurants).groupBy("cuisine", "day_of_week", "day_name")
+    share = F.col("review_count") / F.sum("review_count").over(Window.partitionBy("cuisine"))
+    return days.agg(F.sum("reviews").alias("review_count")).withColumn("week_share", share)
+
+
 def _cuisines() -> Column:
     return F.array_append(cuisine_names("categories"), ALL_CUISINES)
 

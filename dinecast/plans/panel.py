@@ -40,6 +40,14 @@ FEATURE_GROUPS = {
     "cuisine": CUISINE_COLUMNS,
 }
 
+_COUNTS = (TARGET, "prev_week_review_count", "num_holiday_days")
+_TYPES = {**{field.name: field.dataType for field in schemas.FEATURES}, **dict.fromkeys(_COUNTS, schemas.LONG)}
+DESIGN_MATRIX = schemas.columns(
+    business_id=schemas.TEXT,
+    split=schemas.TEXT,
+    **{name: _TYPES.get(name, schemas.INT) for name in (TARGET, *MODEL_FEATURES)},
+)
+
 
 def group_mode(number: str) -> Column:
     """The value on most of a week's days, not counting nulls; the smallest wins a tie.
@@ -128,4 +136,4 @@ def split_by_year(test_year: int) -> Column:
 def design_matrix(panel: DataFrame, test_year: int, by: Sequence[str] = ()) -> DataFrame:
     """Store the panel, and give each week its `split`, the target and the 43 unscaled features."""
     encoded = one_hot(materialize(panel), "season", _ENCODED_SEASONS, by)
-    return encoded.select(*by, "business_id", split_by_year(test_year).alias("split"), TARGET, *MODEL_FEATURES)
+    return encoded.withColumn("split", split_by_year(test_year)).select(*by, *DESIGN_MATRIX.names)

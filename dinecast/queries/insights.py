@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dinecast.config import DEFAULT_STUDY, Study
 from dinecast.models.evaluation import train_and_test
-from dinecast.operators.profiling import correlations
+from dinecast.operators.profiling import correlations, drift
 from dinecast.plans import cuisine_demand, markets
 from dinecast.plans.panel import MODEL_FEATURES, TARGET
 from dinecast.plans.records import distinct_restaurants
@@ -30,6 +30,11 @@ def seasonal_cuisine_demand(spark: SparkSession, data_dir: str, study: Study = D
     return cuisine_demand.seasonal_demand(*inputs.cohort_demand(spark, data_dir, study))
 
 
+def weekday_cuisine_demand(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """How each cuisine's demand spreads over the days of the week, which the weekly models can't see."""
+    return cuisine_demand.weekday_demand(*inputs.cohort_demand(spark, data_dir, study))
+
+
 def demand_by_competition(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Demand by how crowded a restaurant's surroundings are, and whether it outrates its neighbours."""
     return markets.demand_by_competition(*inputs.cohort_demand(spark, data_dir, study))
@@ -46,3 +51,8 @@ def feature_target_correlations(spark: SparkSession, data_dir: str, study: Study
     """Each model feature's spread and correlation with weekly demand, over the train rows."""
     train, _ = train_and_test(inputs.design_matrix(spark, data_dir, study))
     return correlations(train, MODEL_FEATURES, TARGET)
+
+
+def feature_drift(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """How far each model feature moves between the train years and the test year."""
+    return drift(*train_and_test(inputs.design_matrix(spark, data_dir, study)), MODEL_FEATURES)

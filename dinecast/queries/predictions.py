@@ -11,6 +11,7 @@ from dinecast.config import DEFAULT_STUDY, Study
 from dinecast.jobs import training
 from dinecast.jobs.cities import fit_city_models
 from dinecast.models import evaluation, experiments, reports
+from dinecast.models.forecast import score_forecasts
 from dinecast.models.regressors import MODEL_NAMES, TREE_MODELS, feature_importances, fit_models
 from dinecast.queries import inputs
 from dinecast.schemas import BUSINESS_WEEK
@@ -85,6 +86,11 @@ def tree_feature_importances(
     return reports.top_features(write_table(importances, folder, "feature_importances"))
 
 
+def linear_feature_effects(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """In which direction and how strongly each feature moves the linear model's prediction."""
+    return experiments.linear_effects(inputs.design_matrix(spark, data_dir, study))
+
+
 def rolling_year_backtest(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The linear model's scores on each year in turn, when it is fitted on the years before."""
     matrix = inputs.design_matrix(spark, data_dir, study)
@@ -112,6 +118,13 @@ def forecast_week_ahead(
     return training.publish_forecasts(demand, weather, output_dir or new_folder(spark, "forecast"), study)
 
 
+def forecast_scores(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, output_dir: str | None = None
+) -> DataFrame:
+    """The accuracy that can be had a week ahead, against that of simply repeating last week."""
+    return score_forecasts(forecast_week_ahead(spark, data_dir, study, output_dir))
+
+
 def city_demand_models(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, output_dir: str | None = None
 ) -> DataFrame:

@@ -27,6 +27,11 @@ def duplicate_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_reviews(read_table(spark, data_dir, "reviews"))
 
 
+def review_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete a week's demand is after each length of wait, to choose when to publish it."""
+    return audits.arrival_delays(read_table(spark, data_dir, "reviews"))
+
+
 def business_activity(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Listed businesses reconciled with their reviews: active, quiet, unreviewed or unlisted."""
     return audits.business_activity(*read_tables(spark, data_dir, "businesses", "reviews"), study)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dinecast.config import DEFAULT_STUDY, Study
 from dinecast.operators import series
+from dinecast.plans import panel
 from dinecast.plans.features import build_calendar
-from dinecast.plans.panel import build_weekly_panel
 from dinecast.plans.records import distinct_reviews
 from dinecast.queries import inputs
 from dinecast.schemas import BUSINESS_WEEK
@@ -59,9 +59,14 @@ def ratings_as_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.ratings_as_of_week(distinct_reviews(read_table(spark, data_dir, "reviews")))
 
 
+def weekly_rollup(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The cohort's daily features summarised per restaurant-week, incomplete weeks included."""
+    return panel.weekly_rollup(inputs.daily_features(spark, data_dir, study))
+
+
 def weekly_panel(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The cohort's daily features rolled up to 43 columns per complete restaurant-week."""
-    return build_weekly_panel(inputs.daily_features(spark, data_dir, study))
+    return panel.build_weekly_panel(inputs.daily_features(spark, data_dir, study))
 
 
 def design_matrix(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -15,7 +15,7 @@ from dinecast.sources.outputs import write_model
 from dinecast.sources.tables import read_table
 from dinecast.streaming.cohort import ActiveRestaurantStream, DailyFeatureStream
 from dinecast.streaming.demand import DailyDemandStream, DemandSpikeStream
-from dinecast.streaming.inbox import InboxJob, replay
+from dinecast.streaming.inbox import ARRIVING_REVIEW, InboxJob, replay
 from dinecast.streaming.ingest import ReviewIngestStream
 from dinecast.streaming.scoring import PREDICTIONS, WeeklyScoringStream
 from dinecast.streaming.weekly_close import WeeklyCloseStream
@@ -74,7 +74,7 @@ def stream_weekly_scoring(spark: SparkSession, data_dir: str, study: Study = DEF
         return no_rows(spark, PREDICTIONS)
     inbox, folder = _folders(spark)
     model_path = write_model(fit_boosted_trees(train, study.boosted), folder)
-    job = WeeklyScoringStream(spark, inbox, folder, model_path, test.schema)
+    job = WeeklyScoringStream(spark, inbox, folder, model_path)
     for _ in replay(test, "week", inbox):
         job.catch_up()
     return job.predictions.read()
@@ -87,5 +87,5 @@ def _folders(spark: SparkSession) -> tuple[str, str]:
 
 def _replay_reviews(job: InboxJob, data_dir: str, order: str = "src_pos") -> None:
     reviews = read_table(job.spark, data_dir, "reviews")
-    for _ in replay(reviews.select("src_pos", "review_id", "business_id", "date", "received_at"), order, job.inbox):
+    for _ in replay(reviews.select(*ARRIVING_REVIEW.names), order, job.inbox):
         job.catch_up()

@@ -1,10 +1,11 @@
 """What the delivery changes in tables stored from the archive.
 
-Each query stores the archive in a new folder and applies the delivery twice, so its result also shows
-that a repeat does no harm. To maintain tables of your own, use the stores in `dinecast.jobs` directly.
+Each query stores the archive in a new folder and applies the delivery to that, so it is a rehearsal that
+touches no live table. To maintain tables of your own, use the stores in `dinecast.jobs` directly.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from dinecast import schemas
 from dinecast.config import DEFAULT_STUDY, Study
@@ -13,29 +14,32 @@ from dinecast.jobs.deliveries import BusinessStore, ReviewStore, WeatherStore
 from dinecast.operators.rows import filter_location
 from dinecast.plans.weather import prepare_weather
 from dinecast.queries import inputs
+from dinecast.session import run_together
 from dinecast.sources.json_lines import parse_json_lines, skip_malformed
 from dinecast.sources.tables import read_tables
 from dinecast.workspace import materialize, new_folder
 
 
 def upsert_business_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The business table after the delivery, and whether it inserted, updated, matched or left each row."""
+    """The business table after the delivery, and whether it inserted, updated, matched or left each row.
+
+    The delivery is applied twice, so the result also shows that a repeat does no harm.
+    """
     archive, lines = read_tables(spark, data_dir, "businesses", "business_lines")
     store = BusinessStore(spark, new_folder(spark, "businesses"))
-    store.upsert(archive)
-    delivered = skip_malformed(materialize(parse_json_lines(lines, schemas.BUSINESS_RECORD)), "business_lines")
+    _, delivered = run_together(spark, lambda: store.upsert(archive), lambda: _records(lines, schemas.BUSINESS_RECORD))
     actions = store.upsert(delivered)
     store.upsert(delivered)
     return store.businesses.read().join(actions, "business_id", "left").fillna("kept", "action")
 
 
 def merge_review_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily demand after merging the delivery's unseen reviews, by way of a stop between the two writes."""
-    archive, lines = read_tables(spark, data_dir, "reviews", "review_lines")
-    store = ReviewStore(spark, new_folder(spark, "reviews"))
-    store.merge(archive)
+    """Daily demand after the delivery's unseen reviews are merged in, and how many of them each day gained.
+
+    The first merge stops between its two writes, so the result also shows that a second one completes it.
+    """
+    store, delivered = _store_reviews(spark, data_dir)
     archived = store.reviews.version
-    delivered = store.receive(lines)
     store.insert_unseen(delivered)
     store.merge(delivered)
     return store.demand_added_after(archived)
@@ -43,21 +47,26 @@ def merge_review_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_demand_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Just those rows of stored lags and moving averages that the delivery's back-dated reviews change."""
-    archive, lines = read_tables(spark, data_dir, "reviews", "review_lines")
-    store = ReviewStore(spark, new_folder(spark, "history"))
-    store.merge(archive)
+    store, delivered = _store_reviews(spark, data_dir)
     store.refresh_history()
-    store.merge(store.receive(lines))
-    return store.refresh_history().unionByName(store.refresh_history())
+    store.merge(delivered)
+    return store.refresh_history()
 
 
 def apply_weather_revisions(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The cohort's stored demand rows whose weather the city's newer download fills in or revises."""
+    """The cohort's stored demand rows whose weather the city's newer download fills in or revises.
+
+    The download is applied twice, and any row that the repeat changed would be listed again.
+    """
     store = WeatherStore(spark, new_folder(spark, "weather"))
-    store.upsert_weather(inputs.weather(spark, data_dir))
-    store.store_demand(inputs.cohort_demand(spark, data_dir, study).demand)
-    download = filter_location(inputs.delivered_weather(spark, data_dir), study.city, study.state)
-    revision = materialize(prepare_weather(download))
+    _, cohort, downloads = run_together(
+        spark,
+        lambda: store.upsert_weather(inputs.weather(spark, data_dir)),
+        lambda: inputs.cohort_demand(spark, data_dir, study),
+        lambda: inputs.delivered_weather(spark, data_dir),
+    )
+    store.store_demand(cohort.demand)
+    revision = materialize(prepare_weather(filter_location(downloads, study.city, study.state)))
     return store.revise(revision).unionByName(store.revise(revision))
 
 
@@ -65,8 +74,19 @@ def backfill_demand_year(spark: SparkSession, data_dir: str, year: int = DEFAULT
     """The size of every stored year of daily demand, after one is recounted from archive and delivery."""
     archive, lines = read_tables(spark, data_dir, "reviews", "review_lines")
     table = YearlyDemand(spark, new_folder(spark, "yearly-demand"))
-    table.store(archive)
-    delivered = skip_malformed(materialize(parse_json_lines(lines, schemas.REVIEW_RECORD)), "review_lines")
-    table.backfill(year, archive, delivered)
+    _, delivered = run_together(spark, lambda: table.store(archive), lambda: _records(lines, schemas.REVIEW_RECORD))
     table.backfill(year, archive, delivered)
     return table.summary()
+
+
+def _records(lines: DataFrame, schema: StructType) -> DataFrame:
+    return skip_malformed(materialize(parse_json_lines(lines, schema)), "the delivery")
+
+
+def _store_reviews(spark: SparkSession, data_dir: str) -> tuple[ReviewStore, DataFrame]:
+    """A new store of the archive's reviews, and the records of the delivery, not yet merged."""
+    archive, lines = read_tables(spark, data_dir, "reviews", "review_lines")
+    store = ReviewStore(spark, new_folder(spark, "reviews"))
+    parsed = parse_json_lines(lines, schemas.REVIEW_RECORD)
+    _, delivered = run_together(spark, lambda: store.merge(archive), lambda: store.receive(materialize(parsed)))
+    return store, delivered

@@ -16,7 +16,7 @@ from dinecast.plans.records import usable_reviews
 from dinecast.schemas import BUSINESS_DAY, DATE, INT, LONG, TEXT, TIMESTAMP
 from dinecast.sources.versioned import AppendTable, KeyedTable
 from dinecast.spatial.competition import competition_stats
-from dinecast.streaming.inbox import InboxJob, first_arrivals
+from dinecast.streaming.inbox import ARRIVING_REVIEW, InboxJob, first_arrivals
 from dinecast.workspace import materialize
 
 _REVIEW = schemas.columns(business_id=TEXT, review_id=TEXT, received_at=TIMESTAMP)
@@ -33,9 +33,8 @@ class _CohortStream(InboxJob):
         self.restaurants = materialize(cleaned_restaurants(city_listings(businesses, study)))
 
     def _counted_reviews(self, reader: DataStreamReader) -> DataFrame:
-        schema = schemas.INPUT_TABLES["reviews"]
-        landed = self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.inbox)
-        arriving = reader.schema(schema).parquet(self.inbox)
+        landed = self.spark.read.schema(ARRIVING_REVIEW).option("recursiveFileLookup", True).parquet(self.inbox)
+        arriving = reader.schema(ARRIVING_REVIEW).parquet(self.inbox)
         in_years = filter_year_range(arriving, "date", self.study.first_year, self.study.last_year)
         listed = join_lookup(in_years, self.restaurants.select("business_id"), ["business_id"], typical=landed)
         return first_arrivals(usable_reviews(listed), ["review_id"])

@@ -10,7 +10,7 @@ from dinecast.operators.series import add_to_demand, demand_spikes, of_businesse
 from dinecast.plans.records import usable_reviews
 from dinecast.schemas import BUSINESS_DAY
 from dinecast.sources.versioned import KeyedTable
-from dinecast.streaming.inbox import InboxJob, first_arrivals
+from dinecast.streaming.inbox import ARRIVING_REVIEW, InboxJob, first_arrivals
 from dinecast.workspace import materialize
 
 _DEMAND = schemas.columns(schemas.DAILY_DEMAND, last_received_at=schemas.TIMESTAMP)
@@ -25,7 +25,7 @@ class DailyDemandStream(InboxJob):
         self.demand = KeyedTable(spark, f"{folder}/daily_demand", _DEMAND, BUSINESS_DAY)
 
     def source(self, reader: DataStreamReader) -> DataFrame:
-        reviews = usable_reviews(reader.schema(schemas.INPUT_TABLES["reviews"]).parquet(self.inbox))
+        reviews = usable_reviews(reader.schema(ARRIVING_REVIEW).parquet(self.inbox))
         return first_arrivals(reviews, ["review_id"]).select(*BUSINESS_DAY, "received_at")
 
     def process(self, rows: DataFrame, version: int) -> None:

@@ -7,8 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from dinecast.schemas import LONG, TEXT, TIMESTAMP, columns
+from dinecast.session import default_settings
 from dinecast.sources import files
-from dinecast.workspace import materialize
+from dinecast.workspace import materialize, scratch_scope
+
+# What the jobs that count reviews read of an arriving Parquet record.
+ARRIVING_REVIEW = columns(src_pos=LONG, review_id=TEXT, business_id=TEXT, date=TEXT, received_at=TIMESTAMP)
+
+# State holds every review id ever seen, so it belongs on disk, and a batch uploads only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class InboxJob(ABC):
@@ -38,19 +52,19 @@ class InboxJob(ABC):
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start from the checkpoint, with the arguments of `DataStreamWriter.trigger`."""
-        return (
-            self.source(self.spark.readStream.option("recursiveFileLookup", True))
-            .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, version: self.process(self.stage(batch), version))
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        rows = self.source(self.spark.readStream.option("recursiveFileLookup", True))
+        writer = rows.writeStream.outputMode("update").foreachBatch(self._run_batch).trigger(**trigger)
+        with default_settings(self.spark, STATE_SETTINGS):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self) -> None:
         """Process whatever has landed since the last run, then stop."""
         self.start(availableNow=True).awaitTermination()
 
+    def _run_batch(self, batch: DataFrame, version: int) -> None:
+        with scratch_scope(self.spark):
+            self.process(self.stage(batch), version)
+
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order: str = "src_pos") -> DataFrame:
     """The first row of each key, once, in the micro-batch in which the key first appears.
@@ -58,12 +72,12 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], order: str = "src_pos
     `dropDuplicates` would keep an arbitrary copy from within a batch. An aggregate keeps the one with
     the lowest `order`, and drops the others before the shuffle. It emits a key again when a later
     batch repeats it, which the batch times give away. There is no watermark, because a copy may come
-    any time later; so the state holds one short row per key.
+    any time later; so the state holds one row per key, and the stream should carry no spare column.
     """
-    firsts = [F.min_by(name, order).alias(name) for name in stream.columns if name not in keys]
+    first = F.min_by(F.struct(*[name for name in stream.columns if name not in keys]), order).alias("_first")
     is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
     timed = stream.withColumn("_batch_time", F.current_timestamp())
-    return timed.groupBy(*keys).agg(*firsts, is_new).where("_is_new").select(*stream.columns)
+    return timed.groupBy(*keys).agg(first, is_new).where("_is_new").select(*keys, "_first.*")
 
 
 def replay(

@@ -4,10 +4,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from dinecast import schemas
 from dinecast.models.regressors import predict
+from dinecast.plans.panel import DESIGN_MATRIX
 from dinecast.schemas import DOUBLE, INT, LONG, TEXT
 from dinecast.sources.versioned import AppendTable
 from dinecast.streaming.inbox import InboxJob
@@ -24,15 +24,14 @@ class WeeklyScoringStream(InboxJob):
     Appends to `predictions`, and to `running_errors` one row per batch with the errors so far.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str, model_path: str, schema: StructType) -> None:
+    def __init__(self, spark: SparkSession, inbox: str, folder: str, model_path: str) -> None:
         super().__init__(spark, inbox, folder)
         self.model = PipelineModel.load(model_path)
-        self.schema = schema
         self.predictions = AppendTable(spark, f"{folder}/predictions", PREDICTIONS)
         self.running_errors = AppendTable(spark, f"{folder}/running_errors", _RUNNING_ERRORS)
 
     def source(self, reader: DataStreamReader) -> DataFrame:
-        return predict(self.model, reader.schema(self.schema).parquet(self.inbox)).select(*PREDICTIONS.names)
+        return predict(self.model, reader.schema(DESIGN_MATRIX).parquet(self.inbox)).select(*PREDICTIONS.names)
 
     def process(self, rows: DataFrame, version: int) -> None:
         self.predictions.append(rows, version)

@@ -1,5 +1,7 @@
 """Weekly demand that is published once and never changes."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -8,22 +10,30 @@ from dinecast import schemas
 from dinecast.functions.dates import week_start
 from dinecast.operators.rows import union_all
 from dinecast.plans.records import usable_reviews
-from dinecast.schemas import DATE, LONG, TEXT, TIMESTAMP
+from dinecast.schemas import DATE, INT, LONG, TEXT, TIMESTAMP
 from dinecast.sources.versioned import AppendTable
-from dinecast.streaming.inbox import InboxJob
+from dinecast.streaming.inbox import ARRIVING_REVIEW, InboxJob
 
 # A week closes seven days after its end.
 CLOSE_AFTER_DAYS = 14
 
 _WEEK = schemas.columns(business_id=TEXT, week_start=DATE)
-_ON_TIME = schemas.columns(_WEEK, review_id=TEXT)
-_LATE = schemas.columns(_ON_TIME, date=DATE, received_at=TIMESTAMP, src_pos=LONG)
+_ON_TIME = schemas.columns(_WEEK, review_id=TEXT, batch=INT)
+_LATE = schemas.columns(_WEEK, review_id=TEXT, date=DATE, received_at=TIMESTAMP, src_pos=LONG)
 _PUBLISHED = schemas.columns(_WEEK, on_time_reviews=LONG)
+_PROGRESS = schemas.columns(closed_through=INT, first_open_batch=INT)
 
 # Days since 1970 that lie before and after every valid date.
 _NO_DAY, _EVERY_DAY = -1_000_000, 4_000_000
 
 
+class _Progress(NamedTuple):
+    """Weeks that start on or before this day are closed, and no earlier batch has a row of an open one."""
+
+    closed_through: int = _NO_DAY
+    first_open_batch: int = 0
+
+
 class WeeklyCloseStream(InboxJob):
     """Publishes each business's week when the stream's latest `received_at` passes the week's close.
 
@@ -38,28 +48,33 @@ class WeeklyCloseStream(InboxJob):
         self.late = AppendTable(spark, f"{folder}/late", _LATE)
         self.published = AppendTable(spark, f"{folder}/published", _PUBLISHED)
         self.published_at_end = AppendTable(spark, f"{folder}/published_at_end", _PUBLISHED)
-        self.clock = AppendTable(spark, f"{folder}/clock", schemas.columns(closed_through=DATE))
+        self.progress = AppendTable(spark, f"{folder}/progress", _PROGRESS)
 
     def source(self, reader: DataStreamReader) -> DataFrame:
-        reviews = usable_reviews(reader.schema(schemas.INPUT_TABLES["reviews"]).parquet(self.inbox))
+        reviews = usable_reviews(reader.schema(ARRIVING_REVIEW).parquet(self.inbox))
         return reviews.withColumn("week_start", week_start("date")).select(*_LATE.names)
 
     def process(self, rows: DataFrame, version: int) -> None:
-        week = F.col("week_start")
-        closed_on_arrival = F.date_sub(F.col("received_at").cast("date"), CLOSE_AFTER_DAYS)
-        self.clock.append(rows.agg(F.max(closed_on_arrival).alias("closed_through")), version)
-        before, now = (F.date_from_unix_date(F.lit(self._closed_through(at))) for at in (version - 1, version))
-
-        is_late = (week <= closed_on_arrival) | (week <= before)
-        self.late.append(rows.where(is_late), version)
-        self.on_time.append(rows.where(~is_late), version)
-        closing = self.on_time.read(up_to=version).where((week > before) & (week <= now))
-        self.published.append(_weekly_counts(closing), version)
+        week, before = F.unix_date("week_start"), self._progress_after(version - 1)
+        by_own_clock = F.unix_date(F.col("received_at").cast("date")) - CLOSE_AFTER_DAYS
+        closed_on_arrival = F.greatest(by_own_clock, F.lit(before.closed_through))
+        self.late.append(rows.where(week <= closed_on_arrival), version)
+        self.on_time.append(rows.where(week > closed_on_arrival).withColumn("batch", F.lit(version)), version)
+
+        closed_through = rows.agg(F.coalesce(F.max(closed_on_arrival), F.lit(before.closed_through))).first()[0]
+        waiting = self._open_rows(before, version)
+        self.published.append(_weekly_counts(waiting.where(week <= closed_through)), version)
+        progress = waiting.where(week > closed_through).agg(
+            F.lit(closed_through).alias("closed_through"),
+            F.coalesce(F.min("batch"), F.lit(version + 1)).alias("first_open_batch"),
+        )
+        self.progress.append(progress, version)
 
     def finish(self) -> None:
-        """End the stream by publishing the weeks that are still open. Whatever lands afterwards is late."""
-        is_open = F.unix_date("week_start") > self._closed_through(self.published.version)
-        self.published_at_end.append(_weekly_counts(self.on_time.read().where(is_open)), version=0)
+        """Catch up, then publish the weeks that are still open. Whatever lands afterwards is late."""
+        self.catch_up()
+        version = self.progress.version
+        self.published_at_end.append(_weekly_counts(self._open_rows(self._progress_after(version), version)), 0)
 
     def weekly_figures(self) -> DataFrame:
         """Each business-week's published figure and its number of late rows; either may be 0."""
@@ -68,12 +83,14 @@ class WeeklyCloseStream(InboxJob):
         sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("on_time_reviews", "late_rows")]
         return entries.groupBy(*_WEEK.names).agg(*sums)
 
-    def _closed_through(self, version: int) -> int:
-        """After that batch, the weeks that start on or before this day were closed."""
+    def _progress_after(self, version: int) -> _Progress:
         if self.published_at_end.version >= 0:
-            return _EVERY_DAY
-        day = self.clock.read(up_to=version).agg(F.unix_date(F.max("closed_through"))).first()[0]
-        return _NO_DAY if day is None else day
+            return _Progress(_EVERY_DAY, version + 1)
+        return _Progress(*self.progress.read(after=version - 1, up_to=version).first() or ())
+
+    def _open_rows(self, progress: _Progress, up_to: int) -> DataFrame:
+        recent = self.on_time.read(after=progress.first_open_batch - 1, up_to=up_to)
+        return recent.where(F.col("week_start") > F.date_from_unix_date(F.lit(progress.closed_through)))
 
 
 def _weekly_counts(on_time: DataFrame) -> DataFrame:
