@@ -5,26 +5,41 @@ import pytest
 from pyspark.sql import SparkSession
 
 from dinecast import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests import odd_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    settings = {
+    session_settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        # The suite runs thousands of tiny jobs, for which a quick start matters more than peak speed.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, and with a skipped day in 2011, to show up any dependence on the time zone.
         "spark.sql.session.timeZone": "Pacific/Apia",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", session_settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
+@pytest.fixture
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Nothing passes a size check, so small tables take the paths that large ones do."""
+    with settings(spark, AS_IF_LARGE):
+        yield
+
+
+@pytest.fixture(params=[{}, AS_IF_LARGE], ids=["small", "as_if_large"])
+def any_size(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[None]:
+    with settings(spark, request.param):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
@@ -33,3 +48,13 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def large_data_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
+@pytest.fixture(scope="session")
+def odd_data_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.build())
+
+
+@pytest.fixture(scope="session")
+def empty_data_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))

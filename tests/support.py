@@ -1,21 +1,27 @@
-"""Comparing results, and running Spark under other settings."""
+"""Building small tables, comparing results, and running Spark under other settings."""
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from dinecast.config import DEFAULT_STUDY, BoostingSettings, ForestSettings
 from dinecast.queries import sql
 from dinecast.schemas import INPUT_TABLES
 
-# Under these settings small tables take the same paths as large ones.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "1"}
+
+# For tests of what surrounds the tree models. Their accuracy is tested with the default settings.
+FEW_TREES = replace(DEFAULT_STUDY, forest=ForestSettings(trees=4), boosted=BoostingSettings(trees=3))
 
 
 @contextmanager
@@ -30,27 +36,55 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def table(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
+    """A DataFrame of tuples, or of dicts in which absent columns are null."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(_arrow_table(schema, rows), schema)
+
+
+def write_input(path: Path, name: str, rows: Iterable[Mapping], first_pos: int = 0) -> None:
+    """Write dicts as a Parquet file of one input table, numbered in the order given."""
+    numbered = [{"src_pos": position, **row} for position, row in enumerate(rows, first_pos)]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    # Stored back to front, so that nothing gets by on physical order.
+    pq.write_table(_arrow_table(INPUT_TABLES[name], reversed(numbered)), path)
+
+
+def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
+    """Make a data folder. A table that isn't given is empty."""
+    for name in INPUT_TABLES:
+        write_input(folder / f"{name}.parquet", name, tables.get(name, ()))
+    return str(folder)
+
+
+def column(rows: DataFrame, name: str) -> list:
+    return rows.select(name).toArrow().column(0).to_pylist()
+
+
 def sql_result(name: str, data_dir: str) -> pa.Table:
     """What DuckDB gives for one of the library's SQL statements."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')")
+        for source in INPUT_TABLES:
+            connection.execute(f"CREATE VIEW {source} AS SELECT * FROM read_parquet('{data_dir}/{source}.parquet')")
         return connection.sql(sql.statement(name)).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the statement."""
     actual, expected = result.toArrow(), sql_result(name, data_dir)
-    assert _columns(actual) == _columns(expected)
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_rows(_tuples(actual), _tuples(expected))
 
 
-def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
-    """Both hold the same rows in any order, with floats equal to nine digits."""
+def assert_rows(
+    actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence], tolerance: float = 1e-9
+) -> None:
+    """Both hold the same rows in any order, with floats equal within the tolerance."""
     actual, expected = _sorted(actual), _sorted(expected)
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_is_same, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+        is_same = len(got) == len(wanted) and all(_is_same(*pair, tolerance) for pair in zip(got, wanted))
+        assert is_same, f"{got} != {wanted}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -59,22 +93,28 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type)) for field in table.schema]
+def _arrow_table(schema: StructType, rows: Iterable[Sequence | Mapping]) -> pa.Table:
+    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def _columns(rows: pa.Table) -> list[tuple[str, str]]:
+    return [(field.name, str(field.type)) for field in rows.schema]
 
 
-def _tuples(table: pa.Table) -> list[tuple]:
-    return list(zip(*[column.to_pylist() for column in table.columns]))
+def _tuples(rows: pa.Table) -> list[tuple]:
+    return list(zip(*[values.to_pylist() for values in rows.columns]))
 
 
 def _sorted(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> list[str]:
         return [f"{value + 0.0:.6g}" if isinstance(value, float) else repr(value) for value in row]
 
-    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=key)
+    return sorted(_tuples(rows.toArrow()) if isinstance(rows, DataFrame) else map(tuple, rows), key=key)
 
 
-def _is_same(got: object, wanted: object) -> bool:
+def _is_same(got: object, wanted: object, tolerance: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
+        are_nan = math.isnan(got) and math.isnan(wanted)
+        return are_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return got == wanted
