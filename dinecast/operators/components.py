@@ -1,5 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,28 +14,44 @@ from dinecast.workspace import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of the undirected edges (`one`, `other`) a `component`, which is one of its nodes.
 
-    In each step every node merges into the node with the lowest hash among itself and its neighbours.
-    That shrinks the graph by a constant factor, so even one long chain takes a logarithmic number
-    of steps. Each step is stored, so that a lost executor costs at most that step.
+    In each step every node merges into the node with the lowest hash that it can reach within one
+    batch of edges. That shrinks the graph by at least a constant factor, so even one long chain takes
+    a logarithmic number of steps, and far fewer if linked nodes sort near each other. Each step is
+    stored, so that a lost executor costs at most that step.
     """
-    edges = materialize(edges.select("one", "other"))
+    edges = _stored_in_order(edges)
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
         ends = _follow(_follow(edges, "one", merges[-1]), "other", merges[-1])
-        links = ends.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
-        edges = materialize(links.where(F.col("one") != F.col("other")).distinct())
+        edges = _stored_in_order(ends.where(F.col("one") != F.col("other")))
     components = merges.pop()
     while merges:
         components = materialize(_follow(merges.pop(), "component", components))
     return components
 
 
+def _stored_in_order(edges: DataFrame) -> DataFrame:
+    links = edges.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
+    return materialize(links.distinct().orderBy("one", "other"))
+
+
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    one_is_lower = F.xxhash64(F.lit(seed), "one") <= F.xxhash64(F.lit(seed), "other")
-    lower = F.when(one_is_lower, F.col("one")).otherwise(F.col("other"))
-    offers = edges.select(F.explode(F.array("one", "other")).alias("node"), lower.alias("lower"))
-    return offers.groupBy("node").agg(F.min_by("lower", F.xxhash64(F.lit(seed), "lower")).alias("component"))
+    def lowest_in_reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            by_hash = np.argsort(np.concatenate([batch.one_hash, batch.other_hash]))
+            nodes = pd.Index(np.concatenate([batch.one, batch.other])[by_hash]).unique()
+            one, other = nodes.get_indexer(batch.one), nodes.get_indexer(batch.other)
+            lowest = np.arange(len(nodes))
+            while (lowest[one] != lowest[other]).any():
+                np.minimum.at(lowest, np.maximum(lowest[one], lowest[other]), np.minimum(lowest[one], lowest[other]))
+                while (lowest != lowest[lowest]).any():
+                    lowest = lowest[lowest]
+            yield pd.DataFrame({"one": nodes, "other": nodes[lowest]})
+
+    hashes = {f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("one", "other")}
+    offers = edges.withColumns(hashes).mapInPandas(lowest_in_reach, edges.schema)
+    return offers.groupBy("one").agg(F.min_by("other", hashes["other_hash"])).toDF("node", "component")
 
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

@@ -15,20 +15,26 @@ def running_totals(
 ) -> DataFrame:
     """Replace each of `values` with its sum up to and including the row, within its `by` group.
 
-    Rows too many to broadcast are cut into slices of consecutive ranges. A row's total is its running
-    sum within its slice, plus the sums of the group's earlier slices. Rows that tie in `order` share
-    a slice, so `order` should be close to unique. Neither `by` nor `values` may hold nulls.
+    Neither `by` nor `values` may hold nulls. Only rows few enough to broadcast get a plain window.
     """
+    if fits_broadcast(rows):
+        return rows.withColumns({name: F.sum(name).over(_so_far(by, order)) for name in values})
+    return sliced_running_totals(rows, values, order, by)
 
-    def so_far(*group: str) -> WindowSpec:
-        return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
-    if fits_broadcast(rows):
-        return rows.withColumns({name: F.sum(name).over(so_far(*by)) for name in values})
+def sliced_running_totals(
+    rows: DataFrame, values: Sequence[str], order: Sequence[ColumnOrName], by: Sequence[str] = ()
+) -> DataFrame:
+    """`running_totals` for groups of any size.
+
+    The rows are cut into slices of consecutive ranges. A row's total is its running sum within its
+    slice, plus the sums of the group's earlier slices. Rows that tie in `order` share a slice, so
+    `order` should be close to unique.
+    """
     # Range bounds come from a sample, so the slices are stored before they are read twice.
     sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    within = so_far(*by, "_slice")
+    within = _so_far([*by, "_slice"], order)
     sums = sliced.groupBy(*by, "_slice").agg(*[F.sum(name).alias(name) for name in values])
     carry = F.struct(*[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in values])
     return (
@@ -63,3 +69,7 @@ def mark_lowest(candidates: DataFrame, name: str, rank: Column) -> DataFrame:
     """Add a boolean that is true for the lowest `rank` among a handful of rows, such as one per model."""
     gathered = candidates.agg(F.collect_list(F.struct("*")).alias("rows"), F.min(rank).alias("_lowest"))
     return gathered.select(F.inline("rows"), "_lowest").withColumn(name, rank == F.col("_lowest")).drop("_lowest")
+
+
+def _so_far(by: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

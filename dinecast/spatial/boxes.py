@@ -1,9 +1,9 @@
 """Exact sums over the places inside each of many boxes, without listing pairs where places crowd.
 
-A box is compared directly with the places of the ordinary cells that it touches, which are few by
-definition. If any cell is crowded, places at one address are first merged into a spot. The spots of
-cells that are still crowded are summed by sorting instead, as in a Fenwick tree (Fenwick, 1994), which
-takes n log n rows however they lie.
+A box is compared directly with the places of the ordinary cells that it touches. A cell that holds many
+places, or that many boxes touch, is crowded. Its places are summed by sorting instead, as in a Fenwick
+tree (Fenwick, 1994), which takes n log n rows however they lie. So no cell costs more than a fixed
+number of comparisons.
 """
 
 from collections.abc import Sequence
@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinecast.operators.joins import join_lookup
-from dinecast.operators.ordering import running_totals
+from dinecast.operators.ordering import sliced_running_totals
 from dinecast.operators.rows import union_all
 from dinecast.spatial import grid
 from dinecast.spatial.grid import CELL, POSITION, REACH_DEGREES
 from dinecast.workspace import materialize
 
-# With more spots than this in a cell, sorting is cheaper than comparing.
-CROWDED_CELL_SPOTS = 1000
+# With more places than this in a cell, sorting is cheaper than comparing.
+CROWDED_CELL_PLACES = 300
+
+# A cell is touched by the boxes from itself and from the eight cells around it.
+_CELLS_PER_BOX = 9
 
 
 def box_sums(
@@ -28,35 +31,40 @@ def box_sums(
     measures: Sequence[str],
     by: Sequence[str] = (),
     reach: float = REACH_DEGREES,
+    cell_width: float | None = None,
 ) -> DataFrame:
     """Add to each probe the sum of each measure over the places in its box that share its `by` values.
 
-    Probes must be distinct rows. One that is itself among the places is part of its own sums, and one
-    whose box is empty may be left out. Neither measures nor `by` may hold nulls.
+    Probes must be distinct rows, and crowd only where places do. One that is itself among the places
+    is part of its own sums, and one whose box is empty may be left out. Neither measures nor `by` may
+    hold nulls. `cell_width` affects only the speed, and is the reach unless given.
     """
-    cell, sums = [*by, *CELL], [F.sum(name).alias(name) for name in measures]
-    visits = grid.per_touched_cell(grid.with_box(grid.located(probes), reach), reach)
+    width, cell = cell_width or reach, [*by, *CELL]
+    sums = [F.sum(name).alias(name) for name in measures]
+    visits = grid.per_touched_cell(grid.with_box(grid.located(probes), reach), width)
+    places = grid.with_cell(grid.located(places), width).select(*cell, *POSITION, *measures)
 
-    def compare_with(spots: DataFrame) -> DataFrame:
-        others = spots.withColumnsRenamed({"latitude": "_latitude", "longitude": "_longitude"})
-        candidates = join_lookup(visits, others, cell, spread=probes.columns)
+    def compare_with(others: DataFrame, visits: DataFrame) -> DataFrame:
+        candidates = visits.join(others.withColumnsRenamed({axis: f"_{axis}" for axis in POSITION}), cell)
         return candidates.where(grid.in_box("_latitude", "_longitude")).groupBy(*probes.columns).agg(*sums)
 
-    def crowded_cells(spots: DataFrame) -> DataFrame:
-        return spots.groupBy(*cell).count().where(F.col("count") > CROWDED_CELL_SPOTS)
-
-    places = grid.with_cell(grid.located(places), reach).select(*cell, *POSITION, *measures)
-    if crowded_cells(places).isEmpty():
-        return compare_with(places)
-    spots = materialize(places.groupBy(*cell, *POSITION).agg(*sums))
-    crowded = materialize(crowded_cells(spots))
-    crowd_size = crowded.agg(F.sum("count")).first()[0]
-    if not crowd_size:
-        return compare_with(spots)
-
-    near_crowd = join_lookup(visits, crowded, cell, "left_semi", spread=probes.columns).select(*probes.columns)
-    crowd, rest = (join_lookup(spots, crowded, cell, how, spread=POSITION) for how in ("left_semi", "left_anti"))
-    terms = [compare_with(rest), _sorted_terms(near_crowd.distinct(), crowd, measures, by, reach, crowd_size)]
+    def cells_with_over(count: int, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*cell).count().where(F.col("count") > count).select(*cell)
+
+    full_cells = cells_with_over(CROWDED_CELL_PLACES, places)
+    if full_cells.isEmpty():
+        return compare_with(places, visits)
+    crowded = materialize(full_cells.union(cells_with_over(_CELLS_PER_BOX * CROWDED_CELL_PLACES, visits)).distinct())
+
+    def inside_and_outside(rows: DataFrame) -> list[DataFrame]:
+        marked = join_lookup(rows, crowded.withColumn("_crowded", F.lit(True)), cell, "left", spread=rows.columns)
+        return [marked.where(test("_crowded")).drop("_crowded") for test in (F.isnotnull, F.isnull)]
+
+    crowd, other_places = inside_and_outside(places)
+    crowd_visits, other_visits = inside_and_outside(visits)
+    spots = materialize(crowd.groupBy(*by, *POSITION).agg(*sums))
+    near_crowd = materialize(crowd_visits.select(*probes.columns).distinct())
+    terms = [compare_with(other_places, other_visits), _sorted_terms(near_crowd, spots, measures, by, reach)]
     return union_all(terms).groupBy(*probes.columns).agg(*sums)
 
 
@@ -80,9 +88,9 @@ def blocks_up_to(rank: str, size: int) -> Column:
 
 
 def _sorted_terms(
-    probes: DataFrame, spots: DataFrame, measures: Sequence[str], by: Sequence[str], reach: float, size: int
+    probes: DataFrame, spots: DataFrame, measures: Sequence[str], by: Sequence[str], reach: float
 ) -> DataFrame:
-    """Signed rows that add up to each probe's sums over at most `size` spots.
+    """Signed rows that add up to each probe's sums over the spots, which have distinct positions.
 
     A box is its north-east corner's quadrant, less those of the two next corners, plus that of the
     opposite one. Ranked from west to east, the spots west of a corner fill a few blocks. Within each
@@ -93,8 +101,9 @@ def _sorted_terms(
         spots.select(*by, "latitude", *measures, F.lit(1).alias("rank"), *_spot_at("longitude")),
         boxes.select(*by, "probe", "south", "north", F.lit(0).alias("rank"), _edges_at("west", "east")),
     ]
-    ranked = running_totals(union_all(west_to_east), ["rank"], ["at", "side", "latitude", "probe"], by)
+    ranked = sliced_running_totals(union_all(west_to_east), ["rank"], ["at", "side", "latitude", "probe"], by)
 
+    size = max(spots.count(), 1)
     filed = ranked.where(F.col("side") == 0).withColumn("_block", blocks_holding("rank", size))
     asked = ranked.where(F.col("side") != 0).withColumn("_block", blocks_up_to("rank", size))
     block = [*by, "_block"]
@@ -103,8 +112,8 @@ def _sorted_terms(
         asked.select(*block, "probe", F.col("side").alias("sign"), _edges_at("south", "north")),
     ]
     events = union_all(south_to_north).fillna(0, list(measures))
-    corners = running_totals(events, measures, ["at", "side", "rank", "probe"], block).where(F.col("side") != 0)
-    sign = F.col("sign") * F.col("side")
+    totals = sliced_running_totals(events, measures, ["at", "side", "rank", "probe"], block)
+    corners, sign = totals.where(F.col("side") != 0), F.col("sign") * F.col("side")
     return corners.select("probe.*", *[(sign * F.col(name)).alias(name) for name in measures])
 
 

@@ -1,5 +1,7 @@
 """Dining districts: restaurants linked by chains of neighbours."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,9 @@ def restaurant_districts(restaurants: DataFrame, reach: float = REACH_DEGREES) -
     spots = placed.select(*POSITION, F.col("patch").alias("home")).distinct()
     visits = grid.per_touched_cell(grid.with_box(spots, reach), width).select(*POSITION, "home", patch)
     abroad = visits.where(F.col("home") != F.col("patch"))
-    met = box_sums(abroad, placed.withColumn("met", F.lit(1)), ["met"], ["patch"], reach).where(F.col("met") > 0)
-    components = connected_components(met.select(F.col("home").alias("one"), F.col("patch").alias("other")).distinct())
+    # The patches already form a grid, so each is searched as a single cell.
+    met = box_sums(abroad, placed.withColumn("met", F.lit(1)), ["met"], ["patch"], reach, cell_width=math.inf)
+    components = connected_components(met.where(F.col("met") > 0).select("home", "patch").toDF("one", "other"))
 
     linked = join_lookup(placed, components.toDF("patch", "component"), ["patch"], "left", spread=["business_id"])
     members = linked.select("business_id", F.coalesce("component", "patch").alias("component"))

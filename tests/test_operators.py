@@ -1,7 +1,7 @@
 import math
 from collections import Counter
 from datetime import date
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from random import Random
 
 import pytest
@@ -88,9 +88,12 @@ def test_top_rows_and_previews_follow_their_order(spark):
     assert ordering.preview(scores, count=3).count() == 3
 
 
-def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
-    chain, hub = [(node, node + 1) for node in range(400)], [(1000, node) for node in range(1001, 1300)]
-    components = connected_components(table(spark, "one int, other int", [*chain, *hub, (-1, -2), (-2, -1), (-9, -9)]))
+@pytest.mark.parametrize("batch_edges", ["3", "10000"])
+def test_components_of_a_long_chain_a_hub_and_a_pair(spark, batch_edges):
+    chain, hub = pairwise(Random(5).sample(range(401), 401)), [(1000, node) for node in range(1001, 1300)]
+    edges = table(spark, "one int, other int", [*chain, *hub, (-1, -2), (-2, -1), (-9, -9)])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_edges}):
+        components = connected_components(edges)
     found = components.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
     assert_rows(found, [(0, 400, 401), (1000, 1299, 300), (-2, -1, 2), (-9, -9, 1)])
 

@@ -71,13 +71,13 @@ def test_neighbours_lie_in_a_box_and_are_not_transitive(spark):
     )
 
 
-@pytest.mark.parametrize("crowded_above", [3, boxes.CROWDED_CELL_SPOTS], ids=["sorting", "comparing"])
+@pytest.mark.parametrize("crowded_above", [3, boxes.CROWDED_CELL_PLACES], ids=["sorting", "comparing"])
 @pytest.mark.parametrize(
     "name",
     ["neighbor_pairs", "competition_stats", "same_cuisine_competition", "nearby_weekly_demand", "restaurant_districts"],
 )
 def test_both_ways_of_summing_a_box_are_exact(spark, town, monkeypatch, crowded_above, name):
-    monkeypatch.setattr(boxes, "CROWDED_CELL_SPOTS", crowded_above)
+    monkeypatch.setattr(boxes, "CROWDED_CELL_PLACES", crowded_above)
     assert_matches_sql(getattr(places, name)(spark, town), name, town)
 
 
