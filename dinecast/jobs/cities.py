@@ -24,7 +24,7 @@ from dinecast.plans.weather import prepare_weather
 from dinecast.schemas import BUSINESS_WEEK, PLACE
 from dinecast.session import run_together
 from dinecast.sources.outputs import write_table
-from dinecast.workspace import materialize
+from dinecast.workspace import materialize, scratch_scope
 
 # A training error this small is an exact fit.
 _EXACT_FIT_RMSE = 1e-6
@@ -35,12 +35,13 @@ def store_city_cohorts(
 ) -> DataFrame:
     """Write every city's cleaned `restaurants/` and `reviews/`, and return one row of sizes per city."""
     listings = all_listings(businesses, study)
-    cohort = prepare_cohort(listings, reviews, study, PLACE)
-    restaurants, kept = run_together(
-        businesses.sparkSession,
-        partial(_write_by_city, cohort.restaurants, output_dir, "restaurants"),
-        partial(_write_by_city, cohort.reviews, output_dir, "reviews"),
-    )
+    with scratch_scope(businesses.sparkSession):
+        cohort = prepare_cohort(listings, reviews, study, PLACE)
+        restaurants, kept = run_together(
+            businesses.sparkSession,
+            partial(_write_by_city, cohort.restaurants, output_dir, "restaurants"),
+            partial(_write_by_city, cohort.reviews, output_dir, "reviews"),
+        )
     listed = listings.groupBy(*PLACE).agg(F.count_distinct("business_id").alias("restaurant_count"))
     active = restaurants.groupBy(*PLACE).agg(F.count("*").alias("active_restaurants"))
     reviewed = (

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -24,7 +24,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A group's triangles are merged in this many lanes first, so that no task receives one from every task.
 _MERGE_LANES = 256
-_MAX_HELD_ROWS = 100_000
 
 # Variation below this share of a column's size is floating-point noise.
 _NOISE = 1e-10
@@ -36,18 +35,16 @@ def condense(rows: DataFrame, features: Sequence[str], target: str, by: Sequence
     numbers = rows.selectExpr(*by, "1.0d AS _intercept", *[f"double(`{name}`) AS `{name}`" for name in columns[1:]])
 
     def condense_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lane = TaskContext.get().partitionId() % _MERGE_LANES
-        held = None
+        last = None
         for batch in batches:
-            groups = pd.concat([held, batch]).groupby(by, sort=False)
-            held = pd.concat([_triangle(group, columns) for _, group in groups]).assign(_lane=lane)
-            if len(held) > _MAX_HELD_ROWS:
-                yield held
-                held = None
-        if held is not None:
-            yield held
-
-    return numbers.mapInPandas(condense_task, schemas.columns(numbers.schema, _lane=schemas.INT))
+            groups = pd.concat([last, batch]).groupby(by, sort=False)
+            *finished, last = (_triangle(group, columns) for _, group in groups)
+            yield from finished
+        if last is not None:
+            yield last
+
+    triangles = numbers.sortWithinPartitions(*by).mapInPandas(condense_task, numbers.schema)
+    return triangles.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES)
 
 
 def solve(condensed: DataFrame, features: Sequence[str], target: str, by: Sequence[str]) -> DataFrame:

@@ -29,6 +29,9 @@ _IMPORTANCES = schemas.columns(model=schemas.TEXT, feature=schemas.TEXT, importa
 _MIN_TASK_ROWS = 4_000
 _MAX_TASK_ROWS = 500_000
 
+# With fewer rows every tree gets them all, as a sample might come out empty and its tree predict 0.
+_MIN_SAMPLED_ROWS = 25
+
 
 def fit_linear(train: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> PipelineModel:
     """Ordinary least squares with an intercept. The fitted model is its formula, as a SQL projection."""
@@ -42,32 +45,35 @@ def fit_random_forest(
     train: DataFrame, settings: ForestSettings = DEFAULT_STUDY.forest, features: Sequence[str] = MODEL_FEATURES
 ) -> PipelineModel:
     """A random forest that predicts the mean of its trees."""
+    rows = train.count()
     forest = RandomForestRegressor(
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy="all",
+        bootstrap=rows >= _MIN_SAMPLED_ROWS,
         maxBins=settings.max_bins,
         seed=settings.seed,
     )
-    return _fit_trees(forest, train, features)
+    return _fit_trees(forest, train, rows, features)
 
 
 def fit_boosted_trees(
     train: DataFrame, settings: BoostingSettings = DEFAULT_STUDY.boosted, features: Sequence[str] = MODEL_FEATURES
 ) -> PipelineModel:
     """Gradient-boosted trees. The first tree is the starting estimate, and features are sampled per split."""
+    rows = train.count()
     boosting = GBTRegressor(
         maxIter=settings.trees,
         maxDepth=settings.max_depth,
         # MLlib fits each later tree to the gradient, which is twice the residual.
         stepSize=settings.learning_rate / 2,
-        subsamplingRate=settings.row_share,
+        subsamplingRate=settings.row_share if rows >= _MIN_SAMPLED_ROWS else 1.0,
         featureSubsetStrategy=str(float(settings.feature_share)),
         maxBins=settings.max_bins,
         seed=settings.seed,
     )
-    return _fit_trees(boosting, train, features)
+    return _fit_trees(boosting, train, rows, features)
 
 
 def fit_models(
@@ -113,14 +119,14 @@ def feature_assembler(features: Sequence[str] = MODEL_FEATURES) -> VectorAssembl
 
 
 def _fit_trees(
-    estimator: RandomForestRegressor | GBTRegressor, train: DataFrame, features: Sequence[str]
+    estimator: RandomForestRegressor | GBTRegressor, train: DataFrame, rows: int, features: Sequence[str]
 ) -> PipelineModel:
     """Fit on a checkpoint of the rows in a fixed layout.
 
     Row samples depend on position, so the layout makes a seed reproducible, and the checkpoint lets a
     replacement executor draw the same samples. It also keeps the query plan out of hundreds of jobs.
     """
-    spark, rows = train.sparkSession, train.count()
+    spark = train.sparkSession
     tasks = min(math.ceil(rows / _MIN_TASK_ROWS), spark.sparkContext.defaultParallelism)
     tasks = max(tasks, math.ceil(rows / _MAX_TASK_ROWS))
     assembler = feature_assembler(features)

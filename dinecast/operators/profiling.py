@@ -5,13 +5,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinecast.functions.metrics import sample_std
 from dinecast.operators.rows import labels, union_all
 
 
 def side_by_side(figures: Iterable[DataFrame]) -> DataFrame:
     """Put one-row tables with different columns into one row."""
     stacked = union_all(figures)
-    return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
+    return stacked.agg(*map(F.max, stacked.columns)).toDF(*stacked.columns)
 
 
 def conditional_counts(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
@@ -26,11 +27,8 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def stage_counts(counts: DataFrame, stages: Sequence[str]) -> DataFrame:
     """Turn one row of counts into a numbered list of the given columns."""
-    listed = [
-        F.struct(F.lit(position).alias("position"), F.lit(stage).alias("stage"), F.col(stage).alias("row_count"))
-        for position, stage in enumerate(stages, start=1)
-    ]
-    return counts.select(F.inline(F.array(*listed)))
+    listed = counts.select(F.posexplode(F.map_from_arrays(F.lit(list(stages)), F.array(*stages))))
+    return listed.selectExpr("pos + 1 AS position", "key AS stage", "value AS row_count")
 
 
 def key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,7 +80,7 @@ def describe_counts(rows: DataFrame, column: str, name: str = "row_count") -> Da
     summary = rows.agg(
         F.count(column).alias(name),
         F.avg(column).alias("mean"),
-        F.stddev_samp(column).alias("std"),
+        sample_std(column).alias("std"),
         F.min(column).alias("minimum"),
         F.percentile(column, [0.25, 0.5, 0.75]).alias("quartiles"),
         F.max(column).alias("maximum"),
@@ -94,8 +92,8 @@ def describe_counts(rows: DataFrame, column: str, name: str = "row_count") -> Da
 def correlations(rows: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """Each feature's mean, sample deviation and Pearson correlation with the target; null if undefined."""
     values = rows.unpivot(target, list(features), "feature", "value")
-    spread = F.stddev_samp("value")
-    ratio = F.try_divide(F.covar_samp("value", target), spread * F.stddev_samp(target))
+    spread = sample_std("value")
+    ratio = F.try_divide(F.covar_samp("value", target), spread * sample_std(target))
     figures = values.groupBy("feature").agg(
         F.avg("value").alias("mean"),
         spread.alias("std"),
@@ -112,7 +110,7 @@ def drift(train: DataFrame, test: DataFrame, features: Sequence[str]) -> DataFra
     """
 
     def profile(rows: DataFrame, name: str) -> DataFrame:
-        figures = {"mean": F.avg, "std": F.stddev_samp, "low": F.min, "high": F.max}
+        figures = {"mean": F.avg, "std": sample_std, "low": F.min, "high": F.max}
         summary = F.struct(*[figure("value").alias(label) for label, figure in figures.items()])
         return rows.unpivot([], list(features), "feature", "value").groupBy("feature").agg(summary.alias(name))
 

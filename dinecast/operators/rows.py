@@ -32,6 +32,14 @@ def filter_year_range(rows: DataFrame, column: str, first_year: int, last_year:
     return rows.where((value >= f"{first_year:04d}-01-01") & in_time)
 
 
+def drop_incomplete(rows: DataFrame) -> DataFrame:
+    """The rows without a null in any column.
+
+    After `dropna` on a wide table, each column that a caller renames would double the planning time.
+    """
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in rows.columns))
+
+
 def null_non_finite(rows: DataFrame) -> DataFrame:
     """Replace NaN and infinity with null in every column."""
     return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
@@ -44,16 +52,24 @@ def null_empty_text(rows: DataFrame) -> DataFrame:
 
 def conform(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """The `keep` columns, then the schema's in its order and types. A value that doesn't fit is null."""
-    return rows.select(*keep, *[F.col(field.name).try_cast(field.dataType) for field in schema])
+    mistyped = [field for field in schema if rows.schema[field.name].dataType != field.dataType]
+    casts = {field.name: F.col(field.name).try_cast(field.dataType) for field in mistyped}
+    return rows.select(*keep, *[casts.get(name, name) for name in schema.names])
 
 
-def dedupe_keep_first(rows: DataFrame, keys: Sequence[str], order: str = "src_pos") -> DataFrame:
+def dedupe_keep_first(
+    rows: DataFrame, keys: Sequence[str], order: str = "src_pos", together: Sequence[str] = ()
+) -> DataFrame:
     """The row with the lowest `order` for each key; `order` must not repeat within a key.
 
     As an aggregate, this drops copies before the shuffle, and reads only the columns used later.
+    Columns in `together` travel as one value, which is cheaper, but they are read all or none.
     """
-    firsts = [F.min_by(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*firsts).select(*rows.columns)
+    values = [name for name in rows.columns if name not in keys]
+    bundled = rows.withColumn("_bundle", F.struct(*[name for name in values if name in together]))
+    carried = ["_bundle", *[name for name in values if name not in together]]
+    firsts = bundled.groupBy(*keys).agg(*[F.expr(f"min_by(`{name}`, `{order}`) AS `{name}`") for name in carried])
+    return firsts.select("*", "_bundle.*").select(*rows.columns)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

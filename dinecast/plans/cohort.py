@@ -15,24 +15,16 @@ city's cohort independently, in the same passes.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinecast import schemas
 from dinecast.config import DEFAULT_STUDY, Study
 from dinecast.functions.values import is_filled
 from dinecast.operators.joins import join_lookup
-from dinecast.operators.profiling import count_by_key
-from dinecast.operators.rows import (
-    conform,
-    dedupe_keep_first,
-    filter_category,
-    filter_location,
-    filter_year_range,
-    null_empty_text,
-)
+from dinecast.operators.rows import conform, filter_category, filter_location, filter_year_range, null_empty_text
 from dinecast.operators.series import daily_demand
-from dinecast.plans.records import distinct_businesses, usable_reviews
+from dinecast.plans.records import distinct_businesses, first_reviews, usable_reviews
 from dinecast.workspace import materialize
 
 
@@ -72,7 +64,7 @@ def studied_reviews(
 ) -> DataFrame:
     """Steps 1 to 3, in the cleaned schema. The years are filtered first, so that the scan can do it."""
     in_years = filter_year_range(reviews, "date", study.first_year, study.last_year)
-    firsts = dedupe_keep_first(reviews_of(in_years, listings, by), ["review_id", *by])
+    firsts = first_reviews(reviews_of(in_years, listings, by), by)
     return null_empty_text(conform(firsts, schemas.REVIEWS, by))
 
 
@@ -81,7 +73,7 @@ def filter_min_activity(
 ) -> Cohort:
     """Step 4, on both tables. It reads `studied` twice, so that should be a stored table."""
     keys = [*by, "business_id"]
-    active = materialize(count_by_key(studied, keys).where(F.col("row_count") >= study.min_reviews).select(*keys))
+    active = _active_keys(studied, keys, F.count("*"), study)
     kept = join_lookup(studied, active, keys, "left_semi", spread=["review_id"])
     return Cohort(cleaned_restaurants(listings, by).join(active, keys, "left_semi"), kept.select(*studied.columns))
 
@@ -97,18 +89,17 @@ def prepare_cohort_demand(
     listings: DataFrame, reviews: DataFrame, study: Study = DEFAULT_STUDY, by: Sequence[str] = ()
 ) -> CohortDemand:
     """The cohort with daily counts in place of reviews, which takes one pass over four review columns."""
-    demand = materialize(active_demand(daily_demand(studied_reviews(reviews, listings, study, by), by), study, by))
     keys = [*by, "business_id"]
-    restaurants = cleaned_restaurants(listings, by).join(demand.select(*keys).distinct(), keys, "left_semi")
-    return CohortDemand(restaurants, demand)
-
-
-def active_demand(demand: DataFrame, study: Study = DEFAULT_STUDY, by: Sequence[str] = ()) -> DataFrame:
-    """Step 4 on daily counts: the days of the businesses that have enough reviews."""
-    total = F.sum("daily_review_count").over(Window.partitionBy(*by, "business_id"))
-    return demand.withColumn("_total", total).where(F.col("_total") >= study.min_reviews).drop("_total")
+    demand = materialize(daily_demand(studied_reviews(reviews, listings, study, by), by))
+    active = _active_keys(demand, keys, F.sum("daily_review_count"), study)
+    return CohortDemand(*[rows.join(active, keys, "left_semi") for rows in (cleaned_restaurants(listings, by), demand)])
 
 
 def cleaned_restaurants(listings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The first listing of each restaurant, active or not, in the cleaned schema."""
     return null_empty_text(conform(distinct_businesses(listings, by), schemas.RESTAURANTS, by))
+
+
+def _active_keys(rows: DataFrame, keys: Sequence[str], review_count: Column, study: Study) -> DataFrame:
+    counts = rows.groupBy(*keys).agg(review_count.alias("reviews"))
+    return materialize(counts.where(F.col("reviews") >= study.min_reviews).select(*keys))

@@ -15,6 +15,7 @@ from dinecast.functions.cuisines import CUISINE_COLUMNS
 from dinecast.functions.dates import SEASONS, iso_year_week
 from dinecast.functions.values import flag, most_frequent
 from dinecast.operators.joins import join_lookup
+from dinecast.operators.rows import drop_incomplete
 from dinecast.schemas import BUSINESS_WEEK
 from dinecast.workspace import materialize
 
@@ -95,7 +96,7 @@ def lag_weekly(weeks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def build_weekly_panel(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The weeks without any missing value. A dropped week still serves as the next one's previous week."""
-    return lag_weekly(weekly_rollup(features, by), by).dropna()
+    return drop_incomplete(lag_weekly(weekly_rollup(features, by), by))
 
 
 def drop_reasons(features: DataFrame) -> DataFrame:

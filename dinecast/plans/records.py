@@ -10,6 +10,9 @@ from dinecast.functions.dates import parse_date
 from dinecast.functions.values import is_filled
 from dinecast.operators.rows import dedupe_keep_first, filter_category, null_non_finite
 
+# What counting reviews never needs, and storing them always does.
+_REVIEW_DETAILS = ("user_id", "stars", "useful", "funny", "cool")
+
 
 def distinct_businesses(businesses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The first record of each business id, with NaN and infinity as null."""
@@ -32,6 +35,11 @@ def usable_reviews(reviews: DataFrame) -> DataFrame:
     return with_day(reviews.where(is_filled("review_id") & is_filled("business_id")))
 
 
+def first_reviews(usable: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The first record of each review id in each `by` group."""
+    return dedupe_keep_first(usable, ["review_id", *by], together=_REVIEW_DETAILS)
+
+
 def distinct_reviews(reviews: DataFrame) -> DataFrame:
     """The first usable record of each review id."""
-    return dedupe_keep_first(usable_reviews(reviews), ["review_id"])
+    return first_reviews(usable_reviews(reviews))

@@ -20,11 +20,12 @@ from dinecast.queries import (
     reading,
     series,
     stages,
+    steps,
     streams,
     updates,
 )
 
-_TOPICS = (stages, reading, cohorts, series, places, quality, insights, estimates, predictions, updates, streams)
+_TOPICS = (stages, steps, reading, cohorts, series, places, quality, insights, estimates, predictions, updates, streams)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

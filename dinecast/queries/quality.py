@@ -7,7 +7,7 @@ from dinecast.config import DEFAULT_STUDY, Study
 from dinecast.operators import profiling
 from dinecast.operators.rows import union_all
 from dinecast.plans import audits, panel
-from dinecast.plans.cohort import city_listings, studied_reviews
+from dinecast.plans.cohort import city_listings, reviews_of, studied_reviews
 from dinecast.plans.features import daily_features
 from dinecast.plans.weather import archived_weather
 from dinecast.queries import inputs
@@ -45,6 +45,18 @@ def cleaning_funnel(spark: SparkSession, data_dir: str, study: Study = DEFAULT_S
     return audits.cleaning_funnel(businesses, reviews, archived_weather(weather_days), yearly, studied, study)
 
 
+def date_coverage(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The first and last day of the city's reviews, the cohort's demand and the weather, which should span it."""
+    businesses, reviews = read_tables(spark, data_dir, "businesses", "reviews")
+    dated = {
+        "city_reviews": reviews_of(reviews, city_listings(businesses, study)),
+        "daily_demand": inputs.cohort_demand(spark, data_dir, study).demand,
+        "weather": inputs.weather(spark, data_dir).withColumnRenamed("weather_date", "date"),
+    }
+    span = profiling.date_range("date")
+    return union_all(rows.agg(F.lit(name).alias("table_name"), *span) for name, rows in dated.items())
+
+
 def weather_gaps(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each run of days that the weather doesn't cover within the cohort's dates, and the demand affected."""
     return audits.weather_gaps(inputs.cohort_demand(spark, data_dir, study).demand, inputs.weather(spark, data_dir))

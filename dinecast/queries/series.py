@@ -56,12 +56,8 @@ def restaurant_demand_trends(spark: SparkSession, data_dir: str, study: Study =
 
 def ratings_as_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review count and mean rating that were really known when each business-week began."""
-    return series.ratings_as_of_week(distinct_reviews(read_table(spark, data_dir, "reviews")))
-
-
-def weekly_rollup(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The cohort's daily features summarised per restaurant-week, incomplete weeks included."""
-    return panel.weekly_rollup(inputs.daily_features(spark, data_dir, study))
+    reviews = read_table(spark, data_dir, "reviews").drop("user_id", "useful", "funny", "cool")
+    return series.ratings_as_of_week(distinct_reviews(reviews))
 
 
 def weekly_panel(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -1,4 +1,4 @@
 -- The restaurant records of the city under study, copies included.
 SELECT *
-FROM finite_businesses
-WHERE business_id <> '' AND contains(categories, 'Restaurants') AND city = 'Philadelphia' AND state = 'PA'
+FROM restaurant_listings
+WHERE business_id <> '' AND city = 'Philadelphia' AND state = 'PA'

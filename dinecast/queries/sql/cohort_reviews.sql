@@ -1,6 +1,4 @@
 -- The studied reviews of restaurants that have at least ten.
-SELECT
-    review_id, business_id, nullif(user_id, '') AS user_id, try_cast(trunc(stars) AS INTEGER) AS stars,
-    date, useful, funny, cool
-FROM studied_reviews
+SELECT *
+FROM deduplicated_reviews
 QUALIFY count(*) OVER (PARTITION BY business_id) >= 10

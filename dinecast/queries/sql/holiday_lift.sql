@@ -2,7 +2,8 @@
 WITH days AS (
     SELECT
         *,
-        strftime(date, '%m-%d') IN ('01-01', '02-14', '11-23', '11-24', '11-25', '11-26', '12-25', '12-26') AS is_holiday
+        strftime(date, '%m-%d') IN ('01-01', '02-14', '11-23', '11-24', '11-25', '11-26', '12-25', '12-26')
+            AS is_holiday
     FROM cuisine_days
 )
 SELECT

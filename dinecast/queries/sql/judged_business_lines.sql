@@ -24,7 +24,8 @@ SELECT
         WHEN coalesce(text, '') = '' THEN 'blank'
         WHEN text NOT LIKE '{%' OR NOT json_valid(text) THEN 'malformed'
         -- json_valid lets trailing commas, NaN and Infinity pass.
-        WHEN regexp_matches(regexp_replace(text, '"(?:[^"\\]|\\.)*"', '0', 'g'), '(?i),\s*[\]}]|nan|inf') THEN 'malformed'
+        WHEN regexp_matches(regexp_replace(text, '"(?:[^"\\]|\\.)*"', '0', 'g'), '(?i),\s*[\]}]|nan|inf')
+        THEN 'malformed'
         WHEN is_repaired THEN 'repaired'
         ELSE 'clean'
     END AS status

@@ -1,5 +1,4 @@
 -- The city's reviews in the years under study, each id once.
 SELECT *
-FROM city_reviews
-WHERE year(date) BETWEEN 2013 AND 2019
+FROM reviews_in_years
 QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY src_pos) = 1

@@ -107,7 +107,9 @@ class KeyedTable(_VersionedTable):
         if len(live) <= 1:
             return snapshot
         changes = self._scan(live[1:], schemas.columns(self.schema, _withdrawn=BooleanType(), _age=schemas.LONG))
-        return self._apply(snapshot, dedupe_keep_first(changes, self.keys, "_age") if live[2:] else changes)
+        if len(live) > 2:
+            changes = dedupe_keep_first(changes, self.keys, "_age", together=changes.columns)
+        return self._apply(snapshot, changes)
 
     def _live_commits(self, up_to: int | None = None) -> list[_Commit]:
         """The latest snapshot, then the change sets after it."""

@@ -9,7 +9,7 @@ from dinecast.functions.dates import parse_date
 from dinecast.functions.values import non_empty
 from dinecast.operators.changes import unseen_rows
 from dinecast.operators.profiling import conditional_counts
-from dinecast.operators.rows import dedupe_keep_first
+from dinecast.plans.records import first_reviews
 from dinecast.schemas import LONG, TEXT
 from dinecast.sources.json_lines import parse_json_lines
 from dinecast.sources.lines import LINE_OPTIONS, note_order, note_splits, number_lines
@@ -50,7 +50,7 @@ class ReviewIngestStream(InboxJob):
 
     def process(self, rows: DataFrame, version: int) -> None:
         is_blank, is_invalid = F.col("status") == "blank", F.isnotnull("reason")
-        firsts = dedupe_keep_first(rows.where(~is_blank & ~is_invalid), ["review_id"])
+        firsts = first_reviews(rows.where(~is_blank & ~is_invalid))
         self.reviews.append(unseen_rows(firsts, self.reviews.read(up_to=version - 1), ["review_id"]), version)
         self.quarantine.append(rows.where(is_invalid), version)
 

@@ -139,7 +139,7 @@ def _json_lines(random: Random, records: list[dict], odd_lines: tuple = ODD_LINE
         fields = [(name, value) for name, value in record.items() if value not in NOT_FINITE[1:]]
         random.shuffle(fields)
         text = json.dumps(dict(fields), ensure_ascii=random.random() < 0.5, default=str)
-        lines.append(_sometimes(random, (f" {text}\r", f" {text}\t"), text))
+        lines.append(_sometimes(random, (f" {text}\r", f"\u00a0{text}\t"), text))
     random.shuffle(lines)
     return lines
 

@@ -14,7 +14,7 @@ SCHEMA = schemas.columns(first=TEXT, count=LONG, share=DOUBLE, day=DATE, last=TE
 
 
 def test_any_text_survives_a_round_trip(spark, tmp_path):
-    characters = ("a", ",", '"', "\\", "\n", "\r", " ", "#", "\0", "﻿")
+    characters = ("a", ",", '"', "\\", "\n", "\r", " ", "#", "\0", "\ufeff")
     texts = ["".join(letters) for length in (1, 2, 3) for letters in product(characters, repeat=length)]
     texts += [text for text in ODD_TEXTS if text]
     rows = [(text, index, index / 7, date(1 + index, 3, 1), text) for index, text in enumerate(texts)]

@@ -115,3 +115,8 @@ def test_a_value_without_a_label_becomes_null(spark):
 def test_regression_scores(spark, actual, predicted, expected):
     scored = table(spark, "actual long, predicted double", zip(actual, predicted))
     assert_rows(scored.agg(*metrics.scores()), [expected])
+
+
+def test_a_constant_target_is_recognised_across_partitions(spark):
+    scored = spark.range(98, numPartitions=2).selectExpr("1 AS actual", "2d AS predicted")
+    assert_rows(scored.agg(metrics.r2(), metrics.sample_std("actual")), [(0.0, 0.0)], tolerance=0)

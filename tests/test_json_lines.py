@@ -17,7 +17,7 @@ RECORD = schemas.columns(name=TEXT, stars=DOUBLE, votes=INT, total=LONG)
 LINES = schemas.INPUT_TABLES["business_lines"]
 
 
-def judge(line: bytes) -> tuple:
+def parse_in_python(line: bytes) -> tuple:
     """The status and fields of a line, by Python's own decoder and parser."""
 
     def refuse(constant: str) -> None:
@@ -43,10 +43,10 @@ def whole(number: object, bits: int) -> int | None:
     return int(number) if fits else None
 
 
-def assert_judged_like_python(spark, lines: list[bytes]) -> None:
+def assert_parsed_like_python(spark, lines: list[bytes]) -> None:
     parsed = json_lines.parse_json_lines(table(spark, LINES, enumerate(lines)), RECORD).orderBy("src_pos")
     for line, row in zip(lines, parsed.drop("src_pos", "line").collect(), strict=True):
-        expected = judge(line)
+        expected = parse_in_python(line)
         assert tuple(row)[: len(expected)] == expected, line
 
 
@@ -56,25 +56,25 @@ def write_numbered(path: Path, numbers: range, padding: int = 0) -> None:
 
 def test_tricky_lines(spark):
     lines = [
-        *("", " \t\r", "　", "42", "null", '""', "[]", "[{}]", "{}", " {} ", " {}\r", "{},{}", "{}{}", "{}]"),
+        *("", " \t\r", "\u3000", "42", "null", '""', "[]", "[{}]", "{}", " {} ", "\u00a0{}\r", "{},{}", "{}{}", "{}]"),
         *('{"name":"a",}', "{'name':'a'}", '{name:"a"}', '{"name":"a"} x', '{"name":"a"}] x', '{"name":"a', "{} // x"),
         *('{"stars":NaN}', '{"x":Infinity}', '{"stars":01}', '{"stars":+1}', '{"stars":.5}', '{"x":[1,]}'),
         *('{"name":"a\tb"}', '{"x":"\\q"}', '{"name":"a\\x, "stars":1}', '{},{"_end":0}]', '{"_end":"mine"}'),
         *('{"name":5}', '{"name":true}', '{"name":["a"]}', '{"name":{"a":1,"a":2},"stars":1}', '{"name":"5"}'),
-        *('{"name":""}', '{"name":"a","name":"b"}', '{"x":{"name":"a"}}', '{"NAME":"a"}', '{"n\\u0061me":"\\u00e9\\n"}'),
+        *('{"name":""}', '{"name":"a","name":"b"}', '{"x":{"name":"a"}}', '{"n\\u0061me":"\\u00e9\\n"}'),
         *('{"stars":"4"}', '{"stars":"NaN"}', '{"stars":""}', '{"stars":true}', '{"stars":4}', '{"stars":-1.5e1}'),
         *('{"votes":5.0}', '{"votes":5.5}', '{"votes":1e2}', '{"votes":2147483648}', '{"votes":"5"}', '{"total":true}'),
         *('{"total":9223372036854775807}', '{"total":9223372036854775808}', '{"total":12.0}', '{"total":"12"}'),
-        *('{"total":1e3}', '{"total":100.00}', '{"total":12.5}', '{"total":0.0}'),
+        *('{"total":1e3}', '{"total":100.00}', '{"total":12.5}', '{"total":0.0}', '{"TOTAL":1}'),
     ]
-    assert_judged_like_python(spark, [line.encode() for line in lines])
+    assert_parsed_like_python(spark, [line.encode() for line in lines])
 
 
 def test_each_invalid_byte_sequence_becomes_one_replacement_character(spark):
     random = Random(1)
     alphabet = b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe2\xed\xef\xf0\xf4\xf5\xff"
     names = [bytes(random.choices(alphabet, k=random.randint(1, 5))) for _ in range(3000)]
-    assert_judged_like_python(spark, [b'{"name":"%s"}' % name for name in [*names, "�".encode()]])
+    assert_parsed_like_python(spark, [b'{"name":"%s"}' % name for name in [*names, "\ufffd".encode()]])
 
 
 def test_randomly_damaged_lines(spark):
@@ -87,7 +87,7 @@ def test_randomly_damaged_lines(spark):
             start = random.randrange(len(line))
             line[start : start + random.choice((0, 1, 1, 9))] = random.choices(b'{}[]",:\\ 0.e-\'\t\xff', k=1)
         lines.append(bytes(line))
-    assert_judged_like_python(spark, lines)
+    assert_parsed_like_python(spark, lines)
 
 
 def test_lines_survive_being_laid_out_as_files(spark, tmp_path):
@@ -126,5 +126,5 @@ def test_only_a_malformed_line_within_the_limit_fails_a_strict_read(spark, tmp_p
 def test_a_tolerant_read_counts_malformed_lines_but_not_blank_ones(spark, tmp_path, caplog):
     path = tmp_path / "businesses.json"
     path.write_bytes(b'{"name":"a"}\n\n  \n42\n{"name":"b\xff"}\r\n{"name":')
-    assert_rows(read_jsonl_tolerant(spark, str(path), RECORD).select("src_pos", "name"), [(1, "a"), (5, "b�")])
+    assert_rows(read_jsonl_tolerant(spark, str(path), RECORD).select("src_pos", "name"), [(1, "a"), (5, "b\ufffd")])
     assert "Skipped 2 malformed lines" in caplog.text

@@ -123,8 +123,9 @@ def test_importances_find_a_planted_signal(spark, matrix):
         assert shares.sum() == pytest.approx(1)
 
 
-def test_a_constant_target_gives_trees_without_importances(spark, matrix):
-    models = regressors.fit_models(matrix.limit(1), study=FEW_TREES)
+def test_a_single_train_row_is_predicted_everywhere(spark, matrix):
+    models = regressors.fit_models(matrix.limit(1).withColumn(TARGET, F.lit(7)), study=FEW_TREES)
+    assert_rows(regressors.predict_each(models, matrix).select("predicted").distinct(), [(7.0,)])
     assert set(column(regressors.feature_importances(spark, models), "importance")) == {0}
 
 

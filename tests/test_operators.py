@@ -71,6 +71,12 @@ def test_a_range_of_years_includes_both_ends(spark, data_type):
     assert column(rows.filter_year_range(dated, "day", 2013, 2019), "id") == [1, 2]
 
 
+def test_complete_rows_of_a_wide_table_can_be_renamed_and_joined(spark):
+    wide = spark.range(3).selectExpr("id", *[f"nullif(max(id) OVER (PARTITION BY id), 1) AS c{n}" for n in range(40)])
+    renamed = rows.drop_incomplete(wide).toDF("id", *[f"d{n}" for n in range(40)])
+    assert sorted(column(renamed.join(spark.range(3), "id"), "d39")) == [0, 2]
+
+
 def test_running_totals_cross_slices(spark, any_size):
     values = [Random(index).randrange(-5, 9) for index in range(2000)]
     groups = {"big": values, "small": values[:3]}
@@ -131,7 +137,8 @@ def test_counting_rows_keys_and_years(spark):
 
 
 def test_a_constant_feature_has_no_correlation(spark):
-    points = spark.range(1000).selectExpr("0.1d AS constant", "-3 * id AS falling", "id AS target")
+    # In floating point, 1 / 49 * 49 is less than 1, which upsets the merging of means.
+    points = spark.range(98, numPartitions=2).selectExpr("1 AS constant", "-3 * id AS falling", "id AS target")
     figures = profiling.correlations(points, ["constant", "falling"], "target")
     assert_rows(figures.select("feature", "correlation"), [("constant", None), ("falling", -1.0)])
     assert figures.where("feature = 'constant'").first().std == 0

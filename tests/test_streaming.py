@@ -115,7 +115,8 @@ def test_streamed_scores_are_those_of_the_saved_model(spark, data_dir, folders,
 def test_late_reviews_raise_correct_and_withdraw_a_spike(spark, folders, deliver):
     job = DemandSpikeStream(spark, *folders)
     now, spike = "2020-01-01", ("a", date(2019, 1, 8))
-    deliver(job, *[(f"r{day}", f"2019-01-0{day}", now) for day in range(2, 8)], *[(k, "2019-01-08", now) for k in "wxyz"])
+    six_days = [(f"r{day}", f"2019-01-0{day}", now) for day in range(2, 8)]
+    deliver(job, *six_days, *[(key, "2019-01-08", now) for key in "wxyz"])
     assert job.spikes.read().isEmpty()
     deliver(job, ("seventh day", "2019-01-01", now), ("w", "2019-01-02", "2021-01-01"))
     assert_rows(job.spikes.read(), [(*spike, 4, 1.0)])
