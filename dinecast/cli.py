@@ -16,6 +16,7 @@ from dinecast.plans.weather import prepare_weather
 from dinecast.queries import all_queries, inputs
 from dinecast.session import build_session
 from dinecast.sources.csv_files import write_csv
+from dinecast.sources.files import MissingInputError
 from dinecast.sources.json_lines import MalformedLineError, read_jsonl, read_jsonl_tolerant
 from dinecast.sources.outputs import write_table
 from dinecast.sources.tables import read_table
@@ -63,7 +64,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         study = _study(options)
         options.command(spark or build_session(options.master), options, study)
-    except (UsageError, MalformedLineError, UnfinishedStageError) as error:
+    except (UsageError, MissingInputError, MalformedLineError, UnfinishedStageError) as error:
         raise SystemExit(f"dinecast: {error}") from error
 
 

@@ -16,10 +16,14 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Gradient-boosted trees on squared error; each tree removes `learning_rate` of the residual."""
+    """Gradient-boosted trees on squared error; each tree removes `learning_rate` of the residual.
+
+    MLlib gives the first tree full weight, so `min_leaf_rows` keeps it from learning single outliers.
+    """
 
     trees: int = 100
     max_depth: int = 3
+    min_leaf_rows: int = 20
     learning_rate: float = 0.05
     row_share: float = 0.8
     feature_share: float = 0.8

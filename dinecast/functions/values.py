@@ -1,8 +1,10 @@
 """Cleaning, rounding and labelling single values."""
 
 import math
+import operator
 import string
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +27,11 @@ def is_filled(text: ColumnOrName) -> Column:
     return as_column(text) != ""
 
 
+def any_null(values: Iterable[ColumnOrName]) -> Column:
+    """Whether one of the values is null."""
+    return reduce(operator.or_, map(F.isnull, values), F.lit(False))
+
+
 def non_empty(text: ColumnOrName) -> Column:
     """The text, or null if it is empty."""
     return F.when(is_filled(text), as_column(text))

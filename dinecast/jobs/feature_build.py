@@ -13,6 +13,7 @@ from dinecast.plans.audits import feature_audit
 from dinecast.plans.features import build_calendar, join_features
 from dinecast.schemas import BUSINESS_DAY, FEATURES, STUDY_TABLES
 from dinecast.session import run_together
+from dinecast.sources import files
 from dinecast.sources.csv_files import load_csv_in_order, load_csv_typed, write_csv
 from dinecast.sources.outputs import write_report
 from dinecast.spatial.competition import competition_stats
@@ -51,8 +52,8 @@ class FeatureBuild:
         """Load restaurants, reviews and weather, each from the file or folder with that word in its name."""
 
         def read(name: str) -> DataFrame:
-            rows = load_csv_in_order(self.spark, f"{self.cleaned_dir}/*{name}*", STUDY_TABLES[name].schema)
-            return null_non_finite(rows)
+            path = files.find(self.spark, self.cleaned_dir, name)
+            return null_non_finite(load_csv_in_order(self.spark, path, STUDY_TABLES[name].schema))
 
         def load(name: str) -> None:
             self.loader.load(name, read(name), STUDY_TABLES[name].keys)
@@ -82,7 +83,7 @@ class FeatureBuild:
     def publish(self) -> None:
         """Export the features as CSV, and report their audit."""
         table = self.warehouse.table
-        audit = feature_audit(table("restaurants"), table("daily_demand"), table("features"))
+        audit = feature_audit(*map(table, ("restaurants", "daily_demand", "features", "reviews")))
         run_together(
             self.spark,
             partial(write_csv, table("features"), self.output_dir, EXPORT_NAME),

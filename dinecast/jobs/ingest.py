@@ -19,14 +19,17 @@ from dinecast.plans.audits import cleaning_funnel, reviews_per_year
 from dinecast.plans.cohort import city_listings, filter_min_activity, studied_reviews
 from dinecast.plans.weather import prepare_weather
 from dinecast.session import run_together
-from dinecast.sources import json_lines
+from dinecast.sources import files, json_lines
 from dinecast.sources.csv_files import load_csv_typed, write_csv
 from dinecast.sources.lines import write_lines
 from dinecast.sources.outputs import write_report
 from dinecast.sources.weather_files import read_city_weather, write_weather_folder
 from dinecast.workspace import materialize, scratch_scope
 
-INPUT_PATTERNS = ("*business*", "*review*", "*weather*")
+
+def input_paths(spark: SparkSession, input_dir: str) -> list[str]:
+    """The business, review and weather input in a folder."""
+    return [files.find(spark, input_dir, word) for word in ("business", "review", "weather")]
 
 
 def unpack_delivery(
@@ -47,7 +50,7 @@ def ingest_and_clean(spark: SparkSession, input_dir: str, output_dir: str, study
     Malformed business lines are skipped and counted. A malformed review line stops the job before it
     touches any output.
     """
-    business_path, review_path, weather_path = (f"{input_dir}/{pattern}" for pattern in INPUT_PATTERNS)
+    business_path, review_path, weather_path = input_paths(spark, input_dir)
     with scratch_scope(spark):
         business_lines, reviews, readings = run_together(
             spark,

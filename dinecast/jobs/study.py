@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from dinecast.config import DEFAULT_STUDY, Study
 from dinecast.jobs.feature_build import EXPORT_NAME, FeatureBuild
-from dinecast.jobs.ingest import INPUT_PATTERNS, ingest_and_clean
+from dinecast.jobs.ingest import ingest_and_clean, input_paths
 from dinecast.jobs.training import train_and_compare
+from dinecast.operators.rows import union_all
 from dinecast.sources import files
 from dinecast.sources.lines import list_files
 from dinecast.sources.outputs import read_report
@@ -63,7 +64,7 @@ class StudyRun:
         elif stage == "features":
             FeatureBuild(self.spark, cleaned, features).run()
         else:
-            train_and_compare(self.spark, f"{features}/{EXPORT_NAME}", trained, self.study)
+            train_and_compare(self.spark, files.find(self.spark, features, EXPORT_NAME), trained, self.study)
         status = {"run_id": uuid.uuid4().hex, "made_from": made_from}
         files.write_text(self.spark, self._status_file(stage), json.dumps(status, indent=2))
 
@@ -103,7 +104,8 @@ class StudyRun:
 
     def _input_fingerprint(self) -> int | None:
         """A hash of the input files' names, sizes and times, from their listing alone."""
-        inputs = list_files(self.spark, f"{self.input_dir}/{{{','.join(INPUT_PATTERNS)}}}", recursive=True)
+        paths = input_paths(self.spark, self.input_dir)
+        inputs = union_all(list_files(self.spark, path, recursive=True) for path in paths)
         return inputs.agg(F.bit_xor(F.xxhash64(*inputs.columns))).first()[0]
 
     def _status(self, stage: str) -> dict[str, object] | None:

@@ -5,14 +5,13 @@ chain in order of precedence, and a rejected row never blocks a later one. `spli
 their verdicts. Rows need a unique `src_pos`.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinecast.functions.values import any_null
 from dinecast.operators.joins import join_lookup
 from dinecast.workspace import materialize
 
@@ -26,7 +25,7 @@ class Checked(NamedTuple):
 
 def enforce_not_null(rows: DataFrame, required: Sequence[str], reason: str = "missing_key") -> DataFrame:
     """Reject rows with a null in any required column."""
-    return _reject(rows, reduce(operator.or_, map(F.isnull, required), F.lit(False)), reason)
+    return _reject(rows, any_null(required), reason)
 
 
 def enforce_foreign_key(rows: DataFrame, parents: DataFrame, key: str, reason: str = "unknown_business") -> DataFrame:

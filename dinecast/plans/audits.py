@@ -79,12 +79,15 @@ def cleaning_funnel(
     return profiling.stage_counts(counts, FUNNEL_STAGES)
 
 
-def feature_audit(restaurants: DataFrame, demand: DataFrame, features: DataFrame) -> DataFrame:
-    """One row on a feature build: table sizes, coverage, rows without weather and rows on holidays."""
-    demand_figures = demand.agg(
-        F.zeroifnull(F.sum("daily_review_count")).alias("total_reviews"),
-        F.count("*").alias("total_daily_demand_rows"),
-    )
+def feature_audit(
+    restaurants: DataFrame, demand: DataFrame, features: DataFrame, reviews: DataFrame | None = None
+) -> DataFrame:
+    """One row on a feature build: table sizes, coverage, rows without weather and rows on holidays.
+
+    Where the build kept no table of `reviews`, their number is the sum of the daily counts.
+    """
+    review_count = F.zeroifnull(F.sum("daily_review_count")) if reviews is None else reviews.agg(F.count("*")).scalar()
+    demand_figures = demand.agg(review_count.alias("total_reviews"), F.count("*").alias("total_daily_demand_rows"))
     feature_figures = features.agg(
         F.count("*").alias("total_feature_rows"),
         F.count_distinct("business_id").alias("restaurants_in_features"),

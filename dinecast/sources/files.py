@@ -6,6 +6,10 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class MissingInputError(FileNotFoundError):
+    """A folder has no entry that could be a job's input, or more than one."""
+
+
 class TemporaryFolder:
     """A folder of a new name inside `parent`. It is removed on request, or else when the application exits."""
 
@@ -27,6 +31,20 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def find(spark: SparkSession, folder: str, word: str) -> str:
+    """The one file or subfolder of the folder that has the word in its name."""
+    found = [path for path in glob(spark, f"{folder}/*{word}*") if not path.rpartition("/")[2].startswith((".", "_"))]
+    if len(found) != 1:
+        raise MissingInputError(f"{folder} should have one entry with '{word}' in its name, but has {len(found)}")
+    return found[0]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file, or None if there is no such file."""
     file_system, location = _resolve(spark, path)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from dinecast import schemas
-from dinecast.functions.values import strip, whole_number
+from dinecast.functions.values import any_null, strip, whole_number
 from dinecast.operators.rows import labels
 from dinecast.schemas import DOUBLE, INT, LONG, TEXT
 from dinecast.sources.lines import number_lines, read_lines
@@ -45,7 +45,7 @@ def parse_json_lines(lines: DataFrame, schema: StructType, keep_lines: bool = Fa
     record = F.get(items, 0)
     values = [record[name] for name in schema.names]
     # An error inside a field only makes that field null. A parse that asks for no field hides no error.
-    is_sound = ~F.array_contains(F.array(F.lit(False), *map(F.isnull, values)), True) | _is_whole(_parse(text), text)
+    is_sound = ~any_null(values) | _is_whole(_parse(text), text)
     is_object = F.isnotnull(record) & _is_whole(items, text) & is_sound
     status = (
         F.when(text == "", "blank")

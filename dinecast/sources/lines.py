@@ -58,8 +58,8 @@ def number_lines(lines: DataFrame, spark: SparkSession | None = None) -> DataFra
     """
     stored = materialize(lines, spark)
     splits = stored.groupBy("_file", "_offset").agg(F.count("*").alias("lines"), F.min("_counter").alias("start"))
-    shift = _sum_before("lines", "_file", "_offset") - F.col("start") + 1
-    shifts = materialize(splits.select("_file", "_offset", shift.alias("_shift")))
+    placed = _with_sum_before(splits, "lines", "_file", "_offset")
+    shifts = materialize(placed.selectExpr("_file", "_offset", "before - start + 1 AS _shift"))
     numbered = stored.join(shifts, ["_file", "_offset"]).selectExpr("_counter + _shift AS src_pos", "*")
     return numbered.drop("_file", *FILE_ORDER, "_shift")
 
@@ -71,21 +71,25 @@ def natural_order(path: str) -> Column:
 
 def _leading_splits(lines: DataFrame, files: DataFrame, at_least: int) -> DataFrame:
     """Take ever more bytes from the start, until the splits that begin in them hold enough lines."""
-    files = files.withColumn("start", _sum_before("length", "file"))
+    files = _with_sum_before(files, "length", "file")
+    summary = [F.collect_list("file"), F.max(F.struct("before", "length", "file"))]
     size = max(at_least, 1) * _LIKELY_LINE_BYTES
     while True:
-        last = F.max(F.struct("start", "length", "file"))
-        names, last = files.where(F.col("start") <= size).agg(F.collect_list("file"), last).first()
-        if last is None or last.start + last.length <= size:
+        names, last = files.where(F.col("before") <= size).agg(*summary).first()
+        if last is None or last.before + last.length <= size:
             return lines
-        begins_in_time = (F.col("_file") != last.file) | (F.col("_offset") <= size - last.start)
+        begins_in_time = (F.col("_file") != last.file) | (F.col("_offset") <= size - last.before)
         leading = lines.where(F.col("_file").isin(names) & begins_in_time)
         if leading.count() >= at_least:
             return leading
         size *= 4
 
 
-def _sum_before(size: str, file: str, *within: str) -> Column:
-    """A total in file order. It takes a row per file or split, no more than Spark lists to plan the scan."""
-    earlier = Window.orderBy(natural_order(file), file, *within).rowsBetween(Window.unboundedPreceding, -1)
-    return F.zeroifnull(F.sum(size).over(earlier))
+def _with_sum_before(parts: DataFrame, size: str, file: str, *within: str) -> DataFrame:
+    """Add `before`, the total size of the earlier files or splits.
+
+    One task does this, on no more rows than Spark itself lists to plan the scan.
+    """
+    in_order = Window.partitionBy("_task").orderBy(natural_order(file), file, *within)
+    before = F.zeroifnull(F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    return parts.repartition(1).withColumn("_task", F.spark_partition_id()).withColumn("before", before)

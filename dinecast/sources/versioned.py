@@ -1,8 +1,8 @@
 """Parquet tables that change in numbered, all-or-nothing steps.
 
 Each version is written to a folder of its own, and counts once a marker file is there. So readers
-see the old table until then, and a stopped writer does no harm. Writing a version that already
-exists does nothing, which makes a replayed micro-batch harmless. A table has one writer at a time.
+see the old table until then, and a stopped writer does no harm. Writing the latest version
+again does nothing, which makes a replayed micro-batch harmless. A table has one writer at a time.
 Files are never changed or removed.
 """
 
@@ -22,6 +22,10 @@ from dinecast.sources import files
 _MARKER = "_COMMITTED"
 
 
+class StaleVersionError(RuntimeError):
+    """A writer is behind its table, as when a stream has lost its checkpoint but kept its tables."""
+
+
 class _Commit(NamedTuple):
     version: int
     kind: str
@@ -49,7 +53,10 @@ class _VersionedTable:
         return sorted(commits)
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        if version > self.version:
+        latest = self.version
+        if version < latest:
+            raise StaleVersionError(f"Cannot write version {version} of {self.path}, which is at version {latest}")
+        if version > latest:
             folder = f"{self.path}/{version:08d}-{kind}-{uuid.uuid4().hex}"
             rows.write.parquet(folder)
             files.write_text(self.spark, f"{folder}/{_MARKER}", "")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dinecast.operators.rows import no_rows
+from dinecast.sources import files
 
 
 class Warehouse:
@@ -17,7 +18,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None) -> None:
         self.spark = spark
-        self.folder = folder
+        # The catalog would take a relative path to lie inside its own warehouse folder.
+        self.folder = folder = files.qualified(spark, folder)
         self.database = database or f"dinecast_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
         location = folder.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{location}'")

@@ -62,7 +62,7 @@ def read_csv_skip_preamble(
     body = (
         lines.withColumn("line_number", F.row_number().over(so_far))
         .where((F.col("line_number") > skip) & is_filled(strip("line")))
-        .withColumn("fields", F.split(F.rtrim("line", F.lit("\r")), ","))
+        .withColumn("fields", F.split(F.btrim("line", F.lit("\r")), ","))
         .withColumns({"header": F.first("fields").over(so_far), "is_data": F.row_number().over(so_far) > 1})
     )
     values = [

@@ -19,6 +19,8 @@ from dinecast.spatial.boxes import blocks_holding, blocks_up_to, box_sums
 from dinecast.spatial.grid import CELL, POSITION, REACH_DEGREES
 from dinecast.workspace import materialize
 
+RATING_MEASURES = ("places", "rated", "star_sum")
+
 
 def box_neighbors(restaurants: DataFrame, reach: float = REACH_DEGREES) -> DataFrame:
     """Every restaurant beside each of its neighbours, or beside nulls if it has none.
@@ -114,7 +116,7 @@ def estimate_neighbor_counts(restaurants: DataFrame, reach: float = REACH_DEGREE
 
 def rating_measures() -> dict[str, Column]:
     """What one restaurant adds to a count of restaurants, a count of rated ones, and a sum of ratings."""
-    return {"places": F.lit(1), "rated": flag(F.isnotnull("stars")), "star_sum": F.zeroifnull("stars")}
+    return dict(zip(RATING_MEASURES, [F.lit(1), flag(F.isnotnull("stars")), F.zeroifnull("stars")]))
 
 
 def others_and_their_rating() -> tuple[Column, Column]:
@@ -125,9 +127,8 @@ def others_and_their_rating() -> tuple[Column, Column]:
 
 def _neighbor_ratings(restaurants: DataFrame, by: Sequence[str], reach: float) -> DataFrame:
     probes = restaurants.select(*by, "business_id", *POSITION, "stars")
-    measures = rating_measures()
     neighbors, mean_stars = others_and_their_rating()
-    return _own_box_sums(probes, probes.withColumns(measures), list(measures), by, reach).select(
+    return _own_box_sums(probes, probes.withColumns(rating_measures()), RATING_MEASURES, by, reach).select(
         *by, "business_id", neighbors.alias("neighbors"), mean_stars.alias("mean_stars")
     )
 

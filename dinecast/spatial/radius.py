@@ -13,7 +13,7 @@ from dinecast.operators.joins import join_in_lanes, join_lookup
 from dinecast.operators.ordering import number_rows
 from dinecast.operators.rows import union_all
 from dinecast.spatial import sphere
-from dinecast.spatial.competition import others_and_their_rating, rating_measures
+from dinecast.spatial.competition import RATING_MEASURES, others_and_their_rating, rating_measures
 from dinecast.spatial.grid import POSITION
 from dinecast.spatial.sphere import AXES, CUBE
 from dinecast.workspace import materialize
@@ -27,48 +27,52 @@ def competition_within(restaurants: DataFrame, miles: float = 0.5) -> DataFrame:
     A restaurant whose position is missing or off the globe has no competitors and is nobody's.
     """
     reach = sphere.miles_to_chord(miles)
-    measures = rating_measures()
-    sums = [F.sum(name).alias(name) for name in measures]
-    placed = restaurants.where(sphere.is_on_globe()).withColumns(measures)
-    spots = sphere.with_cube(sphere.with_unit_vector(placed.groupBy(*POSITION).agg(*sums)), reach)
-    tiles = materialize(_pack_tiles(materialize(spots), list(measures)))
+    spots = restaurants.where(sphere.is_on_globe()).withColumns(rating_measures()).groupBy(*POSITION).agg(*_sums())
+    spots = materialize(sphere.with_cube(sphere.with_unit_vector(spots), reach))
+    shared = spots.select(*POSITION, (F.col("places") > 1).alias("is_shared"))
+    totals = materialize(_totals_within(materialize(_pack_tiles(spots)), reach).join(shared, list(POSITION)))
+    count, mean_stars = others_and_their_rating()
+    return join_lookup(restaurants, totals, POSITION, "left", spread=["business_id"]).select(
+        "business_id",
+        count.alias("competitor_count"),
+        mean_stars.alias("avg_competitor_stars"),
+        F.when(F.col("is_shared"), 0.0).otherwise(sphere.chord_to_miles(F.sqrt("nearest"))).alias("nearest_miles"),
+    )
+
 
+def _totals_within(tiles: DataFrame, reach: float) -> DataFrame:
+    """Each spot's sums over the spots within reach, itself included, and the squared chord to the `nearest` other."""
     own = sphere.per_nearby_cube(tiles.select(F.struct("*").alias("own")), reach, "own.low_", "own.high_")
     pairs = join_in_lanes(own, tiles.select(*CUBE, F.struct("*").alias("other")), CUBE, ["other.tile"])
     gap, span, own_span = _squared_gap("own", "other"), _squared_span("own", "other"), _squared_span("own", "own")
     # In a tile of several spots, each has another one no farther away than the tile's diagonal.
     is_settled = (span <= reach**2) & (gap > own_span) & (F.size("own.spots") > 1)
+    terms = [
+        _sum_whole_tiles(pairs.where(is_settled), tiles),
+        _compare_spots(pairs.where((gap <= reach**2) & ~is_settled), reach),
+    ]
+    return union_all(terms).groupBy(*POSITION).agg(*_sums(), F.min("nearest").alias("nearest"))
+
 
-    settled = pairs.where(is_settled).select("own.tile", *[f"other.{name}" for name in measures])
-    from_tiles = settled.groupBy("tile").agg(*sums).join(tiles.select("tile", "spots"), "tile")
-    from_tiles = from_tiles.select(F.explode("spots").alias("spot"), *measures)
+def _sum_whole_tiles(pairs: DataFrame, tiles: DataFrame) -> DataFrame:
+    totals = pairs.select("own.tile", *[f"other.{name}" for name in RATING_MEASURES]).groupBy("tile").agg(*_sums())
+    per_spot = totals.join(tiles.select("tile", "spots"), "tile").withColumn("spot", F.explode("spots"))
+    return per_spot.select(*_spot_position(), *RATING_MEASURES)
 
+
+def _compare_spots(pairs: DataFrame, reach: float) -> DataFrame:
     squared = _sum_of_squares([F.col(f"spot.{axis}") - F.col(axis) for axis in AXES])
     is_elsewhere = (F.col("spot.latitude") != F.col("latitude")) | (F.col("spot.longitude") != F.col("longitude"))
-    from_spots = (
-        pairs.where((gap <= reach**2) & ~is_settled)
-        .select(F.explode("own.spots").alias("spot"), "other.spots")
+    return (
+        pairs.select(F.explode("own.spots").alias("spot"), "other.spots")
         .select("spot", F.inline("spots"))
         .where(squared <= reach**2)
-        .select("spot", *measures, F.when(is_elsewhere, squared).alias("nearest"))
-    )
-
-    spot = [F.col(f"spot.{axis}").alias(axis) for axis in POSITION]
-    nearest = F.min("nearest").alias("nearest")
-    terms = [from_spots.groupBy(*spot).agg(*sums, nearest), from_tiles.select(*spot, *measures)]
-    totals = materialize(union_all(terms).groupBy(*POSITION).agg(*sums, nearest).join(
-        spots.select(*POSITION, (F.col("places") > 1).alias("is_shared")), list(POSITION)
-    ))
-    count, mean_stars = others_and_their_rating()
-    return join_lookup(restaurants, totals, POSITION, "left", spread=["business_id"]).select(
-        "business_id",
-        count.alias("competitor_count"),
-        mean_stars.alias("avg_competitor_stars"),
-        F.when(F.col("is_shared"), 0.0).otherwise(sphere.chord_to_miles(F.sqrt("nearest"))).alias("nearest_miles"),
+        .groupBy(*_spot_position())
+        .agg(*_sums(), F.min(F.when(is_elsewhere, squared)).alias("nearest"))
     )
 
 
-def _pack_tiles(spots: DataFrame, measures: list[str]) -> DataFrame:
+def _pack_tiles(spots: DataFrame) -> DataFrame:
     """Cut each cube's spots into bands by latitude, and each band into tiles by longitude.
 
     This is sort-tile-recursive packing (Leutenegger et al., 1997), so tiles shrink as density rises.
@@ -80,13 +84,21 @@ def _pack_tiles(spots: DataFrame, measures: list[str]) -> DataFrame:
     eastwards = number_rows(banded, "rank", ["longitude", "latitude"], [*CUBE, "band"])
     tile = F.struct(*CUBE, "band", F.ceil(F.col("rank") / TILE_SPOTS).alias("run"))
     return eastwards.groupBy(*CUBE, tile.alias("tile")).agg(
-        F.collect_list(F.struct(*POSITION, *AXES, *measures)).alias("spots"),
+        F.collect_list(F.struct(*POSITION, *AXES, *RATING_MEASURES)).alias("spots"),
         *[F.min(axis).alias(f"low_{axis}") for axis in AXES],
         *[F.max(axis).alias(f"high_{axis}") for axis in AXES],
-        *[F.sum(name).alias(name) for name in measures],
+        *_sums(),
     )
 
 
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in RATING_MEASURES]
+
+
+def _spot_position() -> list[Column]:
+    return [F.col(f"spot.{axis}").alias(axis) for axis in POSITION]
+
+
 def _squared_gap(one: str, other: str) -> Column:
     """No two spots of these tiles are closer."""
     return _sum_of_squares([F.greatest(F.lit(0.0), *_offsets(one, other, "low", "high", axis)) for axis in AXES])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from dinecast.schemas import LONG, TEXT, TIMESTAMP, columns
-from dinecast.session import default_settings
+from dinecast.session import default_settings, is_local
 from dinecast.sources import files
 from dinecast.workspace import materialize, scratch_scope
 
@@ -54,7 +54,9 @@ class InboxJob(ABC):
         """Start from the checkpoint, with the arguments of `DataStreamWriter.trigger`."""
         rows = self.source(self.spark.readStream.option("recursiveFileLookup", True))
         writer = rows.writeStream.outputMode("update").foreachBatch(self._run_batch).trigger(**trigger)
-        with default_settings(self.spark, STATE_SETTINGS):
+        # Every partition opens a store of its own, and Spark's default of 200 is too many for one machine.
+        per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with default_settings(self.spark, STATE_SETTINGS | (per_core if is_local(self.spark) else {})):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self) -> None:

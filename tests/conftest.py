@@ -8,14 +8,27 @@ from dinecast import build_session
 from tests import odd_tables
 from tests.support import AS_IF_LARGE, settings, write_tables
 
+# The suite runs thousands of tiny jobs, for which a quick start and few files matter more than peak speed.
+QUICK_JOBS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+        "-XX:MetaspaceSize=512m -Xms2g"
+    ),
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.buffer.pageSize": "1m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session_settings = {
+        **QUICK_JOBS,
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
-        # The suite runs thousands of tiny jobs, for which a quick start matters more than peak speed.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, and with a skipped day in 2011, to show up any dependence on the time zone.

@@ -67,6 +67,7 @@ def test_a_stream_catches_up_and_stops(spark, tmp_path):
         (["stream", "scoring", "inbox", "job"], "needs --model"),
         (["query", "daily_demand", "data", "--city", "Erie"], "takes no study options"),
         (["run", "input", "output", "--first-year", "2030"], "not a range of years"),
+        (["run", "no such folder", "output"], "one entry with 'business' in its name"),
     ],
 )
 def test_options_that_do_not_fit_are_explained(spark, arguments, message):

@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dinecast import schemas
 from dinecast.session import default_settings, run_together
-from dinecast.sources.versioned import AppendTable, KeyedTable
+from dinecast.sources.versioned import AppendTable, KeyedTable, StaleVersionError
 from dinecast.sources.warehouse import Warehouse
 from dinecast.workspace import materialize, scratch_scope, shared_folder
 from tests.support import assert_rows, table
@@ -30,10 +31,12 @@ def test_upserts_replace_insert_and_withdraw_across_snapshots(spark, tmp_path):
         assert_rows(stored.read(up_to=version), state.items())
 
 
-def test_writing_a_version_again_does_nothing(spark, tmp_path):
+def test_writing_the_latest_version_again_does_nothing_and_an_older_one_fails(spark, tmp_path):
     stored = AppendTable(spark, str(tmp_path), SCHEMA)
-    for version, value in ((0, 1), (1, 2), (1, 99), (0, 99)):
+    for version, value in ((0, 1), (1, 2), (1, 99)):
         stored.append(table(spark, SCHEMA, [("a", value)]), version)
+    with pytest.raises(StaleVersionError):
+        stored.append(table(spark, SCHEMA, [("a", 99)]), 0)
     assert_rows(stored.read(), [("a", 1), ("a", 2)])
     assert_rows(stored.read(after=0), [("a", 2)])
 
@@ -58,6 +61,11 @@ def test_warehouse_tables_reset_append_and_serve_sql(spark, tmp_path):
     assert_rows(spark.sql(f"SELECT * FROM {warehouse.database}.rows"), [("a", 1), ("a", 2)])
 
 
+def test_a_relative_warehouse_folder_is_relative_to_the_working_folder(spark, tmp_path):
+    Warehouse(spark, os.path.relpath(tmp_path)).create_table_as("rows", table(spark, SCHEMA, [("a", 1)]))
+    assert_rows(spark.read.parquet(f"{tmp_path}/rows"), [("a", 1)])
+
+
 def test_a_catalog_that_never_saw_a_table_still_resets_its_files(spark, tmp_path):
     Warehouse(spark, str(tmp_path)).create_table_as("rows", table(spark, SCHEMA, [("old", 0)]))
     fresh = Warehouse(spark, str(tmp_path), database="fresh_catalog")
