@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dinecast.functions.cuisines import cuisine_names
 from dinecast.functions.values import flag, round_to
-from dinecast.operators.joins import join_in_lanes, join_lookup
+from dinecast.operators.joins import join_in_lanes, join_lookup, semi_join
 from dinecast.operators.ordering import number_rows
 from dinecast.operators.rows import union_all
 from dinecast.spatial import grid
@@ -50,6 +50,18 @@ def competition_stats(restaurants: DataFrame, by: Sequence[str] = (), reach: flo
     )
 
 
+def competition_around(newcomers: DataFrame, restaurants: DataFrame, reach: float = REACH_DEGREES) -> DataFrame:
+    """`competition_stats` for just the newcomers among the restaurants, and for those that they may affect."""
+
+    def nearby(reaches: float) -> DataFrame:
+        cells = grid.per_touched_cell(grid.with_box(grid.located(newcomers), reaches * reach), reach).select(*CELL)
+        found = join_lookup(grid.with_cell(restaurants, reach), cells.distinct(), CELL, spread=["business_id"])
+        return union_all([found, grid.unlocated(newcomers)]).select("business_id", *POSITION, "stars")
+
+    # The cells of a box extend one reach beyond it, and the neighbours of their restaurants one more.
+    return semi_join(competition_stats(materialize(nearby(3.2)), reach=reach), nearby(1.1), ["business_id"])
+
+
 def same_cuisine_competition(restaurants: DataFrame, reach: float = REACH_DEGREES) -> DataFrame:
     """For each cuisine of each restaurant: the neighbours that serve it too, and how they are rated."""
     cuisine = F.explode(cuisine_names("categories")).alias("cuisine")

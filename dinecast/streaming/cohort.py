@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from dinecast import schemas
 from dinecast.config import DEFAULT_STUDY, Study
-from dinecast.operators.changes import changed_rows
+from dinecast.operators.changes import changed_rows, unseen_rows
 from dinecast.operators.joins import join_lookup
 from dinecast.operators.rows import filter_year_range, union_all
 from dinecast.operators.series import add_to_demand, daily_demand, of_businesses
@@ -15,7 +15,7 @@ from dinecast.plans.features import join_features
 from dinecast.plans.records import usable_reviews
 from dinecast.schemas import BUSINESS_DAY, DATE, INT, LONG, TEXT, TIMESTAMP
 from dinecast.sources.versioned import AppendTable, KeyedTable
-from dinecast.spatial.competition import competition_stats
+from dinecast.spatial.competition import competition_around
 from dinecast.streaming.inbox import ARRIVING_REVIEW, InboxJob, first_arrivals
 from dinecast.workspace import materialize
 
@@ -108,7 +108,8 @@ class DailyFeatureStream(_CohortStream):
     def _admit(self, active: DataFrame, version: int) -> DataFrame:
         """Add restaurants to the competition table, which lists the cohort, and return the ids it changes."""
         stored = self.competition.read(up_to=version - 1)
-        cohort = materialize(of_businesses(self.restaurants, union_all([stored, active])))
-        changes = materialize(changed_rows(competition_stats(cohort), stored, ["business_id"]))
+        newcomers = materialize(of_businesses(self.restaurants, unseen_rows(active, stored, ["business_id"])))
+        cohort = of_businesses(self.restaurants, union_all([stored, newcomers]))
+        changes = materialize(changed_rows(competition_around(newcomers, cohort), stored, ["business_id"]))
         self.competition.upsert(changes, version)
         return changes.select("business_id")

@@ -29,6 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         **QUICK_JOBS,
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
+        # Some tests take shuffle files away far more often than any cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, and with a skipped day in 2011, to show up any dependence on the time zone.

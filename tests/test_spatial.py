@@ -81,6 +81,17 @@ def test_both_ways_of_summing_a_box_are_exact(spark, town, monkeypatch, crowded_
     assert_matches_sql(getattr(places, name)(spark, town), name, town)
 
 
+def test_competition_around_newcomers_covers_every_change_and_not_the_whole_town(spark):
+    random = Random(6)
+    rows = [(f"b{index}", random.uniform(40, 40.1), random.uniform(-75, -74.9), index % 5.0) for index in range(1500)]
+    newcomers, earlier = table(spark, RESTAURANTS, [*rows[:3], ("nowhere", None, 0.0, 3.0)]), rows[3:]
+    everyone = newcomers.union(table(spark, RESTAURANTS, earlier))
+    before = set(competition.competition_stats(table(spark, RESTAURANTS, earlier)).collect())
+    after = set(competition.competition_stats(everyone).collect())
+    updated = set(competition.competition_around(newcomers, everyone).collect())
+    assert after - before <= updated <= after and len(updated) < len(after) / 3
+
+
 def test_distances_are_exact_in_crowds_at_the_pole_and_across_the_date_line(spark, town, any_size):
     assert_matches_sql(places.competition_within_half_mile(spark, town), "competition_within_half_mile", town)
 
