@@ -4,6 +4,7 @@ from pyspark.sql import Column
 
 from dinecast.functions.values import ColumnOrName, as_column, flag
 
+# A day's rain is heavy above this total, and the day is freezing below this mean temperature.
 HEAVY_RAIN_INCHES = 0.1
 FREEZING_FAHRENHEIT = 32
 

@@ -20,35 +20,24 @@ from dinecast.schemas import BUSINESS_WEEK
 from dinecast.workspace import materialize
 
 TARGET = "weekly_review_count"
+MODEL_FEATURES = tuple(schemas.MODEL_INPUTS.names)
 
 _SEASON_NAMES = sorted(SEASONS)
 _ENCODED_SEASONS = _SEASON_NAMES[1:]
-_WEEK = ("week", "month", "year")
-_HISTORY = ("prev_week_review_count", "moving_avg_14_day", "moving_avg_30_day")
-_WEATHER = (*schemas.WEATHER_VALUES.names, *schemas.WEATHER_FLAGS.names)
-_HOLIDAYS = ("is_holiday", "num_holiday_days")
 _PROFILE = ("restaurant_stars", "total_review_count")
 _COMPETITION = ("nearby_restaurant_count", "avg_nearby_stars")
-_SEASONS = tuple(f"season_{season}" for season in _ENCODED_SEASONS)
 
-MODEL_FEATURES = (*_WEEK, *_HISTORY, *_WEATHER, *_HOLIDAYS, *_PROFILE, *_COMPETITION, *CUISINE_COLUMNS, *_SEASONS)
+# Each feature is in exactly one group.
 FEATURE_GROUPS = {
-    "history": _HISTORY,
-    "calendar": (*_WEEK, *_HOLIDAYS, *_SEASONS),
-    "weather": _WEATHER,
+    "history": ("prev_week_review_count", "moving_avg_14_day", "moving_avg_30_day"),
+    "calendar": ("week", "month", "year", "is_holiday", "num_holiday_days")
+    + tuple(f"season_{season}" for season in _ENCODED_SEASONS),
+    "weather": (*schemas.WEATHER_VALUES.names, *schemas.WEATHER_FLAGS.names),
     "profile": _PROFILE,
     "competition": _COMPETITION,
     "cuisine": CUISINE_COLUMNS,
 }
 
-_COUNTS = (TARGET, "prev_week_review_count", "num_holiday_days")
-_TYPES = {**{field.name: field.dataType for field in schemas.FEATURES}, **dict.fromkeys(_COUNTS, schemas.LONG)}
-DESIGN_MATRIX = schemas.columns(
-    business_id=schemas.TEXT,
-    split=schemas.TEXT,
-    **{name: _TYPES.get(name, schemas.INT) for name in (TARGET, *MODEL_FEATURES)},
-)
-
 
 def group_mode(number: str) -> Column:
     """The value on most of a week's days, not counting nulls; the smallest wins a tie.
@@ -137,4 +126,4 @@ def split_by_year(test_year: int) -> Column:
 def design_matrix(panel: DataFrame, test_year: int, by: Sequence[str] = ()) -> DataFrame:
     """Store the panel, and give each week its `split`, the target and the 43 unscaled features."""
     encoded = one_hot(materialize(panel), "season", _ENCODED_SEASONS, by)
-    return encoded.withColumn("split", split_by_year(test_year)).select(*by, *DESIGN_MATRIX.names)
+    return encoded.withColumn("split", split_by_year(test_year)).select(*by, *schemas.DESIGN_MATRIX.names)

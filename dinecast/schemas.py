@@ -116,6 +116,25 @@ FEATURES = columns(
     avg_nearby_stars=DOUBLE,
 )
 
+# What the models learn from, in the order of their feature vector.
+MODEL_INPUTS = columns(
+    columns(week=INT, month=INT, year=INT),
+    columns(prev_week_review_count=LONG, moving_avg_14_day=DOUBLE, moving_avg_30_day=DOUBLE),
+    WEATHER_VALUES,
+    WEATHER_FLAGS,
+    is_holiday=INT,
+    num_holiday_days=LONG,
+    restaurant_stars=DOUBLE,
+    total_review_count=LONG,
+    nearby_restaurant_count=LONG,
+    avg_nearby_stars=DOUBLE,
+    **dict.fromkeys(CUISINE_COLUMNS, INT),
+    season_spring=INT,
+    season_summer=INT,
+    season_winter=INT,
+)
+DESIGN_MATRIX = columns(columns(business_id=TEXT, split=TEXT, weekly_review_count=LONG), MODEL_INPUTS)
+
 
 class KeyedSchema(NamedTuple):
     """A table's schema, and the columns that identify its rows."""

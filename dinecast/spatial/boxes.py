@@ -60,11 +60,11 @@ def box_sums(
         marked = join_lookup(rows, crowded.withColumn("_crowded", F.lit(True)), cell, "left", spread=rows.columns)
         return [marked.where(test("_crowded")).drop("_crowded") for test in (F.isnotnull, F.isnull)]
 
-    crowd, other_places = inside_and_outside(places)
+    spots = materialize(places.groupBy(*cell, *POSITION).agg(*sums))
+    crowd, other_spots = inside_and_outside(spots)
     crowd_visits, other_visits = inside_and_outside(visits)
-    spots = materialize(crowd.groupBy(*by, *POSITION).agg(*sums))
     near_crowd = materialize(crowd_visits.select(*probes.columns).distinct())
-    terms = [compare_with(other_places, other_visits), _sorted_terms(near_crowd, spots, measures, by, reach)]
+    terms = [compare_with(other_spots, other_visits), _sorted_terms(near_crowd, crowd, measures, by, reach)]
     return union_all(terms).groupBy(*probes.columns).agg(*sums)
 
 

@@ -53,13 +53,17 @@ def competition_stats(restaurants: DataFrame, by: Sequence[str] = (), reach: flo
 def competition_around(newcomers: DataFrame, restaurants: DataFrame, reach: float = REACH_DEGREES) -> DataFrame:
     """`competition_stats` for just the newcomers among the restaurants, and for those that they may affect."""
 
-    def nearby(reaches: float) -> DataFrame:
-        cells = grid.per_touched_cell(grid.with_box(grid.located(newcomers), reaches * reach), reach).select(*CELL)
-        found = join_lookup(grid.with_cell(restaurants, reach), cells.distinct(), CELL, spread=["business_id"])
-        return union_all([found, grid.unlocated(newcomers)]).select("business_id", *POSITION, "stars")
+    def cells_within(reaches: float, is_affected: bool) -> DataFrame:
+        visits = grid.per_touched_cell(grid.with_box(grid.located(newcomers), reaches * reach), reach)
+        return visits.select(*CELL, F.lit(is_affected).alias("is_affected"))
 
     # The cells of a box extend one reach beyond it, and the neighbours of their restaurants one more.
-    return semi_join(competition_stats(materialize(nearby(3.2)), reach=reach), nearby(1.1), ["business_id"])
+    cells = cells_within(1.1, True).union(cells_within(3.2, False))
+    cells = materialize(cells.groupBy(*CELL).agg(F.bool_or("is_affected").alias("is_affected")))
+    placed = grid.with_cell(restaurants.select("business_id", *POSITION, "stars"), reach)
+    nowhere = grid.unlocated(newcomers).select("business_id", F.lit(True).alias("is_affected"))
+    area = materialize(union_all([join_lookup(placed, cells, CELL, spread=["business_id"]), nowhere]))
+    return semi_join(competition_stats(area, reach=reach), area.where("is_affected"), ["business_id"])
 
 
 def same_cuisine_competition(restaurants: DataFrame, reach: float = REACH_DEGREES) -> DataFrame:

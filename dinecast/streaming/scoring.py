@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamReader
 
 from dinecast import schemas
 from dinecast.models.regressors import predict
-from dinecast.plans.panel import DESIGN_MATRIX
 from dinecast.schemas import DOUBLE, INT, LONG, TEXT
 from dinecast.sources.versioned import AppendTable
 from dinecast.streaming.inbox import InboxJob
@@ -31,7 +30,7 @@ class WeeklyScoringStream(InboxJob):
         self.running_errors = AppendTable(spark, f"{folder}/running_errors", _RUNNING_ERRORS)
 
     def source(self, reader: DataStreamReader) -> DataFrame:
-        return predict(self.model, reader.schema(DESIGN_MATRIX).parquet(self.inbox)).select(*PREDICTIONS.names)
+        return predict(self.model, reader.schema(schemas.DESIGN_MATRIX).parquet(self.inbox)).select(*PREDICTIONS.names)
 
     def process(self, rows: DataFrame, version: int) -> None:
         self.predictions.append(rows, version)

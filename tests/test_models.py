@@ -144,6 +144,7 @@ def test_each_ablation_is_a_refit_without_its_group(matrix, splits):
         kept = [name for name in MODEL_FEATURES if name not in left_out]
         errors = [rmse(rows[TARGET], least_squares(splits[0], rows, kept)) for rows in splits]
         expected.append((group, len(kept), *errors))
+    assert [count for _, count, *_ in expected] == [43, 40, 35, 35, 41, 41, 23]
     assert_rows(experiments.group_ablation(matrix), expected, tolerance=1e-6)
 
 
