@@ -97,6 +97,7 @@ def _apply_delivery(spark: SparkSession, options: argparse.Namespace, study: Stu
     elif options.kind == "reviews":
         store = ReviewStore(spark, options.store_dir)
         store.merge(store.receive(read_jsonl(spark, options.path, schemas.REVIEW_RECORD)))
+        WeatherStore(spark, options.store_dir).store_demand(store.demand.read())
         changes = store.refresh_history()
     else:
         days = prepare_weather(read_city_weather(spark, options.path, study.city, study.state))
@@ -117,9 +118,13 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace, study: Study)
         "model_path": lambda: required("model"),
     }
     job_type = _STREAMS[options.job]
+    if options.finish and job_type is not WeeklyCloseStream:
+        raise UsageError("only the weekly-close job takes --finish")
     arguments = {name: value() for name, value in offered.items() if _takes(job_type, name)}
     job = job_type(spark, options.inbox, options.job_dir, **arguments)
-    if options.every is None:
+    if options.finish:
+        job.finish()
+    elif options.every is None:
         job.catch_up()
     else:
         job.start(processingTime=f"{options.every} seconds").awaitTermination()
@@ -175,7 +180,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=list(_STREAMS))
     stream.add_argument("inbox")
     stream.add_argument("job_dir", help="holds the job's checkpoint and tables")
-    stream.add_argument("--every", type=int, metavar="SECONDS", help="keep running; by default catch up and stop")
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--finish", action="store_true", help="for weekly-close: also publish the weeks still open")
+    ending.add_argument("--every", type=int, metavar="SECONDS", help="keep running; by default catch up and stop")
     stream.add_argument("--data-dir", help="holds the business and weather tables, for announcements and features")
     stream.add_argument("--model", help="a saved model, for scoring")
     return parser

@@ -92,8 +92,8 @@ class WeatherStore:
         self.demand = KeyedTable(spark, f"{folder}/demand_with_weather", demand, BUSINESS_DAY)
 
     def store_demand(self, demand: DataFrame) -> None:
-        """Store daily counts with the weather that is stored now."""
-        self.demand.upsert(join_weather(demand, self.weather.read()))
+        """Store those daily counts that are new or have changed, with the weather that is stored now."""
+        self.demand.upsert(join_weather(changed_rows(demand, self.demand.read(), BUSINESS_DAY), self.weather.read()))
 
     def revise(self, days: DataFrame) -> DataFrame:
         """Upsert cleaned weather and restate the demand; returns what `restate_demand` does."""

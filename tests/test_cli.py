@@ -8,6 +8,7 @@ from dinecast.jobs.deliveries import BusinessStore, ReviewStore, WeatherStore
 from dinecast.jobs.ingest import read_cleaned
 from dinecast.queries import all_queries
 from dinecast.sources.csv_files import read_csv_inferred
+from dinecast.streaming.weekly_close import WeeklyCloseStream
 from tests.support import assert_rows, column, write_input, write_tables
 
 BUSINESS = {"business_id": "a", "city": "Erie", "state": "PA", "categories": "Restaurants"}
@@ -52,6 +53,7 @@ def test_deliveries_are_applied_to_a_store(spark, raw, tmp_path):
     assert column(BusinessStore(spark, store).businesses.read(), "city") == ["Erie"]
     assert column(ReviewStore(spark, store).history.read(), "daily_review_count") == [2]
     assert column(WeatherStore(spark, store).weather.read(), "temp_avg") == [30.0]
+    assert_rows(WeatherStore(spark, store).demand.read().select("daily_review_count", "is_freezing"), [(2, 1)])
 
 
 def test_a_stream_catches_up_and_stops(spark, tmp_path):
@@ -61,10 +63,19 @@ def test_a_stream_catches_up_and_stops(spark, tmp_path):
     assert column(spark.read.parquet(f"{tmp_path}/job/announcements/*"), "review_id") == ["y"]
 
 
+def test_finishing_publishes_the_open_weeks(spark, tmp_path):
+    arrivals = [{**row, "received_at": datetime(2019, 1, 2)} for row in REVIEWS]
+    write_input(tmp_path / "inbox/1.parquet", "reviews", arrivals)
+    folders = f"{tmp_path}/inbox", f"{tmp_path}/job"
+    main(["stream", "weekly-close", *folders, "--finish"], spark)
+    assert column(WeeklyCloseStream(spark, *folders).weekly_figures(), "on_time_reviews") == [2]
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
         (["stream", "scoring", "inbox", "job"], "needs --model"),
+        (["stream", "demand", "inbox", "job", "--finish"], "only the weekly-close job"),
         (["query", "daily_demand", "data", "--city", "Erie"], "takes no study options"),
         (["run", "input", "output", "--first-year", "2030"], "not a range of years"),
         (["run", "no such folder", "output"], "one entry with 'business' in its name"),
