@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -33,6 +34,14 @@ _MAX_TASK_ROWS = 500_000
 _MIN_SAMPLED_ROWS = 25
 
 
+class Examples(NamedTuple):
+    """Train rows as feature vectors, ready for any number of tree models."""
+
+    rows: DataFrame
+    row_count: int
+    assembler: VectorAssembler
+
+
 def fit_linear(train: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> PipelineModel:
     """Ordinary least squares with an intercept. The fitted model is its formula, as a SQL projection."""
     (model,) = fit_least_squares(train.withColumn("model", F.lit("linear")), features, TARGET, ["model"]).collect()
@@ -41,40 +50,39 @@ def fit_linear(train: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> Pi
     return PipelineModel([SQLTransformer(statement=f"SELECT *, {formula} AS predicted FROM __THIS__")])
 
 
-def fit_random_forest(
-    train: DataFrame, settings: ForestSettings = DEFAULT_STUDY.forest, features: Sequence[str] = MODEL_FEATURES
-) -> PipelineModel:
+def assemble_features(train: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> Examples:
+    """Put the features, unscaled and in order, into vectors, and checkpoint those in a fixed layout.
+
+    Row samples depend on position, so the layout makes a seed reproducible, and the checkpoint lets a
+    replacement executor draw the same samples. It also keeps the query plan out of hundreds of jobs.
+    """
+    spark, row_count = train.sparkSession, train.count()
+    tasks = min(math.ceil(row_count / _MIN_TASK_ROWS), spark.sparkContext.defaultParallelism)
+    tasks = max(tasks, math.ceil(row_count / _MAX_TASK_ROWS), 1)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    laid_out = train.repartition(tasks, *BUSINESS_WEEK).sortWithinPartitions(*BUSINESS_WEEK)
+    shared_folder(spark)
+    return Examples(assembler.transform(laid_out).select("features", TARGET).checkpoint(), row_count, assembler)
+
+
+def fit_random_forest(examples: Examples, settings: ForestSettings = DEFAULT_STUDY.forest) -> PipelineModel:
     """A random forest that predicts the mean of its trees."""
-    rows = train.count()
     forest = RandomForestRegressor(
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        featureSubsetStrategy="all",
-        bootstrap=rows >= _MIN_SAMPLED_ROWS,
-        maxBins=settings.max_bins,
-        seed=settings.seed,
+        numTrees=settings.trees, featureSubsetStrategy="all", bootstrap=examples.row_count >= _MIN_SAMPLED_ROWS
     )
-    return _fit_trees(forest, train, rows, features)
+    return _fit_trees(forest, examples, settings)
 
 
-def fit_boosted_trees(
-    train: DataFrame, settings: BoostingSettings = DEFAULT_STUDY.boosted, features: Sequence[str] = MODEL_FEATURES
-) -> PipelineModel:
+def fit_boosted_trees(examples: Examples, settings: BoostingSettings = DEFAULT_STUDY.boosted) -> PipelineModel:
     """Gradient-boosted trees. The first tree is the starting estimate, and features are sampled per split."""
-    rows = train.count()
     boosting = GBTRegressor(
         maxIter=settings.trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
         # MLlib fits each later tree to the gradient, which is twice the residual.
         stepSize=settings.learning_rate / 2,
-        subsamplingRate=settings.row_share if rows >= _MIN_SAMPLED_ROWS else 1.0,
+        subsamplingRate=settings.row_share if examples.row_count >= _MIN_SAMPLED_ROWS else 1.0,
         featureSubsetStrategy=str(float(settings.feature_share)),
-        maxBins=settings.max_bins,
-        seed=settings.seed,
     )
-    return _fit_trees(boosting, train, rows, features)
+    return _fit_trees(boosting, examples, settings)
 
 
 def fit_models(
@@ -83,10 +91,11 @@ def fit_models(
     """Fit the named models side by side. Without train rows there are none."""
     if train.isEmpty():
         return {}
+    examples = assemble_features(train) if set(names) & set(TREE_MODELS) else None
     fits = {
         "linear": partial(fit_linear, train),
-        "forest": partial(fit_random_forest, train, study.forest),
-        "boosted": partial(fit_boosted_trees, train, study.boosted),
+        "forest": partial(fit_random_forest, examples, study.forest),
+        "boosted": partial(fit_boosted_trees, examples, study.boosted),
     }
     return dict(zip(names, run_together(train.sparkSession, *[fits[name] for name in names])))
 
@@ -114,24 +123,15 @@ def feature_importances(spark: SparkSession, models: Mapping[str, PipelineModel]
     return union_all(tables)
 
 
-def feature_assembler(features: Sequence[str] = MODEL_FEATURES) -> VectorAssembler:
-    """The stage that puts the features, unscaled and in order, into the vector `features`."""
-    return VectorAssembler(inputCols=list(features), outputCol="features")
-
-
 def _fit_trees(
-    estimator: RandomForestRegressor | GBTRegressor, train: DataFrame, rows: int, features: Sequence[str]
+    estimator: RandomForestRegressor | GBTRegressor, examples: Examples, settings: ForestSettings | BoostingSettings
 ) -> PipelineModel:
-    """Fit on a checkpoint of the rows in a fixed layout.
-
-    Row samples depend on position, so the layout makes a seed reproducible, and the checkpoint lets a
-    replacement executor draw the same samples. It also keeps the query plan out of hundreds of jobs.
-    """
-    spark = train.sparkSession
-    tasks = min(math.ceil(rows / _MIN_TASK_ROWS), spark.sparkContext.defaultParallelism)
-    tasks = max(tasks, math.ceil(rows / _MAX_TASK_ROWS))
-    assembler = feature_assembler(features)
-    laid_out = train.repartition(tasks, *BUSINESS_WEEK).sortWithinPartitions(*BUSINESS_WEEK)
-    shared_folder(spark)
-    examples = assembler.transform(laid_out).select("features", TARGET).checkpoint()
-    return PipelineModel([assembler, estimator.setLabelCol(TARGET).setPredictionCol("predicted").fit(examples)])
+    estimator.setParams(
+        labelCol=TARGET,
+        predictionCol="predicted",
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        maxBins=settings.max_bins,
+        seed=settings.seed,
+    )
+    return PipelineModel([examples.assembler, estimator.fit(examples.rows)])

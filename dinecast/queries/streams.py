@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dinecast.config import DEFAULT_STUDY, Study
 from dinecast.models.evaluation import train_and_test
-from dinecast.models.regressors import fit_boosted_trees
+from dinecast.models.regressors import assemble_features, fit_boosted_trees
 from dinecast.operators.rows import no_rows
 from dinecast.queries import inputs
 from dinecast.sources.lines import write_lines
@@ -73,7 +73,7 @@ def stream_weekly_scoring(spark: SparkSession, data_dir: str, study: Study = DEF
     if train.isEmpty():
         return no_rows(spark, PREDICTIONS)
     inbox, folder = _folders(spark)
-    model_path = write_model(fit_boosted_trees(train, study.boosted), folder)
+    model_path = write_model(fit_boosted_trees(assemble_features(train), study.boosted), folder)
     job = WeeklyScoringStream(spark, inbox, folder, model_path)
     for _ in replay(test, "week", inbox):
         job.catch_up()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from dinecast.config import BoostingSettings
-from dinecast.models.regressors import fit_boosted_trees, predict
+from dinecast.models.regressors import assemble_features, fit_boosted_trees, predict
 from dinecast.queries import all_queries, series
 from dinecast.schemas import BUSINESS_WEEK
 from dinecast.spatial import boxes
@@ -47,7 +47,7 @@ def test_a_query_gives_the_same_rows(spark, odd_data_dir, monkeypatch, name):
 
 def test_boosting_draws_the_same_samples(spark, data_dir):
     matrix, settings = series.design_matrix(spark, data_dir), BoostingSettings(trees=15)
-    undisturbed = fit_boosted_trees(matrix, settings)
+    undisturbed = fit_boosted_trees(assemble_features(matrix), settings)
     with losing_executors(spark):
-        disturbed = fit_boosted_trees(matrix, settings)
+        disturbed = fit_boosted_trees(assemble_features(matrix), settings)
     assert_rows(*[predict(model, matrix).select(*BUSINESS_WEEK, "predicted") for model in (disturbed, undisturbed)])

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from dinecast.config import DEFAULT_STUDY
 from dinecast.functions import metrics
 from dinecast.models.evaluation import train_and_test
-from dinecast.models.regressors import fit_boosted_trees, predict
+from dinecast.models.regressors import assemble_features, fit_boosted_trees, predict
 from dinecast.queries import inputs, streams
 from dinecast.sources.lines import write_lines
 from dinecast.sources.outputs import write_model
@@ -101,7 +101,7 @@ def test_every_ingested_line_is_accounted_for_despite_a_failure(spark, odd_data_
 
 def test_streamed_scores_are_those_of_the_saved_model(spark, data_dir, folders, tmp_path):
     train, test = train_and_test(inputs.design_matrix(spark, data_dir, DEFAULT_STUDY))
-    model = fit_boosted_trees(train, FEW_TREES.boosted)
+    model = fit_boosted_trees(assemble_features(train), FEW_TREES.boosted)
     job = WeeklyScoringStream(spark, *folders, write_model(model, str(tmp_path)))
     run_with_a_failure(job, replay(test, "week", job.inbox, 4), job.running_errors)
 
