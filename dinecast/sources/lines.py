@@ -18,11 +18,16 @@ LINE_OPTIONS = {"lineSep": "\n"}
 FILE_ORDER = ("_offset", "_counter")
 
 _LIKELY_LINE_BYTES = 512
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the bytes of `line` in `src_pos` order, as part files in a new folder."""
-    lines.orderBy("src_pos").select(F.col("line").cast("string")).write.options(**LINE_OPTIONS).text(path)
+    line, mark = F.col("line").cast("string"), F.lit(_BYTE_ORDER_MARK)
+    opens_part = F.monotonically_increasing_id() % 2**33 == 0
+    # A reader drops one byte order mark from the start of each part, so a line's own needs a second before it.
+    guarded = F.when(opens_part & line.startswith(mark), F.concat(mark, line)).otherwise(line)
+    lines.orderBy("src_pos").select(guarded.alias("line")).write.options(**LINE_OPTIONS).text(path)
 
 
 def read_lines(spark: SparkSession, path: str, at_least: int | None = None) -> DataFrame:

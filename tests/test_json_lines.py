@@ -1,5 +1,6 @@
 """The corrupted lines here are made up for the tests."""
 
+import codecs
 import json
 from pathlib import Path
 from random import Random
@@ -91,8 +92,8 @@ def test_randomly_damaged_lines(spark):
 
 
 def test_lines_survive_being_laid_out_as_files(spark, tmp_path):
-    odd = [b"", b"\r", b"a\rb", b"\xff\xfe", b" "]
-    lines = [odd[number % 5] + str(number).encode() * (number % 3) for number in range(3000)]
+    odd = [codecs.BOM_UTF8, b"", b"\r", b"a\rb", b"\xff\xfe", b" "]
+    lines = [odd[number % 6] + str(number).encode() * (number % 5) for number in range(3000)]
     shuffled = table(spark, LINES, [(7 * number, line) for number, line in enumerate(lines)]).repartition(5)
     write_lines(shuffled, str(tmp_path / "lines"))
     with settings(spark, TINY_SPLITS):
