@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dinecast.session import default_settings
 from dinecast.workspace import materialize
 
+DOCUMENT_KEY = "struct<lacks_id: boolean, id: long, digest: long>"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -18,7 +19,12 @@ def document_key() -> Column:
         doc_id.isNull().alias("lacks_id"),
         F.coalesce(doc_id, F.lit(0)).alias("id"),
         F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"),
-    )
+    ).cast(DOCUMENT_KEY)
+
+
+def id_of(document: Column) -> Column:
+    """The `doc_id` in a `document_key`."""
+    return F.when(~document["lacks_id"], document["id"])
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

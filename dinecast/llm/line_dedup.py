@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinecast.llm.frames import document_key, store, with_findings
+from dinecast.llm.frames import document_key, spare_name, store, with_findings
 from dinecast.llm.texts import WHITE_SPACE
 from dinecast.operators.joins import join_lookup
 
@@ -29,10 +29,15 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
     for no site. Repeated rows add no site, and each comes back, as do rows with a null id. Columns with a
     result's name are replaced, and an empty table stays empty.
     """
-    lines = store(_lines(docs, site))
-    boilerplate = store(widespread_lines(lines, min_sites).select("line"))
-    removed = join_lookup(lines, boilerplate, ["line"], "left_semi", spread=["document", "number"])
-    return with_findings(docs, removed.groupBy("document").agg(F.collect_set("number").alias("numbers")), _cleaned)
+    return with_findings(docs, _boilerplate_numbers(docs, site, min_sites), _cleaned)
+
+
+def strip_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
+    """The rows with the texts of `remove_boilerplate` and no further column, less those that had nothing else."""
+    was_cut = spare_name(docs, "_was_cut")
+    numbers = _boilerplate_numbers(docs, site, min_sites)
+    cleaned = with_findings(docs, numbers, lambda found: {"text": _cleaned(found)["text"], was_cut: found.isNotNull()})
+    return cleaned.where(~F.col(was_cut) | F.col("text").rlike(r"\S")).drop(was_cut)
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -52,6 +57,14 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return confirmed.unionByName(likely.where(is_certain).withColumn("is_exact", F.lit(False)))
 
 
+def _boilerplate_numbers(docs: DataFrame, site: str, min_sites: int) -> DataFrame:
+    """Each `document` that has boilerplate, with the `numbers` of those lines."""
+    lines = store(_lines(docs, site))
+    boilerplate = store(widespread_lines(lines, min_sites).select("line"))
+    removed = join_lookup(lines, boilerplate, ["line"], "left_semi", spread=["document", "number"])
+    return removed.groupBy("document").agg(F.collect_set("number").alias("numbers"))
+
+
 def _lines(docs: DataFrame, site: str) -> DataFrame:
     """The `document`, `number`, `site` and 128-bit hash of every `line` that isn't blank."""
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE.decode())))

@@ -7,12 +7,22 @@ and the test items `benchmark` (item_id, text). Texts and token ids are reported
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dinecast.llm.decontamination import find_leaks
+from dinecast.llm.jaccard_join import near_duplicate_groups
+from dinecast.llm.language_id import identify_languages, train_language_models
 from dinecast.llm.line_dedup import remove_boilerplate
+from dinecast.llm.packing import pack_pieces
+from dinecast.llm.quality_classifier import classify_quality
 from dinecast.llm.quality_rules import apply_quality_rules
 from dinecast.llm.secret_scan import BASE_RULES, scan_secrets
 from dinecast.llm.sharding import assign_shards
+from dinecast.llm.substring_dedup import remove_repeated_substrings
 from dinecast.llm.texts import as_bytes
+from dinecast.llm.tokens import token_pieces, tokenizer_file
 
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 0
+SEQUENCE_TOKENS = 2048
 SHARDS = 24
 _RECORD_HEADER_BYTES = 8
 
@@ -22,6 +32,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies and number of links, at a Jaccard similarity of 0.75 on five words."""
+    groups = near_duplicate_groups(read_corpus_table(spark, data_dir))
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as `kind:start:end`, with counts and a digest of those that the base rules find."""
 
@@ -40,11 +56,61 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 or more earlier bytes, with a digest of what remains."""
+    return remove_repeated_substrings(read_corpus_table(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word counts and compression ratio, and whether the quality rules keep it."""
     return apply_quality_rules(read_corpus_table(spark, data_dir).select("doc_id", "text")).drop("text")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good. Its host is its source, and its path the edition in its language."""
+    docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    scored = classify_quality(docs, labels, host="source", path="lang")
+    return scored.select("doc_id", "quality_score", "kept", "text_score", "host_rate", "path_rate")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each piece of each document in sequences of 2048 tokens."""
+    return packing_layout(read_corpus_table(spark, data_dir))
+
+
+def packing_layout(docs: DataFrame) -> DataFrame:
+    """The documents tokenized and packed, with each piece's ids as their checksum."""
+    pieces = token_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_ID)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains test items, which ones, and the best score and greatest overlap among them."""
+    docs, items = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
+    return find_leaks(docs.select("doc_id", "text"), items).select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("long").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+        F.coalesce(F.array_max("leaks.score"), F.lit(0.0)).alias("score"),
+        F.coalesce(F.array_max("leaks.question_overlap"), F.lit(0.0)).alias("overlap"),
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by models that never saw the third of the documents that is `held_out`."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    docs = read_corpus_table(spark, data_dir).select("doc_id", held_out.alias("held_out"), "text", "lang")
+    models = train_language_models(docs.where(~F.col("held_out")))
+    return identify_languages(docs.drop("lang"), models).drop("text")
+
+
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that ten or more sources share, and how many lines it lost."""
     return remove_boilerplate(read_corpus_table(spark, data_dir)).select("doc_id", "n_lines", "n_removed_lines", "text")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, NumericType
+from pyspark.sql.types import NumericType
 
 from dinecast.llm.frames import spare_name
 from dinecast.session import shuffle_partitions
@@ -13,9 +13,9 @@ _LANES_PER_TASK = 16
 def row_hash(rows: DataFrame, seed: int) -> Column:
     """A seeded hash of all columns, so that only interchangeable rows tie and a retried task draws the same."""
     parts = []
-    for index, field in enumerate(rows.schema):
-        value = rows[index]
-        parts += [value.isNull(), value if isinstance(field.dataType, NumericType | BinaryType) else value.cast("string")]
+    for field in rows.schema:
+        value = F.col("`" + field.name.replace("`", "``") + "`")
+        parts += [value.isNull(), value if isinstance(field.dataType, NumericType) else value.cast("string")]
     return F.xxhash64(F.lit(seed), *parts)
 
 
