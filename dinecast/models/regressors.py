@@ -26,19 +26,16 @@ TREE_MODELS = ("forest", "boosted")
 
 _IMPORTANCES = schemas.columns(model=schemas.TEXT, feature=schemas.TEXT, importance=schemas.DOUBLE)
 
-# Trees take a Spark job per level, so tasks should be neither tiny nor too large to cache.
-_MIN_TASK_ROWS = 4_000
+# Trees take a Spark job per level, so tasks grow in number and size together, until they are as large as can be cached.
+_FIRST_TASK_ROWS = 1_000
 _MAX_TASK_ROWS = 500_000
 
-# With fewer rows every tree gets them all, as a sample might come out empty and its tree predict 0.
-_MIN_SAMPLED_ROWS = 25
-
 
 class Examples(NamedTuple):
-    """Train rows as feature vectors, ready for any number of tree models."""
+    """Train rows as feature vectors, with their targets less `center`, ready for any number of tree models."""
 
     rows: DataFrame
-    row_count: int
+    center: float
     assembler: VectorAssembler
 
 
@@ -53,23 +50,22 @@ def fit_linear(train: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> Pi
 def assemble_features(train: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> Examples:
     """Put the features, unscaled and in order, into vectors, and checkpoint those in a fixed layout.
 
-    Row samples depend on position, so the layout makes a seed reproducible, and the checkpoint lets a
-    replacement executor draw the same samples. It also keeps the query plan out of hundreds of jobs.
+    Row samples depend on position. The layout follows from the rows alone, so a seed draws the same samples on
+    any cluster, and the checkpoint lets a replacement executor draw them again. Trees learn the distance from the
+    mean count, rounded to keep it exact, so that a tree whose sample comes out empty predicts that mean.
     """
-    spark, row_count = train.sparkSession, train.count()
-    tasks = min(math.ceil(row_count / _MIN_TASK_ROWS), spark.sparkContext.defaultParallelism)
-    tasks = max(tasks, math.ceil(row_count / _MAX_TASK_ROWS), 1)
+    row_count, center = train.agg(F.count("*"), F.zeroifnull(F.round(F.avg(TARGET)))).first()
+    tasks = math.ceil(max(math.sqrt(row_count / _FIRST_TASK_ROWS), row_count / _MAX_TASK_ROWS, 1))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     laid_out = train.repartition(tasks, *BUSINESS_WEEK).sortWithinPartitions(*BUSINESS_WEEK)
-    shared_folder(spark)
-    return Examples(assembler.transform(laid_out).select("features", TARGET).checkpoint(), row_count, assembler)
+    vectors = assembler.transform(laid_out).select("features", (F.col(TARGET) - center).alias("label"))
+    shared_folder(train.sparkSession)
+    return Examples(vectors.checkpoint(), center, assembler)
 
 
 def fit_random_forest(examples: Examples, settings: ForestSettings = DEFAULT_STUDY.forest) -> PipelineModel:
     """A random forest that predicts the mean of its trees."""
-    forest = RandomForestRegressor(
-        numTrees=settings.trees, featureSubsetStrategy="all", bootstrap=examples.row_count >= _MIN_SAMPLED_ROWS
-    )
+    forest = RandomForestRegressor(numTrees=settings.trees, featureSubsetStrategy="all", bootstrap=True)
     return _fit_trees(forest, examples, settings)
 
 
@@ -79,7 +75,7 @@ def fit_boosted_trees(examples: Examples, settings: BoostingSettings = DEFAULT_S
         maxIter=settings.trees,
         # MLlib fits each later tree to the gradient, which is twice the residual.
         stepSize=settings.learning_rate / 2,
-        subsamplingRate=settings.row_share if examples.row_count >= _MIN_SAMPLED_ROWS else 1.0,
+        subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.feature_share)),
     )
     return _fit_trees(boosting, examples, settings)
@@ -117,7 +113,7 @@ def feature_importances(spark: SparkSession, models: Mapping[str, PipelineModel]
     """Each feature's share of the error reduction in each tree model; all 0 in a model without splits."""
     tables = [no_rows(spark, _IMPORTANCES)]
     for name in models.keys() & TREE_MODELS:
-        assembler, trees = models[name].stages
+        assembler, trees, _ = models[name].stages
         shares = F.map_from_arrays(F.lit(assembler.getInputCols()), F.lit(trees.featureImportances.toArray().tolist()))
         tables.append(labels(spark, "model", [name]).select("*", F.explode(shares).alias("feature", "importance")))
     return union_all(tables)
@@ -127,11 +123,11 @@ def _fit_trees(
     estimator: RandomForestRegressor | GBTRegressor, examples: Examples, settings: ForestSettings | BoostingSettings
 ) -> PipelineModel:
     estimator.setParams(
-        labelCol=TARGET,
-        predictionCol="predicted",
+        predictionCol="off_center",
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
         maxBins=settings.max_bins,
         seed=settings.seed,
     )
-    return PipelineModel([examples.assembler, estimator.fit(examples.rows)])
+    recenter = SQLTransformer(statement=f"SELECT *, off_center + {examples.center!r}d AS predicted FROM __THIS__")
+    return PipelineModel([examples.assembler, estimator.fit(examples.rows), recenter])

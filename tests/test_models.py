@@ -2,10 +2,12 @@
 
 import json
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from dinecast.plans.panel import FEATURE_GROUPS, MODEL_FEATURES, TARGET, build_w
 from dinecast.plans.weather import prepare_weather
 from dinecast.queries import inputs, predictions
 from dinecast.schemas import BUSINESS_WEEK
+from dinecast.session import run_together
 from dinecast.workspace import materialize
 from tests.support import FEW_TREES, assert_rows, column, settings, sql_result
 
@@ -90,12 +93,56 @@ def test_every_model_beats_the_training_mean_on_the_test_year(scored, splits, na
 
 
 def test_the_trees_have_the_shape_that_the_study_sets(fitted, scored, splits):
-    forest, boosted = (fitted.models[name].stages[-1] for name in regressors.TREE_MODELS)
+    forest, boosted = (fitted.models[name].stages[1] for name in regressors.TREE_MODELS)
     assert (len(forest.trees), max(tree.depth for tree in forest.trees)) == (100, 5)
     assert (len(boosted.trees), max(tree.depth for tree in boosted.trees)) == (100, 3)
     assert scored["forest"].predicted.between(splits[0][TARGET].min(), splits[0][TARGET].max()).all()
 
 
+@pytest.mark.parametrize("size", [1, 24, 1000])
+def test_trees_are_sampled_and_regularised_alike_at_every_size(matrix, size):
+    train = materialize(matrix.orderBy(F.xxhash64(*BUSINESS_WEEK)).limit(size))
+    models = regressors.fit_models(train, regressors.TREE_MODELS, FEW_TREES)
+    forest, boosted = (models[name].stages[1] for name in regressors.TREE_MODELS)
+    assert (forest.getBootstrap(), forest.getFeatureSubsetStrategy(), forest.getMinInstancesPerNode()) == (True, "all", 50)
+    assert (boosted.getSubsamplingRate(), boosted.getFeatureSubsetStrategy()) == (0.8, "0.8")
+    assert (boosted.getMinInstancesPerNode(), boosted.treeWeights) == (20, [1.0, 0.025, 0.025])
+    predicted, targets = column(regressors.predict(models["forest"], matrix), "predicted"), column(train, TARGET)
+    assert min(targets) <= min(predicted) and max(predicted) <= max(targets)
+
+
+def test_the_number_of_cores_does_not_change_the_trees(matrix, monkeypatch):
+    results = []
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with settings(matrix.sparkSession, {"spark.sql.shuffle.partitions": str(cores)}):
+            results.append(evaluation.train_and_evaluate(matrix, regressors.TREE_MODELS, FEW_TREES).scored)
+    assert_rows(*[result.select("model", *BUSINESS_WEEK, "predicted") for result in results])
+
+
+def test_each_model_query_returns_what_its_own_model_gives(spark, data_dir):
+    matrix = inputs.design_matrix(spark, data_dir, FEW_TREES)
+    scored = evaluation.train_and_evaluate(matrix, study=FEW_TREES).scored
+
+    def predictions_of(name: str):
+        return scored.where(F.col("model") == name).select(*BUSINESS_WEEK, "actual", "predicted")
+
+    expected = {
+        predictions.linear_demand_model: predictions_of("linear"),
+        predictions.forest_demand_model: predictions_of("forest"),
+        predictions.boosted_demand_model: predictions_of("boosted"),
+        predictions.rolling_year_backtest: experiments.rolling_backtest(matrix, 2014, 2019),
+        predictions.feature_group_ablation: experiments.group_ablation(matrix),
+        predictions.linear_feature_effects: experiments.linear_effects(matrix),
+        predictions.tune_tree_models: experiments.tune_trees(matrix, FEW_TREES).scores,
+        predictions.forecast_scores: forecast.score_forecasts(predictions.forecast_week_ahead(spark, data_dir)),
+    }
+    results = run_together(spark, *[partial(query, spark, data_dir, FEW_TREES) for query in expected])
+    for result, rows in zip(results, expected.values()):
+        assert (collected := result.collect())
+        assert_rows(collected, rows, tolerance=1e-6)
+
+
 def test_the_comparison_agrees_with_the_predictions(fitted, scored):
     expected = {name: scores(rows.actual, rows.predicted) for name, rows in scored.items()}
     best = max(expected, key=lambda name: expected[name][2])
