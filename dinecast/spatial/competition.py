@@ -10,17 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinecast.functions.cuisines import cuisine_names
-from dinecast.functions.values import flag, round_to
+from dinecast.functions.values import round_to
 from dinecast.operators.joins import join_in_lanes, join_lookup, semi_join
 from dinecast.operators.ordering import number_rows
 from dinecast.operators.rows import union_all
 from dinecast.spatial import grid
 from dinecast.spatial.boxes import blocks_holding, blocks_up_to, box_sums
 from dinecast.spatial.grid import CELL, POSITION, REACH_DEGREES
+from dinecast.spatial.ratings import RatingSums
 from dinecast.workspace import materialize
 
-RATING_MEASURES = ("places", "rated", "star_sum")
-
 
 def box_neighbors(restaurants: DataFrame, reach: float = REACH_DEGREES) -> DataFrame:
     """Every restaurant beside each of its neighbours, or beside nulls if it has none.
@@ -130,21 +129,11 @@ def estimate_neighbor_counts(restaurants: DataFrame, reach: float = REACH_DEGREE
     return estimated.select("business_id", F.zeroifnull("others").alias("estimated_nearby_count"))
 
 
-def rating_measures() -> dict[str, Column]:
-    """What one restaurant adds to a count of restaurants, a count of rated ones, and a sum of ratings."""
-    return dict(zip(RATING_MEASURES, [F.lit(1), flag(F.isnotnull("stars")), F.zeroifnull("stars")]))
-
-
-def others_and_their_rating() -> tuple[Column, Column]:
-    """From sums of `rating_measures` that include the row's own: the others' number and mean rating."""
-    others = {name: _without_own(name, own) for name, own in rating_measures().items()}
-    return others["places"], F.try_divide(others["star_sum"], others["rated"])
-
-
 def _neighbor_ratings(restaurants: DataFrame, by: Sequence[str], reach: float) -> DataFrame:
     probes = restaurants.select(*by, "business_id", *POSITION, "stars")
-    neighbors, mean_stars = others_and_their_rating()
-    return _own_box_sums(probes, probes.withColumns(rating_measures()), RATING_MEASURES, by, reach).select(
+    ratings = RatingSums(probes)
+    neighbors, mean_stars = ratings.others()
+    return _own_box_sums(probes, probes.withColumns(ratings.measures), list(ratings.measures), by, reach).select(
         *by, "business_id", neighbors.alias("neighbors"), mean_stars.alias("mean_stars")
     )
 

@@ -6,6 +6,8 @@ other, or all are, and the tile's totals stand for them. Single spots are compar
 rim crosses a tile, and with the adjoining tiles, which hold the nearest competitor.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from dinecast.operators.joins import join_in_lanes, join_lookup
 from dinecast.operators.ordering import number_rows
 from dinecast.operators.rows import union_all
 from dinecast.spatial import sphere
-from dinecast.spatial.competition import RATING_MEASURES, others_and_their_rating, rating_measures
 from dinecast.spatial.grid import POSITION
+from dinecast.spatial.ratings import RatingSums
 from dinecast.spatial.sphere import AXES, CUBE
 from dinecast.workspace import materialize
 
@@ -26,12 +28,14 @@ def competition_within(restaurants: DataFrame, miles: float = 0.5) -> DataFrame:
 
     A restaurant whose position is missing or off the globe has no competitors and is nobody's.
     """
-    reach = sphere.miles_to_chord(miles)
-    spots = restaurants.where(sphere.is_on_globe()).withColumns(rating_measures()).groupBy(*POSITION).agg(*_sums())
+    reach, ratings = sphere.miles_to_chord(miles), RatingSums(restaurants)
+    measures = ratings.measures
+    spots = restaurants.where(sphere.is_on_globe()).withColumns(measures).groupBy(*POSITION).agg(*_sums(measures))
     spots = materialize(sphere.with_cube(sphere.with_unit_vector(spots), reach))
     shared = spots.select(*POSITION, (F.col("places") > 1).alias("is_shared"))
-    totals = materialize(_totals_within(materialize(_pack_tiles(spots)), reach).join(shared, list(POSITION)))
-    count, mean_stars = others_and_their_rating()
+    tiles = materialize(_pack_tiles(spots, measures))
+    totals = materialize(_totals_within(tiles, reach, measures).join(shared, list(POSITION)))
+    count, mean_stars = ratings.others()
     return join_lookup(restaurants, totals, POSITION, "left", spread=["business_id"]).select(
         "business_id",
         count.alias("competitor_count"),
@@ -40,7 +44,7 @@ def competition_within(restaurants: DataFrame, miles: float = 0.5) -> DataFrame:
     )
 
 
-def _totals_within(tiles: DataFrame, reach: float) -> DataFrame:
+def _totals_within(tiles: DataFrame, reach: float, measures: Collection[str]) -> DataFrame:
     """Each spot's sums over the spots within reach, itself included, and the squared chord to the `nearest` other."""
     own = sphere.per_nearby_cube(tiles.select(F.struct("*").alias("own")), reach, "own.low_", "own.high_")
     pairs = join_in_lanes(own, tiles.select(*CUBE, F.struct("*").alias("other")), CUBE, ["other.tile"])
@@ -48,19 +52,19 @@ def _totals_within(tiles: DataFrame, reach: float) -> DataFrame:
     # In a tile of several spots, each has another one no farther away than the tile's diagonal.
     is_settled = (span <= reach**2) & (gap > own_span) & (F.size("own.spots") > 1)
     terms = [
-        _sum_whole_tiles(pairs.where(is_settled), tiles),
-        _compare_spots(pairs.where((gap <= reach**2) & ~is_settled), reach),
+        _sum_whole_tiles(pairs.where(is_settled), tiles, measures),
+        _compare_spots(pairs.where((gap <= reach**2) & ~is_settled), reach, measures),
     ]
-    return union_all(terms).groupBy(*POSITION).agg(*_sums(), F.min("nearest").alias("nearest"))
+    return union_all(terms).groupBy(*POSITION).agg(*_sums(measures), F.min("nearest").alias("nearest"))
 
 
-def _sum_whole_tiles(pairs: DataFrame, tiles: DataFrame) -> DataFrame:
-    totals = pairs.select("own.tile", *[f"other.{name}" for name in RATING_MEASURES]).groupBy("tile").agg(*_sums())
+def _sum_whole_tiles(pairs: DataFrame, tiles: DataFrame, measures: Collection[str]) -> DataFrame:
+    totals = pairs.select("own.tile", *[f"other.{name}" for name in measures]).groupBy("tile").agg(*_sums(measures))
     per_spot = totals.join(tiles.select("tile", "spots"), "tile").withColumn("spot", F.explode("spots"))
-    return per_spot.select(*_spot_position(), *RATING_MEASURES)
+    return per_spot.select(*_spot_position(), *measures)
 
 
-def _compare_spots(pairs: DataFrame, reach: float) -> DataFrame:
+def _compare_spots(pairs: DataFrame, reach: float, measures: Collection[str]) -> DataFrame:
     squared = _sum_of_squares([F.col(f"spot.{axis}") - F.col(axis) for axis in AXES])
     is_elsewhere = (F.col("spot.latitude") != F.col("latitude")) | (F.col("spot.longitude") != F.col("longitude"))
     return (
@@ -68,11 +72,11 @@ def _compare_spots(pairs: DataFrame, reach: float) -> DataFrame:
         .select("spot", F.inline("spots"))
         .where(squared <= reach**2)
         .groupBy(*_spot_position())
-        .agg(*_sums(), F.min(F.when(is_elsewhere, squared)).alias("nearest"))
+        .agg(*_sums(measures), F.min(F.when(is_elsewhere, squared)).alias("nearest"))
     )
 
 
-def _pack_tiles(spots: DataFrame) -> DataFrame:
+def _pack_tiles(spots: DataFrame, measures: Collection[str]) -> DataFrame:
     """Cut each cube's spots into bands by latitude, and each band into tiles by longitude.
 
     This is sort-tile-recursive packing (Leutenegger et al., 1997), so tiles shrink as density rises.
@@ -84,15 +88,15 @@ def _pack_tiles(spots: DataFrame) -> DataFrame:
     eastwards = number_rows(banded, "rank", ["longitude", "latitude"], [*CUBE, "band"])
     tile = F.struct(*CUBE, "band", F.ceil(F.col("rank") / TILE_SPOTS).alias("run"))
     return eastwards.groupBy(*CUBE, tile.alias("tile")).agg(
-        F.collect_list(F.struct(*POSITION, *AXES, *RATING_MEASURES)).alias("spots"),
+        F.collect_list(F.struct(*POSITION, *AXES, *measures)).alias("spots"),
         *[F.min(axis).alias(f"low_{axis}") for axis in AXES],
         *[F.max(axis).alias(f"high_{axis}") for axis in AXES],
-        *_sums(),
+        *_sums(measures),
     )
 
 
-def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in RATING_MEASURES]
+def _sums(measures: Collection[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in measures]
 
 
 def _spot_position() -> list[Column]:

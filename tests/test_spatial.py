@@ -1,6 +1,7 @@
 """The grid methods against a comparison of every place with every other."""
 
 import math
+from fractions import Fraction
 from random import Random
 
 import numpy as np
@@ -81,6 +82,23 @@ def test_both_ways_of_summing_a_box_are_exact(spark, town, monkeypatch, crowded_
     assert_matches_sql(getattr(places, name)(spark, town), name, town)
 
 
+@pytest.mark.parametrize("crowded_above", [3, boxes.CROWDED_CELL_PLACES], ids=["sorting", "comparing"])
+def test_an_extreme_rating_spoils_no_mean_that_it_is_not_part_of(spark, monkeypatch, crowded_above):
+    monkeypatch.setattr(boxes, "CROWDED_CELL_PLACES", crowded_above)
+    groups = [[1e18, 3.5, 4.5, None], [4.0] * 9, [1e18, -1e18, 0.1, 3.7, 5e-324], [1.7e308] * 4]
+    rows, expected = [], []
+    for group, ratings in enumerate(groups):
+        for number, stars in enumerate(ratings):
+            others = [Fraction(other) for other in ratings[:number] + ratings[number + 1 :] if other is not None]
+            rows.append((f"{group}.{number}", 40 + group / 50 + number / 1e5, -75 + group / 50, stars))
+            expected.append((f"{group}.{number}", float(sum(others) / len(others))))
+    restaurants = table(spark, RESTAURANTS, rows).selectExpr("*", "'Pizza' AS categories")
+    assert_rows(competition_within(restaurants).select("business_id", "avg_competitor_stars"), expected)
+    assert_rows(competition.same_cuisine_competition(restaurants).select("business_id", "avg_rival_stars"), expected)
+    rounded = [(name, round(mean, 3)) for name, mean in expected]
+    assert_rows(competition.competition_stats(restaurants).select("business_id", "avg_nearby_stars"), rounded)
+
+
 def test_competition_around_newcomers_covers_every_change_and_not_the_whole_town(spark):
     random = Random(6)
     rows = [(f"b{index}", random.uniform(40, 40.1), random.uniform(-75, -74.9), index % 5.0) for index in range(1500)]
