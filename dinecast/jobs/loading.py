@@ -13,7 +13,7 @@ from dinecast.operators.rows import union_all
 from dinecast.session import run_together
 from dinecast.sources.outputs import write_table
 from dinecast.sources.warehouse import Warehouse
-from dinecast.workspace import scratch_scope
+from dinecast.workspace import materialize, scratch_scope
 
 
 class Loader:
@@ -35,6 +35,7 @@ class Loader:
         checked = constraints.enforce_not_null(checked, required, "missing_value")
         if parent is not None:
             checked = constraints.enforce_foreign_key(checked, self.warehouse.table(parent), "business_id")
+            checked = materialize(checked.select("src_pos", *keys, "reason"))
         accepted, rejected = constraints.split_checked(rows, constraints.enforce_primary_key(checked, keys))
         _, quarantined = run_together(
             rows.sparkSession,

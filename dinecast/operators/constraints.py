@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinecast.functions.values import any_null
-from dinecast.operators.joins import join_lookup
+from dinecast.operators.joins import fits_broadcast, join_lookup
 from dinecast.workspace import materialize
 
 
@@ -51,10 +51,12 @@ def split_checked(rows: DataFrame, checked: DataFrame) -> Checked:
     """Split the original rows by the verdicts in `checked`.
 
     Only positions and reasons are taken from there. So the checks run once, on the key columns alone,
-    and long texts take no part in their joins.
+    and long texts take no part in their joins. Whole rows are shuffled once at most.
     """
     verdicts = materialize(checked.where(F.isnotnull("reason")).select("src_pos", "reason"))
-    return Checked(rows.join(verdicts, "src_pos", "left_anti"), rows.join(verdicts, "src_pos"))
+    judged = rows.join(verdicts, "src_pos", "left")
+    judged = judged if fits_broadcast(verdicts) else materialize(judged)
+    return Checked(judged.where(F.isnull("reason")).drop("reason"), judged.where(F.isnotnull("reason")))
 
 
 def _reject(rows: DataFrame, fails: Column, reason: str) -> DataFrame:

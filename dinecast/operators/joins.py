@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from dinecast.session import shuffle_partitions
 from dinecast.workspace import materialize
 
-# Keys beyond this many hold at most 0.1% of the rows each, and are joined unsalted.
-_MAX_HOT_KEYS = 1000
+# Lanes are hashed to tasks and so don't land evenly, unless a task's share takes several.
+_LANES_PER_TASK = 4
 _MEMBERS_PER_LANE = 256
 
 
@@ -36,8 +36,9 @@ def join_lookup(
     """Join facts, of which any number may share a key, to a lookup with few rows per key.
 
     A lookup that passes the size check is broadcast. Otherwise one pass over the facts' keys finds
-    the hot ones; their facts are dealt out by the `spread` columns, which should tell those facts
+    the hot ones; their facts are dealt into lanes by the `spread` columns, which should tell those facts
     apart, and their lookup rows are copied to match. `how` is an inner or left join of any kind.
+    The size check can't see through filters, so `materialize` a lookup that is a small part of its table.
 
     A stream can't be scanned ahead, so give a table of `typical` facts to find its hot keys in.
     """
@@ -46,12 +47,11 @@ def join_lookup(
         return facts.join(F.broadcast(lookup), on, how)
     # Equal numbers of different types hash differently, so both sides hash the facts' type.
     key_hash = F.xxhash64(*[F.col(name).try_cast(facts.schema[name].dataType) for name in on])
-    hot_keys = _hot_values(facts if typical is None else typical, key_hash)
-    if not hot_keys:
+    lanes = _lanes_by_key_hash(facts if typical is None else typical, key_hash)
+    if lanes is None:
         return facts.join(lookup, on, how)
-    lanes = F.when(key_hash.isin(hot_keys), _max_lanes(facts)).otherwise(1)
-    dealt = facts.withColumn("_lane", _one_lane(spread, lanes))
-    copied = lookup.withColumn("_lane", _every_lane(lanes))
+    dealt = facts.withColumn("_key_hash", key_hash).withColumn("_lane", _one_lane(spread, lanes)).drop("_key_hash")
+    copied = lookup.withColumn("_key_hash", key_hash).withColumn("_lane", _every_lane(lanes)).drop("_key_hash")
     return dealt.join(copied, [*on, "_lane"], how).drop("_lane")
 
 
@@ -79,7 +79,8 @@ def join_in_lanes(probes: DataFrame, members: DataFrame, on: Sequence[str], spre
     every lane. The number of tasks is fixed, since the inputs' size says little about the work.
     """
     on = list(on)
-    needed = F.least(F.ceil(F.count("*") / _MEMBERS_PER_LANE), F.lit(_max_lanes(members))).cast("int")
+    most = _LANES_PER_TASK * shuffle_partitions(members.sparkSession)
+    needed = F.least(F.ceil(F.count("*") / _MEMBERS_PER_LANE), F.lit(most)).cast("int")
     crowded = materialize(members.groupBy(*on).agg(needed.alias("_lanes")).where(F.col("_lanes") > 1))
     lanes = F.coalesce("_lanes", F.lit(1))
 
@@ -92,17 +93,18 @@ def join_in_lanes(probes: DataFrame, members: DataFrame, on: Sequence[str], spre
     return in_lanes(probes, _every_lane(lanes)).join(dealt.hint("merge"), [*on, "_lane"]).drop("_lane")
 
 
-def _hot_values(rows: DataFrame, key: Column) -> list[int]:
-    """The keys that hold over half of one task's fair share, from a sketch of fixed size."""
-    frequent = F.expr(f"approx_top_k(key, {_MAX_HOT_KEYS})")
-    total, candidates = rows.select(key.alias("key")).agg(F.count("*"), frequent).first()
-    fair_share = total / shuffle_partitions(rows.sparkSession)
-    return [key for key, count in candidates if count > fair_share / 2]
+def _lanes_by_key_hash(rows: DataFrame, key_hash: Column) -> Column | None:
+    """The number of lanes for a row's `_key_hash`, or None if no key needs more than one.
 
-
-def _max_lanes(rows: DataFrame) -> int:
-    """Several lanes per task, because lanes are hashed to tasks and so don't land evenly."""
-    return 4 * shuffle_partitions(rows.sparkSession)
+    A key is hot if it holds over half of a task's fair share, so there are fewer than two per task. Its lanes are
+    in proportion to its rows, rounded up to a power of two. All hot keys together have fewer than eight per task.
+    """
+    counts = rows.groupBy(key_hash.alias("key")).count()
+    shares = F.col("count") * shuffle_partitions(rows.sparkSession) / counts.agg(F.sum("count")).scalar()
+    hot = counts.select("key", shares.alias("shares")).where(F.col("shares") > 0.5)
+    classes = hot.groupBy(F.ceil(F.log2(F.col("shares") * _LANES_PER_TASK))).agg(F.collect_list("key")).collect()
+    cases = [f"WHEN _key_hash IN ({', '.join(map(str, keys))}) THEN {2**power}" for power, keys in classes]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
 
 
 def _one_lane(spread: Sequence[str], lanes: Column) -> Column:

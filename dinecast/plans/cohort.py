@@ -55,7 +55,7 @@ def city_listings(businesses: DataFrame, study: Study = DEFAULT_STUDY) -> DataFr
 
 def reviews_of(reviews: DataFrame, listings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Step 1: the usable reviews of the listed businesses, once for each `by` group that lists one."""
-    listed = listings.select("business_id", *by).distinct()
+    listed = materialize(listings.select("business_id", *by).distinct())
     return usable_reviews(join_lookup(reviews, listed, ["business_id"]))
 
 

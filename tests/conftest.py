@@ -56,13 +56,20 @@ def any_size(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[No
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def samples_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_data_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def data_dir(samples_dir: str) -> str:
+    return f"{samples_dir}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_data_dir(samples_dir: str) -> str:
+    return f"{samples_dir}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -1,15 +1,16 @@
 """Building small tables, comparing results, and running Spark under other settings."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -93,6 +94,19 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def all_plans(build: Callable[[], DataFrame]) -> list[str]:
+    """The physical plans of every Parquet table that is written on the way to a result, and then the result's own."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        result = build()
+    return [*plans, final_plan(result)]
+
+
 def _arrow_table(schema: StructType, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))

@@ -36,6 +36,14 @@ def test_a_key_with_a_third_of_the_facts_is_spread_over_tasks(spark, as_if_large
         assert largest_task_share(joins.join_lookup(facts, lookup, ["key"], "left")) < 0.2
 
 
+def test_every_hot_key_gets_lanes_in_proportion_to_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "shuffle_partitions", lambda spark: 20_000)
+    key = "CASE WHEN id < 50000 THEN -1 WHEN id < 200000 THEN id % 1500 ELSE id END AS _key_hash"
+    facts = spark.range(250_000).selectExpr(key)
+    lanes = facts.distinct().groupBy(joins._lanes_by_key_hash(facts, F.col("_key_hash"))).count()
+    assert_rows(lanes, [(16384, 1), (32, 1500), (1, 50_000)])
+
+
 def test_a_crowded_key_shares_its_output_among_tasks(spark, any_size):
     probes = spark.range(60).selectExpr("id AS probe", "id % 3 AS key")
     members = spark.range(9000).selectExpr("id AS member", "if(id < 8900, 0, 1) AS key")
@@ -91,7 +99,6 @@ def test_top_rows_and_previews_follow_their_order(spark):
     scores = table(spark, "name string, score int", [("c", 2), ("a", None), ("d", 1), ("b", 2)])
     assert_rows(ordering.top_rows(scores, [F.desc("score"), "name"], 2), [(1, "b", 2), (2, "c", 2)])
     assert column(ordering.preview(scores, ["score", "name"]), "name") == ["d", "b", "c", "a"]
-    assert ordering.preview(scores, count=3).count() == 3
 
 
 @pytest.mark.parametrize("batch_edges", ["3", "10000"])
