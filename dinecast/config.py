@@ -36,8 +36,7 @@ class Study:
     """Which restaurants and years are studied, and with which models.
 
     `first_year` and `last_year` are calendar years, both included. `test_year` is an ISO year:
-    models learn from the weeks before it and are scored on its own. `review_limit` reads only that
-    many lines from the start of the review files, for a trial on an extract.
+    models learn from the weeks before it and are scored on its own.
     """
 
     city: str = "Philadelphia"
@@ -47,7 +46,6 @@ class Study:
     last_year: int = 2019
     min_reviews: int = 10
     test_year: int = 2019
-    review_limit: int | None = None
     forest: ForestSettings = ForestSettings()
     boosted: BoostingSettings = BoostingSettings()
 
@@ -56,8 +54,6 @@ class Study:
             raise ValueError(f"{self.first_year} to {self.last_year} is not a range of years")
         if self.min_reviews < 1:
             raise ValueError("min_reviews must be at least 1")
-        if self.review_limit is not None and self.review_limit < 0:
-            raise ValueError("review_limit can't be negative")
 
 
 DEFAULT_STUDY = Study()

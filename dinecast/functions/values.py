@@ -91,3 +91,9 @@ def most_frequent(values: ColumnOrName) -> Column:
 def map_labels(value: ColumnOrName, labels: Mapping[object, str]) -> Column:
     """The value's label, or null if it has none."""
     return F.coalesce(*[F.when(as_column(value) == key, label) for key, label in labels.items()])
+
+
+def place_key(city: ColumnOrName, state: ColumnOrName) -> Column:
+    """A folder name that any file system accepts: a short readable label, and a hash of the exact spelling."""
+    label = F.substring(F.regexp_replace(F.concat_ws("-", state, city), "[^A-Za-z0-9]+", "-"), 1, 40)
+    return F.concat_ws("_", label, F.hex(F.xxhash64(city, state)))

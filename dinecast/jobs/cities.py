@@ -6,12 +6,12 @@ cluster like any other data. Outputs have one partition per city; `read_city` fi
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinecast.config import DEFAULT_STUDY, Study
 from dinecast.functions import metrics
-from dinecast.functions.values import ColumnOrName
+from dinecast.functions.values import place_key
 from dinecast.models.evaluation import train_and_test
 from dinecast.models.least_squares import fit_least_squares, predict_by_group
 from dinecast.operators.joins import join_lookup
@@ -61,7 +61,8 @@ def fit_city_models(
     coefficients per city, and `predictions/`.
     """
     weather = materialize(prepare_weather(readings, PLACE))
-    listings = join_lookup(all_listings(businesses, study), weather.select(*PLACE).distinct(), PLACE, "left_semi")
+    with_weather = materialize(weather.select(*PLACE).distinct())
+    listings = join_lookup(all_listings(businesses, study), with_weather, PLACE, "left_semi")
     features = daily_features(*prepare_cohort_demand(listings, reviews, study, PLACE), weather, PLACE)
     matrix = design_matrix(build_weekly_panel(features, PLACE), study.test_year, PLACE)
     train, test = train_and_test(matrix)
@@ -86,14 +87,8 @@ def fit_city_models(
 def read_city(spark: SparkSession, output_dir: str, name: str, city: str, state: str) -> DataFrame:
     """One city's rows of an output, from its own partition."""
     rows = spark.read.parquet(f"{output_dir}/{name}")
-    return rows.where(F.col("place") == _place_key(F.lit(city), F.lit(state))).drop("place")
+    return rows.where(F.col("place") == place_key(F.lit(city), F.lit(state))).drop("place")
 
 
 def _write_by_city(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
-    return write_table(rows.withColumn("place", _place_key(*PLACE)), output_dir, name, "place").drop("place")
-
-
-def _place_key(city: ColumnOrName, state: ColumnOrName) -> Column:
-    """A folder name that any file system accepts: a readable label, and a hash of the exact spelling."""
-    label = F.substring(F.regexp_replace(F.concat_ws("-", state, city), "[^A-Za-z0-9]+", "-"), 1, 40)
-    return F.concat_ws("_", label, F.hex(F.xxhash64(city, state)))
+    return write_table(rows.withColumn("place", place_key(*PLACE)), output_dir, name, "place").drop("place")

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from dinecast import schemas
 from dinecast.config import DEFAULT_STUDY, Study
 from dinecast.operators import profiling
-from dinecast.operators.ordering import preview, sort_rows
+from dinecast.operators.ordering import sort_rows
 from dinecast.operators.series import daily_demand
 from dinecast.plans.audits import cleaning_funnel, reviews_per_year
 from dinecast.plans.cohort import city_listings, filter_min_activity, studied_reviews
 from dinecast.plans.weather import prepare_weather
 from dinecast.session import run_together
 from dinecast.sources import files, json_lines
-from dinecast.sources.csv_files import load_csv_typed, write_csv
+from dinecast.sources.csv_files import load_csv_typed, preview_csv, write_csv
 from dinecast.sources.lines import write_lines
 from dinecast.sources.outputs import write_report
 from dinecast.sources.weather_files import read_city_weather, write_weather_folder
@@ -55,7 +55,7 @@ def ingest_and_clean(spark: SparkSession, input_dir: str, output_dir: str, study
         business_lines, reviews, readings = run_together(
             spark,
             lambda: json_lines.read_jsonl(spark, business_path, schemas.BUSINESS_RECORD),
-            lambda: json_lines.read_jsonl_head(spark, review_path, schemas.REVIEW_RECORD, study.review_limit),
+            lambda: json_lines.read_jsonl_head(spark, review_path, schemas.REVIEW_RECORD),
             lambda: materialize(read_city_weather(spark, weather_path, study.city, study.state)),
         )
         businesses = json_lines.records(business_lines)
@@ -77,8 +77,9 @@ def ingest_and_clean(spark: SparkSession, input_dir: str, output_dir: str, study
             "reviews_per_year": sort_rows(yearly, ["year"]),
             "weather_dates": weather.agg(*profiling.date_range("weather_date")),
             "missing_weather_values": profiling.missing_values(weather),
-            **{f"{name}_preview": preview(read_cleaned(spark, output_dir, name)) for name in outputs},
         }
+        for name in outputs:
+            report[f"{name}_preview"] = preview_csv(spark, f"{output_dir}/{name}", schemas.STUDY_TABLES[name].schema)
         write_report(spark, output_dir, report)
 
 

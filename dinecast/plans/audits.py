@@ -8,7 +8,7 @@ from dinecast.config import DEFAULT_STUDY, Study
 from dinecast.functions.dates import parse_date, week_start
 from dinecast.functions.values import is_filled
 from dinecast.operators import profiling
-from dinecast.operators.joins import fits_broadcast, join_lookup
+from dinecast.operators.joins import join_lookup
 from dinecast.operators.ordering import number_rows
 from dinecast.operators.rows import filter_category
 from dinecast.operators.series import daily_demand
@@ -128,16 +128,13 @@ def business_activity(businesses: DataFrame, reviews: DataFrame, study: Study =
 def duplicate_reviews(reviews: DataFrame) -> DataFrame:
     """Each repeated review id, as 'identical' copies, 'moved' to another day or business, or 'edited'.
 
-    The repeated ids are found from the id column alone, and if they are too many to broadcast, the
-    texts go through the join as SHA-256 digests.
+    The repeated ids are found from the id column alone, and the texts go through the join as SHA-256 digests.
     """
     identified = reviews.where(is_filled("review_id"))
     counts = profiling.count_by_key(identified, ["review_id"])
     repeated = materialize(counts.where(F.col("row_count") > 1).select("review_id"))
-    if not fits_broadcast(repeated):
-        identified = identified.withColumn("text", F.unhex(F.sha2("text", 256)))
     versions = (
-        join_lookup(identified, repeated, ["review_id"])
+        join_lookup(identified.withColumn("text", F.unhex(F.sha2("text", 256))), repeated, ["review_id"])
         .groupBy(*schemas.REVIEW_RECORD.names, "text")
         .agg(F.count("*").alias("copies"), F.min("src_pos").alias("src_pos"))
     )

@@ -8,7 +8,7 @@ from dinecast.plans import cohort, features, panel, records
 from dinecast.plans.weather import archived_weather, prepare_weather
 from dinecast.sources.tables import read_table, read_tables
 from dinecast.sources.weather_files import read_weather_folder, write_weather_folder
-from dinecast.workspace import materialize, new_folder
+from dinecast.workspace import materialize, scratch_path
 
 
 def all_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of every city's delivered weather file, not yet cleaned."""
-    folder = new_folder(spark, "weather-files")
+    folder = scratch_path(spark, "weather-files")
     write_weather_folder(read_table(spark, data_dir, "weather_lines"), folder)
     return read_weather_folder(spark, folder)
 

@@ -9,14 +9,14 @@ from dinecast.sources import json_lines
 from dinecast.sources.lines import write_lines
 from dinecast.sources.outputs import write_table
 from dinecast.sources.tables import read_table, read_tables
-from dinecast.workspace import materialize, new_folder
+from dinecast.workspace import materialize, new_folder, scratch_path
 
 REVIEW_EXTRACT_LINES = 600_000
 
 
 def read_business_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered business file as typed rows, with bad bytes repaired and malformed lines skipped."""
-    path = new_folder(spark, "business-file")
+    path = scratch_path(spark, "business-file")
     write_lines(read_table(spark, data_dir, "business_lines"), path)
     return json_lines.read_jsonl_tolerant(spark, path, schemas.BUSINESS_RECORD).drop("src_pos")
 
@@ -31,7 +31,7 @@ def business_line_audit(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def read_review_head(spark: SparkSession, data_dir: str, limit: int | None = REVIEW_EXTRACT_LINES) -> DataFrame:
     """A fixed extract of the delivered review file: its first lines, read strictly. None lifts the limit."""
-    path = new_folder(spark, "review-file")
+    path = scratch_path(spark, "review-file")
     write_lines(read_table(spark, data_dir, "review_lines"), path)
     extract = json_lines.read_jsonl_head(spark, path, schemas.REVIEW_RECORD, limit)
     return extract.withColumnRenamed("src_pos", "line_number")

@@ -12,7 +12,7 @@ from dinecast.plans.features import join_weather
 from dinecast.queries import inputs
 from dinecast.sources.csv_files import write_csv
 from dinecast.sources.tables import read_tables
-from dinecast.workspace import new_folder
+from dinecast.workspace import new_folder, scratch_path
 
 
 def ingest_and_clean(
@@ -70,7 +70,7 @@ def run_all_stages(
 
 
 def _unpacked_delivery(spark: SparkSession, data_dir: str) -> str:
-    input_dir = new_folder(spark, "delivery")
+    input_dir = scratch_path(spark, "delivery")
     ingest.unpack_delivery(*read_tables(spark, data_dir, "business_lines", "review_lines", "weather_lines"), input_dir)
     return input_dir
 

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dinecast import schemas
-from dinecast.sources.lines import note_order, note_splits, number_lines
+from dinecast.operators.ordering import preview
+from dinecast.sources import files
+from dinecast.sources.lines import FILE_ORDER, natural_order, note_order, note_splits, number_lines
 
 _DIALECT = {
     "header": True,
@@ -39,6 +41,14 @@ def load_csv_in_order(spark: SparkSession, path: str, schema: StructType) -> Dat
     return number_lines(note_order(note_splits(load_csv_typed(spark, path, schema))))
 
 
+def preview_csv(spark: SparkSession, path: str, schema: StructType, count: int = 5) -> DataFrame:
+    """The first rows of what `write_csv` wrote. Only its first part can be empty, so later parts aren't opened."""
+    parts = files.part_files(spark, path)[: count + 1]
+    rows = note_order(note_splits(spark.read.schema(schema).options(**_READ_OPTIONS).csv(parts)))
+    rows = rows.withColumn("_file", natural_order("_file"))
+    return preview(rows, ["_file", *FILE_ORDER], count).select(*schema.names)
+
+
 def read_csv_inferred(spark: SparkSession, path: str, expected: StructType | None = None) -> DataFrame:
     """Read by header, with types inferred from all rows.
 

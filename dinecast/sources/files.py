@@ -1,5 +1,7 @@
 """Listings and small control files, through the Hadoop file system that serves the path."""
 
+import re
+import time
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -25,12 +27,41 @@ class TemporaryFolder:
         self._file_system.delete(self._location, True)
 
 
+class Bookmark:
+    """A version number in a small file. It reads as -1 if it was never written, or only halfway."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path = spark, path
+
+    def read(self) -> int:
+        text = read_text(self._spark, self._path) or ""
+        return int(text) if text.endswith("\n") else -1
+
+    def write(self, version: int) -> None:
+        write_text(self._spark, self._path, f"{version}\n")
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match the pattern, sorted."""
     file_system, location = _resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def part_files(spark: SparkSession, folder: str) -> list[str]:
+    """The folder's entries that aren't hidden, by name, with numbers in order of size."""
+    parts = [path for path in glob(spark, f"{folder}/*") if not path.rpartition("/")[2].startswith((".", "_"))]
+    return sorted(parts, key=lambda path: re.sub(r"\d+", lambda number: number[0].zfill(20), path))
+
+
+def stamp_in_order(spark: SparkSession, paths: list[str]) -> None:
+    """Mark the files as modified just now, each later than the one before."""
+    stamp = 0
+    for path in paths:
+        stamp = max(stamp + 1, time.time_ns() // 1_000_000)
+        file_system, location = _resolve(spark, path)
+        file_system.setTimes(location, stamp, -1)
+
+
 def find(spark: SparkSession, folder: str, word: str) -> str:
     """The one file or subfolder of the folder that has the word in its name."""
     found = [path for path in glob(spark, f"{folder}/*{word}*") if not path.rpartition("/")[2].startswith((".", "_"))]
@@ -68,7 +99,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder to a path that doesn't exist yet, so that all of its files appear there at once."""
+    """Rename a file or folder to a path that doesn't exist yet, so that all of it appears there at once."""
     file_system, destination = _resolve(spark, target)
     file_system.mkdirs(destination.getParent())
     if file_system.exists(destination) or not file_system.rename(_resolve(spark, source)[1], destination):

@@ -1,8 +1,9 @@
 """Daily weather downloads: unquoted CSV with a three-line preamble and a column order of its own.
 
-The preamble's second line holds the station's latitude and longitude. A folder of many cities keeps
-each one's file in `state=PA/city=Philadelphia/`; the names may be URL-encoded. A download has a line
-per day, so more cities mean more files rather than longer ones, and the file is the unit of work.
+The preamble's second line holds the station's latitude and longitude. A folder of many cities keeps each
+one's file in `state=PA/city=Philadelphia/`, where the names may be URL-encoded. Not every name fits in a
+path, so the folders written here have `files/place=<key>/` instead, and the names in a table `places/`.
+A download has a line per day, so more cities mean more files, and the file is the unit of work.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 
 from dinecast import schemas
 from dinecast.functions.dates import parse_date
-from dinecast.functions.values import is_filled, parse_number, strip, whole_number
+from dinecast.functions.values import is_filled, parse_number, place_key, strip, whole_number
 from dinecast.operators.rows import filter_location
 from dinecast.schemas import PLACE
+from dinecast.session import run_together
 from dinecast.sources import files
 from dinecast.sources.lines import FILE_ORDER, LINE_OPTIONS, note_order, note_splits, read_lines
 
@@ -33,21 +35,33 @@ WEATHER_HEADERS = {
 
 def write_weather_folder(weather_lines: DataFrame, folder: str) -> None:
     """Write each city's lines, in `src_pos` order, as its own file in a new folder."""
-    encoded = weather_lines.withColumns({name: F.url_encode(name) for name in PLACE})
-    ordered = encoded.repartition(*PLACE).sortWithinPartitions("state", "city", "src_pos")
-    ordered.select(*PLACE, "line").write.partitionBy("state", "city").options(**LINE_OPTIONS).text(folder)
+    keyed = weather_lines.withColumn("place", place_key(*PLACE))
+    ordered = keyed.repartition("place").sortWithinPartitions("place", "src_pos").select("place", "line")
+    run_together(
+        weather_lines.sparkSession,
+        lambda: ordered.write.partitionBy("place").options(**LINE_OPTIONS).text(f"{folder}/files"),
+        lambda: keyed.select("place", *PLACE).distinct().write.parquet(f"{folder}/places"),
+    )
 
 
 def read_weather_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per data line of every city's file, with its `city`, `state` and `src_pos`."""
-    return _parse_weather(note_order(_scan_cities(spark, folder)), PLACE)
+    if not _has_keys(spark, folder):
+        return _parse_weather(note_order(_scan_by_name(spark, folder)), PLACE)
+    names = spark.read.schema("place string, city string, state string").parquet(f"{folder}/places")
+    readings = _parse_weather(note_order(_scan(spark, f"{folder}/files", "place")), ["place"])
+    return readings.join(names, "place").select("src_pos", *PLACE, *WEATHER_HEADERS)
 
 
 def read_city_weather(spark: SparkSession, path: str, city: str, state: str) -> DataFrame:
     """One typed row per data line of one city's download. `path` is that download, or a folder of cities."""
-    if _has_cities(spark, path):
-        return _parse_weather(note_order(filter_location(_scan_cities(spark, path), city, state)))
-    return _parse_weather(read_lines(spark, path))
+    if _has_keys(spark, path):
+        lines = _scan(spark, f"{path}/files", "place").where(F.col("place") == place_key(F.lit(city), F.lit(state)))
+    elif files.glob(spark, f"{path}/state=*"):
+        lines = filter_location(_scan_by_name(spark, path), city, state)
+    else:
+        return _parse_weather(read_lines(spark, path))
+    return _parse_weather(note_order(lines))
 
 
 def read_csv_skip_preamble(
@@ -81,16 +95,21 @@ def weather_stations(weather_lines: DataFrame) -> DataFrame:
     return second.select(*PLACE, latitude.alias("latitude"), longitude.alias("longitude"))
 
 
-def _has_cities(spark: SparkSession, path: str) -> bool:
-    return bool(files.glob(spark, f"{path}/state=*"))
+def _has_keys(spark: SparkSession, path: str) -> bool:
+    return bool(files.glob(spark, f"{path}/places/*.parquet"))
+
+
+def _scan_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    names = {name: F.url_decode(F.coalesce(name, F.lit(""))) for name in PLACE}
+    return _scan(spark, folder, "state", "city").withColumns(names)
 
 
-def _scan_cities(spark: SparkSession, folder: str) -> DataFrame:
+def _scan(spark: SparkSession, folder: str, *levels: str) -> DataFrame:
+    """The lines under a folder, with a text column for each of its levels of `name=value` subfolders."""
     reader = spark.read.options(**LINE_OPTIONS)
-    if not _has_cities(spark, folder):
-        return note_splits(reader.text(folder)).withColumns(dict.fromkeys(PLACE, F.lit("")))
-    scan = note_splits(reader.schema("value string, state string, city string").text(folder))
-    return scan.withColumns({name: F.url_decode(F.coalesce(name, F.lit(""))) for name in PLACE})
+    if not files.glob(spark, f"{folder}/{levels[0]}=*"):
+        return note_splits(reader.text(folder)).withColumns(dict.fromkeys(levels, F.lit("")))
+    return note_splits(reader.schema(", ".join(f"{name} string" for name in ("value", *levels))).text(folder))
 
 
 def _parse_weather(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -40,6 +40,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession, label: str = "table") -> str:
+    """An unused path in the shared folder, removed at the end of the enclosing `scratch_scope` or the application."""
+    return f"{_scratch(spark).path}/{label}-{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into a scratch Parquet table, and return that table, in `spark` if given.
 
@@ -48,7 +53,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     `scratch_scope`, or else of the application.
     """
     spark = spark or rows.sparkSession
-    path = f"{_scratch(spark).path}/{uuid.uuid4().hex}"
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

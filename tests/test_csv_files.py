@@ -4,11 +4,12 @@ from itertools import product
 import pytest
 
 from dinecast import schemas
+from dinecast.queries.reading import read_weather_files
 from dinecast.schemas import DATE, DOUBLE, LONG, TEXT
-from dinecast.sources.csv_files import load_csv_in_order, load_csv_typed, read_csv_inferred, write_csv
-from dinecast.sources.weather_files import read_city_weather
+from dinecast.sources.csv_files import load_csv_in_order, load_csv_typed, preview_csv, read_csv_inferred, write_csv
+from dinecast.sources.weather_files import read_city_weather, read_weather_folder
 from tests.odd_tables import ODD_TEXTS
-from tests.support import TINY_SPLITS, assert_rows, settings, table
+from tests.support import TINY_SPLITS, assert_rows, column, settings, table, write_tables
 
 SCHEMA = schemas.columns(first=TEXT, count=LONG, share=DOUBLE, day=DATE, last=TEXT)
 
@@ -70,3 +71,29 @@ def test_a_weather_download_is_read_by_its_own_header(spark, tmp_path):
             (None, None, None, None, None, 0.2),
             *[(date(2020, 1, 1), None, 50.0, None, 61, 0.0)] * 500,
         ]
+
+
+def test_a_preview_shows_the_first_rows_of_the_first_parts(spark, tmp_path):
+    rows = spark.range(1200, numPartitions=12).where("id IN (150, 160, 310) OR id >= 499")
+    write_csv(rows, str(tmp_path), "rows")
+    assert column(preview_csv(spark, f"{tmp_path}/rows", rows.schema), "id") == [150, 160, 310, 499, 500]
+
+
+def test_any_city_name_comes_back_from_its_weather_file(spark, tmp_path):
+    places = [("ශ්‍රී ජයවර්ධනපුර" * 20, "LK"), ("ශ්‍රී ජයවර්ධනපුර" * 20 + "!", "LK"), ("a/b=%20", ""), ("", "a/b=%20")]
+    lines = [
+        {"city": city, "state": state, "line": line}
+        for number, (city, state) in enumerate(places)
+        for line in ("", "", "", "time,temperature_2m_mean", f"2019-01-01,{number}")
+    ]
+    readings = read_weather_files(spark, write_tables(tmp_path, weather_lines=lines))
+    assert_rows(readings.select("city", "state", "temp_avg"), [(*place, float(at)) for at, place in enumerate(places)])
+
+
+def test_a_folder_of_cities_by_name_is_read_too(spark, tmp_path):
+    for city, degrees in (("Erie", 30), ("State+College", 25)):
+        (folder := tmp_path / "state=PA" / f"city={city}").mkdir(parents=True)
+        (folder / "daily.csv").write_text(f"\n\n\ntime,temperature_2m_mean\n2019-01-01,{degrees}")
+    readings = read_weather_folder(spark, str(tmp_path)).select("city", "temp_avg")
+    assert_rows(readings, [("Erie", 30.0), ("State College", 25.0)])
+    assert column(read_city_weather(spark, str(tmp_path), "Erie", "PA"), "temp_avg") == [30.0]

@@ -1,5 +1,6 @@
 """The batch jobs as an operator meets them: their outputs, reruns, bad inputs and stops halfway."""
 
+import csv
 import shutil
 from dataclasses import replace
 from pathlib import Path
@@ -18,6 +19,7 @@ from dinecast.sources.csv_files import read_csv_inferred
 from dinecast.sources.json_lines import MalformedLineError
 from dinecast.sources.outputs import read_report
 from dinecast.sources.tables import read_tables
+from dinecast.workspace import scratch_scope
 from tests.support import FEW_TREES, assert_matches_sql, assert_rows, column, sql_result
 
 
@@ -38,17 +40,19 @@ def input_dir(unpacked, tmp_path):
     return shutil.copytree(unpacked, tmp_path / "input")
 
 
-def test_cleaning_reports_replaces_its_outputs_and_stops_on_a_malformed_review(spark, input_dir, tmp_path):
+def test_cleaning_reports_replaces_outputs_and_stops_on_a_malformed_review(spark, odd_data_dir, input_dir, tmp_path):
     output = tmp_path / "cleaned"
-    for study in (replace(FEW_TREES, min_reviews=1), replace(FEW_TREES, review_limit=1500)):
+    for study in (replace(FEW_TREES, min_reviews=1), FEW_TREES):
         ingest.ingest_and_clean(spark, str(input_dir), str(output), study)
     report = read_report(spark, str(output))
     funnel = {row["stage"]: row["row_count"] for row in report["cleaning_funnel"]}
     sizes = {"restaurants": "active_restaurants", "reviews": "active_reviews", "weather": "weather_clean"}
     for name, stage in {**sizes, "daily_demand": "daily_demand"}.items():
         assert ingest.read_cleaned(spark, str(output), name).count() == funnel[stage]
-        assert len(report[f"{name}_preview"]) == 5
-    assert 1498 <= funnel["reviews"] <= 1500 and funnel["duplicates_removed"] > 0
+        parts = sorted((output / name).glob("part-*"))
+        written = [row[0] for part in parts for row in list(csv.reader(part.open(newline="")))[1:]]
+        assert [next(iter(row.values())) for row in report[f"{name}_preview"]] == written[:5]
+    assert funnel["reviews"] == len(sql_result("read_review_head", odd_data_dir)) and funnel["duplicates_removed"] > 0
     assert sum(row["review_rows"] for row in report["reviews_per_year"]) == funnel["city_reviews"]
     assert {row["status"]: row["line_count"] for row in report["business_lines"]}["malformed"] == 10
 
@@ -118,10 +122,24 @@ def test_training_writes_models_predictions_and_reports_that_agree(spark, odd_da
 
     reports = {path.name: read_csv_inferred(spark, str(path)) for path in (tmp_path / "reports").iterdir()}
     assert (reports.pop("feature_importances").count(), reports.pop("top_features").count()) == (86, 30)
+    assert reports.pop("actual_vs_predicted").dropna().count() == 3 * splits.count("test")
+    top_ten = read_report(spark, str(tmp_path))["top_boosted_features"]
+    assert [(row["model"], row["position"]) for row in top_ten] == [("boosted", number) for number in range(1, 11)]
     assert [sum(column(rows, "week_count")) for rows in reports.values()] == [3 * splits.count("test")] * 3
     (target,) = read_report(spark, str(tmp_path))["weekly_target"]
     assert target == pytest.approx(sql_result("weekly_target_summary", odd_data_dir).to_pylist()[0])
-    assert PipelineModel.load(f"{tmp_path}/models/forest").stages[-1].getNumTrees == FEW_TREES.forest.trees
+    assert PipelineModel.load(f"{tmp_path}/models/forest").stages[1].getNumTrees == FEW_TREES.forest.trees
+
+
+def test_all_stages_report_the_sizes_of_the_delivery_and_leave_no_copy_of_it(spark, odd_data_dir, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    with scratch_scope(spark):
+        summary = stages.run_all_stages(spark, odd_data_dir, FEW_TREES, str(tmp_path))
+    demand = sql_result("ingest_and_clean", odd_data_dir).to_pandas()
+    sizes = demand.business_id.nunique(), int(demand.daily_review_count.sum()), len(demand)
+    figures = summary.select("model", "restaurant_rows", "review_rows", "feature_rows")
+    assert_rows(figures, [(name, *sizes) for name in ("linear", "forest", "boosted")])
+    assert sum(column(summary, "is_best")) == 1 and not list(shared.glob("delivery-*"))
 
 
 def test_a_study_of_nothing_has_no_scores(spark, empty_data_dir):
