@@ -23,6 +23,7 @@ from dinecast.sources.tables import read_table
 from dinecast.sources.weather_files import read_city_weather
 from dinecast.streaming.cohort import ActiveRestaurantStream, DailyFeatureStream
 from dinecast.streaming.demand import DailyDemandStream, DemandSpikeStream
+from dinecast.streaming.inbox import InboxJob
 from dinecast.streaming.ingest import ReviewIngestStream
 from dinecast.streaming.scoring import WeeklyScoringStream
 from dinecast.streaming.weekly_close import WeeklyCloseStream
@@ -35,7 +36,6 @@ _STUDY_OPTIONS = {
     "last_year": "the last one",
     "min_reviews": "the fewest reviews that make a restaurant active",
     "test_year": "the ISO year on which the models are scored",
-    "review_limit": "read only this many lines of the review files",
 }
 _STREAMS = {
     "ingest": ReviewIngestStream,
@@ -97,7 +97,7 @@ def _apply_delivery(spark: SparkSession, options: argparse.Namespace, study: Stu
     elif options.kind == "reviews":
         store = ReviewStore(spark, options.store_dir)
         store.merge(store.receive(read_jsonl(spark, options.path, schemas.REVIEW_RECORD)))
-        WeatherStore(spark, options.store_dir).store_demand(store.demand.read())
+        WeatherStore(spark, options.store_dir).follow_demand(store.demand)
         changes = store.refresh_history()
     else:
         days = prepare_weather(read_city_weather(spark, options.path, study.city, study.state))
@@ -122,6 +122,7 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace, study: Study)
         raise UsageError("only the weekly-close job takes --finish")
     arguments = {name: value() for name, value in offered.items() if _takes(job_type, name)}
     job = job_type(spark, options.inbox, options.job_dir, **arguments)
+    job.max_batch_bytes = options.max_batch_mb << 20
     if options.finish:
         job.finish()
     elif options.every is None:
@@ -183,6 +184,8 @@ def _parser() -> argparse.ArgumentParser:
     ending = stream.add_mutually_exclusive_group()
     ending.add_argument("--finish", action="store_true", help="for weekly-close: also publish the weeks still open")
     ending.add_argument("--every", type=int, metavar="SECONDS", help="keep running; by default catch up and stop")
+    batch_mb = InboxJob.max_batch_bytes >> 20
+    stream.add_argument("--max-batch-mb", type=int, default=batch_mb, help=f"the most input in one batch ({batch_mb})")
     stream.add_argument("--data-dir", help="holds the business and weather tables, for announcements and features")
     stream.add_argument("--model", help="a saved model, for scoring")
     return parser

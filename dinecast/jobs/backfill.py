@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinecast import schemas
+from dinecast.operators.joins import join_lookup
 from dinecast.operators.rows import filter_year_range, union_all
 from dinecast.operators.series import daily_demand
 from dinecast.plans.records import distinct_reviews
@@ -29,16 +30,18 @@ class YearlyDemand:
     def backfill(self, year: int, archive: DataFrame, delivered: DataFrame) -> None:
         """Recount one year from the archive and a later delivery.
 
-        Repeated ids are resolved across all years first, and the archive wins. So a review that was
-        archived in one year and delivered in another adds nothing. The year's old files stay until
-        its new rows have been computed.
+        The ids that have any record in the year are resolved across all years first, and the archive wins.
+        So a review that was archived in one year and delivered in another adds nothing. The year's old
+        files stay until its new rows have been computed.
         """
         in_order = union_all(
             source.withColumn("src_pos", F.struct(F.lit(rank).alias("source"), "src_pos"))
             for rank, source in enumerate((archive, delivered))
         )
-        demand = daily_demand(filter_year_range(distinct_reviews(in_order), "date", year, year))
         with scratch_scope(self.spark):
+            ids = materialize(filter_year_range(in_order, "date", year, year).select("review_id").distinct())
+            firsts = distinct_reviews(join_lookup(in_order, ids, ["review_id"], "left_semi"))
+            demand = daily_demand(filter_year_range(firsts, "date", year, year))
             write_table(materialize(demand), self.path, f"year={year}")
 
     def read(self) -> DataFrame:

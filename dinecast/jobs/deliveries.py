@@ -1,7 +1,8 @@
 """Applying later deliveries to stored tables.
 
 Every step works out what is left to do from the stored tables themselves, and writes only that. So a
-delivery can be applied twice, or again after a stop between two writes, without harm.
+delivery can be applied twice, or again after a stop between two writes, without harm. Daily counts and
+their weather are read only around the dates that a delivery touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 
 from dinecast import schemas
 from dinecast.operators.changes import changed_rows, label_changes, unseen_rows
+from dinecast.operators.joins import semi_join
 from dinecast.operators.series import add_to_demand, daily_demand, demand_history, of_businesses
 from dinecast.plans.features import join_weather
 from dinecast.plans.records import distinct_businesses, distinct_reviews
 from dinecast.schemas import BUSINESS_DAY
+from dinecast.sources import files
 from dinecast.sources.json_lines import malformed_lines, records
 from dinecast.sources.versioned import AppendTable, KeyedTable
 from dinecast.workspace import materialize
@@ -29,7 +32,8 @@ class BusinessStore:
 
         Returns each delivered id with its `action`: 'inserted', 'updated' or 'unchanged'.
         """
-        compared = materialize(label_changes(distinct_businesses(delivered), self.businesses.read(), ["business_id"]))
+        stored = self.businesses.read_near(delivered)
+        compared = materialize(label_changes(distinct_businesses(delivered), stored, ["business_id"]))
         self.businesses.upsert(compared.where(F.col("change") != "unchanged"))
         return compared.select("business_id", F.col("change").alias("action"))
 
@@ -65,8 +69,8 @@ class ReviewStore:
     def update_demand(self) -> None:
         """Add the reviews that the daily counts don't include yet."""
         version = self.reviews.version
-        added = daily_demand(self.reviews.read(after=self.demand.version, up_to=version))
-        self.demand.upsert(add_to_demand(added, self.demand.read()), version)
+        added = self.reviews.read(after=self.demand.version, up_to=version)
+        self.demand.upsert(add_to_demand(daily_demand(added), self.demand.read_near(added)), version)
 
     def refresh_history(self) -> DataFrame:
         """Recompute the history of businesses with new reviews; store and return the rows that `change`."""
@@ -84,16 +88,28 @@ class ReviewStore:
 
 
 class WeatherStore:
-    """Daily weather, and daily demand with the weather of its day."""
+    """Daily weather, and daily demand with the weather of its day.
+
+    Bookmarks note up to which version of the weather, and of the daily counts, that demand is known to be right.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         demand = schemas.columns(schemas.DAILY_DEMAND, schemas.WEATHER_VALUES, schemas.WEATHER_FLAGS)
         self.weather = KeyedTable(spark, f"{folder}/weather", schemas.WEATHER, ["weather_date"])
         self.demand = KeyedTable(spark, f"{folder}/demand_with_weather", demand, BUSINESS_DAY)
+        self._restated = files.Bookmark(spark, f"{folder}/restated_weather_version")
+        self._followed = files.Bookmark(spark, f"{folder}/followed_demand_version")
 
     def store_demand(self, demand: DataFrame) -> None:
         """Store those daily counts that are new or have changed, with the weather that is stored now."""
-        self.demand.upsert(join_weather(changed_rows(demand, self.demand.read(), BUSINESS_DAY), self.weather.read()))
+        changed = changed_rows(demand, self.demand.read_near(demand), BUSINESS_DAY)
+        self.demand.upsert(join_weather(changed, self.weather.read()))
+
+    def follow_demand(self, counts: KeyedTable) -> None:
+        """`store_demand` for the days that a table of daily counts has changed since the last call."""
+        version, days = counts.version, materialize(counts.changed_after(self._followed.read()))
+        self.store_demand(materialize(semi_join(counts.read_near(days), days, BUSINESS_DAY)))
+        self._followed.write(version)
 
     def revise(self, days: DataFrame) -> DataFrame:
         """Upsert cleaned weather and restate the demand; returns what `restate_demand` does."""
@@ -110,9 +126,11 @@ class WeatherStore:
         `change` is 'filled' where the row had no weather, and 'revised' otherwise.
         """
         values = F.struct(*schemas.WEATHER_VALUES.names)
-        stored = self.demand.read().select(*schemas.DAILY_DEMAND.names, values.alias("before"))
+        version, days = self.weather.version, self.weather.changed_after(self._restated.read()).toDF("date")
+        stored = self.demand.read_near(days).select(*schemas.DAILY_DEMAND.names, values.alias("before"))
         change = F.when(F.isnull("before.temp_avg"), "filled").otherwise("revised").alias("change")
         outdated = join_weather(stored, self.weather.read()).where(F.col("before") != values)
         restated = materialize(outdated.select(*self.demand.schema.names, change))
         self.demand.upsert(restated)
+        self._restated.write(version)
         return restated

@@ -10,6 +10,7 @@ from dinecast.models.evaluation import train_and_test
 from dinecast.models.regressors import assemble_features, fit_boosted_trees
 from dinecast.operators.rows import no_rows
 from dinecast.queries import inputs
+from dinecast.schemas import PREDICTIONS
 from dinecast.sources.lines import write_lines
 from dinecast.sources.outputs import write_model
 from dinecast.sources.tables import read_table
@@ -17,9 +18,9 @@ from dinecast.streaming.cohort import ActiveRestaurantStream, DailyFeatureStream
 from dinecast.streaming.demand import DailyDemandStream, DemandSpikeStream
 from dinecast.streaming.inbox import ARRIVING_REVIEW, InboxJob, replay
 from dinecast.streaming.ingest import ReviewIngestStream
-from dinecast.streaming.scoring import PREDICTIONS, WeeklyScoringStream
+from dinecast.streaming.scoring import WeeklyScoringStream
 from dinecast.streaming.weekly_close import WeeklyCloseStream
-from dinecast.workspace import new_folder
+from dinecast.workspace import new_folder, scratch_path
 
 
 def stream_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +82,7 @@ def stream_weekly_scoring(spark: SparkSession, data_dir: str, study: Study = DEF
 
 
 def _folders(spark: SparkSession) -> tuple[str, str]:
-    folder = new_folder(spark, "stream")
-    return f"{folder}/inbox", folder
+    return scratch_path(spark, "inbox"), new_folder(spark, "stream")
 
 
 def _replay_reviews(job: InboxJob, data_dir: str, order: str = "src_pos") -> None:

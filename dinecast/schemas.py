@@ -134,6 +134,7 @@ MODEL_INPUTS = columns(
     season_winter=INT,
 )
 DESIGN_MATRIX = columns(columns(business_id=TEXT, split=TEXT, weekly_review_count=LONG), MODEL_INPUTS)
+PREDICTIONS = columns(business_id=TEXT, year=INT, week=INT, actual=LONG, predicted=DOUBLE)
 
 
 class KeyedSchema(NamedTuple):

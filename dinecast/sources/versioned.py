@@ -3,15 +3,17 @@
 Each version is written to a folder of its own, and counts once a marker file is there. So readers
 see the old table until then, and a stopped writer does no harm. Writing the latest version
 again does nothing, which makes a replayed micro-batch harmless. A table has one writer at a time.
-Files are never changed or removed.
+Files are never changed or removed, as a reader may still be using them.
 """
 
+import json
+import operator
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -19,19 +21,16 @@ from dinecast import schemas
 from dinecast.operators.rows import dedupe_keep_first, no_rows, union_all
 from dinecast.sources import files
 
-_MARKER = "_COMMITTED"
+_MARKERS = "_versions"
+
+# By partition, the folders that make it up: a snapshot, and then the sets of changes after it.
+_Layout = dict[str, list[str]]
 
 
 class StaleVersionError(RuntimeError):
     """A writer is behind its table, as when a stream has lost its checkpoint but kept its tables."""
 
 
-class _Commit(NamedTuple):
-    version: int
-    kind: str
-    path: str
-
-
 @dataclass(frozen=True)
 class _VersionedTable:
     spark: SparkSession
@@ -41,30 +40,28 @@ class _VersionedTable:
     @property
     def version(self) -> int:
         """The latest committed version; -1 before the first."""
-        return max((commit.version for commit in self._commits()), default=-1)
-
-    def _commits(self, up_to: int | None = None) -> list[_Commit]:
-        commits = []
-        for marker in files.glob(self.spark, f"{self.path}/*/{_MARKER}"):
-            folder = marker.removesuffix(f"/{_MARKER}")
-            version, kind, _ = folder.rpartition("/")[2].split("-")
-            if up_to is None or int(version) <= up_to:
-                commits.append(_Commit(int(version), kind, folder))
-        return sorted(commits)
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
+        return max(self._folders(), default=-1)
+
+    def _folders(self, after: int = -1, up_to: int | None = None) -> dict[int, str]:
+        names = [marker.rpartition("/_")[2] for marker in files.glob(self.spark, f"{self.path}/{_MARKERS}/_*")]
+        folders = {int(name.partition("-")[0]): name for name in names}
+        return {number: folders[number] for number in folders if after < number and (up_to is None or number <= up_to)}
+
+    def _new_folder(self, version: int) -> str | None:
+        """A name for the version's folder, or None if it is committed already."""
         latest = self.version
         if version < latest:
             raise StaleVersionError(f"Cannot write version {version} of {self.path}, which is at version {latest}")
-        if version > latest:
-            folder = f"{self.path}/{version:08d}-{kind}-{uuid.uuid4().hex}"
-            rows.write.parquet(folder)
-            files.write_text(self.spark, f"{folder}/{_MARKER}", "")
+        return f"{version:08d}-{uuid.uuid4().hex}" if version > latest else None
+
+    def _commit(self, folder: str, note: str = "") -> None:
+        files.write_text(self.spark, f"{self.path}/{folder}/_marker", note)
+        files.move(self.spark, f"{self.path}/{folder}/_marker", f"{self.path}/{_MARKERS}/_{folder}")
 
-    def _scan(self, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
-        if not commits:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[commit.path for commit in commits])
+    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def _or_next(self, version: int | None) -> int:
         return self.version + 1 if version is None else version
@@ -76,54 +73,93 @@ class AppendTable(_VersionedTable):
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add the rows as the given version, or as the next."""
-        self._commit(rows.select(*self.schema.names), self._or_next(version), "rows")
+        if folder := self._new_folder(self._or_next(version)):
+            rows.select(*self.schema.names).write.parquet(f"{self.path}/{folder}")
+            self._commit(folder)
 
     def read(self, after: int = -1, up_to: int | None = None) -> DataFrame:
         """The rows of all versions, or of those after one and up to another."""
-        return self._scan([commit for commit in self._commits(up_to) if commit.version > after], self.schema)
+        return self._scan(self._folders(after, up_to).values(), self.schema)
 
 
 @dataclass(frozen=True)
 class KeyedTable(_VersionedTable):
     """A table with one row per key; keys are never null.
 
-    An upsert writes only the rows that it is given, and readers lay these over the latest snapshot.
-    After `max_change_sets` upserts, the next one writes a new snapshot, so that reads stay cheap.
+    If a key is a date, the table is partitioned by its year and each file is in order of date. Otherwise it has
+    `buckets` partitions by a hash of the keys. An upsert writes only the rows that it is given, and readers lay
+    these over their partition's snapshot. A partition with `max_change_sets` of them gets a new snapshot.
     """
 
     keys: Sequence[str]
     max_change_sets: int = 16
+    buckets: int = 4
 
     def upsert(self, rows: DataFrame, version: int | None = None, withdraw: DataFrame | None = None) -> None:
         """Insert the rows or let them replace the stored ones, and delete the keys in `withdraw`."""
         version = self._or_next(version)
+        if not (folder := self._new_folder(version)):
+            return
         parts = [rows.select(*self.schema.names, F.lit(False).alias("_withdrawn"))]
         if withdraw is not None:
             parts.append(withdraw.select(*self.keys, F.lit(True).alias("_withdrawn")))
-        changes = union_all(parts).withColumn("_age", F.lit(-version).cast("long"))
-        live = self._live_commits()
-        if 0 < len(live) <= self.max_change_sets:
-            self._commit(changes, version, "changes")
-        else:
-            self._commit(self._apply(self.read(), changes), version, "snapshot")
+        written = union_all(parts).withColumn("_age", F.lit(-version).cast("long"))
+        layout = self._layout()
+        if due := {name: layout.pop(name) for name in list(layout) if len(layout[name]) > self.max_change_sets}:
+            written = union_all([written, self._current(due).join(written, list(self.keys), "left_anti")])
+        in_order = written.withColumn("part", self._partition()).sortWithinPartitions("part", *self._dates())
+        in_order.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        for path in files.glob(self.spark, f"{self.path}/{folder}/part=*"):
+            name = path.rpartition("/")[2]
+            layout.setdefault(name, []).append(f"{folder}/{name}")
+        self._commit(folder, json.dumps(layout))
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at an earlier version. Later upserts don't affect it."""
-        live = self._live_commits(up_to)
-        snapshot = self._scan(live[:1], self.schema)
-        if len(live) <= 1:
-            return snapshot
-        changes = self._scan(live[1:], schemas.columns(self.schema, _withdrawn=BooleanType(), _age=schemas.LONG))
-        if len(live) > 2:
-            changes = dedupe_keep_first(changes, self.keys, "_age", together=changes.columns)
-        return self._apply(snapshot, changes)
-
-    def _live_commits(self, up_to: int | None = None) -> list[_Commit]:
-        """The latest snapshot, then the change sets after it."""
-        commits = self._commits(up_to)
-        start = max((index for index, commit in enumerate(commits) if commit.kind == "snapshot"), default=0)
-        return commits[start:]
-
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        kept = rows.join(changes, list(self.keys), "left_anti")
-        return union_all([kept, changes.where(~F.col("_withdrawn"))]).select(*self.schema.names)
+        return self._current(self._layout(up_to))
+
+    def read_near(self, rows: DataFrame, up_to: int | None = None) -> DataFrame:
+        """`read`, of only the partitions that the rows fall in, and there from their first date to their last."""
+        layout = self._layout(up_to)
+        ends = [end(F.unix_date(day)) for day in self._dates() for end in (F.min, F.max)]
+        touched = rows.groupBy(self._partition()).agg(F.array(*ends)).collect() if layout else []
+        near = self._current({name: layout[name] for part, _ in touched if (name := f"part={part}") in layout})
+        for day in self._dates():
+            spans = [F.col(day).between(*[F.date_from_unix_date(F.lit(end)) for end in span]) for _, span in touched]
+            near = near.where(reduce(operator.or_, spans, F.lit(False)))
+        return near
+
+    def changed_after(self, version: int) -> DataFrame:
+        """The keys that later versions wrote or withdrew."""
+        written = self._scan(self._folders(after=version).values(), self._file_schema())
+        return written.where(F.col("_age") < -version).select(*self.keys).distinct()
+
+    def superseded(self) -> list[str]:
+        """The folders that only earlier versions need. They may be deleted once nothing reads or follows those."""
+        root = files.qualified(self.spark, self.path)
+        committed = tuple(f"{root}/{folder}/" for folder in self._folders().values())
+        stored = {path for path in files.glob(self.spark, f"{root}/*/part=*") if path.startswith(committed)}
+        return sorted(stored - {f"{root}/{folder}" for folders in self._layout().values() for folder in folders})
+
+    def _layout(self, up_to: int | None = None) -> _Layout:
+        if not (folders := self._folders(up_to=up_to)):
+            return {}
+        return json.loads(files.read_text(self.spark, f"{self.path}/{_MARKERS}/_{folders[max(folders)]}"))
+
+    def _current(self, layout: _Layout) -> DataFrame:
+        rows = self._scan([folders[0] for folders in layout.values()], self._file_schema())
+        if (depth := max(map(len, layout.values()), default=0)) > 1:
+            changes = self._scan([folder for folders in layout.values() for folder in folders[1:]], rows.schema)
+            if depth > 2:
+                changes = dedupe_keep_first(changes, self.keys, "_age", together=changes.columns)
+            rows = union_all([rows.join(changes, list(self.keys), "left_anti"), changes])
+        return rows.where(~F.col("_withdrawn").eqNullSafe(True)).select(*self.schema.names)
+
+    def _file_schema(self) -> StructType:
+        return schemas.columns(self.schema, _withdrawn=BooleanType(), _age=schemas.LONG)
+
+    def _dates(self) -> list[str]:
+        return [name for name in self.keys if self.schema[name].dataType == schemas.DATE][:1]
+
+    def _partition(self) -> Column:
+        return F.year(*self._dates()) if self._dates() else F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets))

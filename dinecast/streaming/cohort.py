@@ -16,7 +16,7 @@ from dinecast.plans.records import usable_reviews
 from dinecast.schemas import BUSINESS_DAY, DATE, INT, LONG, TEXT, TIMESTAMP
 from dinecast.sources.versioned import AppendTable, KeyedTable
 from dinecast.spatial.competition import competition_around
-from dinecast.streaming.inbox import ARRIVING_REVIEW, InboxJob, first_arrivals
+from dinecast.streaming.inbox import ARRIVING_REVIEW, FirstReviewsJob
 from dinecast.workspace import materialize
 
 _REVIEW = schemas.columns(business_id=TEXT, review_id=TEXT, received_at=TIMESTAMP)
@@ -24,7 +24,7 @@ _EARLY_REVIEWS = schemas.columns(_REVIEW, date=DATE, src_pos=LONG, ordinal=INT)
 _ANNOUNCEMENTS = schemas.columns(_REVIEW, first_date=DATE)
 
 
-class _CohortStream(InboxJob):
+class _CohortStream(FirstReviewsJob):
     """A stream of the reviews that count towards a study's cohort, each id once."""
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, businesses: DataFrame, study: Study) -> None:
@@ -32,12 +32,12 @@ class _CohortStream(InboxJob):
         self.study = study
         self.restaurants = materialize(cleaned_restaurants(city_listings(businesses, study)))
 
-    def _counted_reviews(self, reader: DataStreamReader) -> DataFrame:
+    def reviews(self, reader: DataStreamReader) -> DataFrame:
         landed = self.spark.read.schema(ARRIVING_REVIEW).option("recursiveFileLookup", True).parquet(self.inbox)
         arriving = reader.schema(ARRIVING_REVIEW).parquet(self.inbox)
         in_years = filter_year_range(arriving, "date", self.study.first_year, self.study.last_year)
         listed = join_lookup(in_years, self.restaurants.select("business_id"), ["business_id"], typical=landed)
-        return first_arrivals(usable_reviews(listed), ["review_id"])
+        return usable_reviews(listed)
 
 
 class ActiveRestaurantStream(_CohortStream):
@@ -50,9 +50,6 @@ class ActiveRestaurantStream(_CohortStream):
         self.early_reviews = AppendTable(spark, f"{folder}/early_reviews", _EARLY_REVIEWS)
         self.announcements = AppendTable(spark, f"{folder}/announcements", _ANNOUNCEMENTS)
 
-    def source(self, reader: DataStreamReader) -> DataFrame:
-        return self._counted_reviews(reader).select(*_REVIEW.names, "date", "src_pos")
-
     def process(self, rows: DataFrame, version: int) -> None:
         needed, business = self.study.min_reviews, Window.partitionBy("business_id")
         earlier = of_businesses(self.early_reviews.read(up_to=version - 1), rows).drop("ordinal")
@@ -90,11 +87,8 @@ class DailyFeatureStream(_CohortStream):
         self.competition = KeyedTable(spark, f"{folder}/competition", *schemas.STUDY_TABLES["competition"])
         self.features = KeyedTable(spark, f"{folder}/features", *schemas.STUDY_TABLES["features"])
 
-    def source(self, reader: DataStreamReader) -> DataFrame:
-        return self._counted_reviews(reader).select(*BUSINESS_DAY)
-
     def process(self, rows: DataFrame, version: int) -> None:
-        self.demand.upsert(add_to_demand(daily_demand(rows), self.demand.read(up_to=version - 1)), version)
+        self.demand.upsert(add_to_demand(daily_demand(rows), self.demand.read_near(rows, up_to=version - 1)), version)
         all_demand = self.demand.read(up_to=version)
         totals = of_businesses(all_demand, rows).groupBy("business_id").agg(F.sum("daily_review_count").alias("total"))
         reviewed = materialize(totals.where(F.col("total") >= self.study.min_reviews).select("business_id"))

@@ -10,31 +10,30 @@ from dinecast.operators.series import add_to_demand, demand_spikes, of_businesse
 from dinecast.plans.records import usable_reviews
 from dinecast.schemas import BUSINESS_DAY
 from dinecast.sources.versioned import KeyedTable
-from dinecast.streaming.inbox import ARRIVING_REVIEW, InboxJob, first_arrivals
+from dinecast.streaming.inbox import ARRIVING_REVIEW, FirstReviewsJob
 from dinecast.workspace import materialize
 
 _DEMAND = schemas.columns(schemas.DAILY_DEMAND, last_received_at=schemas.TIMESTAMP)
 _SPIKES = schemas.columns(schemas.DAILY_DEMAND, moving_avg_7_day=schemas.DOUBLE)
 
 
-class DailyDemandStream(InboxJob):
+class DailyDemandStream(FirstReviewsJob):
     """Counts Parquet review records into `demand`, each id once. A batch writes only the days it changes."""
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str) -> None:
         super().__init__(spark, inbox, folder)
         self.demand = KeyedTable(spark, f"{folder}/daily_demand", _DEMAND, BUSINESS_DAY)
 
-    def source(self, reader: DataStreamReader) -> DataFrame:
-        reviews = usable_reviews(reader.schema(ARRIVING_REVIEW).parquet(self.inbox))
-        return first_arrivals(reviews, ["review_id"]).select(*BUSINESS_DAY, "received_at")
+    def reviews(self, reader: DataStreamReader) -> DataFrame:
+        return usable_reviews(reader.schema(ARRIVING_REVIEW).parquet(self.inbox))
 
     def process(self, rows: DataFrame, version: int) -> None:
         added = rows.groupBy(*BUSINESS_DAY).agg(
             F.count("*").alias("daily_review_count"), F.max("received_at").alias("last_received_at")
         )
         latest = F.greatest("last_received_at", "before.last_received_at")
-        days = add_to_demand(added, self.demand.read(up_to=version - 1)).withColumn("last_received_at", latest)
-        self.demand.upsert(days, version)
+        days = add_to_demand(added, self.demand.read_near(rows, up_to=version - 1))
+        self.demand.upsert(days.withColumn("last_received_at", latest), version)
 
 
 class DemandSpikeStream(DailyDemandStream):

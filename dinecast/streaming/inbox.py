@@ -1,12 +1,16 @@
-"""Streams over an inbox folder, into which deliveries are moved whole and in order, one subfolder each."""
+"""Streams over an inbox folder, into which deliveries are moved whole and in order, one subfolder each.
+
+Files are taken in the order in which they were modified, which `land` makes the order of their names.
+"""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from dinecast.operators.rows import union_all
 from dinecast.schemas import LONG, TEXT, TIMESTAMP, columns
 from dinecast.session import default_settings, is_local
 from dinecast.sources import files
@@ -31,8 +35,12 @@ class InboxJob(ABC):
     Each micro-batch writes to each table under its own number as the version, and reads the tables as
     of a version too. So a batch that is replayed after a failure completes the writes that are
     missing, from the same inputs, and repeats none.
+
+    A backlog drains in batches of at most `max_batch_bytes` of files, or of one file that is larger.
     """
 
+    max_batch_bytes = 16 << 30
+
     def __init__(self, spark: SparkSession, inbox: str, folder: str) -> None:
         self.spark = spark
         self.inbox = inbox
@@ -52,7 +60,9 @@ class InboxJob(ABC):
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start from the checkpoint, with the arguments of `DataStreamWriter.trigger`."""
-        rows = self.source(self.spark.readStream.option("recursiveFileLookup", True))
+        # By default Spark would pass over a file that is a week older than the newest.
+        options = {"recursiveFileLookup": True, "maxBytesPerTrigger": self.max_batch_bytes, "maxFileAge": "36500d"}
+        rows = self.source(self.spark.readStream.options(**options))
         writer = rows.writeStream.outputMode("update").foreachBatch(self._run_batch).trigger(**trigger)
         # Every partition opens a store of its own, and Spark's default of 200 is too many for one machine.
         per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
@@ -68,18 +78,33 @@ class InboxJob(ABC):
             self.process(self.stage(batch), version)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], order: str = "src_pos") -> DataFrame:
-    """The first row of each key, once, in the micro-batch in which the key first appears.
+class FirstReviewsJob(InboxJob):
+    """A job whose micro-batches hold each review once: its copy with the lowest `src_pos`, when its id first appears.
 
-    `dropDuplicates` would keep an arbitrary copy from within a batch. An aggregate keeps the one with
-    the lowest `order`, and drops the others before the shuffle. It emits a key again when a later
-    batch repeats it, which the batch times give away. There is no watermark, because a copy may come
-    any time later; so the state holds one row per key, and the stream should carry no spare column.
+    The state counts the copies of each id, so an id is new if all of them are in the present batch. Unlike
+    `dropDuplicates`, this picks no arbitrary copy, and merges the copies of a hot id before the shuffle. There is
+    no watermark, because a copy may come any time later.
     """
-    first = F.min_by(F.struct(*[name for name in stream.columns if name not in keys]), order).alias("_first")
-    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
-    timed = stream.withColumn("_batch_time", F.current_timestamp())
-    return timed.groupBy(*keys).agg(first, is_new).where("_is_new").select(*keys, "_first.*")
+
+    @abstractmethod
+    def reviews(self, reader: DataStreamReader) -> DataFrame:
+        """The stream of reviews, copies included, with `review_id`, `src_pos` and what `process` needs."""
+
+    def source(self, reader: DataStreamReader) -> DataFrame:
+        reviews = self.reviews(reader)
+        return union_all([reviews, reviews.groupBy("review_id").agg(F.count("*").alias("_copies"))])
+
+    def stage(self, batch: DataFrame) -> DataFrame:
+        first = F.min_by(F.struct(*batch.drop("review_id", "_copies").columns), "src_pos").alias("_first")
+        is_new = (F.count("src_pos") == F.max("_copies")).alias("_is_new")
+        arrivals = batch.groupBy("review_id").agg(first, is_new)
+        return super().stage(arrivals.where("_is_new").select("review_id", "_first.*"))
+
+
+def land(spark: SparkSession, delivery: str, inbox: str) -> None:
+    """Move a finished folder of files into an inbox, to be read in the order of their names."""
+    files.stamp_in_order(spark, files.part_files(spark, delivery))
+    files.move(spark, delivery, f"{inbox}/{delivery.rstrip('/').rpartition('/')[2]}")
 
 
 def replay(
@@ -87,12 +112,14 @@ def replay(
     order: str,
     inbox: str,
     deliveries: int = 3,
-    write: Callable[[DataFrame, str], None] = lambda rows, path: rows.write.parquet(path),
+    write: Callable[[DataFrame, str], None] | None = None,
 ) -> Iterator[str]:
     """Land a stored table in an inbox as deliveries of about equal size, in `order`; yield after each.
 
-    This seeds a streaming job with history. A delivery is written beside the inbox and then moved in.
+    This seeds a streaming job with history. A delivery is written beside the inbox, by default as Parquet files
+    that hold consecutive ranges of `order`, and then moved in.
     """
+    write = write or (lambda part, path: part.repartitionByRange(order).write.parquet(path))
     shares = [index / deliveries for index in range(1, deliveries + 1)]
     # As text, timestamps make the trip through Python without meeting a time zone.
     bounds = rows.agg(F.percentile_approx(order, shares).cast("array<string>")).first()[0] or []
@@ -102,5 +129,5 @@ def replay(
         part = part.where(F.col(order) <= cuts[index]) if index < len(cuts) else part
         name = f"delivery-{index:05d}"
         write(part, f"{inbox}-staging/{name}")
-        files.move(rows.sparkSession, f"{inbox}-staging/{name}", f"{inbox}/{name}")
+        land(rows.sparkSession, f"{inbox}-staging/{name}", inbox)
         yield name

@@ -7,12 +7,10 @@ from pyspark.sql.streaming import DataStreamReader
 
 from dinecast import schemas
 from dinecast.models.regressors import predict
-from dinecast.schemas import DOUBLE, INT, LONG, TEXT
+from dinecast.schemas import DOUBLE, LONG, PREDICTIONS
 from dinecast.sources.versioned import AppendTable
 from dinecast.streaming.inbox import InboxJob
 
-PREDICTIONS = schemas.columns(business_id=TEXT, year=INT, week=INT, actual=LONG, predicted=DOUBLE)
-
 _SUMS = schemas.columns(scored_rows=LONG, absolute_error=DOUBLE, squared_error=DOUBLE)
 _RUNNING_ERRORS = schemas.columns(_SUMS, batch=LONG, mae=DOUBLE, rmse=DOUBLE)
 

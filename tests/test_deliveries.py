@@ -42,6 +42,24 @@ def test_a_merge_that_stopped_between_its_writes_is_completed_by_the_next(spark,
         assert_rows(store.demand.read(), [("a", date(2019, 1, 1), 2), ("a", date(2019, 1, 2), 1)])
 
 
+def test_a_one_day_delivery_neither_reads_nor_rewrites_other_years(spark, tmp_path):
+    def deliver(rows, temp_avg: float) -> None:
+        store.merge(rows)
+        with_weather.follow_demand(store.demand)
+        with_weather.revise(table(spark, schemas.WEATHER, [(date(2019, 5, 5), None, temp_avg, None, None, 0.0)]))
+
+    store, with_weather = ReviewStore(spark, str(tmp_path)), WeatherStore(spark, str(tmp_path))
+    deliver(reviews(spark, a="2018-05-05", b="2019-05-05"), 50.0)
+    other_year = {path: path.read_bytes() for path in tmp_path.glob("*/*/part=2018/*.parquet")}
+    for path in other_year:
+        path.write_text("made up, so that reading it fails")
+    deliver(reviews(spark, c="2019-05-05"), 60.0)
+    assert len(other_year) == 2 and set(tmp_path.glob("*/*/part=2018/*.parquet")) == set(other_year)
+    for path, content in other_year.items():
+        path.write_bytes(content)
+    assert_rows(with_weather.demand.read().select("daily_review_count", "temp_avg"), [(1, None), (2, 60.0)])
+
+
 def test_a_malformed_line_is_quarantined_once(spark, tmp_path):
     store = ReviewStore(spark, str(tmp_path))
     # The cut-off line is made up for the test.

@@ -1,4 +1,6 @@
 import os
+import shutil
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -31,6 +33,21 @@ def test_upserts_replace_insert_and_withdraw_across_snapshots(spark, tmp_path):
         assert_rows(stored.read(up_to=version), state.items())
 
 
+def test_only_a_partition_that_keeps_changing_gets_a_new_snapshot(spark, tmp_path):
+    schema = schemas.columns(day=schemas.DATE, value=schemas.LONG)
+    stored = KeyedTable(spark, str(tmp_path), schema, ["day"], max_change_sets=1)
+    quiet, busy = [(date(2018, 5, 5), 0), (date(2019, 1, 1), 0)], date(2019, 5, 5)
+    for rows in (quiet, [(busy, 1)], [(busy, 2)]):
+        stored.upsert(table(spark, schema, rows))
+    assert [len(list(tmp_path.glob(f"*/part={year}"))) for year in (2018, 2019)] == [1, 3]
+    assert_rows(stored.changed_after(1), [(busy,)])
+    assert len(stored.superseded()) == 2
+    for folder in stored.superseded():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert_rows(stored.read(), [*quiet, (busy, 2)])
+    assert_rows(stored.read_near(table(spark, schema, [(busy, 9)])), [(busy, 2)])
+
+
 def test_writing_the_latest_version_again_does_nothing_and_an_older_one_fails(spark, tmp_path):
     stored = AppendTable(spark, str(tmp_path), SCHEMA)
     for version, value in ((0, 1), (1, 2), (1, 99)):

@@ -13,16 +13,17 @@ from dinecast.functions import metrics
 from dinecast.models.evaluation import train_and_test
 from dinecast.models.regressors import assemble_features, fit_boosted_trees, predict
 from dinecast.queries import inputs, streams
+from dinecast.schemas import PREDICTIONS
 from dinecast.sources.lines import write_lines
 from dinecast.sources.outputs import write_model
 from dinecast.sources.tables import read_table
 from dinecast.streaming.cohort import ActiveRestaurantStream, DailyFeatureStream
-from dinecast.streaming.demand import DemandSpikeStream
+from dinecast.streaming.demand import DailyDemandStream, DemandSpikeStream
 from dinecast.streaming.inbox import InboxJob, replay
 from dinecast.streaming.ingest import ReviewIngestStream
-from dinecast.streaming.scoring import PREDICTIONS, WeeklyScoringStream
+from dinecast.streaming.scoring import WeeklyScoringStream
 from dinecast.streaming.weekly_close import WeeklyCloseStream
-from tests.support import FEW_TREES, assert_matches_sql, assert_rows, column, write_input, write_tables
+from tests.support import FEW_TREES, assert_matches_sql, assert_rows, column, settings, write_input, write_tables
 
 
 @pytest.fixture
@@ -77,6 +78,24 @@ def test_a_half_written_batch_is_completed_once(spark, odd_data_dir, folders, jo
     assert_matches_sql(result.read(), statement, odd_data_dir)
 
 
+@pytest.mark.parametrize(
+    ("job_type", "order", "result", "statement"),
+    [
+        (DailyDemandStream, "src_pos", lambda job: job.demand.read(), "stream_daily_demand"),
+        (WeeklyCloseStream, "received_at", lambda job: job.finish() or job.weekly_figures(), "stream_weekly_close"),
+    ],
+)
+def test_a_backlog_drains_in_bounded_batches(spark, odd_data_dir, folders, job_type, order, result, statement):
+    job = job_type(spark, *folders)
+    job.max_batch_bytes = 1
+    three_files = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"}
+    with settings(spark, three_files):
+        list(replay(read_table(spark, odd_data_dir, "reviews"), order, job.inbox, 2))
+        job.catch_up()
+    assert len(list(Path(job.folder, "checkpoint", "commits").glob("[0-9]"))) == 6
+    assert_matches_sql(result(job), statement, odd_data_dir)
+
+
 def test_weeks_are_published_once_despite_a_failure(spark, odd_data_dir, folders):
     job = WeeklyCloseStream(spark, *folders)
     deliveries = replay(read_table(spark, odd_data_dir, "reviews"), "received_at", job.inbox, 5)
