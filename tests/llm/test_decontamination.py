@@ -1,6 +1,8 @@
 import math
 import random
+import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -91,7 +93,11 @@ def test_empty_tables(spark):
 
 
 def test_the_query_names_the_items_that_each_document_quotes(spark, large_data_dir):
-    docs, items = (pq.read_table(f"{large_data_dir}/{name}.parquet").to_pylist() for name in ("documents", "benchmark"))
-    quoted = {(doc["doc_id"], item["item_id"]) for doc in docs for item in items if item["text"] in doc["text"]}
+    def plain(name):
+        ids, texts = pq.read_table(f"{large_data_dir}/{name}.parquet").columns[:2]
+        return list(zip(ids.to_pylist(), [" ".join(re.findall(r"\w+", text.lower())) for text in texts.to_pylist()]))
+
+    pairs = product(plain("documents"), plain("benchmark"))
+    quoted = {(doc_id, item_id) for (doc_id, text), (item_id, item) in pairs if item in text}
     flagged = queries.benchmark_leaks(spark, large_data_dir).where("contaminated").collect()
     assert quoted and {(row.doc_id, int(item)) for row in flagged for item in row["items"].split(",")} == quoted
