@@ -26,3 +26,13 @@ def label_changes(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Da
 def changed_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that are new or differ from the stored ones, with their `change`."""
     return label_changes(rows, stored, keys).where(F.col("change") != "unchanged")
+
+
+def all_changes(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`changed_rows` of a whole new table, and as 'deleted' the stored rows that it lacks."""
+    now, before = F.col("_now"), F.col("_before")
+    sides = [table.select(*keys, F.struct(*rows.columns)) for table in (rows, stored)]
+    paired = sides[0].toDF(*keys, "_now").join(sides[1].toDF(*keys, "_before"), list(keys), "full")
+    change = F.when(before.isNull(), "inserted").when(now.isNull(), "deleted").otherwise("updated").alias("change")
+    differing = paired.where(~now.eqNullSafe(before))
+    return differing.select(F.coalesce(now, before).alias("row"), change).select("row.*", "change")

@@ -106,10 +106,14 @@ def drop_reasons(features: DataFrame) -> DataFrame:
     )
 
 
-def one_hot(rows: DataFrame, column: str, levels: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Add a 0/1 column per level. The smallest value that occurs is the base level, and is 0 in all."""
+def one_hot(
+    rows: DataFrame, column: str, levels: Sequence[str], by: Sequence[str] = (), base: str | None = None
+) -> DataFrame:
+    """Add a 0/1 column per level. The `base` level, by default the smallest value that occurs, is 0 in all."""
     lowest = F.min(column).alias("_base")
-    if by:
+    if base is not None:
+        based = rows.withColumn("_base", F.lit(base))
+    elif by:
         based = join_lookup(rows, materialize(rows.groupBy(*by).agg(lowest)), by, spread=rows.columns)
     else:
         based = rows.withColumn("_base", F.lit(rows.agg(lowest).first()[0]))
@@ -125,5 +129,10 @@ def split_by_year(test_year: int) -> Column:
 
 def design_matrix(panel: DataFrame, test_year: int, by: Sequence[str] = ()) -> DataFrame:
     """Store the panel, and give each week its `split`, the target and the 43 unscaled features."""
-    encoded = one_hot(materialize(panel), "season", _ENCODED_SEASONS, by)
+    return encode_panel(materialize(panel), test_year, by)
+
+
+def encode_panel(panel: DataFrame, test_year: int, by: Sequence[str] = (), base_season: str | None = None) -> DataFrame:
+    """`design_matrix` of a stored panel. For a model that learned from another panel, give that one's base season."""
+    encoded = one_hot(panel, "season", _ENCODED_SEASONS, by, base_season)
     return encoded.withColumn("split", split_by_year(test_year)).select(*by, *schemas.DESIGN_MATRIX.names)

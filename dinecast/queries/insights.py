@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dinecast.config import DEFAULT_STUDY, Study
 from dinecast.models.evaluation import train_and_test
+from dinecast.models.weather_effects import adjusted_effects
 from dinecast.operators.profiling import correlations, drift
 from dinecast.plans import cuisine_demand, markets
 from dinecast.plans.panel import MODEL_FEATURES, TARGET
@@ -20,6 +21,12 @@ def weather_effect_by_cuisine(spark: SparkSession, data_dir: str, study: Study =
     return cuisine_demand.weather_effect(restaurants, demand, inputs.weather(spark, data_dir), study)
 
 
+def adjusted_weather_effects(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """How much and how surely rain, frost and holidays move daily demand, with restaurant, weekday and month equal."""
+    demand = inputs.cohort_demand(spark, data_dir, study).demand
+    return adjusted_effects(demand, inputs.weather(spark, data_dir), study)
+
+
 def holiday_lift(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each cuisine's demand on every holiday, against ordinary days of the same weekday around it."""
     return cuisine_demand.holiday_lift(*inputs.cohort_demand(spark, data_dir, study), study)

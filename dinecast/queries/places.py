@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dinecast.config import DEFAULT_STUDY, Study
 from dinecast.operators.series import weekly_demand
-from dinecast.plans.records import distinct_businesses
+from dinecast.plans import rivals
+from dinecast.plans.records import distinct_businesses, distinct_restaurants
 from dinecast.queries import inputs
-from dinecast.sources.tables import read_tables
+from dinecast.sources.tables import read_table, read_tables
 from dinecast.sources.weather_files import weather_stations
 from dinecast.spatial import competition, districts
+from dinecast.spatial.openings import opening_impact
 from dinecast.spatial.radius import competition_within
 from dinecast.spatial.stations import nearest_stations
 
@@ -44,6 +46,19 @@ def nearby_weekly_demand(spark: SparkSession, data_dir: str, study: Study = DEFA
     return competition.nearby_weekly_demand(restaurants, weekly_demand(demand))
 
 
+def rival_opening_impact(spark: SparkSession, data_dir: str, days: int = 91) -> DataFrame:
+    """How established restaurants' demand moves when a competitor opens nearby, against the rest of their city."""
+    restaurants = distinct_restaurants(read_table(spark, data_dir, "businesses"))
+    return opening_impact(restaurants, inputs.all_demand(spark, data_dir), days)
+
+
+def shared_reviewer_rivals(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, count: int = 10
+) -> DataFrame:
+    """Each cohort restaurant's closest rivals by the reviewers that they share, and whether they are nearby."""
+    return rivals.shared_reviewer_rivals(*inputs.cohort_tables(spark, data_dir, study), count)
+
+
 def restaurant_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dining districts: the largest sets of restaurants that chains of neighbours link."""
     return districts.restaurant_districts(inputs.all_restaurants(spark, data_dir))

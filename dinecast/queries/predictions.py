@@ -7,20 +7,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dinecast import schemas
 from dinecast.config import DEFAULT_STUDY, Study
 from dinecast.jobs import training
 from dinecast.jobs.cities import fit_city_models
 from dinecast.models import evaluation, experiments, reports
+from dinecast.models.explanations import explain
 from dinecast.models.forecast import score_forecasts
 from dinecast.models.regressors import MODEL_NAMES, TREE_MODELS, feature_importances, fit_models
+from dinecast.operators.rows import no_rows
+from dinecast.plans.panel import FEATURE_GROUPS
 from dinecast.queries import inputs
-from dinecast.schemas import BUSINESS_WEEK
-from dinecast.sources.outputs import write_table
+from dinecast.sources.outputs import write_model, write_table
 from dinecast.sources.tables import read_tables
 from dinecast.workspace import new_folder
 
-_PREDICTION = (*BUSINESS_WEEK, "actual", "predicted")
-
 
 def baseline_scores(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The test scores of three naive forecasts: the bar that the fitted models must clear."""
@@ -30,17 +31,28 @@ def baseline_scores(spark: SparkSession, data_dir: str, study: Study = DEFAULT_S
 
 def linear_demand_model(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The test year's weekly demand as a linear regression predicts it."""
-    return _scored(spark, data_dir, study, ["linear"]).select(*_PREDICTION)
+    return _scored(spark, data_dir, study, ["linear"]).select(*schemas.PREDICTIONS.names)
 
 
 def forest_demand_model(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The test year's weekly demand as a random forest predicts it."""
-    return _scored(spark, data_dir, study, ["forest"]).select(*_PREDICTION)
+    return _scored(spark, data_dir, study, ["forest"]).select(*schemas.PREDICTIONS.names)
 
 
 def boosted_demand_model(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The test year's weekly demand as gradient-boosted trees predict it."""
-    return _scored(spark, data_dir, study, ["boosted"]).select(*_PREDICTION)
+    return _scored(spark, data_dir, study, ["boosted"]).select(*schemas.PREDICTIONS.names)
+
+
+def explain_predictions(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, output_dir: str | None = None
+) -> DataFrame:
+    """How much each group of features raises or lowers each test prediction of the boosted model, saved as `model/`."""
+    train, test = evaluation.train_and_test(inputs.design_matrix(spark, data_dir, study))
+    if not (models := fit_models(train, ["boosted"], study)):
+        shares = dict.fromkeys(["baseline", *FEATURE_GROUPS], schemas.DOUBLE)
+        return no_rows(spark, schemas.columns(schemas.PREDICTIONS, **shares))
+    return explain(write_model(models["boosted"], output_dir or new_folder(spark, "explained")), train, test)
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -11,6 +11,8 @@ from dinecast import schemas
 from dinecast.config import DEFAULT_STUDY, Study
 from dinecast.jobs.backfill import YearlyDemand
 from dinecast.jobs.deliveries import BusinessStore, ReviewStore, WeatherStore
+from dinecast.jobs.feature_refresh import FeatureStore
+from dinecast.jobs.release import ModelReleases
 from dinecast.operators.rows import filter_location
 from dinecast.plans.weather import prepare_weather
 from dinecast.queries import inputs
@@ -79,6 +81,23 @@ def backfill_demand_year(spark: SparkSession, data_dir: str, year: int = DEFAULT
     return table.summary()
 
 
+def refresh_features_from_delivery(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The feature rows that the whole delivery inserts, updates or deletes, as restaurants also come, go and move.
+
+    The delivery is applied twice, and any row that the repeat changed would be listed again.
+    """
+    store, delivery = _store_features(spark, data_dir, study)
+    return store.apply(*delivery).unionByName(store.apply(*delivery))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The archive's boosted model against one retrained after the delivery, and which of them serves afterwards."""
+    store, delivery = _store_features(spark, data_dir, study)
+    releases, archived = ModelReleases(spark, store.folder, study), store.features.read()
+    run_together(spark, lambda: releases.start_from(archived), lambda: store.apply(*delivery))
+    return releases.retrain_and_promote(store.features.read())
+
+
 def _records(lines: DataFrame, schema: StructType) -> DataFrame:
     return skip_malformed(materialize(parse_json_lines(lines, schema)), "the delivery")
 
@@ -90,3 +109,12 @@ def _store_reviews(spark: SparkSession, data_dir: str) -> tuple[ReviewStore, Dat
     parsed = parse_json_lines(lines, schemas.REVIEW_RECORD)
     _, delivered = run_together(spark, lambda: store.merge(archive), lambda: store.receive(materialize(parsed)))
     return store, delivered
+
+
+def _store_features(spark: SparkSession, data_dir: str, study: Study) -> tuple[FeatureStore, list[DataFrame]]:
+    """A new store of the archive and its features, and the delivery for it, not yet applied."""
+    store = FeatureStore(spark, new_folder(spark, "feature-store"), study)
+    archive = *read_tables(spark, data_dir, "businesses", "reviews"), inputs.weather(spark, data_dir)
+    _, readings = run_together(spark, lambda: store.start_from(*archive), lambda: inputs.delivered_weather(spark, data_dir))
+    revision = materialize(prepare_weather(filter_location(readings, study.city, study.state)))
+    return store, [*read_tables(spark, data_dir, "business_lines", "review_lines"), revision]

@@ -5,13 +5,15 @@ import re
 import pytest
 
 from dinecast.config import DEFAULT_STUDY
+from dinecast.operators import constraints
+from dinecast.operators.joins import fits_broadcast
 from dinecast.operators.series import daily_demand
 from dinecast.plans import cohort, features, panel
 from dinecast.queries import all_queries, inputs, series
-from dinecast.sources.tables import read_tables
+from dinecast.sources.tables import read_table, read_tables
 from dinecast.spatial.competition import competition_stats
 from dinecast.workspace import materialize
-from tests.support import final_plan, settings
+from tests.support import all_plans, final_plan, settings
 
 
 @pytest.fixture(autouse=True)
@@ -21,17 +23,37 @@ def whole_plans(spark):
 
 
 def shuffles(plan: str) -> list[str]:
-    return [re.sub(r"#\d+", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)]
+    return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)]
 
 
 def test_the_cohort_scan_reads_four_columns_of_the_studied_years(spark, data_dir):
     businesses, reviews = read_tables(spark, data_dir, "businesses", "reviews")
-    plan = final_plan(daily_demand(cohort.studied_reviews(reviews, cohort.city_listings(businesses))))
+    plan = "".join(all_plans(lambda: daily_demand(cohort.studied_reviews(reviews, cohort.city_listings(businesses)))))
     assert "ReadSchema: struct<src_pos:bigint,review_id:string,business_id:string,date:string>" in plan
     for pushed in ("GreaterThanOrEqual(date,2013-01-01)", "LessThan(date,2019-13)", "EqualTo(city,Philadelphia)"):
         assert pushed in plan
 
 
+def test_one_city_of_a_large_business_table_costs_one_scan_of_the_reviews(spark, large_data_dir):
+    businesses, reviews = read_tables(spark, large_data_dir, "businesses", "reviews")
+    elsewhere = spark.range(200_000).selectExpr("sha(string(id)) AS business_id")
+    businesses = materialize(businesses.unionByName(elsewhere, allowMissingColumns=True))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}):
+        assert not fits_broadcast(cohort.city_listings(businesses).select("business_id"))
+        plans = all_plans(lambda: cohort.reviews_of(reviews, cohort.city_listings(businesses)))
+    assert "".join(plans).count("reviews.parquet") == 1 and shuffles(plans[-1]) == []
+
+
+def test_splitting_checked_rows_shuffles_their_texts_once(spark, data_dir, as_if_large):
+    def both_parts():
+        accepted, rejected = constraints.split_checked(reviews, constraints.enforce_primary_key(reviews, ["review_id"]))
+        return accepted.union(rejected.drop("reason"))
+
+    reviews = read_table(spark, data_dir, "reviews")
+    with_text = [plan for plan in all_plans(both_parts) if "text:string" in plan]
+    assert [(plan.count("text:string"), shuffles(plan)) for plan in with_text] == [(1, ["src_pos"] * 2), (2, [])]
+
+
 def test_reviews_are_counted_per_day_before_they_are_gathered_per_business(spark, data_dir):
     plan = final_plan(series.demand_trailing_means(spark, data_dir))
     assert shuffles(plan) == ["business_id", "business_id, date", "review_id"]
@@ -58,8 +80,10 @@ def test_history_lookups_and_rollup_share_one_shuffle(spark, data_dir):
         "nearest_weather_station",
         "holiday_lift",
         "baseline_scores",
+        "rival_opening_impact",
+        "shared_reviewer_rivals",
     ],
 )
 def test_large_inputs_meet_no_broadcast_nested_loop_or_python(spark, data_dir, as_if_large, name):
-    plan = final_plan(all_queries()[name](spark, data_dir))
+    plan = "".join(all_plans(lambda: all_queries()[name](spark, data_dir)))
     assert not re.search("Broadcast|CartesianProduct|Python|Pandas", plan)
