@@ -1,6 +1,7 @@
 """Building small tables, comparing results, and running Spark under other settings."""
 
 import math
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
@@ -37,6 +38,29 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def losing_executors(spark: SparkSession) -> Iterator[None]:
+    """Lose everything again and again, at growing intervals so that any stage gets to finish in the end."""
+    context, is_done = spark.sparkContext, threading.Event()
+    environment = context._jsc.sc().env()
+
+    def lose() -> None:
+        pause = 0.3
+        while not is_done.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in context._jsc.sc().getRDDStorageInfo():
+                environment.blockManager().removeRdd(cached.id())
+            pause *= 1.1
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        is_done.set()
+        thread.join()
+
+
 def table(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
     """A DataFrame of tuples, or of dicts in which absent columns are null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -1,41 +1,13 @@
 """Results stay whole while Spark keeps losing all that an executor holds: shuffle files and cached blocks."""
 
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 import pytest
-from pyspark.sql import SparkSession
 
 from dinecast.config import BoostingSettings
 from dinecast.models.regressors import assemble_features, fit_boosted_trees, predict
 from dinecast.queries import all_queries, series
 from dinecast.schemas import BUSINESS_WEEK
 from dinecast.spatial import boxes
-from tests.support import assert_matches_sql, assert_rows
-
-
-@contextmanager
-def losing_executors(spark: SparkSession) -> Iterator[None]:
-    """Lose everything again and again, at growing intervals so that any stage gets to finish in the end."""
-    context, is_done = spark.sparkContext, threading.Event()
-    environment = context._jsc.sc().env()
-
-    def lose() -> None:
-        pause = 0.3
-        while not is_done.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cached in context._jsc.sc().getRDDStorageInfo():
-                environment.blockManager().removeRdd(cached.id())
-            pause *= 1.1
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    try:
-        yield
-    finally:
-        is_done.set()
-        thread.join()
+from tests.support import assert_matches_sql, assert_rows, losing_executors
 
 
 @pytest.mark.parametrize("name", ["ingest_and_clean", "restaurant_districts", "stream_daily_demand"])
