@@ -9,3 +9,10 @@ unless an operator's own docstring says otherwise:
 - Other columns are passed through, nulls and all. One that has the name of a result column is replaced.
 - Results don't depend on the order or partitioning of the rows.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# What runs in tasks travels with them, so executors need its third-party libraries but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,7 +7,6 @@ cut into blocks by set size and ordered by position, so that a probe leaves a bl
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -39,20 +38,19 @@ class Family:
             answers += (self._change_matrix(tokens) @ other._change_matrix(tokens).T).astype(np.int64)
         return answers
 
-    @cached_property
-    def _signs(self) -> np.ndarray:
-        return np.where(find(self.pivot, self.changes) >= 0, -1, 1)
+    def _signs(self, changes: np.ndarray) -> np.ndarray:
+        return np.where(find(self.pivot, changes) >= 0, -1, 1)
 
     def _gains_against(self, tokens: np.ndarray) -> np.ndarray:
         """How many more of the sorted tokens each member has than the pivot."""
-        return sums(self._signs * (find(tokens, self.changes) >= 0), self.offsets)
+        return sums(self._signs(self.changes) * (find(tokens, self.changes) >= 0), self.offsets)
 
     def _change_matrix(self, tokens: np.ndarray) -> np.ndarray:
         near = np.flatnonzero((self.changes >= tokens[0]) & (self.changes <= tokens[-1]))
         columns = find(tokens, self.changes[near])
         near, columns = near[columns >= 0], columns[columns >= 0]
         matrix = np.zeros((len(self.offsets) - 1, len(tokens)), np.float32)
-        matrix[np.searchsorted(self.offsets, near, "right") - 1, columns] = self._signs[near]
+        matrix[np.searchsorted(self.offsets, near, "right") - 1, columns] = self._signs(self.changes[near])
         return matrix
 
 

@@ -5,8 +5,7 @@ import corpus_pipeline
 from dinecast.llm import queries
 from dinecast.llm.frames import store
 from tests.llm.corpus import checked, documents, edited, prose, with_clashes
-from tests.support import assert_rows, table
-from tests.test_executor_loss import losing_executors
+from tests.support import assert_rows, losing_executors, table
 
 FOOTER = prose("footer", 60)
 ITEM = prose("item", 30)
