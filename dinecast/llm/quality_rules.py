@@ -83,7 +83,7 @@ def fit_bands(trusted: DataFrame, rules: QualityRules = QualityRules(), slack: f
     """
     measured = apply_quality_rules(trusted.select("text"), rules).where(~F.col("base_failed"))
     by_length = measured.groupBy(F.round(F.log2(F.octet_length("text"))).cast("int"))
-    spans = by_length.agg(F.percentile_approx("compression_ratio", [0.001, 0.999])).dropna().collect()
+    spans = by_length.agg(F.percentile_approx("compression_ratio", [0.001, 0.999]).alias("span")).dropna().collect()
     bands = tuple((2**power, low * (1 - slack), high * (1 + slack)) for power, (low, high) in sorted(spans))
     if not bands:
         return rules

@@ -11,6 +11,10 @@ from tests.support import assert_rows, table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 
+SYLLABLES = (
+    "ba ke lo mi nu ra sto vel dor an ith shu pe qui zan tre go fy wex jol cra hum isp ud bri ot sem ack ny ple"
+).split()
+
 ODD_TEXTS = [
     None,
     "",
@@ -34,7 +38,7 @@ CLASHING = (
 def prose(seed: object, words: int, syllables: Sequence[str] = ()) -> str:
     """Sentences of invented words, of which a few are common."""
     chance = random.Random(str(seed))
-    syllables = syllables or "ba ke lo mi nu ra sto vel dor an ith shu pe qui zan tre go".split()
+    syllables = syllables or SYLLABLES
 
     def word() -> str:
         made = "".join(chance.choices(syllables, k=chance.choice([1, 1, 2, 3, 3])))
