@@ -5,7 +5,6 @@ is then verified by the runs of words that the document shares with its question
 and white space are ignored throughout. The index goes to the documents, which are never shuffled.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +18,9 @@ from dinecast.llm.frames import document_key, spare_name, store, with_findings
 from dinecast.llm.texts import Texts, Words, as_bytes, map_texts
 from dinecast.operators.ordering import running_totals
 
-# Passages are twice as long as the longest entry and overlap by half, so that a copy lies whole in one of them.
-_ENTRY_WORDS = 64
+# Items are indexed in windows of this many words, and documents asked in windows of twice as many. Both overlap by
+# half, so that a short excerpt lies whole in one entry, and a copy of an entry in one passage.
+_ENTRY_WORDS = 32
 _ITEM_OVERHEAD_BYTES = 64
 _SEPARATORS = bytes(value for value in range(128) if not chr(value).isalnum())
 _LEAKS = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
@@ -30,19 +30,19 @@ _LEAKS = "array<struct<item_id: long, score: double, question_overlap: double, a
 class LeakRules:
     """When a document counts as containing an item.
 
-    One of its passages must reach `min_score` of what up to 64 consecutive words of the item score for themselves.
-    Then the runs of `run_words` that the document shares with the question, or with the answer, must cover
-    `min_overlap` of it, but at least `min_words`, while `ample_words` always do. An item too short for that
-    must be there with its whole question and its whole answer, and one below `run_words` proves nothing.
+    One of its passages must reach `min_score` of what up to 32 consecutive words of the item score for themselves.
+    Then the runs of `run_words` that the document shares with the question, or with the answer, must cover either
+    `excerpt_words` in a row, or `min_overlap` of it and at least `min_words`. An item too short for that must be
+    there with its whole question and its whole answer, and one below `run_words` proves nothing.
 
     One index holds the items that start within `index_bytes` of text. A larger benchmark takes several passes.
     """
 
-    min_score: float = 0.4
+    min_score: float = 0.3
     run_words: int = 5
-    min_overlap: float = 0.4
+    min_overlap: float = 0.5
     min_words: int = 8
-    ample_words: int = 50
+    excerpt_words: int = 13
     index_bytes: int = 8 << 20
 
 
@@ -100,7 +100,8 @@ class _Benchmark:
             telling = [question, answer] if len(answer) >= rules.min_words or not len(question) else [question]
             if len(question) + len(answer) >= rules.run_words:
                 for words in filter(len, telling):
-                    entries += [(item, part) for part in np.array_split(words, math.ceil(len(words) / _ENTRY_WORDS))]
+                    starts = [*range(0, len(words) - _ENTRY_WORDS, _ENTRY_WORDS // 2), max(len(words) - _ENTRY_WORDS, 0)]
+                    entries += [(item, words[start : start + _ENTRY_WORDS]) for start in starts]
         # Entries of like length have like weights, which keeps the maxima of their blocks tight.
         entries.sort(key=lambda entry: len(entry[1]))
         self._items = np.array([item for item, _ in entries])
@@ -133,8 +134,9 @@ class _Benchmark:
         return best
 
     def _is_enough(self, is_copied: np.ndarray) -> bool:
-        rules = self._rules
-        return is_copied.sum() >= min(max(rules.min_overlap * len(is_copied), rules.min_words), rules.ample_words)
+        rules, in_a_row = self._rules, np.diff(np.flatnonzero([True, *~is_copied, True])).max() - 1
+        is_mostly_there = is_copied.sum() >= max(rules.min_overlap * len(is_copied), rules.min_words)
+        return is_mostly_there or in_a_row >= rules.excerpt_words
 
 
 class _Document:

@@ -60,12 +60,13 @@ def test_copies_are_caught_and_mere_likeness_is_not(spark, index_bytes):
         (f"{prose(0, 500)} {answer}", [(1, 0.0, 1.0)]),
         (" ".join(question.split()[:18]), [(1, 0.6, 0.0)]),
         (" ".join(essay.split()[200:290]), [(2, 0.15, None)]),
+        *[(" ".join(essay.split()[at : at + 13]), [(2, 13 / 600, None)]) for at in range(0, 588, 25)],
         ("Who built Zorvane? It was old Queen Ilm.", [(3, 1.0, 1.0)]),
         (f"{prose('long', 130_000)} {prose(12, 27)} {prose('nameless', 20)}", [(None, 1.0, None), (12, 1.0, None)]),
         *[(" ".join([*filler[:at], question, *filler[at:]]), [(1, 1.0, 0.0)]) for at in range(40, 200, 9)],
         ("Who built Zorvane? Nobody knows.", []),
         (" ".join(reversed(question.split())), []),
-        (" ".join(question.split()[:7]), []),
+        (" ".join(question.split()[:12]), []),
     ]
     docs = documents(spark, [(number, text) for number, (text, _) in enumerate(cases)] + odd_rows())
     rules = LeakRules(index_bytes=index_bytes)
