@@ -2,11 +2,11 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinecast.session import default_settings
-from dinecast.workspace import materialize
+from dinecast.workspace import materialize, scratch_path, scratch_scope
 
 DOCUMENT_KEY = "struct<lacks_id: boolean, id: long, digest: long>"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -59,3 +59,12 @@ def store(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and read them back, and free the shuffle files that led to them."""
     with default_settings(rows.sparkSession, _FREE_SHUFFLES):
         return materialize(rows)
+
+
+def store_only_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`store` what `build` returns, and remove the tables that it stored on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark), default_settings(spark, _FREE_SHUFFLES):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

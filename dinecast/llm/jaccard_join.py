@@ -1,7 +1,8 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles, by set-relation skipping.
 
 1. A census counts the documents of every shingle, which orders each set from rare to common. A set with too
-   many shingles that nothing else has can't be linked and stops here. Equal sets go on as one.
+   many shingles that nothing else has can't be linked and stops here. Equal sets go on as one, and so do linked
+   sets that differ only in shingles of their own, like the pages of one template.
 2. Highly similar sets form families of bounded size, each described by its differences from a pivot.
 3. An index of prefixes, probed with skips, names the pairs of families between which a link is possible.
 4. For those, each member's overlaps are derived from its pivot's. They are condensed at once to counts and a
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from dinecast.llm.arrays import distinct, offsets_of, run_offsets
 from dinecast.llm.census import Blocks, Repeats
-from dinecast.llm.frames import DOCUMENT_KEY, document_key, id_of, spare_name, store, with_findings
+from dinecast.llm.frames import DOCUMENT_KEY, document_key, id_of, spare_name, store, store_only_result, with_findings
 from dinecast.llm.ranking import row_hash
 from dinecast.llm.set_families import Family, form_families, linked_groups, prefix_entries, probe_lists
 from dinecast.llm.texts import Texts, as_bytes, text_slices
@@ -70,14 +71,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     def results(found: Column) -> dict[str, Column]:
         return {"n_shingles": found["size"], "component_id": id_of(found["leader"]), "n_links": found["links"]}
 
-    return with_findings(docs, _groups(docs, similarity), results)
+    return with_findings(docs, store_only_result(docs.sparkSession, partial(_groups, docs, similarity)), results)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each of the `near_duplicate_groups` one row, unchanged: that with the smallest id, and among ties by hash."""
     key, number = spare_name(docs, "_document"), spare_name(docs, "_number")
-    groups = _groups(docs, similarity)
-    followers = store(groups.where(F.col("document") != F.col("leader")).select(F.col("document").alias(key)))
+    groups = store_only_result(docs.sparkSession, partial(_groups, docs, similarity))
+    followers = groups.where(F.col("document") != F.col("leader")).select(F.col("document").alias(key))
     leaders = docs.withColumn(key, document_key()).join(followers, key, "left_anti")
     numbered = leaders.withColumn(number, F.row_number().over(Window.partitionBy(key).orderBy(row_hash(leaders, 0))))
     return numbered.where(F.col(number) == 1).drop(key, number)
@@ -88,7 +89,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
     There can be quadratically many. To remove or count near copies, use the functions that don't list them.
     """
-    sets = _distinct_sets(_ordered_sets(docs, similarity))
+    sets = _distinct_sets(_ordered_sets(docs, similarity, merge_twins=False))
     schema = "one long, other long, jaccard double"
     pairs = _family_pairs(sets, similarity.percent).mapInArrow(partial(_all_links, similarity.percent), schema)
     for end in ("one", "other"):
@@ -100,7 +101,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `document` once, with the `size` of its set, the `leader` of its group and its number of `links`."""
-    members = _ordered_sets(docs, similarity)
+    members = _ordered_sets(docs, similarity, merge_twins=True)
     sets = _distinct_sets(members)
     schema = "one long, other long, links long"
     forest = store(_family_pairs(sets, similarity.percent).mapInArrow(partial(_forest, similarity.percent), schema))
@@ -116,8 +117,11 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return grouped.withColumns(alone).select("document", "size", *alone).dropDuplicates(["document"])
 
 
-def _ordered_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's `document`, `size` and `fingerprint`, and if it may be linked, its `shared` shingles, rarest first."""
+def _ordered_sets(docs: DataFrame, similarity: Similarity, merge_twins: bool) -> DataFrame:
+    """Each row's `document`, `size` and `fingerprint`, and if it may be linked, its `shared` shingles, rarest first.
+
+    Twins are linked sets with the same size and shared shingles. They have the same links, and may share a fingerprint.
+    """
     blocks = Blocks(docs.select(document_key().alias("document"), as_bytes(F.col("text")).alias("text")))
 
     def shingles(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -125,7 +129,7 @@ def _ordered_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
         yield hashes, np.zeros(len(hashes), np.uint32)
 
     schema = f"document {DOCUMENT_KEY}, size long, fingerprint binary, shared array<long>"
-    return store(blocks.apply(partial(_order_block, similarity), schema, blocks.census(shingles, 6)))
+    return store(blocks.apply(partial(_order_block, similarity, merge_twins), schema, blocks.census(shingles, 6)))
 
 
 def _distinct_sets(members: DataFrame) -> DataFrame:
@@ -141,8 +145,9 @@ def _family_pairs(sets: DataFrame, percent: int) -> DataFrame:
     tokens = sets.agg(F.sum("size")).first()[0] or 0
     parts = F.lit(max(shuffle_partitions(sets.sparkSession), math.ceil(tokens / _PART_TOKENS)))
     families = _families(sets, percent, parts)
-    within = families.where(F.size("sets") > 1).select(F.col("family").alias("one_id"), F.col("family").alias("other_id"))
-    pairs = candidates = store(_candidates(families, parts).union(within))
+    within = families.where(F.size("sets") > 1).select("family", "family")
+    candidates = _candidates(families, parts).union(within)
+    pairs = candidates = store(candidates.repartition(shuffle_partitions(sets.sparkSession), *candidates.columns))
     for end in ("one", "other"):
         whole = families.select(F.col("family").alias(f"{end}_id"), F.struct(*_MEMBER_LISTS, *_FAMILY_LISTS).alias(end))
         pairs = join_lookup(pairs, whole, [f"{end}_id"], spread=candidates.columns, typical=candidates)
@@ -191,16 +196,17 @@ def _shingle_sets(rows: pa.Table, width: int) -> list[np.ndarray]:
     return sets
 
 
-def _order_block(similarity: Similarity, rows: pa.Table, repeats: Repeats) -> pa.Table:
+def _order_block(similarity: Similarity, merge_twins: bool, rows: pa.Table, repeats: Repeats) -> pa.Table:
     sets = _shingle_sets(rows, similarity.shingle_words)
     sizes = [len(own) for own in sets]
-    shared = []
+    fingerprints, shared = [], []
     for own, counts in zip(sets, np.split(repeats.look_up(np.concatenate(sets))[0], offsets_of(sizes)[1:-1])):
-        count = np.count_nonzero(counts > 1)
-        may_link = count > 0 and 100 * count >= similarity.percent * len(own)
-        shared.append(own[np.argsort(counts, kind="stable")[-count:]].view(np.int64) if may_link else None)
-    columns = [rows["document"], sizes, [xxhash.xxh3_128_digest(own) for own in sets], _lists(shared)]
-    return pa.table(columns, ["document", "size", "fingerprint", "shared"])
+        common, counts = own[counts > 1], counts[counts > 1]
+        may_link = len(common) > 0 and 100 * len(common) >= similarity.percent * len(own)
+        links_to_twins = merge_twins and 100 * len(common) >= similarity.percent * (2 * len(own) - len(common))
+        fingerprints.append(xxhash.xxh3_128_digest(common if links_to_twins else own, seed=len(own)))
+        shared.append(common[np.argsort(counts, kind="stable")].view(np.int64) if may_link else None)
+    return pa.table({"document": rows["document"], "size": sizes, "fingerprint": fingerprints, "shared": _lists(shared)})
 
 
 def _describe_families(percent: int, rows: pa.Table) -> pa.Table:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from dinecast.llm import jaccard_join, queries, sql
 from dinecast.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
@@ -50,6 +51,8 @@ def near_copies():
         *[f"{passage} {prose(number, number)}" for number in range(40)],
         *[" ".join(counted[start : start + 74]) for start in range(100, 300, 10)],
         *[" ".join(counted[:length]) for length in (33, 34, 44, 58)],
+        *[f"{prose('form', 20)} order{number} {prose('end', words)}" for number in range(8) for words in (17, 18, 19)],
+        *[f"{prose('page', 20)} page{number} {prose('end', 17 + number % 3)}" for number in range(12)],
         *[prose("copied", 50)] * 80,
         prose("copied", 50).upper().replace(" ", "\n\t"),
         *["one two three four", "ONE  two three four", "one two three four five", "one two", "É", "é"],
@@ -85,6 +88,12 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(checked(kept, "doc_id", "text"), [rows[1], rows[3], *rows[5:]])
 
 
+def test_the_pages_of_one_template_are_linked_without_comparing_them(spark):
+    text = F.concat_ws(" ", F.lit(prose("head", 30)), F.col("id"), F.lit(prose("foot", 30))).alias("text")
+    groups = near_duplicate_groups(spark.range(60_000).select(F.col("id").alias("doc_id"), text))
+    assert_rows(groups.groupBy("component_id", "n_links").count(), [(0, 59_999, 60_000)])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
