@@ -4,15 +4,19 @@ Each stage takes the session, all that the stage before it kept, and the data fo
 columns that they were given. Null ids and sources are carried along, and an empty table stays empty throughout.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dinecast import build_session
 from dinecast.llm.decontamination import drop_contaminated
 from dinecast.llm.frames import store
 from dinecast.llm.jaccard_join import drop_near_duplicates
 from dinecast.llm.line_dedup import strip_boilerplate
+from dinecast.llm.packing import assemble_sequences, pack_pieces
 from dinecast.llm.quality_rules import keep_good_documents
-from dinecast.llm.queries import packing_layout, read_corpus_table
+from dinecast.llm.queries import SEQUENCE_TOKENS, read_corpus_table, training_pieces
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +40,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its place in a sequence of 2048 tokens. A null text is one end token."""
-    return packing_layout(docs)
+    """Give the token `ids` of each piece of each row a place in a sequence of 2048. A null text is one end token."""
+    return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -55,3 +59,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a new folder for the sequences, as Parquet")
+    parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(options.master), options.data_dir)).write.parquet(options.output_dir)

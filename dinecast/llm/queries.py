@@ -32,6 +32,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' `token_pieces` with the production tokenizer and sequence length."""
+    return token_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_ID)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies and number of links, at a Jaccard similarity of 0.75 on five words."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir))
@@ -80,13 +85,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of each piece of each document in sequences of 2048 tokens."""
-    return packing_layout(read_corpus_table(spark, data_dir))
-
-
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """The documents tokenized and packed, with each piece's ids as their checksum."""
-    pieces = token_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_ID)
+    """The place of each piece of each document in sequences of 2048 tokens, and the checksum of its ids."""
+    pieces = training_pieces(read_corpus_table(spark, data_dir))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from dinecast.llm import queries
 from dinecast.llm.frames import store
+from dinecast.llm.packing import pack_pieces
 from tests.llm.corpus import checked, documents, edited, prose, with_clashes
 from tests.support import assert_rows, losing_executors, table
 
@@ -20,6 +21,10 @@ def dirty_documents(spark):
     return documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def clean_and_packed(spark):
+    return pack_pieces(queries.training_pieces(documents(spark, CLEAN)), 2048)
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     table(spark, "item_id long, text string", [(1, ITEM), (None, None)]).write.parquet(f"{tmp_path}/benchmark.parquet")
@@ -34,14 +39,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
         assert docs.columns == columns
         assert_rows(checked(docs, "doc_id"), zip(clean_ids + others))
     assert_rows(docs.select("doc_id", "text", "n_chars"), [(doc_id, text, len(text)) for doc_id, text in CLEAN])
-    assert_rows(corpus_pipeline.STAGES[-1][1](spark, docs, folder), queries.packing_layout(documents(spark, CLEAN)))
+    assert_rows(corpus_pipeline.STAGES[-1][1](spark, docs, folder), clean_and_packed(spark))
 
 
 def test_the_whole_run_survives_lost_executors(spark, folder):
     dirty_documents(spark).write.parquet(f"{folder}/documents.parquet")
     with losing_executors(spark):
         packed = corpus_pipeline.run(spark, folder).collect()
-    assert_rows(packed, queries.packing_layout(documents(spark, CLEAN)))
+    assert_rows(packed, clean_and_packed(spark))
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, folder):

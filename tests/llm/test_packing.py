@@ -100,7 +100,7 @@ def test_assembled_sequences_give_the_pieces_back(spark):
 
 
 def test_an_empty_table_needs_no_sequence(spark):
-    assert queries.packing_layout(documents(spark, [])).collect() == []
+    assert pack_pieces(queries.training_pieces(documents(spark, [])), 2048).collect() == []
 
 
 def test_the_query_packs_nearly_without_waste(spark, data_dir):
