@@ -119,9 +119,10 @@ class KeyedTable(_VersionedTable):
         return self._current(self._layout(up_to))
 
     def read_near(self, rows: DataFrame, up_to: int | None = None) -> DataFrame:
-        """`read`, of only the partitions that the rows fall in, and there from their first date to their last."""
+        """`read`, of only the partitions that the rows fall in, and there from their first month to their last day."""
         layout = self._layout(up_to)
-        ends = [end(F.unix_date(day)) for day in self._dates() for end in (F.min, F.max)]
+        # Spark pushes dates down through the Julian calendar, which lacks some days but no first of a month.
+        ends = [F.unix_date(end) for day in self._dates() for end in (F.trunc(F.min(day), "month"), F.max(day))]
         touched = rows.groupBy(self._partition()).agg(F.array(*ends)).collect() if layout else []
         near = self._current({name: layout[name] for part, _ in touched if (name := f"part={part}") in layout})
         for day in self._dates():
