@@ -113,5 +113,5 @@ class ModelReleases:
         return train_and_test(encode_panel(panel, self.study.test_year, base_season=base_season))
 
     def _put_in_service(self, release: Release) -> None:
-        values = [F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(release, self._log.schema)]
-        self._log.append(self.spark.range(1, numPartitions=1).select(*values))
+        entry = F.struct(*map(F.lit, release)).cast(self._log.schema).alias("entry")
+        self._log.append(self.spark.range(1, numPartitions=1).select(entry).select("entry.*"))

@@ -115,6 +115,8 @@ def _store_features(spark: SparkSession, data_dir: str, study: Study) -> tuple[F
     """A new store of the archive and its features, and the delivery for it, not yet applied."""
     store = FeatureStore(spark, new_folder(spark, "feature-store"), study)
     archive = *read_tables(spark, data_dir, "businesses", "reviews"), inputs.weather(spark, data_dir)
-    _, readings = run_together(spark, lambda: store.start_from(*archive), lambda: inputs.delivered_weather(spark, data_dir))
+    _, readings = run_together(
+        spark, lambda: store.start_from(*archive), lambda: inputs.delivered_weather(spark, data_dir)
+    )
     revision = materialize(prepare_weather(filter_location(readings, study.city, study.state)))
     return store, [*read_tables(spark, data_dir, "business_lines", "review_lines"), revision]

@@ -28,7 +28,8 @@ def effects_from_every_row(demand: pd.DataFrame, weather: pd.DataFrame) -> list[
     rows = spans.merge(weather.rename(columns={"weather_date": "date"}), "cross").query("`min` <= date <= `max`")
     rows = rows.merge(demand, "left").fillna({"daily_review_count": 0})
     days = pd.to_datetime(rows.date).dt
-    rows = rows.assign(is_holiday=days.strftime("%m-%d").isin(HOLIDAYS), day=days.day_name(), month=days.strftime("%Y%m"))
+    rows = rows.assign(day=days.day_name(), month=days.strftime("%Y%m"))
+    rows["is_holiday"] = days.strftime("%m-%d").isin(HOLIDAYS)
     terms = pd.get_dummies(rows[[*FLAGS, "business_id", "day", "month"]]).astype(float)
 
     def residual(target: pd.Series, others: pd.DataFrame) -> pd.Series:
@@ -89,7 +90,8 @@ def test_explanations_are_the_shapley_values_over_all_sets_of_groups(spark, data
     explained = predictions.explain_predictions(spark, data_dir, study, str(tmp_path)).toPandas()
     np.testing.assert_allclose(explained[["baseline", *FEATURE_GROUPS]].sum(axis=1), explained.predicted, atol=1e-9)
 
-    weeks, boosted = inputs.design_matrix(spark, data_dir, study).toPandas(), PipelineModel.load(f"{tmp_path}/model").stages[1]
+    weeks = inputs.design_matrix(spark, data_dir, study).toPandas()
+    boosted = PipelineModel.load(f"{tmp_path}/model").stages[1]
     trees = [parse_tree(iter(tree.toDebugString.splitlines()[1:])) for tree in boosted.trees]
     train, weights = weeks[weeks.split == "train"][list(MODEL_FEATURES)].to_records(), boosted.treeWeights
     assert len(explained) == sum(weeks.split == "test")
@@ -99,7 +101,8 @@ def test_explanations_are_the_shapley_values_over_all_sets_of_groups(spark, data
             known = {feature for group in groups for feature in FEATURE_GROUPS[group]}
             worth[groups] = np.dot(weights, [expected_value(tree, row, known, train) for tree in trees])
         for group in FEATURE_GROUPS:
-            gains = [(worth[rest | {group}] - worth[rest]) / math.comb(5, len(rest)) for rest in worth if group not in rest]
+            without = [rest for rest in worth if group not in rest]
+            gains = [(worth[rest | {group}] - worth[rest]) / math.comb(5, len(rest)) for rest in without]
             assert row[group] == pytest.approx(sum(gains) / 6, abs=1e-9)
 
 

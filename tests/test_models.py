@@ -104,7 +104,8 @@ def test_trees_are_sampled_and_regularised_alike_at_every_size(matrix, size):
     train = materialize(matrix.orderBy(F.xxhash64(*BUSINESS_WEEK)).limit(size))
     models = regressors.fit_models(train, regressors.TREE_MODELS, FEW_TREES)
     forest, boosted = (models[name].stages[1] for name in regressors.TREE_MODELS)
-    assert (forest.getBootstrap(), forest.getFeatureSubsetStrategy(), forest.getMinInstancesPerNode()) == (True, "all", 50)
+    assert (forest.getBootstrap(), forest.getSubsamplingRate()) == (True, 1.0)
+    assert (forest.getFeatureSubsetStrategy(), forest.getMinInstancesPerNode()) == ("all", 50)
     assert (boosted.getSubsamplingRate(), boosted.getFeatureSubsetStrategy()) == (0.8, "0.8")
     assert (boosted.getMinInstancesPerNode(), boosted.treeWeights) == (20, [1.0, 0.025, 0.025])
     predicted, targets = column(regressors.predict(models["forest"], matrix), "predicted"), column(train, TARGET)

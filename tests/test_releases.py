@@ -31,7 +31,8 @@ def with_delivery(data_dir: str, folder) -> str:
     delivered = {row["business_id"]: row for row in stated("upsert_business_delivery") if row["action"] != "kept"}
     businesses = [*delivered.values(), *[row for row in archived("businesses") if row["business_id"] not in delivered]]
     seen = {row["review_id"] for row in stated("distinct_reviews")}
-    unseen = [{**row, "date": str(row["date"])} for row in stated("stream_review_ingest") if row["review_id"] not in seen]
+    arrived = stated("stream_review_ingest")
+    unseen = [{**row, "date": str(row["date"])} for row in arrived if row["review_id"] not in seen]
     names = dict(zip(schemas.INPUT_TABLES["weather_days"].names[2:], schemas.WEATHER_VALUES.names))
     revised = [
         {"time": str(row["weather_date"]), **{name: row[own] for name, own in names.items()}}
@@ -121,7 +122,7 @@ def test_an_earlier_models_base_season_is_all_zeros_in_a_later_panel(features):
 def test_both_models_are_scored_on_the_new_test_rows(spark, data_dir, refreshed_dir):
     old, new = (sql_result("design_matrix", folder)["split"].to_pylist() for folder in (data_dir, refreshed_dir))
     scores = updates.retrain_and_promote(spark, data_dir, FEW_TREES).collect()
-    sizes = [(name, splits.count("train"), new.count("test")) for name, splits in (("current", old), ("retrained", new))]
+    sizes = [("current", old.count("train"), new.count("test")), ("retrained", new.count("train"), new.count("test"))]
     assert_rows([row[:3] for row in scores], sizes)
     assert [row.in_service for row in sorted(scores, key=lambda row: row.r2)] == [False, True]
 
