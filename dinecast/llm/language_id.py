@@ -12,12 +12,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinecast.llm.arrays import find, offsets_of, owners_of, run_offsets, sums
 from dinecast.llm.frames import spare_name, store
 from dinecast.llm.texts import Texts, as_bytes, map_texts, text_slices
+from dinecast.operators.joins import join_lookup
 
 UNDETERMINED = "und"
 
@@ -88,8 +89,8 @@ class LanguageModels:
 def train_language_models(docs: DataFrame, order: int = 3, max_nodes: int = 1_000_000) -> LanguageModels:
     """Count every byte of every `text` under its `lang`. Rows without a language or a text teach nothing.
 
-    The models go to every task, so they have at most `max_nodes` nodes together. If there are more, the rarest
-    are pruned from the finished counts, and their bytes are coded in shorter contexts. A repeated row counts again.
+    The models go to every task, so each gets an equal share of `max_nodes`. Beyond that, its rarest nodes are
+    pruned from the finished counts, and their bytes are coded in shorter contexts. A repeated row counts again.
     """
     if not 0 <= order <= 6:
         raise ValueError("The order must be from 0 to 6")
@@ -99,7 +100,7 @@ def train_language_models(docs: DataFrame, order: int = 3, max_nodes: int = 1_00
     paths = leaves.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(order))))
     ending = F.expr("gram % shiftleft(1L, 8 * depth + 8)").alias("gram")
     nodes = store(paths.groupBy("lang", "depth", ending).agg(F.sum("count").alias("count")))
-    kept = nodes.where(F.col("count") >= _least_count(nodes, max_nodes)).toArrow().to_pandas()
+    kept = _pruned(nodes, max_nodes).toArrow().to_pandas()
     trees = {
         lang: ContextTree(*[own[name].to_numpy() for name in ("depth", "gram", "count")])
         for lang, own in kept.sort_values(["depth", "gram"]).groupby("lang")
@@ -153,11 +154,13 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
                     yield pa.record_batch([pa.repeat(lang, len(seen)), seen, counts], ["lang", "gram", "count"])
 
 
-def _least_count(nodes: DataFrame, max_nodes: int) -> int:
-    """The lowest power of two that at most `max_nodes` counts reach. A node that stays keeps its shorter contexts."""
-    total = 0
-    for digits, count in sorted(nodes.groupBy(F.length(F.bin("count"))).count().collect(), reverse=True):
-        total += count
-        if total > max_nodes:
-            return 2**digits
-    return 1
+def _pruned(nodes: DataFrame, max_nodes: int) -> DataFrame:
+    """Each language's nodes down to the lowest power of two of their counts that fits. Shorter contexts go last."""
+    magnitude = F.length(F.bin("count"))
+    classes = store(nodes.groupBy("lang", magnitude.alias("magnitude")).agg(F.count("*").alias("nodes")))
+    share = max_nodes / F.greatest(classes.agg(F.count_distinct("lang")).scalar(), F.lit(1))
+    so_far = F.sum("nodes").over(Window.partitionBy("lang").orderBy(F.desc("magnitude")))
+    fitting = classes.withColumn("so_far", so_far).where(F.col("so_far") <= share)
+    limits = store(fitting.groupBy("lang").agg(F.min("magnitude").alias("least")))
+    limited = join_lookup(nodes, limits, ["lang"], spread=["depth", "gram"])
+    return limited.where(magnitude >= F.col("least")).drop("least")

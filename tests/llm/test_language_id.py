@@ -66,6 +66,12 @@ def test_probabilities_add_up_to_one_also_after_pruning(spark, max_nodes):
             assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+def test_pruning_leaves_a_rare_language_its_share(spark):
+    rows = [(number, prose(number, 400), "aa") for number in range(200)] + [(0, prose(0, 30, SYLLABLES["cc"]), "cc")]
+    models = train_language_models(documents(spark, rows), max_nodes=1000)
+    assert identify_languages(documents(spark, [(1, prose(1, 9, SYLLABLES["cc"]))]), models).first().lang_pred == "cc"
+
+
 def test_odd_rows_get_a_language_or_none(spark):
     rows = [(number, prose("new", 25, own)) for number, own in enumerate(SYLLABLES.values())] + odd_rows()
     training = documents(spark, [*training_rows(), (1, None, "dd"), (2, "", "dd"), (None, "unlabelled", None)])
