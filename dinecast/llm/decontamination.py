@@ -100,7 +100,8 @@ class _Benchmark:
             telling = [question, answer] if len(answer) >= rules.min_words or not len(question) else [question]
             if len(question) + len(answer) >= rules.run_words:
                 for words in filter(len, telling):
-                    starts = [*range(0, len(words) - _ENTRY_WORDS, _ENTRY_WORDS // 2), max(len(words) - _ENTRY_WORDS, 0)]
+                    last = max(len(words) - _ENTRY_WORDS, 0)
+                    starts = [*range(0, last, _ENTRY_WORDS // 2), last]
                     entries += [(item, words[start : start + _ENTRY_WORDS]) for start in starts]
         # Entries of like length have like weights, which keeps the maxima of their blocks tight.
         entries.sort(key=lambda entry: len(entry[1]))

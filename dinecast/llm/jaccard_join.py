@@ -40,7 +40,7 @@ _LANE_ENTRIES = 256
 _PART_TOKENS = 1 << 20
 
 _MEMBER_LISTS = ("sets", "sizes", "copies")
-_FAMILY_LISTS = ("pivot", "changes", "offsets")
+_FAMILY_LISTS = Family._fields
 _ENTRY_LISTS = ("token", "size", "reach")
 
 
@@ -157,7 +157,8 @@ def _family_pairs(sets: DataFrame, percent: int) -> DataFrame:
 def _families(sets: DataFrame, percent: int, parts: Column) -> DataFrame:
     # Highly similar sets mostly agree in the greatest hash among their commoner shingles.
     commoner = F.ceil(F.col("size") * percent / 100).cast("int")
-    keyed = sets.select("set", "size", "copies", "shared", F.array_max(F.slice("shared", -commoner, commoner)).alias("kin"))
+    kin = F.array_max(F.slice("shared", -commoner, commoner)).alias("kin")
+    keyed = sets.select("set", "size", "copies", "shared", kin)
     laned = _with_lanes(keyed, "kin", "set", F.greatest(F.col("size") / _FAMILY_TOKENS, F.lit(1 / _FAMILY_SETS)))
     dealt = laned.withColumn("kin", F.xxhash64("kin", "lane")).withColumn("part", F.pmod("kin", parts))
     lists = ", ".join(f"{name} array<long>" for name in (*_MEMBER_LISTS, *_FAMILY_LISTS, *_ENTRY_LISTS))
@@ -206,7 +207,8 @@ def _order_block(similarity: Similarity, merge_twins: bool, rows: pa.Table, repe
         links_to_twins = merge_twins and 100 * len(common) >= similarity.percent * (2 * len(own) - len(common))
         fingerprints.append(xxhash.xxh3_128_digest(common if links_to_twins else own, seed=len(own)))
         shared.append(common[np.argsort(counts, kind="stable")].view(np.int64) if may_link else None)
-    return pa.table({"document": rows["document"], "size": sizes, "fingerprint": fingerprints, "shared": _lists(shared)})
+    columns = {"size": sizes, "fingerprint": fingerprints, "shared": _lists(shared)}
+    return pa.table({"document": rows["document"], **columns})
 
 
 def _describe_families(percent: int, rows: pa.Table) -> pa.Table:
@@ -218,7 +220,7 @@ def _describe_families(percent: int, rows: pa.Table) -> pa.Table:
         for members, family in form_families(sets[first:end]):
             own = members + first
             entries = prefix_entries([sets[member] for member in own], sizes[own], percent)
-            described.append((ids[own], sizes[own], copies[own], family.pivot, family.changes, family.offsets, *entries))
+            described.append((ids[own], sizes[own], copies[own], *family, *entries))
     return pa.table([_lists(column) for column in zip(*described)], [*_MEMBER_LISTS, *_FAMILY_LISTS, *_ENTRY_LISTS])
 
 

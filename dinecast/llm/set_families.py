@@ -6,7 +6,7 @@ cut into blocks by set size and ordered by position, so that a probe leaves a bl
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,9 +19,8 @@ _PROBES_AT_ONCE = 1 << 11
 _SIZE_LIMIT = 1 << 38
 
 
-@dataclass(frozen=True)
-class Family:
-    """A sorted `pivot`, and for member i from `offsets[i]` on the `changes`: the tokens that only one of the two has."""
+class Family(NamedTuple):
+    """A sorted `pivot`, and for member i from `offsets[i]` on its `changes`: the tokens in which they differ."""
 
     pivot: np.ndarray
     changes: np.ndarray

@@ -165,7 +165,8 @@ def _passages(width: int, rows: pa.Table, anchors: Repeats, common_windows: Repe
         found.append((own + some.first_row, starts - some.texts.offsets[own], ends - starts, homes[starts]))
         passages += [some.texts.data[start : end + width - 1].tobytes() for start, end in zip(starts, ends)]
     own, starts, lengths, homes = map(np.concatenate, zip(*found))
-    return pa.table({**_window_runs(rows, own, starts, lengths), "home": homes, "text": pa.array(passages, pa.binary())})
+    runs = _window_runs(rows, own, starts, lengths)
+    return pa.table({**runs, "home": homes, "text": pa.array(passages, pa.binary())})
 
 
 def _first_windows(width: int, passages: pa.Table) -> pa.Table:

@@ -51,7 +51,8 @@ def test_copies_are_caught_and_mere_likeness_is_not(spark, index_bytes):
     # The questions and answers are made up for the test.
     question, answer, essay = prose("question", 30), prose("answer", 12), prose("essay", 600)
     items = [(number, prose(number, 15 + number), None) for number in range(10, 30)]
-    items += [(1, question, answer), (1, question, answer), (2, essay, None), (3, "Who built Zorvane?", "Old Queen Ilm")]
+    items += [(1, question, answer), (1, question, answer), (2, essay, None)]
+    items += [(3, "Who built Zorvane?", "Old Queen Ilm")]
     items += [(None, prose("nameless", 20), None), (4, None, None), (5, "", " "), (6, "ba", None)]
     filler = prose("filler", 300).split()
     cases = [
@@ -81,7 +82,8 @@ def test_copies_are_caught_and_mere_likeness_is_not(spark, index_bytes):
 
 def test_contaminated_rows_go_and_the_others_stay_as_they_are(spark):
     item = prose("item", 50)
-    docs = with_clashes(documents(spark, [(1, edited(item, 3, 0)), (2, prose(2, 50)), (3, None)]), "leaks", "contaminated")
+    rows = [(1, edited(item, 3, 0)), (2, prose(2, 50)), (3, None)]
+    docs = with_clashes(documents(spark, rows), "leaks", "contaminated")
     kept = drop_contaminated(docs, table(spark, "item_id long, text string", [(1, item)]))
     assert kept.columns == docs.columns
     assert_rows(kept, docs.where("doc_id > 1"))

@@ -125,5 +125,6 @@ def test_skipping_leaves_out_just_the_entries_beyond_reach(entries):
 
 
 def test_links_are_followed_through_chains():
-    rows, columns = linked_groups(np.array([[1, 0, 0, 0], [0, 0, 0, 0], [0, 0, 1, 0], [1, 1, 0, 0], [0, 1, 0, 0]], bool))
+    is_linked = np.array([[1, 0, 0, 0], [0, 0, 0, 0], [0, 0, 1, 0], [1, 1, 0, 0], [0, 1, 0, 0]], bool)
+    rows, columns = linked_groups(is_linked)
     assert (rows.tolist(), columns.tolist()) == ([0, -1, 2, 0, 0], [0, 0, 2, -1])

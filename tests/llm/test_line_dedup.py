@@ -50,4 +50,5 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_query_matches_its_sql(spark, large_data_dir):
-    assert_matches_statement(queries.boilerplate_removal(spark, large_data_dir), sql.BOILERPLATE_REMOVAL, large_data_dir)
+    result = queries.boilerplate_removal(spark, large_data_dir)
+    assert_matches_statement(result, sql.BOILERPLATE_REMOVAL, large_data_dir)

@@ -56,7 +56,10 @@ def test_planning_on_counts_packs_like_placing_each_piece(counts):
     pieces = [(run, nth) for run in plan for nth in range(run.sequences * run.each)]
     ranks = [(length, rank) for length in sorted(counts) for rank in range(counts[length])]
     assert sorted((run.length, run.first_rank + nth) for run, nth in pieces) == ranks
-    places = [(run.first_sequence + nth // run.each, run.offset + nth % run.each * run[0], run[0]) for run, nth in pieces]
+    places = [
+        (run.first_sequence + nth // run.each, run.offset + nth % run.each * run.length, run.length)
+        for run, nth in pieces
+    ]
     assert fills(places) == fills_one_by_one(list(Counter(counts).elements()), 30)
 
 
