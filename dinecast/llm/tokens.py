@@ -2,39 +2,42 @@
 
 import json
 import os
-import struct
+import re
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from dinecast.llm.arrays import offsets_of, owners_of, ranges, to_binary
-from dinecast.llm.texts import as_bytes, text_slices
+from dinecast.llm.arrays import batches, offsets_of, owners_of, ranges, sums, to_binary
 
-_REMEMBERED_WORDS = 500_000
-_ENCODED_AT_ONCE = 2048
+_SHARING_BYTES = 40 << 20
+_SLICE_BYTES = 1 << 19
 
-# The settings of a tokenizer that drops white space, and treats what lies on either side of it apart.
-_WORD_NORMALIZERS = [
+# The settings of the tokenizers that lower-case a text, drop its white space, and encode each part of a word apart.
+_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_WORD_SPLITTERS = [
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-]
+_SPLIT = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+_ENDING = "</w>"
+
+# The words of ASCII and Latin-1 letters, on which all versions of Unicode agree, and the same split for them.
+_PLAIN_WORD = "^[!-~À-ÖØ-öø-ÿ]*$"
+_PLAIN_PART = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^ a-zß-öø-ÿ0-9]+| ")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -51,64 +54,98 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _Encoder(definition), struct.pack("<I", end_id)
-        for batch in batches:
-            first_row = 0
-            for texts in text_slices(batch["text"]):
-                encoded = [ids + end for ids in encoder.encode(texts.values)]
-                yield _cut(batch["doc_id"].slice(first_row), encoded, capacity)
-                first_row += len(texts)
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), as_bytes(F.make_valid_utf8("text")).alias("text"))
+    def tokenize(record_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoder = None
+        for batch in record_batches:
+            encoder, first_row = encoder or _Encoder(definition), 0
+            for encoded in encoder.encode(batch["text"]):
+                yield _cut(batch["doc_id"].slice(first_row), encoded, capacity, end_id)
+                first_row += len(encoded)
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _cut(doc_ids: pa.Array, encoded: list[bytes], capacity: int) -> pa.RecordBatch:
-    totals = np.array([len(ids) // 4 for ids in encoded])
+def _cut(doc_ids: pa.Array, encoded: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:
+    totals = encoded.value_lengths().to_numpy().astype(np.int64) + 1
     counts = -(-totals // capacity)
     rows, numbers = owners_of(counts), ranges(0, counts)
     lengths = np.minimum(totals[rows] - numbers * capacity, capacity)
-    ids = to_binary(np.frombuffer(b"".join(encoded), "<u4"), offsets_of(lengths))
+    ids = to_binary(np.insert(encoded.flatten().to_numpy(), np.cumsum(totals - 1), end_id), offsets_of(lengths))
     columns = [doc_ids.take(rows), numbers.astype(np.int32), numbers * capacity, lengths, ids]
     return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
 
 class _Encoder:
-    """A tokenizer that, if its settings let no word depend on another, encodes a word once and remembers it."""
+    """A tokenizer that, where its settings allow, encodes each distinct part of a word once for many texts."""
 
     def __init__(self, definition: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _treats_words_apart(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        if not self._by_word:
-            return list(self._encode_each(texts))
-        if len(self._known) > _REMEMBERED_WORDS:
-            # The words that turned up first are mostly the common ones.
-            self._known = dict(islice(self._known.items(), 3 * _REMEMBERED_WORDS // 4))
-        split = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self._known))
-        self._known.update(zip(new, self._encode_each(new)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _encode_each(self, texts: list[bytes]) -> Iterator[bytes]:
-        for first in range(0, len(texts), _ENCODED_AT_ONCE):
-            decoded = [text.decode() for text in texts[first : first + _ENCODED_AT_ONCE]]
-            for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
-                yield struct.pack(f"<{len(encoding)}I", *encoding.ids)
-
-
-def _treats_words_apart(settings: dict) -> bool:
-    def steps(part: str, sequence: str) -> list[dict]:
-        return settings[part].get(sequence, [settings[part]]) if settings.get(part) else []
-
+        settings = json.loads(definition) | {"truncation": None, "padding": None}
+        self._whole, self._of_parts = Tokenizer.from_str(json.dumps(settings)), None
+        self._added = [token["content"] for token in settings["added_tokens"]]
+        if _encodes_parts_apart(settings):
+            steps = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, _BYTES]}
+            bare = settings | {"normalizer": None, "pre_tokenizer": steps, "added_tokens": []}
+            self._of_parts = Tokenizer.from_str(json.dumps(bare))
+            self._endings = [number for token, number in settings["model"]["vocab"].items() if token.endswith(_ENDING)]
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of each text, a few texts at a time."""
+        if self._of_parts is None:
+            yield from map(self._encode_whole, _slices(texts))
+            return
+        for sharing in _slices(texts, _SHARING_BYTES):
+            counts, words = [], []
+            for split in map(pc.ascii_split_whitespace, _slices(sharing, 8 * _SLICE_BYTES)):
+                counts.append(split.value_lengths().to_numpy())
+                words.append(split.flatten().dictionary_encode())
+            words = pa.chunked_array(words).unify_dictionaries().chunks
+            ids = self._encode_words(words[0].dictionary)
+            for own, own_counts in zip(words, counts):
+                yield _joined(ids.take(own.indices), own_counts)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        for token in self._added:
+            is_plain = pc.and_not(is_plain, pc.match_substring(words, token))
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        others = map(self._encode_whole, _slices(words.filter(~is_plain), _SLICE_BYTES // 16))
+        ids = pa.concat_arrays([self._encode_plain(words.filter(is_plain)), *others])
+        return ids.take(np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1)
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        spaced = (" ".join([*some.to_pylist(), ""]).lower() for some in _slices(words))
+        parts = pa.chunked_array(map(_PLAIN_PART.findall, spaced), pa.string()).combine_chunks()
+        is_space = pc.equal(parts, " ").to_numpy(zero_copy_only=False)
+        parts = parts.filter(~is_space).dictionary_encode()
+        lines = (" ".join(some.to_pylist()) for some in _slices(parts.dictionary, _SLICE_BYTES // 256))
+        encodings = (self._of_parts.encode_batch_fast([line], add_special_tokens=False)[0] for line in lines)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        by_part = pa.ListArray.from_arrays(np.append(0, np.flatnonzero(np.isin(ids, self._endings)) + 1), ids)
+        return _joined(by_part.take(parts.indices), np.diff(np.flatnonzero(is_space), prepend=-1) - 1)
+
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        encodings = self._whole.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+
+
+def _encodes_parts_apart(settings: dict) -> bool:
+    """Whether the tokenizer has the settings above, and gives every part exactly one token with the ending."""
     return (
-        all(step in _WORD_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and any(step in _WORD_SPLITTERS for step in steps("pre_tokenizer", "pretokenizers")[:1])
-        and all(token["content"].split() == [token["content"]] for token in settings.get("added_tokens", []))
+        settings["normalizer"] == {"type": "Sequence", "normalizers": _NORMALIZERS}
+        and settings["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": [_SPLIT, _BYTES]}
+        and settings["model"].get("end_of_word_suffix") == _ENDING
+        and all(symbol + _ENDING in settings["model"]["vocab"] for symbol in ByteLevel.alphabet())
+        and not any(token["normalized"] or re.search(r"\s", token["content"]) for token in settings["added_tokens"])
     )
+
+
+def _slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[pa.Array]:
+    return (texts[rows] for rows in batches(pc.binary_length(texts).to_numpy(), size))
+
+
+def _joined(lists: pa.ListArray, counts: np.ndarray) -> pa.ListArray:
+    """The lists, of which each next `counts[i]` become one."""
+    lengths = sums(lists.value_lengths().to_numpy(), offsets_of(counts))
+    return pa.ListArray.from_arrays(offsets_of(lengths), lists.flatten())
