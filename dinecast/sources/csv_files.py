@@ -5,12 +5,13 @@ quoted line break. Only the empty field is null; 'NA' and 'null' are text.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dinecast import schemas
 from dinecast.operators.ordering import preview
 from dinecast.sources import files
-from dinecast.sources.lines import FILE_ORDER, natural_order, note_order, note_splits, number_lines
+from dinecast.sources.lines import FILE_ORDER, list_files, natural_order, note_order, note_splits, number_lines
 
 _DIALECT = {
     "header": True,
@@ -24,6 +25,9 @@ _READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "charToEscap
 # A file with quoted line breaks can't be split among readers, so no file may grow large.
 _ROWS_PER_FILE = 1_000_000
 
+_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_WHOLE_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> None:
     """Write the output `name` inside `folder` as headed part files, in place of an earlier one."""
@@ -37,8 +41,12 @@ def load_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def load_csv_in_order(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """`load_csv_typed`, parsed once and stored, with each record's number in file order as `src_pos`."""
-    return number_lines(note_order(note_splits(load_csv_typed(spark, path, schema))))
+    """`load_csv_typed`, parsed once and stored, with each record's number in file order as `src_pos`.
+
+    Large files from elsewhere are shared among tasks, unless they turn out to have a line break inside quotes.
+    """
+    options = {**_READ_OPTIONS, "multiLine": not _is_worth_splitting(spark, path)}
+    return number_lines(note_order(note_splits(spark.read.schema(schema).options(**options).csv(path))))
 
 
 def preview_csv(spark: SparkSession, path: str, schema: StructType, count: int = 5) -> DataFrame:
@@ -62,3 +70,10 @@ def read_csv_inferred(spark: SparkSession, path: str, expected: StructType | Non
     rows = load_csv_typed(spark, path, StructType([text.get(field.name, field) for field in inferred.schema]))
     mistyped = [field for field in expected if rows.schema[field.name].dataType != field.dataType]
     return rows.withColumns({field.name: rows[field.name].cast(field.dataType) for field in mistyped})
+
+
+def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if list_files(spark, path).where(F.col("length") > split_bytes).isEmpty():
+        return False
+    return spark.read.text(path).where(~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()

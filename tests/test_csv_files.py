@@ -1,3 +1,4 @@
+import csv
 from datetime import date
 from itertools import product
 
@@ -41,6 +42,16 @@ def test_a_typed_load_goes_by_position_and_in_file_order(spark, tmp_path, line_e
     assert_rows(loaded, [(1, "a", "z"), (2, "b", "z"), (3, "c", "z"), (4, "d", "z")])
 
 
+@pytest.mark.parametrize(("text", "is_split"), [('a "quoted", word', True), ('two",\n"lines', False)])
+def test_one_large_file_is_shared_among_tasks_unless_a_record_spans_lines(spark, tmp_path, text, is_split):
+    with (tmp_path / "rows.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([SCHEMA.names, *[(text, count, "", "", " z ") for count in range(1, 1000)]])
+    with settings(spark, TINY_SPLITS):
+        loaded = load_csv_in_order(spark, str(tmp_path), SCHEMA).select("src_pos", "first", "count", "last")
+    assert (len(loaded.inputFiles()) > 2) == is_split
+    assert_rows(loaded, [(count, text, count, " z ") for count in range(1, 1000)])
+
+
 def test_a_value_of_the_wrong_type_fails_a_typed_load(spark, tmp_path):
     (tmp_path / "rows.csv").write_text("first,count,share,day,last\na,many,0.5,2019-01-01,z\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
