@@ -21,6 +21,7 @@ from dinecast.llm.arrays import from_binary, owners_of, run_offsets, sums, to_bi
 from dinecast.session import shuffle_partitions
 
 _BLOCK_BYTES = 4 << 20
+_LEAST_TASK_BYTES = 1 << 18
 _ROW_OVERHEAD_BYTES = 128
 _BUCKET_HASHES = 1 << 20
 _PACKED = ("keys", "counts", "tags")
@@ -54,11 +55,11 @@ class Blocks:
     """
 
     def __init__(self, texts: DataFrame) -> None:
-        self._tasks = shuffle_partitions(texts.sparkSession)
         self._bytes = texts.agg(F.sum(F.length("text").cast("long") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+        self._tasks = min(shuffle_partitions(texts.sparkSession), self._bytes // _LEAST_TASK_BYTES + 1)
         self.count = max(self._tasks, math.ceil(self._bytes / _BLOCK_BYTES))
         block = F.pmod(F.xxhash64(*texts.drop("text").columns), F.lit(self.count)).cast("int")
-        self._texts = texts.withColumn("block", block).repartition(self._tasks, "block")
+        self._texts = texts.withColumn("block", block).repartitionById(self._tasks, "block")
 
     def apply(self, function: Callable[..., pa.Table], schema: str, *censuses: DataFrame) -> DataFrame:
         """The tables that `function` makes of each block's rows and its `Repeats` from each of the censuses."""
@@ -70,7 +71,7 @@ class Blocks:
             return function(rows, *[Repeats(replies.filter(pc.equal(replies["census"], one))) for one in range(count)])
 
         numbered = [census.withColumn("census", F.lit(number)) for number, census in enumerate(censuses)]
-        replies = reduce(DataFrame.union, numbered).repartition(self._tasks, "block")
+        replies = reduce(DataFrame.union, numbered).repartitionById(self._tasks, "block")
         return self._texts.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(with_repeats, schema)
 
     def census(
