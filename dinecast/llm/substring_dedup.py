@@ -29,9 +29,11 @@ from dinecast.llm.texts import Texts, as_bytes, text_slices
 
 MIN_LENGTH = 100
 
-# A home is a stretch of this many bytes, and receives each of its anchors in at most this many different passages.
-_HOME_BYTES = 1024
+# These bound what a home receives. An anchor brings it at most so many passages before it counts as common.
+# Common windows bring only parts of the home's own bytes, of which a short home has few.
 _COMMON_ANCHOR = 512
+_ANCHOR_HOME_BYTES = 1024
+_WINDOW_HOME_BYTES = 128
 _STRETCH_BYTES = 1 << 16
 _INDEX_BYTES = 1 << 17
 _WINDOWS = f"document {DOCUMENT_KEY}, start long, end long"
@@ -112,11 +114,11 @@ class _Anchored:
     def rows(self, windows: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.texts.offsets, windows, "right") - 1
 
-    def tags(self, windows: np.ndarray) -> np.ndarray:
+    def tags(self, windows: np.ndarray, home_bytes: int) -> np.ndarray:
         """A random name for the home that each window lies in."""
         rows = self.rows(windows)
-        homes = ((windows - self.texts.offsets[rows]) // _HOME_BYTES).astype(np.uint64)
-        return mix(self._seeds[rows] + homes).astype(np.uint32)
+        homes = ((windows - self.texts.offsets[rows]) // home_bytes).astype(np.uint64)
+        return mix(self._seeds[rows] + homes * GOLDEN_RATIO + np.uint64(home_bytes)).astype(np.uint32)
 
     def windows_of(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every window of the chosen runs, and a hash of all its bytes."""
@@ -137,13 +139,13 @@ def _anchored(width: int, rows: pa.Table) -> Iterator[_Anchored]:
 def _anchor_hashes(width: int, rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for some in _anchored(width, rows):
         times = 1 + some.repeats_itself
-        yield np.repeat(some.anchors, times), np.repeat(some.tags(some.starts), times)
+        yield np.repeat(some.anchors, times), np.repeat(some.tags(some.starts, _ANCHOR_HOME_BYTES), times)
 
 
 def _common_window_hashes(width: int, rows: pa.Table, anchors: Repeats) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for some in _anchored(width, rows):
         windows, hashes = some.windows_of(anchors.look_up(some.anchors)[0] > _COMMON_ANCHOR)
-        yield hashes, some.tags(windows)
+        yield hashes, some.tags(windows, _WINDOW_HOME_BYTES)
 
 
 def _passages(width: int, rows: pa.Table, anchors: Repeats, common_windows: Repeats) -> pa.Table:

@@ -40,9 +40,9 @@ def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
 def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     """How many symbols each suffix shares with the one sorted before it, or `limit` if that many or more.
 
-    Each round puts one more symbol in front of the strings of the round before. Where the interval of such a string
+    Each step puts one more symbol in front of the strings of the step before. Where the interval of such a string
     ends at a border that no shorter one did, the suffixes on either side differ first in its last symbol. Only
-    those intervals go on, so that there are no more in all rounds together than there are suffixes.
+    those intervals go on, so that there are no more in all steps together than there are suffixes.
     """
     size = len(transform)
     by_symbol = np.argsort(transform, kind="stable").astype(np.int32)
