@@ -62,6 +62,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
             for encoded in encoder.encode(batch["text"]):
                 yield _cut(batch["doc_id"].slice(first_row), encoded, capacity, end_id)
                 first_row += len(encoded)
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
