@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from dinecast.functions.values import ColumnOrName
 from dinecast.llm.frames import document_key, store, with_findings
 from dinecast.llm.quality_rules import SYMBOLS, compression_ratios, text_counts
+from dinecast.llm.ranking import as_fraction
 from dinecast.llm.texts import Texts, map_texts
 from dinecast.operators.joins import join_lookup
 
@@ -58,7 +59,7 @@ def url_site(url: ColumnOrName) -> tuple[Column, Column]:
 
 
 def classify_quality(
-    docs: DataFrame, labels: DataFrame, host: ColumnOrName, path: ColumnOrName, max_labelled: int = 100_000
+    docs: DataFrame, labels: DataFrame, host: ColumnOrName, path: ColumnOrName, max_labelled: int = 20_000
 ) -> DataFrame:
     """Add the probability that a document is good, by its text as `text_score` and in all as `quality_score`.
 
@@ -91,7 +92,10 @@ def fit_classifier(features: DataFrame, labels: DataFrame, max_labelled: int) ->
     usable = labels.where(quality.isin(0, 1)).groupBy("doc_id").agg(F.avg(quality).alias("label"))
     named = features.where(~F.col("document.lacks_id")).withColumn("doc_id", F.col("document.id"))
     labelled = named.join(usable.where(F.col("label").isin(0, 1)), "doc_id")
-    sample = labelled.orderBy(F.xxhash64("document")).limit(max_labelled).select("features", "label").toArrow()
+    # Each task sends in its own first rows, so the draws that can't be among the lowest are dropped beforehand.
+    draw, enough = as_fraction(F.xxhash64("document")), max_labelled + 8 * math.sqrt(max_labelled) + 20
+    likely = labelled.where(draw * labelled.count() < enough)
+    sample = likely.orderBy(draw).limit(max_labelled).select("features", "label").toArrow()
     if not len(sample):
         return TextClassifier()
     values = sample["features"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
