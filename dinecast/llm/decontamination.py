@@ -58,6 +58,22 @@ def find_leaks(
     and one with a null id under null. Each document is judged by its whole text alone, so that its id, repeated
     rows and other columns don't matter. Columns with a result's name are replaced. Without items all are clean.
     """
+    name = spare_name(docs, "_leaks")
+    searched = _with_leaks(docs, name, items, question, answer, rules)
+    return searched.withColumns({"contaminated": F.size(name) > 0, "leaks": F.sort_array(name)}).drop(name)
+
+
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, question: str = "text", answer: str | None = None, rules: LeakRules = LeakRules()
+) -> DataFrame:
+    """The rows in which `find_leaks` finds nothing, unchanged."""
+    name = spare_name(docs, "_leaks")
+    return _with_leaks(docs, name, items, question, answer, rules).where(F.size(name) == 0).drop(name)
+
+
+def _with_leaks(
+    docs: DataFrame, name: str, items: DataFrame, question: str, answer: str | None, rules: LeakRules
+) -> DataFrame:
     answers = F.col(answer) if answer else F.lit(None)
     fields = F.col("item_id").cast("long"), as_bytes(F.col(question)), as_bytes(answers.cast("string"))
     items = items.select(*fields).toDF("item_id", "question", "answer").distinct()
@@ -70,22 +86,12 @@ def find_leaks(
         benchmark = _Benchmark(dealt.where(F.col("index") == index).toArrow().sort_by("end"), rules)
         return map_texts(F.col("text"), benchmark.leaks, f"leaks {_LEAKS}")["leaks"]
 
-    name = spare_name(docs, "_leaks")
     searched = docs.withColumn(name, leaks_of(0))
     for index in range(1, indexes):
         more = docs.select(document_key().alias("document"), F.explode(leaks_of(index)).alias("leak"))
         more = store(more.distinct().groupBy("document").agg(F.collect_list("leak").alias("leaks")))
         searched = with_findings(searched, more, lambda found: {name: F.concat(name, F.nvl(found["leaks"], F.array()))})
-    return searched.withColumns({"contaminated": F.size(name) > 0, "leaks": F.sort_array(name)}).drop(name)
-
-
-def drop_contaminated(
-    docs: DataFrame, items: DataFrame, question: str = "text", answer: str | None = None, rules: LeakRules = LeakRules()
-) -> DataFrame:
-    """The rows in which `find_leaks` finds nothing, unchanged."""
-    wrapped = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
-    clean = find_leaks(wrapped, items, question, answer, rules).where(~F.col("contaminated"))
-    return clean.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    return searched
 
 
 class _Benchmark:

@@ -39,6 +39,8 @@ _FAMILY_TOKENS = 1 << 19
 _LANE_ENTRIES = 256
 _PART_TOKENS = 1 << 20
 
+_LEAST_TASK_TOKENS = 1 << 12
+
 _MEMBER_LISTS = ("sets", "sizes", "copies")
 _FAMILY_LISTS = Family._fields
 _ENTRY_LISTS = ("token", "size", "reach")
@@ -143,11 +145,12 @@ def _distinct_sets(members: DataFrame) -> DataFrame:
 def _family_pairs(sets: DataFrame, percent: int) -> DataFrame:
     """The families `one` and `other` wherever a link between their members is possible, also within one family."""
     tokens = sets.agg(F.sum("size")).first()[0] or 0
-    parts = F.lit(max(shuffle_partitions(sets.sparkSession), math.ceil(tokens / _PART_TOKENS)))
+    tasks = min(shuffle_partitions(sets.sparkSession), tokens // _LEAST_TASK_TOKENS + 1)
+    parts = F.lit(max(tasks, math.ceil(tokens / _PART_TOKENS)))
     families = _families(sets, percent, parts)
     within = families.where(F.size("sets") > 1).select("family", "family")
     candidates = _candidates(families, parts).union(within)
-    pairs = candidates = store(candidates.repartition(shuffle_partitions(sets.sparkSession), *candidates.columns))
+    pairs = candidates = store(candidates.repartition(tasks, *candidates.columns))
     for end in ("one", "other"):
         whole = families.select(F.col("family").alias(f"{end}_id"), F.struct(*_MEMBER_LISTS, *_FAMILY_LISTS).alias(end))
         pairs = join_lookup(pairs, whole, [f"{end}_id"], spread=candidates.columns, typical=candidates)
