@@ -116,11 +116,11 @@ class _Encoder:
         return ids.take(np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1)
 
     def _encode_plain(self, words: pa.Array) -> pa.ListArray:
-        spaced = (" ".join([*some.to_pylist(), ""]).lower() for some in _slices(words))
+        spaced = (f"{_spaced(some)} ".lower() for some in _slices(words))
         parts = pa.chunked_array(map(_PLAIN_PART.findall, spaced), pa.string()).combine_chunks()
         is_space = pc.equal(parts, " ").to_numpy(zero_copy_only=False)
         parts = parts.filter(~is_space).dictionary_encode()
-        lines = (" ".join(some.to_pylist()) for some in _slices(parts.dictionary, _SLICE_BYTES // 256))
+        lines = map(_spaced, _slices(parts.dictionary, _SLICE_BYTES // 256))
         encodings = (self._of_parts.encode_batch_fast([line], add_special_tokens=False)[0] for line in lines)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
         by_part = pa.ListArray.from_arrays(np.append(0, np.flatnonzero(np.isin(ids, self._endings)) + 1), ids)
@@ -146,6 +146,10 @@ def _slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[pa.Array]:
     return (texts[rows] for rows in batches(pc.binary_length(texts).to_numpy(), size))
 
 
+def _spaced(words: pa.Array) -> str:
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words.cast(pa.string())), " ")[0].as_py()
+
+
 def _joined(lists: pa.ListArray, counts: np.ndarray) -> pa.ListArray:
     """The lists, of which each next `counts[i]` become one."""
     lengths = sums(lists.value_lengths().to_numpy(), offsets_of(counts))
