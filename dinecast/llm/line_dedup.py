@@ -19,23 +19,31 @@ _SKETCH_BITS = 10
 _STANDARD_ERRORS = 7
 
 
-def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
+def remove_boilerplate(
+    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, spare_reprints: bool = False
+) -> DataFrame:
     """Remove from every `text` each line that `min_sites` or more sites have. Add `n_lines` and `n_removed_lines`.
 
     Lines end at line feeds, and are compared without their outer white space. Blank lines always stay. The
     other lines keep their order and their bytes, and a text that loses all of them becomes empty.
 
+    An article that enough sites reprint would so vanish from the corpus. With `spare_reprints`, a line of a text
+    that would become empty goes only if `min_sites` sites have it on pages that are at least half their own, by
+    bytes. The reprints then lose their footers but keep the article, for near-duplicate removal to choose one.
+
     A null text stays null, and like an empty one has no lines. A row with a null site is cleaned, but counts
     for no site. Repeated rows add no site, and each comes back, as do rows with a null id. Columns with a
     result's name are replaced, and an empty table stays empty.
     """
-    return with_findings(docs, _boilerplate_numbers(docs, site, min_sites), _cleaned)
+    return with_findings(docs, _boilerplate_numbers(docs, site, min_sites, spare_reprints), _cleaned)
 
 
-def strip_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
+def strip_boilerplate(
+    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, spare_reprints: bool = False
+) -> DataFrame:
     """The rows with the texts of `remove_boilerplate` and no further column, less those that had nothing else."""
     was_cut = spare_name(docs, "_was_cut")
-    numbers = _boilerplate_numbers(docs, site, min_sites)
+    numbers = _boilerplate_numbers(docs, site, min_sites, spare_reprints)
     cleaned = with_findings(docs, numbers, lambda found: {"text": _cleaned(found)["text"], was_cut: found.isNotNull()})
     return cleaned.where(~F.col(was_cut) | F.col("text").rlike(r"\S")).drop(was_cut)
 
@@ -57,20 +65,46 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return confirmed.unionByName(likely.where(is_certain).withColumn("is_exact", F.lit(False)))
 
 
-def _boilerplate_numbers(docs: DataFrame, site: str, min_sites: int) -> DataFrame:
+def _boilerplate_numbers(docs: DataFrame, site: str, min_sites: int, spare_reprints: bool) -> DataFrame:
     """Each `document` that has boilerplate, with the `numbers` of those lines."""
     lines = store(_lines(docs, site))
-    boilerplate = store(widespread_lines(lines, min_sites).select("line"))
-    removed = join_lookup(lines, boilerplate, ["line"], "left_semi", spread=["document", "number"])
+    removed = _filtered(lines, widespread_lines(lines, min_sites), "left_semi")
+    if spare_reprints:
+        shared = store(_with_page_shares(removed))
+        removed = _filtered(shared, _reprinted_lines(shared, min_sites), "left_anti")
     return removed.groupBy("document").agg(F.collect_set("number").alias("numbers"))
 
 
+def _filtered(lines: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    return join_lookup(lines, store(listed.select("line")), ["line"], how, spread=["document", "number"])
+
+
+def _with_page_shares(lines: DataFrame) -> DataFrame:
+    """Some of the `_lines`, each with the `share` of its page that they make up together."""
+    found = F.collect_set(F.struct("number", "line", "bytes")).alias("found")
+    pages = lines.groupBy("document", "site", "page_bytes").agg(found)
+    share = F.aggregate("found.bytes", F.lit(0), lambda so_far, size: so_far + size) / F.col("page_bytes")
+    return pages.withColumn("share", share).select("document", "site", "share", F.inline("found")).drop("bytes")
+
+
+def _reprinted_lines(shared: DataFrame, min_sites: int) -> DataFrame:
+    """Each `line` of a wholly shared page that isn't widespread among the pages that are mostly their own."""
+    at_stake = shared.where(F.col("share") == 1).select("line").distinct()
+    return at_stake.join(widespread_lines(shared.where(F.col("share") <= 0.5), min_sites), "line", "left_anti")
+
+
 def _lines(docs: DataFrame, site: str) -> DataFrame:
-    """The `document`, `number`, `site` and 128-bit hash of every `line` that isn't blank."""
+    """The `document`, `site`, `number`, `bytes` and 128-bit hash of every `line` that isn't blank.
+
+    `page_bytes` is the sum of the document's `bytes`.
+    """
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE.decode())))
-    hashes = F.transform(trimmed, lambda line: F.when(line != "", F.unhex(F.md5(line))))
-    keyed = docs.select(document_key().alias("document"), F.col(site).cast("string").alias("site"), "text")
-    return keyed.select("document", "site", F.posexplode(hashes).alias("number", "line")).dropna(subset="line")
+    pages = docs.select(document_key(), F.col(site).cast("string"), trimmed).toDF("document", "site", "lines")
+    sized = pages.withColumn("page_bytes", F.octet_length(F.array_join("lines", "")))
+    # An inner explode would get a filter on the array's size, which splits every text again.
+    lines = sized.select("document", "site", "page_bytes", F.posexplode_outer("lines").alias("number", "bare"))
+    measures = {"bytes": F.octet_length("bare"), "line": F.unhex(F.md5("bare"))}
+    return lines.where(F.col("bare") != "").withColumns(measures).drop("bare")
 
 
 def _cleaned(found: Column) -> dict[str, Column]:

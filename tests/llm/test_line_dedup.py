@@ -45,8 +45,23 @@ def test_stripping_drops_only_documents_that_were_all_boilerplate(spark):
     assert_rows(checked(stripped, "doc_id", "text"), [(1, "Story"), (3, ""), (4, None)])
 
 
+def test_reprints_lose_their_footer_but_keep_the_article(spark, any_size):
+    lead, body, notice = prose("lead", 40), prose("body", 90), prose("notice", 70)
+    cases = [(f"{prose(site, 30)}\nFooter", prose(site, 30), site) for site in "abc"]
+    cases += [(f"{lead}\n\n{body}\nFooter", f"{lead}\n\n{body}", site) for site in ["a", "b", "c", "d", None]]
+    cases += [(f"Edited {lead}\n{body}", f"Edited {lead}\n{body}", "e"), ("Footer", "", "f")]
+    # No page consists of the notice alone, so it goes although it is most of every page that has it.
+    cases += [(f"{prose(site, 5)}\n{notice}", prose(site, 5), site) for site in "ghi"]
+    cases = [(number, *case) for number, case in enumerate(cases)]
+    cases += [cases[0]] * 30 + [cases[3], *[(doc_id, text, text, "a") for doc_id, text in odd_rows()]]
+    docs = documents(spark, [(doc_id, text, None, site) for doc_id, text, _, site in cases])
+    result = remove_boilerplate(with_clashes(docs, "share", "lines"), min_sites=3, spare_reprints=True)
+    assert_rows(checked(result, "doc_id", "text"), [(doc_id, cleaned) for doc_id, _, cleaned, _ in cases])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_boilerplate(documents(spark, [])).collect() == []
+    assert remove_boilerplate(documents(spark, []), spare_reprints=True).collect() == []
 
 
 def test_the_query_matches_its_sql(spark, large_data_dir):
