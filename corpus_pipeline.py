@@ -25,8 +25,11 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that many sources share, drop the documents that had no others, and recount `n_chars`."""
-    return strip_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut the lines that many sources share, drop the documents that had no others, and recount `n_chars`.
+
+    An article that many sources reprint isn't cut, so that the next stage can keep one copy of it.
+    """
+    return strip_boilerplate(docs, spare_reprints=True).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
