@@ -42,6 +42,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert_rows(corpus_pipeline.STAGES[-1][1](spark, docs, folder), clean_and_packed(spark))
 
 
+def test_one_whole_copy_of_a_widely_reprinted_article_stays(spark, folder):
+    article = "\n".join(prose(f"paragraph {number}", 50) for number in range(6))
+    texts = [article] * 12 + [edited(article, 1, seed) for seed in range(6)]
+    docs = documents(spark, [(number, text, "en", f"site{number}") for number, text in enumerate(texts)])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = store(stage(spark, docs, folder))
+    assert_rows(docs.select("doc_id", "text"), [(0, article)])
+
+
 def test_the_whole_run_survives_lost_executors(spark, folder):
     dirty_documents(spark).write.parquet(f"{folder}/documents.parquet")
     with losing_executors(spark):
