@@ -7,12 +7,13 @@
 3. An index of prefixes, probed with skips, names the pairs of families between which a link is possible.
 4. For those, each member's overlaps are derived from its pivot's. They are condensed at once to counts and a
    spanning forest, so that a group of near copies never turns into a row for each of its pairs.
+   Where only the groups are wanted, families that are known to be in one group aren't compared at all.
 
 Shingles are compared by 64-bit hashes, and sets by 128-bit ones. See `set_families` for the two kinds of skipping.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -44,6 +45,7 @@ _LEAST_TASK_TOKENS = 1 << 12
 _MEMBER_LISTS = ("sets", "sizes", "copies")
 _FAMILY_LISTS = Family._fields
 _ENTRY_LISTS = ("token", "size", "reach")
+_FOREST = "one long, other long, links long"
 
 
 @dataclass(frozen=True)
@@ -73,13 +75,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     def results(found: Column) -> dict[str, Column]:
         return {"n_shingles": found["size"], "component_id": id_of(found["leader"]), "n_links": found["links"]}
 
-    return with_findings(docs, store_only_result(docs.sparkSession, partial(_groups, docs, similarity)), results)
+    groups = store_only_result(docs.sparkSession, partial(_groups, docs, similarity, _counting_forest))
+    return with_findings(docs, groups, results)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each of the `near_duplicate_groups` one row, unchanged: that with the smallest id, and among ties by hash."""
     key, number = spare_name(docs, "_document"), spare_name(docs, "_number")
-    groups = store_only_result(docs.sparkSession, partial(_groups, docs, similarity))
+    groups = store_only_result(docs.sparkSession, lambda: _groups(docs, similarity, _connecting_forest).drop("links"))
     followers = groups.where(F.col("document") != F.col("leader")).select(F.col("document").alias(key))
     leaders = docs.withColumn(key, document_key()).join(followers, key, "left_anti")
     numbered = leaders.withColumn(number, F.row_number().over(Window.partitionBy(key).orderBy(row_hash(leaders, 0))))
@@ -101,12 +104,11 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     return pairs.select(*ends, "jaccard").toDF("doc_id", "other_id", "jaccard")
 
 
-def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each `document` once, with the `size` of its set, the `leader` of its group and its number of `links`."""
+def _groups(docs: DataFrame, similarity: Similarity, forest_of: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Each `document` once, with the `size` of its set, the `leader` of its group and the `links` that were counted."""
     members = _ordered_sets(docs, similarity, merge_twins=True)
     sets = _distinct_sets(members)
-    schema = "one long, other long, links long"
-    forest = store(_family_pairs(sets, similarity.percent).mapInArrow(partial(_forest, similarity.percent), schema))
+    forest = store(forest_of(sets, similarity.percent))
     components = connected_components(forest.select("one", "other")).toDF("set", "component")
     links = forest.groupBy(F.col("one").alias("set")).agg(F.sum("links").alias("links"))
     linked = sets.join(components, "set", "left").join(links, "set", "left")
@@ -142,22 +144,76 @@ def _distinct_sets(members: DataFrame) -> DataFrame:
     return store(sets.withColumn("set", F.monotonically_increasing_id()))
 
 
+def _counting_forest(sets: DataFrame, percent: int) -> DataFrame:
+    """Edges that connect each group of sets. The `links` on the edges from `one` set add up to all that it has."""
+    return _family_pairs(sets, percent).mapInArrow(partial(_forest, percent), _FOREST)
+
+
+def _connecting_forest(sets: DataFrame, percent: int) -> DataFrame:
+    """Edges that connect the same groups as `_counting_forest`, without looking for links that would add nothing.
+
+    A core is a family whose members are connected among themselves. Each core is first compared with the largest
+    core that it may link to, its hub. Cores that link to one hub are in one group, and needn't meet each other.
+    The sets outside the cores form families of their own, which are compared with all of their candidates.
+    """
+    tasks, parts = _tasks_and_parts(sets)
+    cores = _families(sets, percent, parts, only_cores=True)
+    members = cores.select(F.explode("sets").alias("set"), "family")
+    left_out = store(sets.select("set").join(members, "set", "left_anti"))
+    loose = _families(sets.join(left_out, "set", "left_semi"), percent, parts)
+    families = cores.union(loose)
+    candidates = store(_candidates(families, parts))
+
+    trials = _described(_hub_trials(candidates, cores), cores, tasks)
+    hubs = store(trials.mapInArrow(partial(_linked_families, percent), "family long, hub long"))
+    known = [F.array_compact(F.array(f"{end}_id", f"{end}_hub")) for end in ("one", "other")]
+    unsettled = _at_both_ends(candidates, hubs, "left").where(~F.arrays_overlap(*known)).select(*candidates.columns)
+    pairs = _described(unsettled.union(_with_themselves(loose)), families, tasks)
+    settled = members.where(F.col("set") != F.col("family")).union(hubs).withColumn("links", F.lit(0))
+    return pairs.mapInArrow(partial(_forest, percent), _FOREST).union(settled)
+
+
+def _hub_trials(candidates: DataFrame, cores: DataFrame) -> DataFrame:
+    """Each core that has a larger one among its candidates, with the largest of them. Ties go by id."""
+    ranks = cores.select("family", F.struct(F.size("sets").alias("members"), "family").alias("rank"))
+    by_smaller = _at_both_ends(candidates, store(ranks)).groupBy(F.least("one_rank", "other_rank")["family"])
+    return by_smaller.agg(F.max(F.greatest("one_rank", "other_rank"))["family"]).toDF(*candidates.columns)
+
+
 def _family_pairs(sets: DataFrame, percent: int) -> DataFrame:
     """The families `one` and `other` wherever a link between their members is possible, also within one family."""
+    tasks, parts = _tasks_and_parts(sets)
+    families = _families(sets, percent, parts)
+    return _described(_candidates(families, parts).union(_with_themselves(families)), families, tasks)
+
+
+def _tasks_and_parts(sets: DataFrame) -> tuple[int, Column]:
     tokens = sets.agg(F.sum("size")).first()[0] or 0
     tasks = min(shuffle_partitions(sets.sparkSession), tokens // _LEAST_TASK_TOKENS + 1)
-    parts = F.lit(max(tasks, math.ceil(tokens / _PART_TOKENS)))
-    families = _families(sets, percent, parts)
-    within = families.where(F.size("sets") > 1).select("family", "family")
-    candidates = _candidates(families, parts).union(within)
-    pairs = candidates = store(candidates.repartition(tasks, *candidates.columns))
+    return tasks, F.lit(max(tasks, math.ceil(tokens / _PART_TOKENS)))
+
+
+def _with_themselves(families: DataFrame) -> DataFrame:
+    return families.where(F.size("sets") > 1).select("family", "family")
+
+
+def _described(pairs: DataFrame, families: DataFrame, tasks: int) -> DataFrame:
+    """The whole families `one` and `other` for each pair of `one_id` and `other_id`."""
+    whole = families.select("family", F.struct(*_MEMBER_LISTS, *_FAMILY_LISTS).alias("whole"))
+    described = _at_both_ends(store(pairs.repartition(tasks, *pairs.columns)), whole)
+    return described.select("one_whole", "other_whole").toDF("one", "other")
+
+
+def _at_both_ends(pairs: DataFrame, by_family: DataFrame, how: str = "inner") -> DataFrame:
+    """Look up `one_id` and `other_id` in a table of `family` and one more column, and add it under both prefixes."""
+    joined = pairs
     for end in ("one", "other"):
-        whole = families.select(F.col("family").alias(f"{end}_id"), F.struct(*_MEMBER_LISTS, *_FAMILY_LISTS).alias(end))
-        pairs = join_lookup(pairs, whole, [f"{end}_id"], spread=candidates.columns, typical=candidates)
-    return pairs.select("one", "other")
+        lookup = by_family.toDF(f"{end}_id", f"{end}_{by_family.columns[1]}")
+        joined = join_lookup(joined, lookup, [f"{end}_id"], how, spread=pairs.columns, typical=pairs)
+    return joined
 
 
-def _families(sets: DataFrame, percent: int, parts: Column) -> DataFrame:
+def _families(sets: DataFrame, percent: int, parts: Column, only_cores: bool = False) -> DataFrame:
     # Highly similar sets mostly agree in the greatest hash among their commoner shingles.
     commoner = F.ceil(F.col("size") * percent / 100).cast("int")
     kin = F.array_max(F.slice("shared", -commoner, commoner)).alias("kin")
@@ -165,7 +221,7 @@ def _families(sets: DataFrame, percent: int, parts: Column) -> DataFrame:
     laned = _with_lanes(keyed, "kin", "set", F.greatest(F.col("size") / _FAMILY_TOKENS, F.lit(1 / _FAMILY_SETS)))
     dealt = laned.withColumn("kin", F.xxhash64("kin", "lane")).withColumn("part", F.pmod("kin", parts))
     lists = ", ".join(f"{name} array<long>" for name in (*_MEMBER_LISTS, *_FAMILY_LISTS, *_ENTRY_LISTS))
-    families = dealt.groupBy("part").applyInArrow(lambda rows: _describe_families(percent, rows), lists)
+    families = dealt.groupBy("part").applyInArrow(lambda rows: _describe_families(percent, only_cores, rows), lists)
     return store(families.withColumn("family", F.array_min("sets")))
 
 
@@ -214,7 +270,7 @@ def _order_block(similarity: Similarity, merge_twins: bool, rows: pa.Table, repe
     return pa.table({"document": rows["document"], **columns})
 
 
-def _describe_families(percent: int, rows: pa.Table) -> pa.Table:
+def _describe_families(percent: int, only_cores: bool, rows: pa.Table) -> pa.Table:
     rows = rows.sort_by([("kin", "ascending"), ("set", "ascending")])
     sets = [own.values.to_numpy() for own in rows["shared"]]
     ids, sizes, copies = (rows[name].to_numpy() for name in ("set", "size", "copies"))
@@ -222,11 +278,25 @@ def _describe_families(percent: int, rows: pa.Table) -> pa.Table:
     for first, end in zip(offsets, offsets[1:]):
         for members, family in form_families(sets[first:end]):
             own = members + first
+            if only_cores and len(own) > 1:
+                core = _largest_group(percent, family, sizes[own])
+                own, family = own[core], family.only(core)
             entries = prefix_entries([sets[member] for member in own], sizes[own], percent)
             described.append((ids[own], sizes[own], copies[own], *family, *entries))
     return pa.table([_lists(column) for column in zip(*described)], [*_MEMBER_LISTS, *_FAMILY_LISTS, *_ENTRY_LISTS])
 
 
+def _largest_group(percent: int, family: Family, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of the most members that links within the family connect."""
+    is_linked = _is_similar(percent, family.overlaps(family), sizes, sizes)
+    groups, _ = linked_groups(is_linked | np.eye(len(sizes), dtype=bool))
+    return np.flatnonzero(groups == np.bincount(groups).argmax())
+
+
+def _is_similar(percent: int, shared: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+    return (100 + percent) * shared >= percent * np.add.outer(sizes, other_sizes)
+
+
 def _probe(entries: pa.Table) -> pa.Table:
     lists = pd.factorize(entries["list"].to_numpy())[0]
     has_company = np.bincount(lists)[lists] > 1
@@ -245,7 +315,7 @@ def _compare(percent: int, pairs: pa.RecordBatch) -> Iterator[tuple[dict, dict,
     for pair in zip(pairs["one"], pairs["other"]):
         one, other = ({name: values.values.to_numpy() for name, values in family.items()} for family in pair)
         shared = Family(*map(one.get, _FAMILY_LISTS)).overlaps(Family(*map(other.get, _FAMILY_LISTS)))
-        is_similar = (100 + percent) * shared >= percent * np.add.outer(one["sizes"], other["sizes"])
+        is_similar = _is_similar(percent, shared, one["sizes"], other["sizes"])
         yield one, other, is_similar & np.not_equal.outer(one["sets"], other["sets"]), shared
 
 
@@ -263,6 +333,15 @@ def _forest(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield pa.record_batch([np.concatenate(column) for column in zip(*found)], ["one", "other", "links"])
 
 
+def _linked_families(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ids of the pairs of families that have a link."""
+    for pairs in batches:
+        compared = _compare(percent, pairs)
+        ids = [(one["sets"].min(), other["sets"].min()) for one, other, is_linked, _ in compared if is_linked.any()]
+        if ids:
+            yield pa.record_batch([np.array(end) for end in zip(*ids)], ["family", "hub"])
+
+
 def _all_links(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pairs in batches:
         for one, other, is_linked, shared in _compare(percent, pairs):

@@ -37,6 +37,11 @@ class Family(NamedTuple):
             answers += (self._change_matrix(tokens) @ other._change_matrix(tokens).T).astype(np.int64)
         return answers
 
+    def only(self, members: np.ndarray) -> "Family":
+        """Some of the members, around the same pivot."""
+        lengths = np.diff(self.offsets)[members]
+        return Family(self.pivot, self.changes[ranges(self.offsets[members], lengths)], offsets_of(lengths))
+
     def _signs(self, changes: np.ndarray) -> np.ndarray:
         return np.where(find(self.pivot, changes) >= 0, -1, 1)
 

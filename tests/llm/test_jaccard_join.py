@@ -88,6 +88,26 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(checked(kept, "doc_id", "text"), [rows[1], rows[3], *rows[5:]])
 
 
+def test_the_rows_that_stay_lead_the_groups_of_all_pairs(spark, any_size, tiny_lanes):
+    kept = drop_near_duplicates(documents(spark, near_copies()))
+    assert_rows(kept.select("doc_id"), {(leader,) for _, _, leader, _ in groups_by_all_pairs(near_copies())})
+
+
+def test_a_cloud_of_near_copies_is_dropped_without_comparing_all_its_families(spark, tiny_lanes, monkeypatch):
+    compared, describe = [], jaccard_join._described
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.count())
+        return describe(pairs, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_described", counting)
+    rows = [(number, edited(prose("cloud", 200), 2, number)) for number in range(1500)]
+    rows += [(2000 + number, edited(prose("cloud", 200), 10, f"far {number}")) for number in range(3)]
+    assert_rows(drop_near_duplicates(documents(spark, rows)).select("doc_id"), [(0,), (2000,), (2001,), (2002,)])
+    # Some 150 families make over 11,000 pairs.
+    assert sum(compared) < 600
+
+
 def test_the_pages_of_one_template_are_linked_without_comparing_them(spark):
     text = F.concat_ws(" ", F.lit(prose("head", 30)), F.col("id"), F.lit(prose("foot", 30))).alias("text")
     groups = near_duplicate_groups(spark.range(60_000).select(F.col("id").alias("doc_id"), text))
