@@ -1,8 +1,10 @@
 """What the opening of a restaurant does to the demand of its established neighbours.
 
-Neighbours are never paired up. What a restaurant adds to the figures of an opening changes on only a few days, so
-it is written as those steps. An opening's figures are the sum of all steps up to its day inside its box, and the days
-up to any one fill a few blocks of a Fenwick tree. That leaves one box sum per block, however crowded the place is.
+A restaurant travels as one row that holds its days with reviews, and an opening reads those of the restaurants in the
+ordinary cells that its box touches. In a whole city and in crowded cells, restaurants are never paired up. What one
+adds to the figures of an opening changes on only a few days, so it is written as those steps, and the figures are the
+sum of all steps up to the opening's day. For a city that is a running total. For a box, the days up to any one fill a
+few blocks of a Fenwick tree, which leaves one box sum per block, however crowded the place is.
 """
 
 from collections.abc import Sequence
@@ -10,13 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dinecast.operators.joins import join_lookup
+from dinecast.operators.joins import join_lookup, semi_join
 from dinecast.operators.rows import union_all
 from dinecast.schemas import PLACE
+from dinecast.spatial import grid
 from dinecast.spatial.boxes import blocks_holding, blocks_up_to, box_sums
-from dinecast.spatial.grid import POSITION
+from dinecast.spatial.grid import CELL, POSITION, REACH_DEGREES
 from dinecast.workspace import materialize
 
+# With more pairs of an opening and a restaurant than this in a cell, blocks are worth their many rows.
+CROWDED_CELL_PAIRS = 10_000_000
+
 _FIGURES = ("established", "before", "after")
 
 
@@ -31,27 +37,78 @@ def opening_impact(restaurants: DataFrame, demand: DataFrame, days: int = 91) ->
     first, last = demand.agg(*[F.zeroifnull(end(F.unix_date("date"))) for end in (F.min, F.max)]).first()
     span = last - first + 1
     dated = demand.withColumn("day", F.unix_date("date") - first + 1)
-    dated = dated.withColumn("opened", F.min("day").over(Window.partitionBy("business_id")))
-    series = materialize(dated.join(restaurants.select("business_id", *PLACE, *POSITION), "business_id"))
+    series = dated.groupBy("business_id").agg(
+        F.min("date").alias("opening_date"),
+        F.min("day").alias("opened"),
+        F.collect_list(F.struct("day", "daily_review_count")).alias("history"),
+    )
+    places = materialize(series.join(restaurants.select("business_id", *PLACE, *POSITION), "business_id"))
+    openings = places.select("business_id", "opening_date", *PLACE, *POSITION, F.col("opened").alias("at"))
+    openings = openings.where(F.col("at").between(days + 1, span - days + 1))
+
+    terms = [_city_terms(openings, places, days), *_neighbor_terms(openings, places, days, span)]
+    figures = ["neighbor_count", "nearby_before", "nearby_after", "elsewhere_before", "elsewhere_after"]
+    totals = union_all(terms).groupBy("business_id", "opening_date").agg(*_sums(figures))
+    lift = F.try_divide(*[F.try_divide(f"{where}_after", f"{where}_before") for where in ("nearby", "elsewhere")])
+    return totals.where(F.col("neighbor_count") > 0).withColumn("lift", lift)
 
-    steps = series.select(*PLACE, *POSITION, _steps(days)).where(F.col("at") <= span)
+
+def _city_terms(openings: DataFrame, places: DataFrame, days: int) -> DataFrame:
+    """The reviews in each opening's whole city, its neighbours' included. A city's window has one row per day."""
+    city_day = [*PLACE, "at"]
+    steps = places.select(*PLACE, "opened", F.inline("history")).select(*PLACE, _steps(days))
+    daily = union_all([steps, openings.select(*city_day)]).groupBy(*city_day).agg(*_sums(("before", "after")))
+    so_far = Window.partitionBy(*PLACE).orderBy("at")
+    totals = materialize(daily.withColumns({period: F.sum(period).over(so_far) for period in ("before", "after")}))
+    return _as(join_lookup(openings, totals, city_day, spread=["business_id"]), "elsewhere", 1)
+
+
+def _neighbor_terms(openings: DataFrame, places: DataFrame, days: int, span: int) -> list[DataFrame]:
+    """Rows that add up to each opening's nearby figures, and take its neighbours out of those of its city."""
+    visits = grid.per_touched_cell(grid.with_box(grid.located(openings), REACH_DEGREES), REACH_DEGREES)
+    places = grid.with_cell(grid.located(places), REACH_DEGREES)
+    members = union_all([visits.select(*CELL, "at"), places.select(*CELL, "opened")])
+    pairs = members.groupBy(*CELL).agg((F.count("at") * F.count("opened")).alias("pairs"))
+    crowded = materialize(pairs.where(F.col("pairs") > CROWDED_CELL_PAIRS).select(*CELL))
+    if crowded.isEmpty():
+        return [_paired_terms(visits, places, days)]
+
+    def by_cell(how: str) -> list[DataFrame]:
+        return [join_lookup(rows, crowded, CELL, how, spread=["business_id"]) for rows in (visits, places)]
+
+    crowd_visits, crowd = by_cell("left_semi")
+    near_crowd = materialize(semi_join(openings, crowd_visits, ["business_id"]))
+    return [_paired_terms(*by_cell("left_anti"), days), *_block_terms(near_crowd, crowd, days, span)]
+
+
+def _paired_terms(visits: DataFrame, places: DataFrame, days: int) -> DataFrame:
+    """Pairs and their days are summed in the task that forms them, so none is shuffled."""
+    at, day, count = F.col("at"), F.col("day"), F.col("daily_review_count")
+    others = places.select(*CELL, "opened", "history", *[F.col(name).alias(f"_{name}") for name in (*PLACE, *POSITION)])
+    pairs = visits.join(others.hint("merge"), list(CELL))
+    neighbors = pairs.where(grid.in_box("_latitude", "_longitude") & (F.col("opened") < at - days))
+    in_city = ((F.col("city") == F.col("_city")) & (F.col("state") == F.col("_state"))).alias("in_city")
+    reviews = neighbors.select("business_id", "opening_date", "at", "opened", in_city, F.inline("history"))
+    is_first = day == F.col("opened")
+    periods = {"before": day.between(at - days, at - 1), "after": day.between(at, at + days - 1)}
+    sums = [F.count_if(is_first).alias("neighbor_count")]
+    for period, is_within in periods.items():
+        sums.append(F.sum(F.when(is_within, count)).alias(f"nearby_{period}"))
+        sums.append(F.sum(F.when(is_within & F.col("in_city"), -count)).alias(f"elsewhere_{period}"))
+    counted = reviews.where(is_first | periods["before"] | periods["after"])
+    return counted.groupBy("business_id", "opening_date").agg(*sums)
+
+
+def _block_terms(openings: DataFrame, crowd: DataFrame, days: int, span: int) -> list[DataFrame]:
+    steps = crowd.select("*", F.inline("history")).select(*PLACE, *POSITION, _steps(days)).where(F.col("at") <= span)
     blocks = steps.withColumn("block", blocks_holding("at", span)).groupBy(*PLACE, *POSITION, "block")
     places = materialize(blocks.agg(*_sums(_FIGURES)))
-    openings = series.where((F.col("day") == F.col("opened")) & F.col("day").between(days + 1, span - days + 1))
-    probes = openings.select("business_id", "date", *PLACE, *POSITION, blocks_up_to("day", span).alias("block"))
-
-    city_block = [*PLACE, "block"]
+    probes = openings.withColumn("block", blocks_up_to("at", span)).drop("at")
     in_cities = [rows.dropna(subset=list(PLACE)) for rows in (probes, places)]
-    city_totals = materialize(places.groupBy(*city_block).agg(*_sums(_FIGURES)))
-    terms = [
+    return [
         _as(box_sums(probes, places, _FIGURES, ["block"]), "nearby", 1, F.col("established").alias("neighbor_count")),
-        _as(join_lookup(probes, city_totals, city_block, spread=["business_id"]), "elsewhere", 1),
-        _as(box_sums(*in_cities, _FIGURES, city_block), "elsewhere", -1),
+        _as(box_sums(*in_cities, _FIGURES, [*PLACE, "block"]), "elsewhere", -1),
     ]
-    figures = ["neighbor_count", "nearby_before", "nearby_after", "elsewhere_before", "elsewhere_after"]
-    totals = union_all(terms).groupBy("business_id", "opening_date").agg(*_sums(figures))
-    lift = F.try_divide(*[F.try_divide(f"{where}_after", f"{where}_before") for where in ("nearby", "elsewhere")])
-    return totals.where(F.col("neighbor_count") > 0).withColumn("lift", lift)
 
 
 def _steps(days: int) -> Column:
@@ -73,7 +130,7 @@ def _steps(days: int) -> Column:
 
 def _as(sums: DataFrame, where: str, sign: int, *further: Column) -> DataFrame:
     periods = [(sign * F.col(period)).alias(f"{where}_{period}") for period in ("before", "after")]
-    return sums.select("business_id", F.col("date").alias("opening_date"), *periods, *further)
+    return sums.select("business_id", "opening_date", *periods, *further)
 
 
 def _sums(names: Sequence[str]) -> list[Column]:

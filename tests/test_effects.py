@@ -1,6 +1,7 @@
 """Adjusted effects, explanations, openings and rivals, against the plain way of working each one out."""
 
 import math
+import random
 import re
 from datetime import date, timedelta
 from itertools import combinations
@@ -16,8 +17,10 @@ from dinecast.models.weather_effects import adjusted_effects
 from dinecast.plans import rivals
 from dinecast.plans.panel import FEATURE_GROUPS, MODEL_FEATURES
 from dinecast.queries import inputs, insights, places, predictions
+from dinecast.spatial import openings
 from dinecast.spatial.openings import opening_impact
-from tests.support import assert_matches_sql, assert_rows, sql_result, table
+from dinecast.workspace import materialize
+from tests.support import assert_matches_sql, assert_rows, sql_result, table, write_tables
 
 FLAGS = ["has_precipitation", "heavy_precipitation", "is_freezing", "is_holiday"]
 HOLIDAYS = ["01-01", "02-14", "11-23", "11-24", "11-25", "11-26", "12-25", "12-26"]
@@ -120,6 +123,45 @@ def test_an_opening_counts_established_restaurants_on_each_side_of_its_day(spark
     )
 
 
+def test_openings_in_ordinary_places_store_no_table_longer_than_the_demand(spark, monkeypatch):
+    def note_and_store(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    stored, numbered = [], spark.range(200).selectExpr("id", "string(id) AS business_id")
+    place = "'A' AS city", "'PA' AS state", "40 + id / 1000 AS latitude", "-75d AS longitude"
+    demand = numbered.selectExpr("*", "explode(sequence(0, 29)) AS visit").selectExpr(
+        "business_id", "date_add(DATE'2012-01-01', int(id * 37 % 900 + visit * 50)) AS date", "1L AS daily_review_count"
+    )
+    monkeypatch.setattr(openings, "materialize", note_and_store)
+    assert opening_impact(numbered.selectExpr("business_id", *place), demand).count() > 150
+    assert max(rows.count() for rows in stored) <= demand.count()
+
+
+@pytest.mark.parametrize("most_pairs", [0, 400, openings.CROWDED_CELL_PAIRS])
+def test_openings_do_not_depend_on_which_cells_count_as_crowded(spark, tmp_path, monkeypatch, most_pairs):
+    chance = random.Random(1)
+    businesses = [
+        {
+            "business_id": str(number),
+            "city": chance.choice(["A", "A", "B", None]),
+            "state": chance.choice(["PA", "PA", "NJ", None]),
+            "latitude": chance.gauss(40, 0.008) if number % 10 else None,
+            "longitude": chance.gauss(-75, 0.008),
+            "categories": "Restaurants",
+        }
+        for number in range(150)
+    ]
+    visits = [(chance.randrange(150), date(2019, 1, 1) + timedelta(chance.randrange(500))) for _ in range(600)]
+    reviews = [
+        {"review_id": str(number), "business_id": str(business), "date": str(day)}
+        for number, (business, day) in enumerate(visits)
+    ]
+    folder = write_tables(tmp_path, businesses=businesses, reviews=reviews)
+    monkeypatch.setattr(openings, "CROWDED_CELL_PAIRS", most_pairs)
+    assert_matches_sql(places.rival_opening_impact(spark, folder), "rival_opening_impact", folder)
+
+
 @pytest.mark.parametrize("factor", [0.0, 0.15, 0.4, 1000.0])
 def test_rivals_do_not_depend_on_who_counts_as_prolific(spark, data_dir, monkeypatch, factor):
     monkeypatch.setattr(rivals, "PROLIFIC_FACTOR", factor)
