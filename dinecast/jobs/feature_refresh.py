@@ -22,6 +22,9 @@ from dinecast.workspace import materialize, scratch_scope
 EXPORT_NAME = "export"
 _REVIEWS = schemas.columns(schemas.REVIEW_RECORD, src_pos=schemas.LONG)
 
+# Changes to more than this share of the features are merged in once, rather than by each reader.
+_COMPACTED_SHARE = 0.25
+
 
 class FeatureStore:
     """A study's inputs, its daily `features`, the log of their `changes`, and their CSV `export/`, in one folder.
@@ -104,4 +107,5 @@ class FeatureStore:
     def _apply_logged_changes(self) -> None:
         if (version := self.changes.version) > self.features.version:
             logged, is_deleted = self.changes.read(after=version - 1), F.col("change") == "deleted"
-            self.features.upsert(logged.where(~is_deleted), version, withdraw=logged.where(is_deleted))
+            is_large = logged.count() > _COMPACTED_SHARE * self.features.read().count()
+            self.features.upsert(logged.where(~is_deleted), version, logged.where(is_deleted), compact=is_large)

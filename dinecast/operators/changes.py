@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinecast.operators.joins import narrowed_to
+from dinecast.operators.joins import leftover_rows, narrowed_to
+from dinecast.workspace import materialize
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,10 +30,21 @@ def changed_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def all_changes(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`changed_rows` of a whole new table, and as 'deleted' the stored rows that it lacks."""
-    now, before = F.col("_now"), F.col("_before")
-    sides = [table.select(*keys, F.struct(*rows.columns)) for table in (rows, stored)]
-    paired = sides[0].toDF(*keys, "_now").join(sides[1].toDF(*keys, "_before"), list(keys), "full")
-    change = F.when(before.isNull(), "inserted").when(now.isNull(), "deleted").otherwise("updated").alias("change")
-    differing = paired.where(~now.eqNullSafe(before))
-    return differing.select(F.coalesce(now, before).alias("row"), change).select("row.*", "change")
+    """`changed_rows` of a whole new table, and as 'deleted' the stored rows that it lacks. Keys are never null.
+
+    Stored rows travel as their keys and 64-bit fingerprints, in one list for each value of the first key. That
+    should have a bounded number of rows, as a business has days. New rows that are partitioned by it don't move.
+    """
+    group, key = keys[0], F.struct(*(keys[1:] or keys))
+    # The hash passes over nulls, so it is also told where they are.
+    fingerprint = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    marks = stored.select(group, key.alias("_key"), fingerprint.alias("_fingerprint"))
+    known = marks.groupBy(group).agg(*[F.collect_list(name).alias(f"{name}s") for name in ("_key", "_fingerprint")])
+    change = (
+        F.when(F.array_contains("_fingerprints", fingerprint), "unchanged")
+        .when(F.array_contains("_keys", key), "updated")
+        .otherwise("inserted")
+    )
+    labelled = materialize(rows.join(known.hint("merge"), group, "left").select(*rows.columns, change.alias("change")))
+    deleted = leftover_rows(stored, labelled, keys).select(*rows.columns, F.lit("deleted").alias("change"))
+    return labelled.where(F.col("change") != "unchanged").union(deleted)

@@ -60,6 +60,16 @@ def semi_join(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFram
     return rows.join(others.select(*on).distinct(), list(on), "left_semi").select(*rows.columns)
 
 
+def leftover_rows(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key, which is never null, doesn't occur in `others`, for two large tables that mostly overlap.
+
+    An anti join would shuffle all the rows whole. This compares the keys alone, and then reads `rows` again to pick
+    those that are left, which takes no shuffle if their keys pass the size check.
+    """
+    left = materialize(rows.select(*on).join(others.select(*on), list(on), "left_anti"))
+    return rows.join(left, list(on), "left_semi").select(*rows.columns)
+
+
 def narrowed_to(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """A table that holds every stored row that matches the batch, to join in place of all stored rows.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from dinecast import schemas
+from dinecast.operators.joins import leftover_rows
 from dinecast.operators.rows import dedupe_keep_first, no_rows, union_all
 from dinecast.sources import files
 
@@ -95,8 +96,14 @@ class KeyedTable(_VersionedTable):
     max_change_sets: int = 16
     buckets: int = 4
 
-    def upsert(self, rows: DataFrame, version: int | None = None, withdraw: DataFrame | None = None) -> None:
-        """Insert the rows or let them replace the stored ones, and delete the keys in `withdraw`."""
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, withdraw: DataFrame | None = None, compact: bool = False
+    ) -> None:
+        """Insert the rows or let them replace the stored ones, and delete the keys in `withdraw`.
+
+        With `compact`, every partition gets a new snapshot. That suits changes too large to broadcast, over which
+        every later reader would have to shuffle the whole table.
+        """
         version = self._or_next(version)
         if not (folder := self._new_folder(version)):
             return
@@ -105,7 +112,9 @@ class KeyedTable(_VersionedTable):
             parts.append(withdraw.select(*self.keys, F.lit(True).alias("_withdrawn")))
         written = union_all(parts).withColumn("_age", F.lit(-version).cast("long"))
         layout = self._layout()
-        if due := {name: layout.pop(name) for name in list(layout) if len(layout[name]) > self.max_change_sets}:
+        if compact:
+            written, layout = union_all([written, leftover_rows(self._current(layout), written, self.keys)]), {}
+        elif due := {name: layout.pop(name) for name in list(layout) if len(layout[name]) > self.max_change_sets}:
             written = union_all([written, self._current(due).join(written, list(self.keys), "left_anti")])
         in_order = written.withColumn("part", self._partition()).sortWithinPartitions("part", *self._dates())
         in_order.write.partitionBy("part").parquet(f"{self.path}/{folder}")

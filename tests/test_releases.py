@@ -1,8 +1,13 @@
 """Refreshing the stored features from a whole delivery, and releasing the model that is retrained on them."""
 
+import json
+import re
+from datetime import date, timedelta
+
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from dinecast import schemas
@@ -10,13 +15,23 @@ from dinecast.jobs import release
 from dinecast.jobs.feature_refresh import FeatureStore
 from dinecast.jobs.release import ModelReleases
 from dinecast.models.regressors import predict
+from dinecast.operators.changes import all_changes
 from dinecast.plans.panel import build_weekly_panel, encode_panel
 from dinecast.queries import inputs, updates
 from dinecast.sources.csv_files import load_csv_typed
 from dinecast.sources.outputs import read_report
 from dinecast.sources.versioned import KeyedTable
 from dinecast.workspace import materialize
-from tests.support import FEW_TREES, assert_matches_sql, assert_rows, column, sql_result, write_tables
+from tests.support import (
+    FEW_TREES,
+    assert_matches_sql,
+    assert_rows,
+    column,
+    final_plan,
+    sql_result,
+    table,
+    write_tables,
+)
 
 
 def with_delivery(data_dir: str, folder) -> str:
@@ -71,6 +86,44 @@ def test_the_published_changes_are_those_between_two_full_builds(spark, data_dir
     assert_rows(updates.refresh_features_from_delivery(spark, data_dir), expected)
 
 
+def test_a_moved_null_is_a_change_and_an_equal_value_is_none(spark, any_size):
+    schema, same = "id string, day int, low double, high double", [("a", 1, None, None), ("a", 2, float("nan"), 1.0)]
+    stored = [*same, ("a", 3, 0.0, 1.0), ("a", 4, None, 1.0), ("a", 5, 1.0, 2.0), ("b", 1, 3.0, 3.0)]
+    rows = [*same, ("a", 3, -0.0, 1.0), ("a", 4, 1.0, None), ("a", 6, 1.0, 2.0), ("c", 1, 3.0, 3.0)]
+    assert_rows(
+        all_changes(table(spark, schema, rows), table(spark, schema, stored), ["id", "day"]),
+        [(*rows[3], "updated"), *[(*row, "inserted") for row in rows[4:]], *[(*row, "deleted") for row in stored[4:]]],
+    )
+
+
+def test_a_delivery_that_changes_most_features_shuffles_no_whole_feature_row(spark, tmp_path, monkeypatch, capsys):
+    def explaining(write):
+        def explain_and_write(writer, path):
+            writer._df.explain("formatted")
+            write(writer, path)
+
+        return explain_and_write
+
+    days = [str(date(2018, 1, 1) + timedelta(number)) for number in range(300)]
+    listing = {"city": "Philadelphia", "state": "PA", "categories": "Restaurants", "stars": 3.0}
+    folder = write_tables(
+        tmp_path,
+        businesses=[{"business_id": str(number), **listing} for number in range(40)],
+        reviews=[{"review_id": f"{n} {day}", "business_id": str(n), "date": day} for n in range(40) for day in days],
+        business_lines=[
+            {"line": json.dumps({"business_id": str(number), **listing, "stars": 4.0}).encode()} for number in range(39)
+        ],
+    )
+    store, delivery = updates._store_features(spark, folder, FEW_TREES)
+    for name in ("parquet", "csv"):
+        monkeypatch.setattr(DataFrameWriter, name, explaining(getattr(DataFrameWriter, name)))
+    assert_rows(store.apply(*delivery).groupBy("change").count(), [("updated", 39 * 300)])
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if re.search("moving_avg|_now#", columns)]
+    assert "Join" not in final_plan(store.features.read())
+    assert_rows(store.features.read().groupBy("restaurant_stars").count(), [(3.0, 300), (4.0, 39 * 300)])
+
+
 def test_a_stopped_refresh_leaves_the_old_features_and_a_rerun_finishes_it(spark, odd_data_dir, tmp_path, monkeypatch):
     def upsert_only_inputs(table, *arguments, upsert=KeyedTable.upsert, **options):
         if table.schema == schemas.FEATURES:
