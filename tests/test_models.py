@@ -1,6 +1,7 @@
 """Linear fits against NumPy, trees against held-out rows, and every report against the rows behind it."""
 
 import json
+import time
 from dataclasses import replace
 from functools import partial
 
@@ -9,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark import SparkContext
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from dinecast.config import DEFAULT_STUDY
@@ -68,6 +70,26 @@ def scored(fitted):
     return dict(list(fitted.scored.toPandas().groupby("model")))
 
 
+@pytest.fixture
+def fit_times(monkeypatch):
+    """For each kind of model, the times at which its fits began and ended."""
+    times = {name: [] for name in regressors.MODEL_NAMES}
+
+    def timed(name: str, fit):
+        def timed_fit(*arguments):
+            times[name].append(time.monotonic())
+            model = fit(*arguments)
+            times[name].append(time.monotonic())
+            return model
+
+        return timed_fit
+
+    monkeypatch.setattr(regressors, "fit_linear", timed("linear", regressors.fit_linear))
+    monkeypatch.setattr(RandomForestRegressor, "fit", timed("forest", RandomForestRegressor.fit))
+    monkeypatch.setattr(GBTRegressor, "fit", timed("boosted", GBTRegressor.fit))
+    return times
+
+
 def test_least_squares_copes_with_collinear_constant_and_too_few_rows(spark, any_size):
     random = np.random.default_rng(1)
     rows = pd.DataFrame(random.normal(size=(3003, 3)), columns=["x", "z", "noise"])
@@ -121,6 +143,25 @@ def test_the_number_of_cores_does_not_change_the_trees(matrix, monkeypatch):
     assert_rows(*[result.select("model", *BUSINESS_WEEK, "predicted") for result in results])
 
 
+def test_trees_start_on_free_executors_and_equal_those_fitted_alone(matrix, fit_times):
+    names = ["boosted", "linear", "forest"]
+    models = regressors.fit_models(matrix, names, FEW_TREES)
+    assert list(models) == names
+    assert max(fit_times["linear"]) <= min(fit_times["forest"])
+    assert max(fit_times["forest"]) <= min(fit_times["boosted"])
+
+    examples = regressors.assemble_features(matrix)
+    for name, fit in {"forest": regressors.fit_random_forest, "boosted": regressors.fit_boosted_trees}.items():
+        both = models[name], fit(examples, getattr(FEW_TREES, name))
+        assert_rows(*[regressors.predict(model, matrix).select(*BUSINESS_WEEK, "predicted") for model in both])
+
+
+def test_tuning_boosts_only_when_its_forests_are_done(matrix, fit_times):
+    experiments.tune_trees(matrix, FEW_TREES)
+    # Two candidates of each kind begin and end before the winner is fitted again.
+    assert max(fit_times["forest"][:4]) <= min(fit_times["boosted"][:4])
+
+
 def test_each_model_query_returns_what_its_own_model_gives(spark, data_dir):
     matrix = inputs.design_matrix(spark, data_dir, FEW_TREES)
     scored = evaluation.train_and_evaluate(matrix, study=FEW_TREES).scored

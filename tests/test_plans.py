@@ -9,11 +9,11 @@ from dinecast.operators import constraints
 from dinecast.operators.joins import fits_broadcast
 from dinecast.operators.series import daily_demand
 from dinecast.plans import cohort, features, panel
-from dinecast.queries import all_queries, inputs, series
+from dinecast.queries import all_queries, inputs, series, stages
 from dinecast.sources.tables import read_table, read_tables
 from dinecast.spatial.competition import competition_stats
 from dinecast.workspace import materialize
-from tests.support import all_plans, final_plan, settings
+from tests.support import FEW_TREES, all_plans, final_plan, settings
 
 
 @pytest.fixture(autouse=True)
@@ -68,6 +68,11 @@ def test_history_lookups_and_rollup_share_one_shuffle(spark, data_dir):
     assert not re.search("SortAggregate|ObjectHashAggregate", plan)
 
 
+def test_training_shuffles_the_feature_export_once(spark, data_dir):
+    plans = all_plans(lambda: stages.train_and_compare_models(spark, data_dir, FEW_TREES))
+    assert [shuffles(plan) for plan in plans if "FileScan csv" in plan] == [["business_id"]]
+
+
 @pytest.mark.parametrize(
     "name",
     [
