Feature refresh: don't redo the work for a repeated delivery

Symptom: refresh_features_from_delivery parsed the delivered lines and rebuilt and compared every feature row a second time, although the repeat changed no stored input.
Evidence: At ten times sf0.1 it read 22,876,115 rows in 117 scans and 183 stages, and shuffled 622 MB. The repeat's rebuild and parse read 5.7 million of those rows.
Fix: FeatureStore notes the input versions of its last finished refresh, and rebuilds only if a row was written since, also by a run that stopped. parse_delivery lets both applications share one parse. The repeat is still compared with every stored input, and still replaces the export.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2178 -> 1770 s, shuffle 3.96 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 4.79 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 7796 -> 6045 s, shuffle 38.72 -> 28.45 GB, spill 2.05 -> 2.05 GB, read 42.20 -> 31.66 GB, longest task 47 -> 44 s, peak JVM execution memory of a task 1446 -> 1446 MB; with hot keys, at 1 GB of input CPU 2056 -> 1598 s, shuffle 3.65 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 4.59 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -15,6 +15,7 @@ from dinecast.plans.records import distinct_businesses, distinct_reviews, usable
 from dinecast.schemas import BUSINESS_DAY
 from dinecast.session import run_together
 from dinecast.sources.csv_files import write_csv
+from dinecast.sources.files import Bookmark
 from dinecast.sources.json_lines import malformed_lines, parse_json_lines, records
 from dinecast.sources.versioned import AppendTable, KeyedTable
 from dinecast.workspace import materialize, scratch_scope
@@ -40,6 +41,8 @@ class FeatureStore:
         self.weather = KeyedTable(spark, f"{folder}/weather", *schemas.STUDY_TABLES["weather"])
         self.features = KeyedTable(spark, f"{folder}/features", *schemas.STUDY_TABLES["features"])
         self.changes = AppendTable(spark, f"{folder}/changes", schemas.columns(schemas.FEATURES, change=schemas.TEXT))
+        self._inputs = {"businesses": self.businesses, "reviews": self.reviews, "weather": self.weather}
+        self._built_from = {name: Bookmark(spark, f"{folder}/built_from/{name}") for name in self._inputs}
 
     def start_from(self, businesses: DataFrame, reviews: DataFrame, weather: DataFrame) -> None:
         """Store raw businesses and reviews, cleaned weather, and their features, as far as that isn't done yet.
@@ -65,6 +68,7 @@ class FeatureStore:
 
         A delivered business or day replaces the stored one, and a review is added if its id is new. Restaurants
         may thereby enter or leave the cohort. A row's `change` is 'inserted', 'updated' or 'deleted'.
+        The lines may be raw, or come from `parse_delivery`.
         """
         before = self.features.version
         with scratch_scope(self.spark):
@@ -75,9 +79,8 @@ class FeatureStore:
                 partial(self._update_reviews, review_lines),
                 lambda: self.weather.upsert(changed_rows(weather, self.weather.read(), ["weather_date"])),
             )
-            changes = all_changes(self._built_features(), self.features.read(), BUSINESS_DAY)
-            self.changes.append(changes, self.features.version + 1)
-            self._apply_logged_changes()
+            if self._has_new_inputs():
+                self._refresh_features()
         write_csv(self.features.read(), self.folder, EXPORT_NAME)
         return self.changes.read(after=before)
 
@@ -96,10 +99,26 @@ class FeatureStore:
         self.reviews.append(unseen.withColumn("date", F.col("date").cast("string")))
 
     def _receive(self, name: str, lines: DataFrame, schema: StructType) -> DataFrame:
-        parsed, quarantine = materialize(parse_json_lines(lines, schema)), self.quarantine(name)
+        parsed, quarantine = _parsed(lines, schema), self.quarantine(name)
         quarantine.append(malformed_lines(parsed).subtract(quarantine.read()))
         return records(parsed)
 
+    def _has_new_inputs(self) -> bool:
+        """Whether any input row was written since the last finished refresh, be it by a run that then stopped."""
+        versions = {name: bookmark.read() for name, bookmark in self._built_from.items()}
+        return not (
+            self.reviews.read(after=versions["reviews"]).isEmpty()
+            and self.businesses.changed_after(versions["businesses"]).isEmpty()
+            and self.weather.changed_after(versions["weather"]).isEmpty()
+        )
+
+    def _refresh_features(self) -> None:
+        changes = all_changes(self._built_features(), self.features.read(), BUSINESS_DAY)
+        self.changes.append(changes, self.features.version + 1)
+        self._apply_logged_changes()
+        for name, table in self._inputs.items():
+            self._built_from[name].write(table.version)
+
     def _built_features(self) -> DataFrame:
         listings = materialize(city_listings(self.businesses.read(), self.study).withColumn("src_pos", F.lit(0)))
         return daily_features(*prepare_cohort_demand(listings, self.reviews.read(), self.study), self.weather.read())
@@ -109,3 +128,18 @@ class FeatureStore:
             logged, is_deleted = self.changes.read(after=version - 1), F.col("change") == "deleted"
             is_large = logged.count() > _COMPACTED_SHARE * self.features.read().count()
             self.features.upsert(logged.where(~is_deleted), version, logged.where(is_deleted), compact=is_large)
+
+
+def parse_delivery(business_lines: DataFrame, review_lines: DataFrame, weather: DataFrame) -> list[DataFrame]:
+    """The delivery with its lines parsed and stored, malformed ones included, for applying it more than once."""
+    businesses, reviews = run_together(
+        weather.sparkSession,
+        partial(_parsed, business_lines, schemas.BUSINESS_RECORD),
+        partial(_parsed, review_lines, schemas.REVIEW_RECORD),
+    )
+    return [businesses, reviews, weather]
+
+
+def _parsed(lines: DataFrame, schema: StructType) -> DataFrame:
+    is_parsed = {"status", *schema.names} <= set(lines.columns)
+    return lines if is_parsed else materialize(parse_json_lines(lines, schema))

@@ -11,7 +11,7 @@ from dinecast import schemas
 from dinecast.config import DEFAULT_STUDY, Study
 from dinecast.jobs.backfill import YearlyDemand
 from dinecast.jobs.deliveries import BusinessStore, ReviewStore, WeatherStore
-from dinecast.jobs.feature_refresh import FeatureStore
+from dinecast.jobs.feature_refresh import FeatureStore, parse_delivery
 from dinecast.jobs.release import ModelReleases
 from dinecast.operators.rows import filter_location
 from dinecast.plans.weather import prepare_weather
@@ -19,7 +19,7 @@ from dinecast.queries import inputs
 from dinecast.session import run_together
 from dinecast.sources.json_lines import parse_json_lines, skip_malformed
 from dinecast.sources.tables import read_tables
-from dinecast.workspace import materialize, new_folder
+from dinecast.workspace import materialize, new_folder, scratch_scope
 
 
 def upsert_business_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,9 @@ def refresh_features_from_delivery(spark: SparkSession, data_dir: str, study: St
     The delivery is applied twice, and any row that the repeat changed would be listed again.
     """
     store, delivery = _store_features(spark, data_dir, study)
-    return store.apply(*delivery).unionByName(store.apply(*delivery))
+    with scratch_scope(spark):
+        parsed = parse_delivery(*delivery)
+        return store.apply(*parsed).unionByName(store.apply(*parsed))
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:

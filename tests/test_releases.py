@@ -3,6 +3,7 @@
 import json
 import re
 from datetime import date, timedelta
+from unittest.mock import Mock
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from dinecast import schemas
-from dinecast.jobs import release
+from dinecast.jobs import feature_refresh, release
 from dinecast.jobs.feature_refresh import FeatureStore
 from dinecast.jobs.release import ModelReleases
 from dinecast.models.regressors import predict
@@ -143,6 +144,40 @@ def test_a_stopped_refresh_leaves_the_old_features_and_a_rerun_finishes_it(spark
     assert store.quarantine("business_lines").read().count() == 10
 
 
+def test_a_repeated_delivery_is_parsed_and_built_once(spark, odd_data_dir, tmp_path, monkeypatch):
+    for name in ("parse_json_lines", "all_changes"):
+        monkeypatch.setattr(feature_refresh, name, Mock(wraps=getattr(feature_refresh, name)))
+    changes = updates.refresh_features_from_delivery(spark, odd_data_dir)
+    assert_rows(changes, differences(odd_data_dir, with_delivery(odd_data_dir, tmp_path)))
+    assert (feature_refresh.parse_json_lines.call_count, feature_refresh.all_changes.call_count) == (2, 1)
+
+
+def test_any_one_input_that_a_stopped_run_stored_reaches_the_features(spark, tmp_path, monkeypatch):
+    def delivery(businesses=(), reviews=(), weather=()):
+        business_lines = [(0, json.dumps(record).encode()) for record in businesses]
+        return (
+            table(spark, schemas.INPUT_TABLES["business_lines"], business_lines),
+            table(spark, schemas.INPUT_TABLES["review_lines"], enumerate(map(json.dumps, reviews))),
+            table(spark, schemas.WEATHER, weather),
+        )
+
+    listing = {"business_id": "a", "city": "Philadelphia", "state": "PA", "categories": "Restaurants"}
+    *reviews, late = [{"review_id": str(number), "business_id": "a", "date": "2018-01-01"} for number in range(11)]
+    store, _ = updates._store_features(spark, write_tables(tmp_path, businesses=[listing], reviews=reviews), FEW_TREES)
+    assert store.apply(*delivery()).isEmpty()
+    steps = [
+        (delivery(businesses=[{**listing, "stars": 4.0}]), (4.0, 10, None)),
+        (delivery(reviews=[late, late, {**late, "review_id": None}]), (4.0, 11, None)),
+        (delivery(weather=[{"weather_date": date(2018, 1, 1), "temp_avg": 50.0}]), (4.0, 11, 50.0)),
+    ]
+    for delivered, expected in steps:
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(FeatureStore, "_built_features", Mock(side_effect=InterruptedError))
+            store.apply(*delivered)
+        changes = FeatureStore(spark, store.folder).apply(*delivered)
+        assert_rows(changes.select("restaurant_stars", "daily_review_count", "temp_avg"), [expected])
+
+
 def test_a_model_is_promoted_only_by_a_finished_run_that_it_wins(spark, features, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
