@@ -14,9 +14,12 @@ def unseen_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(narrowed_to(stored.select(*keys), rows, keys), list(keys), "left_anti")
 
 
-def label_changes(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `change`: 'inserted', 'updated' or 'unchanged' against the stored row. Null equals null."""
-    values = F.struct(*[name for name in rows.columns if name not in keys])
+def label_changes(rows: DataFrame, stored: DataFrame, keys: Sequence[str], compared: Sequence[str] = ()) -> DataFrame:
+    """Add `change`: 'inserted', 'updated' or 'unchanged' against the stored row. Null equals null.
+
+    If only some columns can differ, name them as `compared`; `stored` then needs no others.
+    """
+    values = F.struct(*[name for name in compared or rows.columns if name not in keys])
     before = F.col("_before")
     change = F.when(before.isNull(), "inserted").when(before == values, "unchanged").otherwise("updated")
     stored = narrowed_to(stored, rows, keys)
@@ -24,9 +27,9 @@ def label_changes(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Da
     return paired.select(*rows.columns, change.alias("change"))
 
 
-def changed_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def changed_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str], compared: Sequence[str] = ()) -> DataFrame:
     """The rows that are new or differ from the stored ones, with their `change`."""
-    return label_changes(rows, stored, keys).where(F.col("change") != "unchanged")
+    return label_changes(rows, stored, keys, compared).where(F.col("change") != "unchanged")
 
 
 def all_changes(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -65,7 +65,7 @@ def stream_daily_features(spark: SparkSession, data_dir: str, study: Study = DEF
     businesses, weather = read_table(spark, data_dir, "businesses"), inputs.weather(spark, data_dir)
     job = DailyFeatureStream(spark, *_folders(spark), businesses, weather, study)
     _replay_reviews(job, data_dir)
-    return job.features.read()
+    return job.features.read(by="business_id")
 
 
 def stream_weekly_scoring(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -9,7 +9,7 @@ Files are never changed or removed, as a reader may still be using them.
 import json
 import operator
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -123,9 +123,22 @@ class KeyedTable(_VersionedTable):
             layout.setdefault(name, []).append(f"{folder}/{name}")
         self._commit(folder, json.dumps(layout))
 
-    def read(self, up_to: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was at an earlier version. Later upserts don't affect it."""
-        return self._current(self._layout(up_to))
+    def read(
+        self, up_to: int | None = None, by: str | None = None, pick: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The table as it is now, or as it was at an earlier version. Later upserts don't affect it.
+
+        A reader that goes on to join or group by one of the keys can name it in `by`. Each file is then scanned once,
+        and the changes are applied within that reader's shuffle. Its values should have few rows each.
+        `pick` selects rows by their keys alone, and does so ahead of that shuffle.
+        """
+        layout, pick = self._layout(up_to), pick or (lambda rows: rows)
+        if by is None or all(len(folders) == 1 for folders in layout.values()):
+            return pick(self._current(layout))
+        written = self._scan([folder for folders in layout.values() for folder in folders], self._file_schema())
+        # Rows that a snapshot carried over have no age, and are older than any change.
+        grouped = pick(written).fillna(1, "_age").repartition(by)
+        return self._live(dedupe_keep_first(grouped, self.keys, "_age", together=grouped.columns))
 
     def read_near(self, rows: DataFrame, up_to: int | None = None) -> DataFrame:
         """`read`, of only the partitions that the rows fall in, and there from their first month to their last day."""
@@ -163,6 +176,9 @@ class KeyedTable(_VersionedTable):
             if depth > 2:
                 changes = dedupe_keep_first(changes, self.keys, "_age", together=changes.columns)
             rows = union_all([rows.join(changes, list(self.keys), "left_anti"), changes])
+        return self._live(rows)
+
+    def _live(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("_withdrawn").eqNullSafe(True)).select(*self.schema.names)
 
     def _file_schema(self) -> StructType:

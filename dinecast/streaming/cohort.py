@@ -1,5 +1,7 @@
 """The cohort and its features, kept current from a review stream. Businesses and weather are fixed tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -13,9 +15,10 @@ from dinecast.operators.series import add_to_demand, daily_demand, of_businesses
 from dinecast.plans.cohort import city_listings, cleaned_restaurants
 from dinecast.plans.features import join_features
 from dinecast.plans.records import usable_reviews
-from dinecast.schemas import BUSINESS_DAY, DATE, INT, LONG, TEXT, TIMESTAMP
+from dinecast.schemas import BUSINESS_DAY, DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP
 from dinecast.sources.versioned import AppendTable, KeyedTable
 from dinecast.spatial.competition import competition_around
+from dinecast.streaming.demand import stored_series
 from dinecast.streaming.inbox import ARRIVING_REVIEW, FirstReviewsJob
 from dinecast.workspace import materialize
 
@@ -23,6 +26,11 @@ _REVIEW = schemas.columns(business_id=TEXT, review_id=TEXT, received_at=TIMESTAM
 _EARLY_REVIEWS = schemas.columns(_REVIEW, date=DATE, src_pos=LONG, ordinal=INT)
 _ANNOUNCEMENTS = schemas.columns(_REVIEW, first_date=DATE)
 
+# The features that reviews can change. All others follow from the business and the date.
+_CHANGING_FEATURES = schemas.columns(
+    schemas.DAILY_DEMAND, schemas.HISTORY, nearby_restaurant_count=LONG, avg_nearby_stars=DOUBLE
+)
+
 
 class _CohortStream(FirstReviewsJob):
     """A stream of the reviews that count towards a study's cohort, each id once."""
@@ -36,9 +44,19 @@ class _CohortStream(FirstReviewsJob):
         landed = self.spark.read.schema(ARRIVING_REVIEW).option("recursiveFileLookup", True).parquet(self.inbox)
         arriving = reader.schema(ARRIVING_REVIEW).parquet(self.inbox)
         in_years = filter_year_range(arriving, "date", self.study.first_year, self.study.last_year)
-        listed = join_lookup(in_years, self.restaurants.select("business_id"), ["business_id"], typical=landed)
+        expected = self.expected_rows(landed)
+        listed = join_lookup(in_years, self.restaurants.select("business_id"), ["business_id"], typical=expected)
         return usable_reviews(listed)
 
+    def source(self, reader: DataStreamReader) -> DataFrame:
+        """The reviews and their counts of copies, from one scan and one shuffle if the restaurants are many.
+
+        Spark shares those only between equal plans. So both sides use all columns, and name them after the join.
+        """
+        reviews = self.reviews(reader)
+        copies = reviews.groupBy("review_id").agg(F.expr("count(review_id, struct(*)) AS _copies"))
+        return union_all([reviews.toDF(*reviews.columns), copies])
+
 
 class ActiveRestaurantStream(_CohortStream):
     """Appends a restaurant to `announcements` once, with the review that admits it to the cohort."""
@@ -72,6 +90,8 @@ class DailyFeatureStream(_CohortStream):
     of those that it admits. Of these rows it writes those that differ.
     """
 
+    unstaged = ("review_id", "src_pos")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -87,21 +107,26 @@ class DailyFeatureStream(_CohortStream):
         self.competition = KeyedTable(spark, f"{folder}/competition", *schemas.STUDY_TABLES["competition"])
         self.features = KeyedTable(spark, f"{folder}/features", *schemas.STUDY_TABLES["features"])
 
+    def reviews(self, reader: DataStreamReader) -> DataFrame:
+        return super().reviews(reader).drop("received_at")
+
     def process(self, rows: DataFrame, version: int) -> None:
         self.demand.upsert(add_to_demand(daily_demand(rows), self.demand.read_near(rows, up_to=version - 1)), version)
-        all_demand = self.demand.read(up_to=version)
-        totals = of_businesses(all_demand, rows).groupBy("business_id").agg(F.sum("daily_review_count").alias("total"))
+        days = stored_series(self.demand, rows, version)
+        totals = days.groupBy("business_id").agg(F.sum("daily_review_count").alias("total"))
         reviewed = materialize(totals.where(F.col("total") >= self.study.min_reviews).select("business_id"))
 
         affected = union_all([reviewed, self._admit(reviewed, version)])
-        competition = self.competition.read(up_to=version)
-        current = join_features(of_businesses(all_demand, affected), self.weather, self.restaurants, competition)
-        stored = of_businesses(self.features.read(up_to=version - 1), affected)
-        self.features.upsert(changed_rows(current, stored, BUSINESS_DAY), version)
+        competition = self.competition.read(up_to=version, by="business_id")
+        demand = stored_series(self.demand, affected, version)
+        current = join_features(demand, self.weather, self.restaurants, competition)
+        stored = stored_series(replace(self.features, schema=_CHANGING_FEATURES), affected, version - 1)
+        # With a broadcast, one task would hold the lookups, the stored rows and both sorts at once.
+        self.features.upsert(changed_rows(current, stored.hint("merge"), BUSINESS_DAY, stored.columns), version)
 
     def _admit(self, active: DataFrame, version: int) -> DataFrame:
         """Add restaurants to the competition table, which lists the cohort, and return the ids it changes."""
-        stored = self.competition.read(up_to=version - 1)
+        stored = self.competition.read(up_to=version - 1, by="business_id")
         newcomers = materialize(of_businesses(self.restaurants, unseen_rows(active, stored, ["business_id"])))
         cohort = of_businesses(self.restaurants, union_all([stored, newcomers]))
         changes = materialize(changed_rows(competition_around(newcomers, cohort), stored, ["business_id"]))

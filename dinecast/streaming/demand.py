@@ -17,6 +17,11 @@ _DEMAND = schemas.columns(schemas.DAILY_DEMAND, last_received_at=schemas.TIMESTA
 _SPIKES = schemas.columns(schemas.DAILY_DEMAND, moving_avg_7_day=schemas.DOUBLE)
 
 
+def stored_series(table: KeyedTable, businesses: DataFrame, up_to: int) -> DataFrame:
+    """Some businesses' rows of a daily table as of a version, to be grouped by business in the same shuffle."""
+    return table.read(up_to, by="business_id", pick=lambda rows: of_businesses(rows, businesses))
+
+
 class DailyDemandStream(FirstReviewsJob):
     """Counts Parquet review records into `demand`, each id once. A batch writes only the days it changes."""
 

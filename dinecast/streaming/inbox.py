@@ -3,6 +3,7 @@
 Files are taken in the order in which they were modified, which `land` makes the order of their names.
 """
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 
@@ -45,6 +46,7 @@ class InboxJob(ABC):
         self.spark = spark
         self.inbox = inbox
         self.folder = folder
+        self._is_catching_up = False
 
     @abstractmethod
     def source(self, reader: DataStreamReader) -> DataFrame:
@@ -60,6 +62,7 @@ class InboxJob(ABC):
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start from the checkpoint, with the arguments of `DataStreamWriter.trigger`."""
+        self._is_catching_up = bool(trigger.get("availableNow"))
         # By default Spark would pass over a file that is a week older than the newest.
         options = {"recursiveFileLookup": True, "maxBytesPerTrigger": self.max_batch_bytes, "maxFileAge": "36500d"}
         rows = self.source(self.spark.readStream.options(**options))
@@ -73,6 +76,23 @@ class InboxJob(ABC):
         """Process whatever has landed since the last run, then stop."""
         self.start(availableNow=True).awaitTermination()
 
+    def expected_rows(self, landed: DataFrame) -> DataFrame:
+        """Of a scan of the inbox, the rows that the starting run should plan for.
+
+        A catch-up meets only the files that came after the last finished batch. For a stream that keeps running,
+        all that has landed is the best guess.
+        """
+        checkpoint = f"{self.folder}/checkpoint"
+        commits = [path.rpartition("/")[2] for path in files.glob(self.spark, f"{checkpoint}/commits/*")]
+        finished = max((int(name) for name in commits if name.isdigit()), default=None)
+        if finished is None or not self._is_catching_up:
+            return landed
+        # Spark logs the files of each batch as JSON lines below a version line.
+        path = f"{checkpoint}/sources/0/{finished}"
+        log = files.read_text(self.spark, path) or files.read_text(self.spark, f"{path}.compact") or ""
+        newest = max((json.loads(line)["timestamp"] for line in log.splitlines()[1:]), default=-1)
+        return landed.where(F.col("_metadata.file_modification_time") > F.timestamp_millis(F.lit(newest)))
+
     def _run_batch(self, batch: DataFrame, version: int) -> None:
         with scratch_scope(self.spark):
             self.process(self.stage(batch), version)
@@ -86,6 +106,9 @@ class FirstReviewsJob(InboxJob):
     no watermark, because a copy may come any time later.
     """
 
+    # The columns that are needed to find first copies, but that `process` doesn't read.
+    unstaged: tuple[str, ...] = ()
+
     @abstractmethod
     def reviews(self, reader: DataStreamReader) -> DataFrame:
         """The stream of reviews, copies included, with `review_id`, `src_pos` and what `process` needs."""
@@ -98,7 +121,7 @@ class FirstReviewsJob(InboxJob):
         first = F.min_by(F.struct(*batch.drop("review_id", "_copies").columns), "src_pos").alias("_first")
         is_new = (F.count("src_pos") == F.max("_copies")).alias("_is_new")
         arrivals = batch.groupBy("review_id").agg(first, is_new)
-        return super().stage(arrivals.where("_is_new").select("review_id", "_first.*"))
+        return super().stage(arrivals.where("_is_new").select("review_id", "_first.*").drop(*self.unstaged))
 
 
 def land(spark: SparkSession, delivery: str, inbox: str) -> None:

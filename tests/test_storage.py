@@ -12,7 +12,7 @@ from dinecast.session import default_settings, run_together
 from dinecast.sources.versioned import AppendTable, KeyedTable, StaleVersionError
 from dinecast.sources.warehouse import Warehouse
 from dinecast.workspace import materialize, scratch_scope, shared_folder
-from tests.support import assert_rows, table
+from tests.support import assert_rows, final_plan, table
 
 SCHEMA = schemas.columns(key=schemas.TEXT, value=schemas.LONG)
 
@@ -48,6 +48,19 @@ def test_only_a_partition_that_keeps_changing_gets_a_new_snapshot(spark, tmp_pat
     assert_rows(stored.read_near(table(spark, schema, [(busy, 9)])), [(busy, 2)])
 
 
+def test_reading_by_a_key_gives_the_same_rows_from_one_scan_and_one_shuffle(spark, tmp_path, as_if_large):
+    schema = schemas.columns(key=schemas.TEXT, day=schemas.DATE, value=schemas.LONG)
+    stored, old, new = KeyedTable(spark, str(tmp_path), schema, ["key", "day"]), date(2018, 1, 1), date(2019, 1, 1)
+    stored.upsert(table(spark, schema, [("a", old, 1), ("a", new, 1), ("b", new, 1), ("", new, None)]))
+    stored.upsert(table(spark, schema, [("c", new, 2)]), compact=True)
+    stored.upsert(table(spark, schema, [("a", new, None)]), withdraw=table(spark, schema, [("b", new, 1)]))
+    stored.upsert(table(spark, schema, [("b", new, 4)]), withdraw=table(spark, schema, [("c", new, 2)]))
+    for version in range(-1, 4):
+        assert_rows(stored.read(version, by="key"), stored.read(version))
+    plan = final_plan(stored.read(by="key").groupBy("key").sum("value"))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
 def test_writing_the_latest_version_again_does_nothing_and_an_older_one_fails(spark, tmp_path):
     stored = AppendTable(spark, str(tmp_path), SCHEMA)
     for version, value in ((0, 1), (1, 2), (1, 99)):

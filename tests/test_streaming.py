@@ -1,5 +1,6 @@
 """The streaming jobs between batches, and after a failure in the middle of one."""
 
+import re
 from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -7,23 +8,35 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from dinecast.config import DEFAULT_STUDY
 from dinecast.functions import metrics
 from dinecast.models.evaluation import train_and_test
 from dinecast.models.regressors import assemble_features, fit_boosted_trees, predict
+from dinecast.operators import joins
 from dinecast.queries import inputs, streams
 from dinecast.schemas import PREDICTIONS
 from dinecast.sources.lines import write_lines
 from dinecast.sources.outputs import write_model
 from dinecast.sources.tables import read_table
 from dinecast.streaming.cohort import ActiveRestaurantStream, DailyFeatureStream
-from dinecast.streaming.demand import DailyDemandStream, DemandSpikeStream
+from dinecast.streaming.demand import DailyDemandStream, DemandSpikeStream, stored_series
 from dinecast.streaming.inbox import InboxJob, replay
 from dinecast.streaming.ingest import ReviewIngestStream
 from dinecast.streaming.scoring import WeeklyScoringStream
 from dinecast.streaming.weekly_close import WeeklyCloseStream
-from tests.support import FEW_TREES, assert_matches_sql, assert_rows, column, settings, write_input, write_tables
+from tests.support import (
+    FEW_TREES,
+    assert_matches_sql,
+    assert_rows,
+    column,
+    final_plan,
+    settings,
+    table,
+    write_input,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -48,6 +61,19 @@ def deliver():
     return land
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of the Parquet tables that are written, in order."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 def run_with_a_failure(job: InboxJob, deliveries, last_table) -> None:
     """Process all deliveries. The first try at the first batch fails when it gets to write `last_table`."""
     next(deliveries)
@@ -170,3 +196,42 @@ def test_the_features_equal_a_full_build_after_every_batch(spark, odd_data_dir,
         job.catch_up()
         so_far = write_tables(tmp_path / f"first {end}", reviews=reviews[:end], **fixed)
         assert_matches_sql(job.features.read(), "build_daily_features", so_far)
+
+
+def test_a_feature_batch_reads_only_what_it_needs(spark, folders, tmp_path, as_if_large, written_plans, monkeypatch):
+    def note_and_search(rows, key_hash, search=joins._lanes_by_key_hash):
+        if "review_id" in rows.columns:
+            searched.append(rows.count())
+        return search(rows, key_hash)
+
+    listing = {"business_id": "a", "city": "Philadelphia", "state": "PA", "categories": "Restaurants"}
+    reviews = [{"review_id": str(day), "business_id": "a", "date": f"2018-01-{day}"} for day in range(10, 22)]
+    late = {"review_id": "late", "business_id": "a", "date": "2018-01-20"}
+    later = [late, late, reviews[0], *[{**late, name: value} for name in late for value in (None, "")]]
+    data_dir = write_tables(tmp_path / "data", businesses=[listing], reviews=reviews + later)
+    fixed, searched = (read_table(spark, data_dir, "businesses"), inputs.weather(spark, data_dir)), []
+    job = DailyFeatureStream(spark, *folders, *fixed)
+    monkeypatch.setattr(joins, "_lanes_by_key_hash", note_and_search)
+    for start, rows in ((0, reviews), (len(reviews), later)):
+        write_input(Path(job.inbox, f"{start}.parquet"), "reviews", rows, first_pos=start)
+        (query := job.start(availableNow=True)).awaitTermination()
+
+    assert searched == [len(reviews), len(later)]
+    assert len(re.findall(r"FileScan parquet \[[^]]*review_id", query._jsq.explainInternal(False))) == 1
+    (compared,) = re.findall(r"FileScan parquet \[[^]]*moving_avg[^]]*", "".join(written_plans))
+    assert "day_name" not in compared
+    assert_rows(job.features.changed_after(0), [("a", date(2018, 1, 20)), ("a", date(2018, 1, 21))])
+    assert_matches_sql(job.features.read(by="business_id"), "build_daily_features", data_dir)
+
+    job.start(processingTime="1 hour").stop()
+    assert searched[-1] == len(reviews) + len(later)
+
+
+def test_a_few_businesses_are_picked_before_their_stored_days_are_shuffled(spark, folders, deliver):
+    job = DailyDemandStream(spark, *folders)
+    for key in "rs":
+        deliver(job, (key, "2019-01-01", "2019-01-01"))
+    days = stored_series(job.demand, table(spark, "business_id string", [("a",), ("a",), (None,)]), 1)
+    assert_rows(days, [("a", date(2019, 1, 1), 2, datetime(2019, 1, 1))])
+    plan = final_plan(days)
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
