@@ -1,5 +1,7 @@
 """Daily demand and its spikes, kept current. A review counts on its own day, however late it arrives."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -25,6 +27,8 @@ def stored_series(table: KeyedTable, businesses: DataFrame, up_to: int) -> DataF
 class DailyDemandStream(FirstReviewsJob):
     """Counts Parquet review records into `demand`, each id once. A batch writes only the days it changes."""
 
+    unstaged = ("review_id", "src_pos")
+
     def __init__(self, spark: SparkSession, inbox: str, folder: str) -> None:
         super().__init__(spark, inbox, folder)
         self.demand = KeyedTable(spark, f"{folder}/daily_demand", _DEMAND, BUSINESS_DAY)
@@ -32,12 +36,13 @@ class DailyDemandStream(FirstReviewsJob):
     def reviews(self, reader: DataStreamReader) -> DataFrame:
         return usable_reviews(reader.schema(ARRIVING_REVIEW).parquet(self.inbox))
 
-    def process(self, rows: DataFrame, version: int) -> None:
+    def process(self, rows: DataFrame, version: int, dates: DataFrame | None = None) -> None:
+        """Add the reviews to their days. A caller that has listed their `dates` saves a scan of them."""
         added = rows.groupBy(*BUSINESS_DAY).agg(
             F.count("*").alias("daily_review_count"), F.max("received_at").alias("last_received_at")
         )
         latest = F.greatest("last_received_at", "before.last_received_at")
-        days = add_to_demand(added, self.demand.read_near(rows, up_to=version - 1))
+        days = add_to_demand(added, self.demand.read_near(rows if dates is None else dates, up_to=version - 1))
         self.demand.upsert(days.withColumn("last_received_at", latest), version)
 
 
@@ -49,8 +54,13 @@ class DemandSpikeStream(DailyDemandStream):
         self.spikes = KeyedTable(spark, f"{folder}/spikes", _SPIKES, BUSINESS_DAY)
 
     def process(self, rows: DataFrame, version: int) -> None:
-        super().process(rows, version)
-        current = materialize(demand_spikes(of_businesses(self.demand.read(up_to=version), rows)))
-        listed = of_businesses(self.spikes.read(up_to=version - 1), rows)
+        # One pass lists the batch's businesses and its dates, each beside a null.
+        touched = materialize(rows.groupingSets([["business_id"], ["date"]], *BUSINESS_DAY).count().drop("count"))
+        businesses, dates = (touched.select(name).dropna() for name in BUSINESS_DAY)
+        super().process(rows, version, dates)
+
+        counts = stored_series(replace(self.demand, schema=schemas.DAILY_DEMAND), businesses, version)
+        current = materialize(demand_spikes(counts))
+        listed = stored_series(self.spikes, businesses, version - 1)
         withdrawn = listed.join(current, list(BUSINESS_DAY), "left_anti")
         self.spikes.upsert(changed_rows(current, listed, BUSINESS_DAY), version, withdraw=withdrawn)

@@ -172,6 +172,22 @@ def test_late_reviews_raise_correct_and_withdraw_a_spike(spark, folders, deliver
     assert set(column(job.demand.read(), "last_received_at")) == {datetime(2020, 1, 1)}
 
 
+def test_spikes_take_one_scan_and_one_shuffle_of_the_stored_days(spark, folders, deliver, as_if_large, written_plans):
+    job, now = DemandSpikeStream(spark, *folders), "2020-01-01"
+    week = [(f"r{day}", f"2018-12-0{day}", now) for day in range(1, 8)]
+    unusable = [(None, "2019-01-08", now), ("", "2019-01-08", now), ("undated", None, now), ("odd", "2019-02-30", now)]
+    deliver(job, *week, *[(key, "2019-01-08", now) for key in "xyy"])
+    deliver(job, *unusable, *week)
+    written_plans.clear()
+    deliver(job, *unusable, *[(key, "2019-01-08", now) for key in "yz"])
+
+    assert_rows(job.spikes.read(), [("a", date(2019, 1, 8), 3, 1.0)])
+    (plan,) = [plan for plan in written_plans if "Window" in plan]
+    (scanned,) = re.findall(r"FileScan parquet \[[^]]*date#[^]]*", plan)
+    assert "last_received_at" not in scanned
+    assert not re.search(r"Exchange hashpartitioning\([^)]*date#", plan)
+
+
 def test_a_week_closes_on_the_stroke_and_never_changes(spark, folders, deliver):
     job, monday = WeeklyCloseStream(spark, *folders), date(2019, 1, 7)
     deliver(job, ("r", "2019-01-07", "2019-01-07"), ("next", "2019-01-14", "2019-01-14"))
